@@ -1,0 +1,52 @@
+"""Watermarks for decoded snapshot messages. Both add an `event_time` column to group by."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spreadline.defaults import ALLOWED_LATENESS
+from spreadline.functions.times import MICROSECOND, MILLISECOND, epoch_micros, interval_text
+from spreadline.operators import messages
+
+_LATEST_TICK = 9 * 10**15
+
+
+def _clock(time: str, resolution: timedelta) -> Column:
+    """A time as the zoned timestamp that watermarks need, one millisecond per `resolution`."""
+    ticks = F.call_function("div", epoch_micros(F.col(time)), F.lit(resolution // MICROSECOND))
+    return F.timestamp_millis(F.least(F.greatest(ticks, F.lit(1)), F.lit(_LATEST_TICK)))
+
+
+def expire_by_event_time(decoded: DataFrame, delay: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The usual watermark: state goes, and rows are dropped, `delay` behind the newest `ts`."""
+    timed = decoded.withColumn("event_time", _clock("ts", MILLISECOND))
+    return timed.withWatermark("event_time", interval_text(delay))
+
+
+def expire_by_arrival(
+    decoded: DataFrame, disorder: timedelta, resolution: timedelta = MILLISECOND
+) -> DataFrame:
+    """Keep a time's state until a message *arrives* more than the allowed lateness after it.
+
+    Also adds `is_kept`, true for well-formed, timely messages. With the usual watermark one sender
+    with a fast clock makes everybody else late. Here arrivals move the watermark and `event_time`
+    takes over its marking, so no kept message is ever dropped, wherever batches end.
+
+    Watermarks count milliseconds. A finer `resolution` makes them exact to it, at the price of
+    stretched event times in progress reports.
+    """
+    is_kept = messages.is_well_formed() & messages.is_timely()
+    delay = (ALLOWED_LATENESS + disorder) // resolution + 1
+    watched = (
+        decoded.withColumn("state_time", F.when(is_kept, F.col("ts")).otherwise(F.col("arrived_at")))
+        .withColumn("arrival", _clock("arrived_at", resolution))
+        .withWatermark("arrival", f"{delay} milliseconds")
+    )
+    marking = watched.schema["arrival"].metadata
+    # Naming `arrival` keeps filters on `is_kept` above the watermark, which all messages must pass.
+    return watched.select(
+        *decoded.columns,
+        _clock("state_time", resolution).alias("event_time", metadata=marking),
+        (is_kept == (F.unix_millis("arrival") > 0)).eqNullSafe(True).alias("is_kept"),
+    )
