@@ -1,8 +1,8 @@
 """Strict JSON reading and lossless JSON writing.
 
-`from_json` stops after the first value, so it accepts trailing garbage, and it turns a lone object
-into a one-element array. Both go away when the text is parsed as one member of an enclosing
-object, the envelope: only a single complete value lets the parser reach the closing member.
+`from_json` is lenient: it ignores text after the first value, takes a lone object for an array,
+reads on after some syntax errors and fills string fields from any type. The helpers here close
+those gaps. Each parses a second time only for the rare text that leaves room for doubt.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spreadline.functions.numbers import is_finite
+
 # Spellings of infinity that Spark's parser accepts, bare or quoted, and that our formats do not.
 FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
 
-_DOCUMENT = "document"
-_CLOSING = "end of the enclosed document"
+_DOCUMENT, _CLOSING = "document", "end of document"
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_NON_STRING_STARTS = '0123456789-[{tf"'
 
 
 def mentions_foreign_infinity(text: Column) -> Column:
@@ -24,22 +26,23 @@ def mentions_foreign_infinity(text: Column) -> Column:
 
 
 def envelope(text: Column, schema: str) -> Column:
-    """Parse `text` as one value of `schema`; take the value out with `contents`."""
+    """Parse `text` as one value of `schema`; take the value out with `contents`.
+
+    The text becomes the first member of an enclosing object. Only a single complete value lets the
+    parser reach the closing member.
+    """
     outside_strings = F.regexp_replace(text, _STRING_LITERAL, "")
     is_foreign = mentions_foreign_infinity(text) & mentions_foreign_infinity(outside_strings)
-    enclosed = F.concat(F.lit(f'{{"{_DOCUMENT}":'), text, F.lit(f',"{_CLOSING}":null}}'))
+    opening, closing = '{"members":{"' + _DOCUMENT + '":', ',"' + _CLOSING + '":null}}'
     return F.from_json(
-        F.when(~is_foreign, enclosed), f"map<string, {schema}>", {"allowSingleQuotes": "false"}
+        F.when(~is_foreign, F.concat(F.lit(opening), text, F.lit(closing))),
+        f"members map<string, {schema}>, mishap string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mishap"},
     )
 
 
 def _is_intact(parsed: Column) -> Column:
-    return F.map_keys(parsed).eqNullSafe(F.lit([_DOCUMENT, _CLOSING]))
-
-
-def contents(parsed: Column) -> Column:
-    """The value inside an `envelope`; null unless the text was one complete value of its type."""
-    return F.when(_is_intact(parsed), parsed[_DOCUMENT])
+    return F.map_keys(parsed["members"]).eqNullSafe(F.lit([_DOCUMENT, _CLOSING]))
 
 
 def is_json(text: Column) -> Column:
@@ -47,15 +50,27 @@ def is_json(text: Column) -> Column:
     return _is_intact(envelope(text, "string"))
 
 
-def string_value(variant: Column) -> Column:
-    """The text of a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def contents(parsed: Column, text: Column) -> Column:
+    """The value in the `envelope` of `text`, if that is JSON. Mistyped struct fields are null."""
+    is_sound = _is_intact(parsed) & (parsed["mishap"].isNull() | is_json(text))
+    return F.when(is_sound, parsed["members"][_DOCUMENT])
+
+
+def _is_string_member(text: Column, name: str) -> Column:
+    return F.schema_of_variant(F.from_json(text, f"{name} variant")[name]) == "STRING"
+
+
+def string_member(document: Column, name: str, text: Column) -> Column:
+    """A string field of the `document` parsed from `text`; null if it was another JSON type."""
+    value = document[name]
+    is_doubtful = F.lit(_NON_STRING_STARTS).contains(F.left(value, F.lit(1)))
+    return F.when(~is_doubtful | _is_string_member(text, name), value)
 
 
-def number_value(variant: Column) -> Column:
-    """The double of a JSON number; null for any other type, numeric strings included."""
-    is_convertible_only = F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
-    return F.when(~is_convertible_only, variant.try_cast("double"))
+def number_member(document: Column, name: str, text: Column) -> Column:
+    """A double field of the `document` parsed from `text`; null if it was a string like "NaN"."""
+    value = document[name]
+    return F.when(value.isNull() | is_finite(value) | ~_is_string_member(text, name), value)
 
 
 def json_object(members: Mapping[str, Column], numbers: Mapping[str, Column]) -> Column:

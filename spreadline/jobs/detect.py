@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from spreadline import schemas
 from spreadline.defaults import DETECTION_THRESHOLD_PCT
 from spreadline.operators import detection, messages
+from spreadline.sources.archive import read_table
 from spreadline.sources.folders import append_new
 from spreadline.sources.scratch import materialize
 from spreadline.sources.stores import HistoryTable
 
 
 def _archived(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.schema(schemas.MESSAGES).parquet(source, recursiveFileLookup=True)
+    return read_table(spark, source, "price_messages")
 
 
 def unpack_prices(spark: SparkSession, source: str, output: str) -> DataFrame:

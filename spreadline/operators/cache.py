@@ -15,9 +15,8 @@ from spreadline.operators.evaluation import evaluate_once
 _NAMES = ("trading_pair", "buy_exchange", "sell_exchange")
 _NUMBERS = ("buy_price", "sell_price", "profit_pct", "volume_limit")
 
-_PAYLOAD_SCHEMA = "struct<timestamp: string, {}>".format(
-    ", ".join(f"{name}: variant" for name in _NAMES + _NUMBERS)
-)
+_FIELDS = [f"{name}: string" for name in _NAMES] + [f"{name}: double" for name in _NUMBERS]
+_PAYLOAD_SCHEMA = f"struct<timestamp: string, {', '.join(_FIELDS)}>"
 
 
 def cache_key() -> Column:
@@ -42,16 +41,17 @@ def records(opportunities: DataFrame, cached_at: Column) -> DataFrame:
 
 def decode(entries: DataFrame) -> DataFrame:
     """Add the fields of each entry's opportunity; null where absent or of the wrong type."""
-    parsed = evaluate_once(entries, parsed=json_text.envelope(F.col("payload"), _PAYLOAD_SCHEMA))
-    opened = evaluate_once(parsed, document=json_text.contents(F.col("parsed")))
-    document = F.col("document")
+    text, document = F.col("payload"), F.col("document")
+    opened = entries.withColumn("document", json_text.envelope(text, _PAYLOAD_SCHEMA)).withColumn(
+        "document", json_text.contents(document, text)
+    )
     decoded = evaluate_once(
         opened,
         ts=parse_time_text(document["timestamp"]),
-        **{name: json_text.string_value(document[name]) for name in _NAMES},
-        **{name: json_text.number_value(document[name]) for name in _NUMBERS},
+        **{name: json_text.string_member(document, name, text) for name in _NAMES},
+        **{name: json_text.number_member(document, name, text) for name in _NUMBERS},
     )
-    return decoded.drop("parsed", "document")
+    return decoded.drop("document")
 
 
 def is_well_formed() -> Column:

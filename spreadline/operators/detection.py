@@ -5,14 +5,13 @@ streaming state is two prices however many exchanges it lists. A *pool* is all p
 time and a pair, whichever messages brought them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadline.defaults import DETECTION_THRESHOLD_PCT
-from spreadline.functions.numbers import is_usable_price
 from spreadline.functions.spreads import buy_side, sell_side, trade_fields
 from spreadline.operators import messages as message_format
 from spreadline.operators.evaluation import evaluate_once
@@ -20,6 +19,7 @@ from spreadline.operators.ordering import BLOCK, running
 from spreadline.operators.quotes import closes, usable
 from spreadline.operators.snapshots import standing_prices
 from spreadline.schemas import OPPORTUNITY_FIELDS
+from spreadline.sources.scratch import materialize
 
 MAX_PRICE_COLUMNS = 48
 """Up to this many exchanges, `on_every_quote` tracks each one's price in a column of its own."""
@@ -27,14 +27,21 @@ MAX_PRICE_COLUMNS = 48
 
 def with_sides(decoded: DataFrame) -> DataFrame:
     """Add each decoded message's best `buy` and `sell` side; null without a usable price."""
+    usable_prices = message_format.usable_prices()
+    bounded = decoded.withColumns(
+        {
+            "by_name": F.sort_array(F.map_entries("prices")),
+            "low": F.array_min(usable_prices),
+            "high": F.array_max(usable_prices),
+        }
+    )
 
-    def best(side) -> Column:
-        sides = F.transform_values(
-            "prices", lambda exchange, price: F.when(is_usable_price(price), side(price, exchange))
-        )
-        return F.array_min(F.map_values(sides))
+    def side_at(side: Callable[[Column, Column], Column], price: Column) -> Column:
+        first = F.array_position("by_name.value", price).cast("int")
+        return F.when(price.isNotNull(), side(price, F.element_at("by_name.key", first)))
 
-    return evaluate_once(decoded, buy=best(buy_side), sell=best(sell_side))
+    buy, sell = side_at(buy_side, F.col("low")), side_at(sell_side, F.col("high"))
+    return evaluate_once(bounded, buy=buy, sell=sell).drop("by_name", "low", "high")
 
 
 def priced_messages(messages: DataFrame) -> DataFrame:

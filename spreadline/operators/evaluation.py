@@ -8,7 +8,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns whose expressions later filters cannot copy.
 
     The optimizer pushes a filter below a projection by inlining the projected expressions, which
-    would parse a JSON body again for every condition on it. It cannot do that to a generator.
+    would parse a JSON body again for every condition on it. It cannot do that through a generator,
+    so the new columns are passed through one that yields them unchanged.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.defaults import ALLOWED_LATENESS, DETECTION_THRESHOLD_PCT, MIN_EXCHANGES
-from spreadline.functions.numbers import is_finite
+from spreadline.functions.numbers import is_finite, is_usable_price
 from spreadline.functions.spreads import spread_pct, spread_pct_of
 from spreadline.functions.times import SECOND, bucket_start, seconds_between
 from spreadline.operators import detection
@@ -23,7 +23,7 @@ SWEEP_THRESHOLDS_PCT = (0.0, 0.01, 0.05, 0.1, 0.25, 0.5, 1.0, 2.0)
 
 def wrong_claims(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The messages whose stated spread is missing, or off by more than a share of the real one."""
-    priced = evaluate_once(well_formed(messages), usable=F.map_values(usable_prices()))
+    priced = evaluate_once(well_formed(messages), usable=usable_prices())
     usable = F.col("usable")
 
     def claim(name: str) -> Column:
@@ -134,9 +134,7 @@ def delayed_execution(
     reads off the next price. Of several prices at one instant it gets the worst.
     """
     priced = materialize(
-        detection.priced_messages(messages).select(
-            "ts", "trading_pair", usable_prices().alias("prices"), "buy", "sell"
-        ),
+        detection.priced_messages(messages).select("ts", "trading_pair", "prices", "buy", "sell"),
         "priced",
     )
     described = ("ts", "trading_pair", "buy_exchange", "sell_exchange", "profit_pct")
@@ -146,6 +144,7 @@ def delayed_execution(
     )
     offers = (
         priced.select("ts", "trading_pair", F.explode("prices").alias("exchange", "price"))
+        .where(is_usable_price(F.col("price")))
         .groupBy(*FEED, F.col("ts").alias("at"))
         .agg(F.max("price").alias("high"), F.min("price").alias("low"))
         .select(*FEED, "at", F.struct("at", "high", "low").alias("offer"))

@@ -14,9 +14,9 @@ from spreadline.functions.numbers import is_usable_price
 from spreadline.functions.times import parse_time_text, time_text
 from spreadline.operators.evaluation import evaluate_once
 
-# The five fields of a message. The pair is a variant because a string field would take any value.
+# The five fields of a message.
 MESSAGE_SCHEMA = (
-    "struct<timestamp: string, trading_pair: variant, prices: map<string, double>, "
+    "struct<timestamp: string, trading_pair: string, prices: map<string, double>, "
     "max_diff: double, max_diff_pct: double>"
 )
 
@@ -56,20 +56,20 @@ def as_snapshots(published: DataFrame, *carried: str) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add `ts`, `trading_pair`, `prices`, `max_diff` and `max_diff_pct`; null where unreadable."""
-    text = F.col("message").cast("string")
-    enveloped = evaluate_once(
-        messages, parsed=F.when(F.is_valid_utf8(text), json_text.envelope(text, MESSAGE_SCHEMA))
+    text, document = F.col("message").cast("string"), F.col("document")
+    parsed = F.when(F.is_valid_utf8(text), json_text.envelope(text, MESSAGE_SCHEMA))
+    opened = messages.withColumn("document", parsed).withColumn(
+        "document", json_text.contents(document, text)
     )
-    opened = evaluate_once(enveloped, document=json_text.contents(F.col("parsed")))
     decoded = evaluate_once(
         opened,
-        ts=parse_time_text(F.col("document.timestamp")),
-        trading_pair=json_text.string_value(F.col("document.trading_pair")),
-        prices=F.when(~_quotes_foreign_infinity(text), F.col("document.prices")),
-        max_diff=F.col("document.max_diff"),
-        max_diff_pct=F.col("document.max_diff_pct"),
+        ts=parse_time_text(document["timestamp"]),
+        trading_pair=json_text.string_member(document, "trading_pair", text),
+        prices=F.when(~_quotes_foreign_infinity(text), document["prices"]),
+        max_diff=document["max_diff"],
+        max_diff_pct=document["max_diff_pct"],
     )
-    return decoded.drop("parsed", "document")
+    return decoded.drop("document")
 
 
 def _quotes_foreign_infinity(text: Column) -> Column:
@@ -102,8 +102,8 @@ def malformation() -> Column:
 
 
 def usable_prices() -> Column:
-    """A decoded message's prices without those that are null, non-finite, zero or negative."""
-    return F.map_filter("prices", lambda _, price: is_usable_price(price))
+    """An array of a decoded message's prices that are finite and above zero."""
+    return F.filter(F.map_values("prices"), is_usable_price)
 
 
 def well_formed(messages: DataFrame) -> DataFrame:

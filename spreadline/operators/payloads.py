@@ -17,11 +17,11 @@ from spreadline.functions.numbers import parse_price
 from spreadline.functions.symbols import LIST, MAP, NESTED, pair_name
 from spreadline.operators.evaluation import evaluate_once
 
-# The body of each shape. Entries are variants so that one of the wrong type spoils only itself.
+# The body of each shape.
 BODY_SCHEMAS = {
-    LIST: "array<variant>",
+    LIST: "array<struct<symbol: string, price: string>>",
     NESTED: "struct<data: struct<amount: string>>",
-    MAP: "struct<result: map<string, variant>>",
+    MAP: "struct<result: map<string, struct<c: array<string>>>>",
 }
 
 _PAYLOAD = ("payload_id", "collector_id", "exchange", "fetched_at")
@@ -32,35 +32,43 @@ def _entry(symbol: Column, price_text: Column) -> Column:
     return F.struct(symbol.alias("raw_symbol"), price_text.alias("price_text"))
 
 
-def _text_at(variant: Column, path: str) -> Column:
-    return F.try_variant_get(variant, path, "string")
+def _entries(shape: str, document: Column) -> Column:
+    """The entries of a parsed body, in body order."""
+    if shape == LIST:
+        return document.cast("array<struct<raw_symbol: string, price_text: string>>")
+    if shape == NESTED:
+        data = document["data"]
+        return F.when(data.isNotNull(), F.array(_entry(F.col("request_symbol"), data["amount"])))
+    members = F.map_entries(document["result"])
+    return F.transform(members, lambda member: _entry(member["key"], F.get(member["value"]["c"], 0)))
 
 
-def _entries(bodies: dict[str, Column]) -> Column:
-    """The entries of whichever body was parsed, in body order."""
-    data = bodies[NESTED]["data"]
-    return F.coalesce(
-        F.transform(
-            bodies[LIST], lambda item: _entry(_text_at(item, "$.symbol"), _text_at(item, "$.price"))
-        ),
-        F.when(data.isNotNull(), F.array(_entry(F.col("request_symbol"), data["amount"]))),
-        F.transform(
-            F.map_entries(bodies[MAP]["result"]),
-            lambda member: _entry(member["key"], _text_at(member["value"], "$.c[0]")),
-        ),
+def _salvaged_entries() -> Column:
+    """The entries of a body that failed its schema only because some entry is not an object."""
+    body, shape = F.col("body"), F.col("payload_shape")
+
+    def reread(known_shape: str, loose_schema: str) -> Column:
+        document = F.from_json(body, loose_schema).try_cast(BODY_SCHEMAS[known_shape])
+        return F.when(json_text.is_json(body), _entries(known_shape, document))
+
+    is_list = (shape == LIST) & body.rlike(r"\A\s*\[")
+    return F.when(is_list, reread(LIST, "array<variant>")).when(
+        shape == MAP, reread(MAP, "result map<string, variant>")
     )
 
 
 def with_entries(payloads: DataFrame, venues: DataFrame) -> DataFrame:
     """Add each payload's `payload_shape` and its `entries`, which are null if it is unreadable."""
+    body = F.col("body")
     shaped = payloads.join(venues.select("exchange", "payload_shape"), "exchange", "left")
     envelopes = {
-        shape: F.when(F.col("payload_shape") == shape, json_text.envelope(F.col("body"), schema))
+        shape: F.when(F.col("payload_shape") == shape, json_text.envelope(body, schema))
         for shape, schema in BODY_SCHEMAS.items()
     }
-    bodies = {shape: json_text.contents(F.col(shape)) for shape in BODY_SCHEMAS}
-    parsed = evaluate_once(shaped, **envelopes)
-    return evaluate_once(parsed, entries=_entries(bodies)).drop(*BODY_SCHEMAS)
+    documents = {shape: json_text.contents(F.col(shape), body) for shape in BODY_SCHEMAS}
+    parsed = shaped.withColumns(envelopes).withColumns(documents)
+    entries = F.coalesce(*(_entries(s, F.col(s)) for s in BODY_SCHEMAS), _salvaged_entries())
+    return evaluate_once(parsed, entries=entries).drop(*BODY_SCHEMAS)
 
 
 def outcomes(payloads: DataFrame, venues: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadline import schemas
+from spreadline.sources.files import Location
 
 TABLES = {
     "venues": schemas.VENUES,
@@ -18,15 +19,31 @@ TABLES = {
     "api_requests": schemas.REQUESTS,
 }
 
+_HOLDS_JSON = ("venue_payloads", "price_messages")
+_SPLIT_BYTES = 4 << 20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an archive keeps a table."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read all Parquet files at or below `path` with the declared schema of `table`.
+
+    JSON shrinks so much in Parquet that a file too small to be split can still take long to
+    parse, so such a file is dealt out to all cores. Anything larger is read without a shuffle.
+    """
+    rows = spark.read.schema(TABLES[table]).parquet(path, recursiveFileLookup=True)
+    source, cores = Location(spark, path), spark.sparkContext.defaultParallelism
+    if table in _HOLDS_JSON and source.is_file() and source.size() < cores * _SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a whole table with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    """Read a whole table of an archive."""
+    return read_table(spark, table_path(data_dir, table), table)
 
 
 def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -66,9 +66,8 @@ def spread_windows(
     threshold: float = DETECTION_THRESHOLD_PCT,
 ) -> None:
     """Keep a table of each pair's spread over sliding windows, the still open ones included."""
-    usable = F.map_values(messages.usable_prices())
     spreads = (
-        evaluate_once(_kept(spark, source, run), usable=usable)
+        evaluate_once(_kept(spark, source, run), usable=messages.usable_prices())
         .where(F.size("usable") >= MIN_EXCHANGES)
         .select("event_time", "trading_pair", spread_pct_of(F.col("usable")).alias("spread"))
     )

@@ -7,6 +7,8 @@ import pytest
 
 from spreadline.session import build_session
 from spreadline.sources.scratch import SHARED_FOLDER_SETTING
+from tests.awkward import write_awkward_archive
+from tests.support import write_archive
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,27 @@ def spark(tmp_path_factory):
 def samples():
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
+    """An archive of realistic data."""
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """An archive of ties, edges and corrupted rows."""
+    return write_awkward_archive(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """An archive whose tables have no rows."""
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def archive(request):
+    """Each of the three archives in turn."""
+    return request.getfixturevalue(request.param)
