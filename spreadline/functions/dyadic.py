@@ -1,39 +1,30 @@
 """Turn "the point lies in the range" into an equality, so that it can be a shuffle key.
 
-A cell `(level, number)` stands for the 2**level whole numbers from `number * 2**level` on. A range
-is tiled by at most two cells per level and a point lies in one cell per level. They have exactly
-one cell in common if the point is in the range, and none otherwise.
+At a `level`, cell `n` stands for the 2**level whole numbers from `n * 2**level` on. A range is
+tiled by at most two cells per level and a point lies in one cell per level. They have exactly one
+cell in common if the point is in the range, and none otherwise.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _levels(longest: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(max(longest, 1).bit_length() - 1))
+def each_level(longest: int) -> Column:
+    """A row for every level that ranges of up to `longest` numbers can need."""
+    return F.explode(F.sequence(F.lit(0), F.lit(max(longest, 1).bit_length() - 1)))
 
 
-def _cell(level: Column, number: Column) -> Column:
-    return F.struct(level.alias("level"), number.alias("number"))
-
-
-def _coarsen(point: Column, level: Column) -> Column:
+def cell_of(point: Column, level: Column) -> Column:
+    """The cell in which `point` lies at `level`."""
     return F.call_function("shiftright", point.cast("long"), level)
 
 
-def cells_containing(point: Column, longest: int) -> Column:
-    """The cells in which `point` can meet ranges of up to `longest` numbers."""
-    return F.transform(_levels(longest), lambda level: _cell(level, _coarsen(point, level)))
-
-
-def cells_tiling(start: Column, stop: Column, longest: int) -> Column:
-    """The cells that tile the up to `longest` numbers from `start` to just before `stop`."""
+def is_odd(cell: Column) -> Column:
+    """Whether a cell is the upper half of the cell one level up."""
+    return cell.bitwiseAND(1) == 1
 
-    def unpaired_ends(level: Column) -> Column:
-        first, last = _coarsen(start - 1, level) + 1, _coarsen(stop, level) - 1
-        return F.array(
-            F.when((first <= last) & (first.bitwiseAND(1) == 1), _cell(level, first)),
-            F.when((first <= last) & (last.bitwiseAND(1) == 0), _cell(level, last)),
-        )
 
-    return F.array_compact(F.flatten(F.transform(_levels(longest), unpaired_ends)))
+def tiles(start: Column, stop: Column, level: Column) -> Column:
+    """The two cells at `level`, or nulls, that help tile the range from `start` to before `stop`."""
+    first, last = cell_of(start - 1, level) + 1, cell_of(stop, level) - 1
+    return F.when(first <= last, F.array(F.when(is_odd(first), first), F.when(~is_odd(last), last)))

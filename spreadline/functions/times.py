@@ -60,6 +60,11 @@ def epoch_micros(time: Column) -> Column:
     return ((time - instant(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
+def with_zone(time: Column) -> Column:
+    """A zone-less UTC time as a zoned timestamp."""
+    return F.timestamp_micros(epoch_micros(time))
+
+
 def without_zone(zoned: Column) -> Column:
     """A zoned timestamp as zone-less UTC."""
     return instant(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(zoned)

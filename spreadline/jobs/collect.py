@@ -31,7 +31,8 @@ def normalize(spark: SparkSession, data_dir: str, quotes: str, quarantine: str)
 
 def publish(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Add a snapshot message for every tick and watched pair to a topic folder."""
-    tables = load_all(spark, data_dir, "venue_payloads", "venues", "venue_symbols", "watched_pairs")
-    quotes = materialize(snapshots.watched_quotes(*tables), "quotes")
+    catalogues = load_all(spark, data_dir, "venue_symbols", "watched_pairs")
+    watched = snapshots.watched_quotes(_judged_entries(spark, data_dir), *catalogues)
+    quotes = materialize(watched, "quotes")
     taken = snapshots.at_ticks(quotes, load(spark, data_dir, "poll_ticks"))
     return append_new(messages.publishable(taken), topic, ["tick_id", "trading_pair"])

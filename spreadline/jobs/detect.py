@@ -9,7 +9,7 @@ from spreadline.operators import detection, messages
 from spreadline.sources.archive import read_table
 from spreadline.sources.folders import append_new
 from spreadline.sources.scratch import materialize
-from spreadline.sources.stores import HistoryTable
+from spreadline.sources.stores import open_history
 
 
 def _archived(spark: SparkSession, source: str) -> DataFrame:
@@ -49,7 +49,7 @@ def backfill(
     judged = materialize(judged.select(*reject, "ts", "trading_pair", "buy", "sell"), "judged")
     append_new(judged.where(is_malformed).select(*reject), quarantine, ["message_id"])
 
-    table, key = HistoryTable(spark, history), list(schemas.OPPORTUNITY_KEY)
+    table, key = open_history(spark, history), list(schemas.OPPORTUNITY_KEY)
     row = F.struct(*schemas.OPPORTUNITY_FIELDS)
     stored = table.opportunities().select(*key, row.alias("stored"))
     findings = detection.opportunities(detection.pool(judged.where(~is_malformed)), threshold)

@@ -22,16 +22,14 @@ MAX_DIRECT_EXCHANGES = 500
 """Up to this many equations are solved as one small matrix; more by iterating on Spark."""
 
 
-def exchange_offsets(
-    quotes: DataFrame, max_ratio: float = 1.05, *, max_direct: int = MAX_DIRECT_EXCHANGES
-) -> DataFrame:
+def exchange_offsets(quotes: DataFrame, max_ratio: float = 1.05) -> DataFrame:
     """Each exchange's offset in basis points, from cells whose prices lie within `max_ratio`."""
     members = materialize(_line_up_members(quotes, max_ratio), "line-ups")
     equations = members.groupBy("exchange").agg(
         F.sum("excess").alias("excess"), F.sum("cells").alias("observation_count")
     )
-    few = equations.limit(max_direct + 1).collect()
-    if len(few) <= max_direct:
+    few = equations.limit(MAX_DIRECT_EXCHANGES + 1).collect()
+    if len(few) <= MAX_DIRECT_EXCHANGES:
         return _solve_directly(members, few)
     offsets = _solve_by_conjugate_gradients(members, equations)
     return offsets.join(equations, "exchange").select("exchange", "offset_bps", "observation_count")

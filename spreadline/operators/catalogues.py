@@ -1,0 +1,24 @@
+"""Join responses to the collectors' catalogues, which grow with the number of collectors."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+SALTS = 16
+
+
+def join_catalogue(
+    responses: DataFrame, catalogue: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with a `payload_id` to the distinct rows of a catalogue.
+
+    The catalogue is counted, and broadcast if it is small. Otherwise the join is salted by payload,
+    so that the responses of one busy collector do not all meet in the same task.
+    """
+    if catalogue.count() <= MAX_BROADCAST_ROWS:
+        return responses.join(F.broadcast(catalogue.distinct()), list(on), how)
+    salted = responses.withColumn("salt", F.pmod(F.hash("payload_id"), F.lit(SALTS)))
+    copies = catalogue.distinct().withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    return salted.join(copies, [*on, "salt"], how).drop("salt")

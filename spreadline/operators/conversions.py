@@ -16,7 +16,7 @@ from spreadline.functions.spreads import spread_pct
 from spreadline.functions.symbols import base_asset, links_two_assets, quote_asset
 from spreadline.functions.times import HOUR
 from spreadline.operators.quotes import FEED, closes, latest, usable
-from spreadline.sources.scratch import materialize, materialize_counting
+from spreadline.sources.scratch import materialize
 
 
 def _with_assets(rows: DataFrame) -> DataFrame:
@@ -100,8 +100,8 @@ def valuations(quotes: DataFrame, home: str = HOME_ASSET) -> DataFrame:
             )
             .join(behind.select("asset"), "asset", "left_anti")
         )
-        level, size = materialize_counting(reached, "level")
-        if size == 0:
+        level = materialize(reached, "level")
+        if level.isEmpty():
             break
         levels.append(level)
     return assets.join(reduce(DataFrame.unionByName, levels), "asset", "left")
@@ -180,11 +180,9 @@ def profitable_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFrame:
         merit = _end_gain() - F.when(F.col("is_new"), min_gain).otherwise(0.0)
         winner = F.max(F.struct(merit, "stops", "is_new")).alias("winner")
         winners = contest.groupBy("hour_start", "asset").agg(winner)
-        chains, improved = materialize_counting(
-            winners.select("hour_start", "asset", "winner.stops", "winner.is_new"),
-            "chains",
-            F.col("is_new"),
-        )
+        kept = winners.select("hour_start", "asset", "winner.stops", "winner.is_new")
+        chains = materialize(kept, "chains")
+        improved = not chains.where("is_new").isEmpty()
     return (
         reduce(DataFrame.unionByName, loops)
         .groupBy("hour_start", "assets", "exchanges", F.size("assets").alias("trade_count"))

@@ -6,18 +6,18 @@ time and a pair, whichever messages brought them.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.defaults import DETECTION_THRESHOLD_PCT
+from spreadline.functions.numbers import is_usable_price
 from spreadline.functions.spreads import buy_side, sell_side, trade_fields
 from spreadline.operators import messages as message_format
 from spreadline.operators.evaluation import evaluate_once
-from spreadline.operators.ordering import BLOCK, running
+from spreadline.operators.ordering import BLOCK
 from spreadline.operators.quotes import closes, usable
-from spreadline.operators.snapshots import standing_prices
+from spreadline.operators.standing import boards_at, carried_into, with_block
 from spreadline.schemas import OPPORTUNITY_FIELDS
 from spreadline.sources.scratch import materialize
 
@@ -27,21 +27,21 @@ MAX_PRICE_COLUMNS = 48
 
 def with_sides(decoded: DataFrame) -> DataFrame:
     """Add each decoded message's best `buy` and `sell` side; null without a usable price."""
-    usable_prices = message_format.usable_prices()
-    bounded = decoded.withColumns(
-        {
-            "by_name": F.sort_array(F.map_entries("prices")),
-            "low": F.array_min(usable_prices),
-            "high": F.array_max(usable_prices),
-        }
-    )
+    entries = F.map_entries("prices").cast("array<struct<exchange: string, price: double>>")
+    usable_entries = F.filter(entries, lambda entry: is_usable_price(entry["price"]))
+    return _with_best_of_board(decoded.withColumn("board", F.sort_array(usable_entries)))
+
+
+def _with_best_of_board(rows: DataFrame) -> DataFrame:
+    """Replace a `board` of exchanges and prices, sorted by name, by its `buy` and `sell` side."""
+    prices = F.col("board.price")
 
     def side_at(side: Callable[[Column, Column], Column], price: Column) -> Column:
-        first = F.array_position("by_name.value", price).cast("int")
-        return F.when(price.isNotNull(), side(price, F.element_at("by_name.key", first)))
+        first = F.get("board", F.array_position(prices, price).cast("int") - 1)
+        return F.when(F.size("board") > 0, side(price, first["exchange"]))
 
-    buy, sell = side_at(buy_side, F.col("low")), side_at(sell_side, F.col("high"))
-    return evaluate_once(bounded, buy=buy, sell=sell).drop("by_name", "low", "high")
+    buy, sell = side_at(buy_side, F.array_min(prices)), side_at(sell_side, F.array_max(prices))
+    return evaluate_once(rows, buy=buy, sell=sell).drop("board")
 
 
 def priced_messages(messages: DataFrame) -> DataFrame:
@@ -76,46 +76,45 @@ def per_pool(messages: DataFrame, threshold: float = DETECTION_THRESHOLD_PCT) ->
     return opportunities(pool(priced_messages(messages)), threshold)
 
 
-def on_every_quote(
-    quotes: DataFrame,
-    threshold: float = DETECTION_THRESHOLD_PCT,
-    *,
-    max_price_columns: int = MAX_PRICE_COLUMNS,
-) -> DataFrame:
+def on_every_quote(quotes: DataFrame, threshold: float = DETECTION_THRESHOLD_PCT) -> DataFrame:
     """The opportunity that stands after each quote, from all exchanges' last known prices."""
-    named = usable(quotes).select("exchange").distinct().limit(max_price_columns + 1).collect()
-    if 2 <= len(named) <= max_price_columns:
-        sides = _sides_from_price_columns(quotes, sorted(row.exchange for row in named))
+    block_closes = materialize(closes(quotes, BLOCK, "block"), "closes")
+    named = block_closes.select("exchange").distinct().limit(MAX_PRICE_COLUMNS + 1).collect()
+    distinct = usable(quotes).distinct()
+    if 2 <= len(named) <= MAX_PRICE_COLUMNS:
+        exchanges = sorted(row.exchange for row in named)
+        sides = _sides_from_price_columns(distinct, block_closes, exchanges)
     else:
-        sides = _sides_from_price_rows(quotes)
+        sides = _sides_from_boards(distinct)
     return opportunities(sides, threshold, "seq")
 
 
-def _sides_from_price_columns(quotes: DataFrame, exchanges: Sequence[str]) -> DataFrame:
+def _sides_from_price_columns(
+    quotes: DataFrame, block_closes: DataFrame, exchanges: Sequence[str]
+) -> DataFrame:
     """Carry one column per exchange forward, so that a quote stays a single row throughout."""
-    columns = {f"price_{number}": exchange for number, exchange in enumerate(exchanges)}
-    own_price = {
-        name: F.when(F.col("exchange") == exchange, F.col("price"))
-        for name, exchange in columns.items()
-    }
-    block_closes = (
-        closes(quotes, BLOCK, "block")
-        .groupBy("trading_pair", "block")
-        .agg(*(F.max(price).alias(name) for name, price in own_price.items()))
-    )
-    carried = running(
-        usable(quotes).distinct().withColumns(own_price).drop("exchange", "price"),
-        ["trading_pair"],
-        ["observed_at", "seq"],
-        dict.fromkeys(columns, partial(F.last, ignorenulls=True)),
-        block_totals=block_closes,
+    cell, order = ["block", "trading_pair"], ["observed_at", "seq"]
+    carried = carried_into(block_closes.select(*cell).distinct(), block_closes, ["trading_pair"])
+    # Shuffled and sorted by hand, so that the rows only become wide afterwards.
+    timeline = (
+        with_block(quotes, "observed_at")
+        .unionByName(materialize(carried, "carried"))
+        .withColumn("slot", F.array_position(F.lit(list(exchanges)), F.col("exchange")))
+        .repartition(*cell)
+        .sortWithinPartitions(*cell, *order)
     )
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    prices = {
+        f"price_{slot}": F.last(F.when(F.col("slot") == slot, F.col("price")), True).over(so_far)
+        for slot in range(1, len(exchanges) + 1)
+    }
+    standing = timeline.withColumns(prices).where(F.col("observed_at") >= F.col("block"))
 
     def first_exchange_at(price: Column) -> Column:
-        return F.coalesce(*(F.when(F.col(c) == price, name) for c, name in columns.items()))
+        return F.coalesce(*(F.when(F.col(c) == price, name) for c, name in zip(prices, exchanges)))
 
     low, high = F.col("low"), F.col("high")
-    return evaluate_once(carried, low=F.least(*columns), high=F.greatest(*columns)).select(
+    return evaluate_once(standing, low=F.least(*prices), high=F.greatest(*prices)).select(
         "seq",
         F.col("observed_at").alias("ts"),
         "trading_pair",
@@ -124,18 +123,11 @@ def _sides_from_price_columns(quotes: DataFrame, exchanges: Sequence[str]) -> Da
     )
 
 
-def _sides_from_price_rows(quotes: DataFrame) -> DataFrame:
-    """Look up one row per quote and exchange of its pair, for any number of exchanges."""
-    distinct = materialize(usable(quotes).distinct(), "quotes")
-    instants = distinct.select(
+def _sides_from_boards(quotes: DataFrame) -> DataFrame:
+    """Look up the whole board after each quote, which works for any number of exchanges."""
+    quotes = materialize(quotes, "quotes")
+    instants = quotes.select(
         "trading_pair", F.col("observed_at").alias("ts"), F.col("seq").alias("up_to_seq")
     )
-    price, exchange = F.col("price"), F.col("exchange")
-    sides = standing_prices(distinct, instants, ["trading_pair"]).select(
-        F.col("up_to_seq").alias("seq"),
-        "ts",
-        "trading_pair",
-        buy_side(price, exchange).alias("buy"),
-        sell_side(price, exchange).alias("sell"),
-    )
-    return pool(sides, "seq")
+    boards = boards_at(quotes, instants, ["trading_pair"])
+    return _with_best_of_board(boards).withColumnRenamed("up_to_seq", "seq")

@@ -51,15 +51,20 @@ def wrong_claims(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 
 def behind_watermark(messages: DataFrame, delay: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The messages whose time is more than `delay` before that of some earlier arrival."""
-    arrivals = well_formed(messages).select("message_id", "arrived_at", "trading_pair", "ts")
-    # All pairs share one watermark, so the blocks are short: they are all that divides the work.
+    """The messages whose time is more than `delay` before that of some earlier arrival.
+
+    All pairs share one watermark, so only the arrival order can divide the work. It is cut into
+    ranges of equal size, which holds up even if a mass of messages arrives at one instant.
+    """
+    order = ["arrived_at", "message_id"]
+    ranged = messages.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    arrivals = well_formed(ranged).select("part", *order, "trading_pair", "ts")
     watched = running(
         materialize(arrivals, "arrivals").withColumn("newest_seen", F.col("ts")),
         [],
-        ["arrived_at", "message_id"],
+        order,
         {"newest_seen": F.max},
-        block=bucket_start("arrived_at", 10 * SECOND),
+        block=F.col("part"),
     )
     ts = F.col("ts")
     return watched.where(ts + delay < F.col("newest_seen")).select(

@@ -31,7 +31,6 @@ def running(
     folds: Mapping[str, Fold],
     *,
     block: Column | None = None,
-    block_totals: DataFrame | None = None,
     backward: bool = False,
     include_own: bool = True,
 ) -> DataFrame:
@@ -41,13 +40,11 @@ def running(
     front of the next block as a seed. `rows` is read twice, so materialize it if it is costly.
 
     `block` must not decrease along `order`; by default it cuts the first order column, a time,
-    every five minutes. `block_totals` may supply the reduced rows (`keys`, `block` and the folded
-    columns) for folds that depend on order.
+    every five minutes.
     """
     direction = F.desc if backward else F.asc
     blocked = rows.withColumn("block", bucket_start(order[0], BLOCK) if block is None else block)
-    if block_totals is None:
-        block_totals = blocked.groupBy(*keys, "block").agg(*fold_all(folds))
+    block_totals = blocked.groupBy(*keys, "block").agg(*fold_all(folds))
 
     earlier_blocks = (
         Window.partitionBy(*keys)

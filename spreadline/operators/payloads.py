@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spreadline.functions import json_text
 from spreadline.functions.numbers import parse_price
 from spreadline.functions.symbols import LIST, MAP, NESTED, pair_name
+from spreadline.operators.catalogues import join_catalogue
 from spreadline.operators.evaluation import evaluate_once
 
 # The body of each shape.
@@ -129,8 +130,8 @@ def good_entries(entries: DataFrame, symbols: DataFrame | None = None) -> DataFr
     good = entries.where(F.col("price").isNotNull()).drop("reason", "body")
     if symbols is None:
         return good
-    asked = symbols.select(*_ASKED).distinct().withColumn("is_asked", F.lit(True))
-    marked = good.join(asked, _ASKED, "left")
+    asked = symbols.select(*_ASKED, F.lit(True).alias("is_asked"))
+    marked = join_catalogue(good, asked, _ASKED, "left")
     return marked.where((F.col("payload_shape") != LIST) | F.col("is_asked")).drop("is_asked")
 
 
@@ -138,17 +139,11 @@ def quotes(
     entries: DataFrame, symbols: DataFrame | None = None, *, per: str = "trading_pair"
 ) -> DataFrame:
     """Each payload's last good entry `per` pair or per `raw_symbol`; copies count once."""
-    entry = F.struct("entry_no", "raw_symbol", "trading_pair", "price")
-    last = good_entries(entries, symbols).groupBy(*_PAYLOAD, per).agg(F.max(entry).alias("last"))
-    return last.select(
-        "payload_id",
-        "collector_id",
-        F.col("fetched_at").alias("observed_at"),
-        "exchange",
-        "last.raw_symbol",
-        "last.trading_pair",
-        "last.price",
-    )
+    fields = ("raw_symbol", "trading_pair", "price")
+    of_last = (F.max_by(name, "entry_no").alias(name) for name in fields if name != per)
+    last = good_entries(entries, symbols).groupBy(*_PAYLOAD, per).agg(*of_last)
+    observed_at = F.col("fetched_at").alias("observed_at")
+    return last.select("payload_id", "collector_id", observed_at, "exchange", *fields)
 
 
 def of_shape(payloads: DataFrame, venues: DataFrame, shape: str) -> DataFrame:
@@ -164,7 +159,7 @@ def missing_symbols(payloads: DataFrame, venues: DataFrame, symbols: DataFrame)
     priced = F.filter("entries", lambda entry: parse_price(entry["price_text"]).isNotNull())
     answers = readable.select(*_PAYLOAD, F.array_compact(priced["raw_symbol"]).alias("priced"))
     return (
-        answers.join(symbols.select(*_ASKED).distinct(), ["collector_id", "exchange"])
+        join_catalogue(answers, symbols.select(*_ASKED), ["collector_id", "exchange"])
         .where(~F.array_contains("priced", F.col("raw_symbol")))
         .select("payload_id", "raw_symbol", "collector_id", "exchange", "fetched_at")
         .distinct()

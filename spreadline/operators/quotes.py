@@ -6,7 +6,7 @@ one row per exchange and bucket of time.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadline.defaults import MIN_EXCHANGES
@@ -39,24 +39,29 @@ def closes(quotes: DataFrame, width: timedelta = MINUTE, bucket: str = "minute_s
     return latest(bucketed, bucket, *FEED)
 
 
-def boards(prices: DataFrame, *keys: str, min_exchanges: int = MIN_EXCHANGES) -> DataFrame:
-    """Line up one price per exchange as the arrays `exchanges` (ascending) and `prices`.
-
-    Adds their spread, `max_diff` and `max_diff_pct`, and the time of the oldest of them.
-    """
+def boards(prices: DataFrame, *keys: str) -> DataFrame:
+    """Gather one price per exchange into a snapshot per key, with the time of its oldest price."""
     grouped = prices.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("exchange", "price"))).alias("board"),
         F.min("observed_at").alias("oldest_observed_at"),
     )
-    values = F.col("board.price")
-    return grouped.where(F.size("board") >= min_exchanges).select(
-        *keys,
+    return grouped.where(is_comparable()).select(*keys, *snapshot_fields(), "oldest_observed_at")
+
+
+def is_comparable() -> Column:
+    """Whether a `board` of exchanges and prices lists enough of them to have a spread."""
+    return F.size("board") >= MIN_EXCHANGES
+
+
+def snapshot_fields() -> list[Column]:
+    """A `board` as the arrays `exchanges` and `prices`, and its spread in price and in percent."""
+    prices = F.col("board.price")
+    return [
         F.col("board.exchange").alias("exchanges"),
-        values.alias("prices"),
-        (F.array_max(values) - F.array_min(values)).alias("max_diff"),
-        spread_pct_of(values).alias("max_diff_pct"),
-        "oldest_observed_at",
-    )
+        prices.alias("prices"),
+        (F.array_max(prices) - F.array_min(prices)).alias("max_diff"),
+        spread_pct_of(prices).alias("max_diff_pct"),
+    ]
 
 
 def minute_boards(quotes: DataFrame) -> DataFrame:

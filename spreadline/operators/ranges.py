@@ -6,12 +6,12 @@ through a fixed or logarithmic number of sorts and equi-joins instead.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadline.functions.dyadic import cells_containing, cells_tiling
+from spreadline.functions.dyadic import cell_of, each_level, is_odd, tiles
 from spreadline.functions.times import HOUR, bucket_number, bucket_start
-from spreadline.operators.ordering import Fold, fold_all, running
+from spreadline.operators.ordering import BLOCK, Fold, fold_all, running
 from spreadline.sources.scratch import materialize
 
 MAX_INLINE_MINIMUMS = 64
@@ -19,12 +19,7 @@ MAX_INLINE_MINIMUMS = 64
 
 
 def match_on_bands(
-    events: DataFrame,
-    value: str,
-    questions: DataFrame,
-    minimum: str,
-    *,
-    max_inline: int = MAX_INLINE_MINIMUMS,
+    events: DataFrame, value: str, questions: DataFrame, minimum: str
 ) -> tuple[DataFrame, DataFrame]:
     """Spread both sides over a `band` column that stands in for `value >= minimum`.
 
@@ -33,8 +28,8 @@ def match_on_bands(
     Neither column may be null or NaN.
     """
     minimums = questions.select(F.col(minimum).alias("number")).distinct()
-    found = sorted(row.number for row in minimums.limit(max_inline + 1).collect())
-    if len(found) <= max_inline:
+    found = sorted(row.number for row in minimums.limit(MAX_INLINE_MINIMUMS + 1).collect())
+    if len(found) <= MAX_INLINE_MINIMUMS:
         count = len(found)
 
         def with_rank(rows: DataFrame, name: str) -> DataFrame:
@@ -47,12 +42,17 @@ def match_on_bands(
         def with_rank(rows: DataFrame, name: str) -> DataFrame:
             return rows.join(ranks.withColumnRenamed("number", name), name)
 
+    def in_bands(rows: DataFrame, cell: Column) -> DataFrame:
+        levelled = rows.withColumn("level", each_level(count)).where(~is_odd(cell))
+        cell_end = F.call_function("shiftleft", cell + 1, F.col("level"))
+        return levelled.withColumn("band", cell_end).drop("rank", "level")
+
     # An event covers the minimums numbered 0 to rank - 1, and such ranges use even cells only.
-    covered = cells_tiling(F.lit(0), F.col("rank"), count)
-    asked = F.filter(cells_containing(F.col("rank") - 1, count), lambda c: c["number"] % 2 == 0)
+    # No two even cells end at the same number, so that number can name the band.
+    rank, level = F.col("rank"), F.col("level")
     return (
-        with_rank(events, value).withColumn("band", F.explode(covered)).drop("rank"),
-        with_rank(questions, minimum).withColumn("band", F.explode(asked)).drop("rank"),
+        in_bands(with_rank(events, value), cell_of(rank, level) - 1),
+        in_bands(with_rank(questions, minimum), cell_of(rank - 1, level)),
     )
 
 
@@ -65,6 +65,13 @@ def _minimums_reached(numbers: DataFrame, minimums: DataFrame) -> DataFrame:
     return materialize(running(distinct, [], ["number"], {"rank": F.sum}, block=block), "ranks")
 
 
+def _timeline(
+    events: DataFrame, questions: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Both sides in one table. Events have no `id`, so at equal times they sort first."""
+    return events.select(*keys, "at", *folds).unionByName(questions, allowMissingColumns=True)
+
+
 def totals_up_to(
     events: DataFrame,
     questions: DataFrame,
@@ -72,53 +79,72 @@ def totals_up_to(
     folds: Mapping[str, Fold],
     *,
     block: Column | None = None,
-    after: bool = False,
 ) -> DataFrame:
-    """For each question row, the `folds` of its key's events up to its time, or `after` it.
+    """For each question row, the `folds` of its key's events up to its time.
 
     Both sides have `keys` and the time `at`; questions have an `id`, events the folded columns.
     """
-    timeline = events.select(*keys, "at", *folds).unionByName(
-        questions.select(*keys, "at", "id"), allowMissingColumns=True
-    )
-    # Events have no id, so at equal times they sort before questions going up, after going down.
-    swept = running(timeline, keys, ["at", "id"], folds, block=block, backward=after)
+    timeline = _timeline(events, questions.select(*keys, "at", "id"), keys, folds)
+    swept = running(timeline, keys, ["at", "id"], folds, block=block)
     return swept.where(F.col("id").isNotNull()).select("id", *keys, *folds)
 
 
 def trailing_parts(
     events: DataFrame, questions: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    """Partial `folds` that together cover the whole, positive number of `hours` up to each question.
+    """Partial `folds` that together cover the positive number of `hours` up to each question.
 
     The inputs are as for `totals_up_to`; fold the result by `id` to finish. A period is the tail of
-    one clock hour, whole hours, and the head of another. Heads and tails come from running folds
-    within the hour, whole hours from totals over spans of 1, 2, 4, ... hours.
+    one block of time, whole blocks, and the head of another.
     """
-    longest = questions.agg(F.max("hours")).first()[0] or 1
+    ends = _partial_blocks(events, questions, keys, folds)
+    return ends.unionByName(_whole_blocks(events, questions, keys, folds))
+
 
-    def with_hour(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("hour", bucket_start("at", HOUR))
+def _partial_blocks(
+    events: DataFrame, questions: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Each period's head and tail, from a sweep through each block in either direction."""
+    start = F.col("at") - F.lit(HOUR) * F.col("hours")
+    edges = F.create_map(F.lit(True), start, F.lit(False), "at")
+    asking = questions.select(*keys, "id", F.explode(edges).alias("is_start", "at"))
+    passed = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    head, tail = passed.orderBy("at", "id"), passed.orderBy(F.desc("at"), F.desc("id"))
+    parts = (
+        F.when(F.col("is_start"), fold(name).over(tail)).otherwise(fold(name).over(head)).alias(name)
+        for name, fold in folds.items()
+    )
+    return (
+        _timeline(events, asking, keys, folds)
+        .withColumn("block", bucket_start("at", BLOCK))
+        .select("id", *keys, *parts)
+        .where(F.col("id").isNotNull())
+    )
 
-    events, ends = with_hour(events), with_hour(questions)
-    starts = with_hour(questions.withColumn("at", F.col("at") - F.lit(HOUR) * F.col("hours")))
-    heads = totals_up_to(events, ends, [*keys, "hour"], folds)
-    tails = totals_up_to(events, starts, [*keys, "hour"], folds, after=True)
 
-    numbered = {"hour": bucket_number(F.col("hour"), HOUR)}
-    hour = F.col("hour")
+def _whole_blocks(
+    events: DataFrame, questions: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """The blocks inside each period, from totals over spans of 1, 2, 4, ... blocks."""
+    length = F.col("hours").cast("long") * (HOUR // BLOCK)
+    longest = questions.agg(F.max(length)).first()[0] or 1
+    block, level = F.col("block"), F.col("level")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", bucket_number(bucket_start("at", BLOCK), BLOCK))
+
     span_totals = (
-        events.groupBy(*keys, "hour")
+        numbered(events)
+        .groupBy(*keys, "block")
         .agg(*fold_all(folds))
-        .withColumns(numbered)
-        .withColumn("span", F.explode(cells_containing(hour, longest)))
-        .groupBy(*keys, "span")
+        .withColumn("level", each_level(longest))
+        .groupBy(*keys, "level", cell_of(block, level).alias("span"))
         .agg(*fold_all(folds))
     )
-    middles = (
-        ends.withColumns(numbered)
-        .withColumn("span", F.explode(cells_tiling(hour - F.col("hours") + 1, hour, longest)))
-        .join(span_totals, [*keys, "span"])
+    return (
+        numbered(questions)
+        .withColumn("level", each_level(longest))
+        .withColumn("span", F.explode(tiles(block - length + 1, block, level)))
+        .join(span_totals, [*keys, "level", "span"])
         .select("id", *keys, *folds)
     )
-    return heads.unionByName(tails).drop("hour").unionByName(middles)

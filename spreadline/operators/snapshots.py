@@ -1,19 +1,30 @@
 """Snapshots of each exchange's last known price, on a fixed clock or at given instants."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.defaults import STRONG_PROFIT_PCT
-from spreadline.functions.spreads import spread_pct
-from spreadline.functions.times import MICROSECOND, MINUTE, bucket_start, instant, next_tick
+from spreadline.functions.spreads import spread_pct_of
+from spreadline.functions.times import MICROSECOND, MINUTE, instant, next_tick
 from spreadline.operators import payloads
-from spreadline.operators.ordering import BLOCK, running
-from spreadline.operators.quotes import FEED, boards, closes, latest, usable
+from spreadline.operators.catalogues import join_catalogue
+from spreadline.operators.ordering import BLOCK
+from spreadline.operators.quotes import (
+    FEED,
+    boards,
+    closes,
+    is_comparable,
+    latest,
+    snapshot_fields,
+    usable,
+)
+from spreadline.operators.standing import EVERY_SEQ, boards_at, boards_in_one_sweep, with_block
 from spreadline.sources.scratch import materialize
 
+_WATCH = ["collector_id", "trading_pair"]
+
 
 def on_clock(
     quotes: DataFrame,
@@ -48,87 +59,61 @@ def on_clock(
     return boards(standing, "ts", "trading_pair")
 
 
-def standing_prices(quotes: DataFrame, instants: DataFrame, on: Sequence[str]) -> DataFrame:
-    """For each of the `instants`, the latest quote of every feed that shares its `on` columns.
+def watched_quotes(entries: DataFrame, symbols: DataFrame, watched: DataFrame) -> DataFrame:
+    """The quotes in `judged_entries` of pairs that their collector watches; `seq` is the payload."""
+    wanted = join_catalogue(entries, watched, _WATCH, "left_semi")
+    return payloads.quotes(wanted, symbols).select(
+        "collector_id", *FEED, "observed_at", F.col("payload_id").alias("seq"), "price"
+    )
+
+
+def at_ticks(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """One snapshot per tick and pair that the tick's collector knows from enough exchanges.
 
-    An instant sees the quotes up to its `ts`, and at that very time those up to its `up_to_seq`.
-    The result has the instant's columns, the feed, and the quote's `observed_at` and `price`.
     Both inputs are read several times.
     """
-    feed = list(dict.fromkeys([*on, *FEED]))
-    blocked = instants.withColumn("block", bucket_start("ts", BLOCK))
-    # Joining through the blocks of time spreads one busy collector or pair over many tasks.
-    known_feeds = (
-        quotes.groupBy(*feed)
+    ticks = with_block(ticks.withColumnRenamed("tick_at", "ts"), "ts")
+    # Ticks meet their collector's pairs block by block, which spreads out a busy collector.
+    known_pairs = (
+        quotes.groupBy(*_WATCH)
         .agg(F.min("observed_at").alias("known_since"))
-        .join(blocked.select(*on, "block").distinct(), list(on))
+        .join(ticks.select("collector_id", "block").distinct(), "collector_id")
         .where(F.col("known_since") < F.col("block") + BLOCK)
+        .drop("known_since")
     )
-    questions = blocked.join(known_feeds, [*on, "block"]).select(
-        *feed,
-        F.col("ts").alias("at"),
-        F.col("up_to_seq").alias("seq"),
-        F.struct(*(name for name in instants.columns if name not in feed)).alias("instant"),
-    )
-    answers = quotes.select(
-        *feed,
-        F.col("observed_at").alias("at"),
-        "seq",
-        F.struct("observed_at", "seq", "price").alias("quote"),
+    instants = ticks.join(known_pairs, ["collector_id", "block"]).withColumn(
+        "up_to_seq", F.lit(EVERY_SEQ)
     )
-    timeline = answers.unionByName(questions, allowMissingColumns=True)
     return (
-        running(timeline, feed, ["at", "seq", "instant"], {"quote": F.max})
-        .where(F.col("instant").isNotNull() & F.col("quote").isNotNull())
-        .select(*feed, "instant.*", "quote.observed_at", "quote.price")
-    )
-
-
-EVERY_SEQ = 2**63 - 1
-"""The `up_to_seq` of an instant that sees all quotes of its own time."""
-
-
-def watched_quotes(
-    raw: DataFrame, venues: DataFrame, symbols: DataFrame, watched: DataFrame
-) -> DataFrame:
-    """The quotes in raw responses of pairs that their collector watches; `seq` is the payload."""
-    entries = payloads.judged_entries(raw, venues)
-    wanted = entries.join(watched, ["collector_id", "trading_pair"], "left_semi")
-    return payloads.quotes(wanted, symbols).select(
-        "collector_id", *FEED, "observed_at", F.col("payload_id").alias("seq"), "price"
+        boards_at(quotes, instants, _WATCH, blocks=known_pairs)
+        .where(is_comparable())
+        .select("tick_id", "collector_id", "ts", "trading_pair", *snapshot_fields())
     )
 
 
-def at_ticks(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
-    """One snapshot per tick and pair that the tick's collector knows from enough exchanges."""
-    instants = ticks.select(
-        "tick_id", "collector_id", F.col("tick_at").alias("ts"), F.lit(EVERY_SEQ).alias("up_to_seq")
-    )
-    prices = standing_prices(quotes, instants, ["collector_id"])
-    snapshots = boards(prices, "tick_id", "collector_id", "ts", "trading_pair")
-    return snapshots.drop("oldest_observed_at")
-
-
 def phantom_spreads(quotes: DataFrame, min_spread_pct: float = STRONG_PROFIT_PCT) -> DataFrame:
-    """The minutes in which a pair's spread is wide only because old prices were carried in."""
+    """The minutes in which a pair's spread is wide only because old prices were carried in.
+
+    The lookup runs on minute closes, of which even the hottest pair has one per exchange and minute.
+    """
     minute_closes = materialize(closes(quotes), "closes")
+    minute_start = F.col("minute_start")
     minute_ends = (
         minute_closes.select("minute_start", "trading_pair")
         .distinct()
-        .withColumn("ts", F.col("minute_start") + (MINUTE - MICROSECOND))
-        .withColumn("up_to_seq", F.lit(EVERY_SEQ))
+        .withColumns({"ts": minute_start + (MINUTE - MICROSECOND), "up_to_seq": F.lit(EVERY_SEQ)})
     )
-    is_stale = F.col("observed_at") < F.col("minute_start")
-    fresh_price = F.when(~is_stale, F.col("price"))
-    stale_exchange = F.when(is_stale, F.col("exchange"))
+    fresh = F.filter("board", lambda quote: quote["observed_at"] >= minute_start)
+    stale = F.filter("board", lambda quote: quote["observed_at"] < minute_start)
     return (
-        standing_prices(minute_closes, minute_ends, ["trading_pair"])
-        .groupBy("minute_start", "trading_pair")
-        .agg(
-            spread_pct(F.min("price"), F.max("price")).alias("carried_pct"),
-            spread_pct(F.min(fresh_price), F.max(fresh_price)).alias("fresh_pct"),
-            F.sort_array(F.collect_list(stale_exchange)).alias("stale_exchanges"),
-            F.min("observed_at").alias("oldest_observed_at"),
+        boards_in_one_sweep(minute_closes, minute_ends, ["trading_pair"])
+        .select(
+            "minute_start",
+            "trading_pair",
+            spread_pct_of(F.col("board.price")).alias("carried_pct"),
+            spread_pct_of(fresh["price"]).alias("fresh_pct"),
+            stale["exchange"].alias("stale_exchanges"),
+            F.array_min("board.observed_at").alias("oldest_observed_at"),
         )
         .where((F.col("carried_pct") >= min_spread_pct) & (F.col("fresh_pct") < min_spread_pct))
     )

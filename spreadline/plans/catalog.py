@@ -26,10 +26,10 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 
 def statements() -> dict[str, str]:
     """DuckDB SQL over views named like the archive's tables, for the queries that have some."""
-    return {name: _expand(name) for name in queries() if (_SQL / f"{name}.sql").is_file()}
+    return {name: statement(name) for name in queries() if (_SQL / f"{name}.sql").is_file()}
 
 
-def _expand(name: str) -> str:
+def statement(name: str) -> str:
     """The text of a statement, with each `{{other}}` replaced by that statement in parentheses."""
     text = _SQL.joinpath(*f"{name}.sql".split("/")).read_text(encoding="utf-8")
-    return re.sub(r"\{\{([\w/]+)\}\}", lambda match: f"(\n{_expand(match[1])})", text)
+    return re.sub(r"\{\{([\w/]+)\}\}", lambda match: f"(\n{statement(match[1])})", text)

@@ -13,7 +13,7 @@ from spreadline.operators import cache, messages
 from spreadline.plans.settings import FIRST_START, PLANNED_STOP
 from spreadline.sources.archive import table_path
 from spreadline.sources.folders import read_folder
-from spreadline.sources.replay import files_per_batch, replay
+from spreadline.sources.replay import batch_count, files_per_batch, replay
 from spreadline.sources.scratch import scratch_folder
 from spreadline.sources.stores import CacheTable, HistoryTable
 from spreadline.streaming import collector, detector, feeds, message_flow, opportunities
@@ -23,10 +23,15 @@ from spreadline.streaming.runtime import StreamRun
 _MESSAGES = "price_messages"
 
 
-def _new_run(spark: SparkSession) -> tuple[str, StreamRun]:
+def _new_run(spark: SparkSession, skip_backlog: bool = False) -> tuple[str, StreamRun]:
     """An unused output path and a run with a checkpoint of its own."""
-    folder = scratch_folder(spark, "replay")
-    run = StreamRun(f"{folder}/checkpoint", files_per_batch=files_per_batch(spark))
+    folder, width = scratch_folder(spark, "replay"), files_per_batch(spark)
+    run = StreamRun(
+        f"{folder}/checkpoint",
+        files_per_batch=width,
+        state_partitions=width,
+        skip_backlog=skip_backlog,
+    )
     return f"{folder}/output", run
 
 
@@ -42,7 +47,10 @@ def _replay_detector(spark: SparkSession, data_dir: str) -> str:
 
 
 def _replay_collectors(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return replay(spark, data_dir, "venue_payloads"), replay(spark, data_dir, "poll_ticks")
+    """Responses and ticks in equally many batches, so that neither runs far ahead of the other."""
+    batches = batch_count(spark, data_dir, "venue_payloads")
+    responses = replay(spark, data_dir, "venue_payloads", batches=batches)
+    return responses, replay(spark, data_dir, "poll_ticks", batches=batches)
 
 
 def stream_detect_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +75,16 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The detector first starts on a topic that already holds a backlog, which it skips. It handles
     the next day's messages and stops; the rest arrive while it is down.
     """
-    folder = scratch_folder(spark, "drill")
+    folder, run = _new_run(spark, skip_backlog=True)
     topic, history = f"{folder}/topic", f"{folder}/history"
-    run = StreamRun(f"{folder}/checkpoint", files_per_batch=files_per_batch(spark), skip_backlog=True)
     copy_history(spark, table_path(data_dir, "stored_opportunities"), history)
 
+    batches = batch_count(spark, data_dir, _MESSAGES) // 2
     started, stopped = (F.col("arrived_at") >= instant(at) for at in (FIRST_START, PLANNED_STOP))
-    replay(spark, data_dir, _MESSAGES, topic=topic, only=~started, min_batches=1)
+    replay(spark, data_dir, _MESSAGES, topic=topic, only=~started, batches=batches)
     run.open_messages(spark, topic)
     for arrivals in (started & ~stopped, stopped):
-        replay(spark, data_dir, _MESSAGES, topic=topic, only=arrivals, min_batches=1)
+        replay(spark, data_dir, _MESSAGES, topic=topic, only=arrivals, batches=batches)
         _detect_into(spark, topic, folder, run)
     return HistoryTable(spark, history).opportunities()
 

@@ -10,6 +10,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the split costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Quotes compress so well that a megabyte of them is worth sharing among idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Keep the generated classes of a whole micro-batch, so that the next need not compile them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every expression slows down the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -17,5 +23,6 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one that `spark-submit` was given applies."""
-    builder = SparkSession.builder.appName("spreadline").config(map=SETTINGS | dict(overrides or {}))
+    settings = SETTINGS | dict(overrides or {})
+    builder = SparkSession.builder.appName("spreadline").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -29,13 +29,15 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return read_folder(spark, path, rows.schema)
 
 
-def write_once(rows: DataFrame, path: str, name: str) -> None:
-    """Make `rows` appear all at once as the subfolder `name`, unless that is there already.
+def write_once(rows: DataFrame, path: str, name: str) -> bool:
+    """Make `rows` appear all at once as the subfolder `name`; false if that is there already.
 
     The files are written under a name that readers skip and then moved into place.
     """
     folder = Location(rows.sparkSession, path)
-    if not (folder / name).exists():
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
-        draft.move_to(folder / name)
+    if (folder / name).exists():
+        return False
+    draft = folder / f"_draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft.path)
+    draft.move_to(folder / name)
+    return True

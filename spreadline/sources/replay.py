@@ -20,7 +20,7 @@ ARRIVAL_ORDER = {
     "stored_opportunities": ("ts", "trading_pair"),
 }
 
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
 MIN_BATCHES = 2
 
 
@@ -29,6 +29,12 @@ def files_per_batch(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def batch_count(spark: SparkSession, data_dir: str, table: str) -> int:
+    """How many micro-batches a table needs so that no task gets more than `FILE_BYTES` of it."""
+    size = Location(spark, table_path(data_dir, table)).size()
+    return max(MIN_BATCHES, math.ceil(size / (FILE_BYTES * files_per_batch(spark))))
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -36,7 +42,7 @@ def replay(
     *,
     topic: str | None = None,
     only: Column | None = None,
-    min_batches: int = MIN_BATCHES,
+    batches: int | None = None,
 ) -> str:
     """Deliver a table, or `only` a stretch of it, to a topic folder in arrival order.
 
@@ -45,8 +51,7 @@ def replay(
     new scratch folder; start the reading job afterwards.
     """
     folder = Location(spark, topic or scratch_folder(spark, table))
-    size = Location(spark, table_path(data_dir, table)).size()
-    file_count = max(min_batches * files_per_batch(spark), math.ceil(size / FILE_BYTES))
+    file_count = (batches or batch_count(spark, data_dir, table)) * files_per_batch(spark)
 
     rows = load(spark, data_dir, table)
     # The row's place in its file breaks ties, so that a mass of copies fills several files.

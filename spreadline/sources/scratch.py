@@ -4,19 +4,19 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spreadline.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for shared work; only on one machine may it name none."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -28,7 +28,7 @@ def _run_name() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own scratch folder, which goes when the run ends."""
-    run_folder = Location(spark, _shared_folder(spark)) / _run_name()
+    run_folder = Location(spark, shared_folder(spark)) / _run_name()
     if not run_folder.exists():
         run_folder.make_folder()
         run_folder.discard_at_exit()
@@ -41,11 +41,3 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(
-    rows: DataFrame, label: str, condition: Column | None = None
-) -> tuple[DataFrame, int]:
-    """`materialize`, along with the number of rows, or of those that meet `condition`."""
-    table = materialize(rows, label)
-    return table, (table if condition is None else table.where(condition)).count()

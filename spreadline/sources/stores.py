@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadline import schemas
 from spreadline.functions.times import instant, within_last
+from spreadline.sources.connectors import CassandraHistory, RedisCache
 from spreadline.sources.keyed_table import KeyedTable
 
 _WRITE_NUMBERS = ("batch_id", "write_id")
@@ -30,6 +31,12 @@ class HistoryTable(KeyedTable):
         """Every stored opportunity."""
         return self.read().select(*schemas.OPPORTUNITY_FIELDS)
 
+    def recent(self, period: timedelta, now: datetime) -> DataFrame:
+        """The opportunities of the `period` up to `now`, from the folders of those days only."""
+        first_day, last_day = (instant(now) - period).cast("date"), instant(now).cast("date")
+        days = self.read().where(F.col("day").between(first_day, last_day))
+        return days.where(within_last(F.col("ts"), period, now)).select(*schemas.OPPORTUNITY_FIELDS)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         absent = {name: F.lit(None) for name in _WRITE_NUMBERS if name not in rows.columns}
         return super()._conform(rows.withColumns({"day": F.col("ts").cast("date"), **absent}))
@@ -45,19 +52,29 @@ class CacheTable(KeyedTable):
         super().__init__(spark, path, schemas.CACHE_ENTRIES, ["cache_key"])
 
 
+def open_history(spark: SparkSession, address: str) -> HistoryTable | CassandraHistory:
+    """The history in a folder or at a `cassandra://` address."""
+    if address.startswith("cassandra://"):
+        return CassandraHistory(spark, address)
+    return HistoryTable(spark, address)
+
+
+def open_cache(spark: SparkSession, address: str) -> CacheTable | RedisCache:
+    """The cache in a folder or at a `redis://` address."""
+    if address.startswith(("redis://", "rediss://")):
+        return RedisCache(address)
+    return CacheTable(spark, address)
+
+
 def read_history(
-    spark: SparkSession, path: str, period: timedelta | None = None, now: datetime | None = None
+    spark: SparkSession, address: str, period: timedelta | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """The opportunities in a history table or a plain Parquet export; all, or a `period` to `now`."""
-    table = HistoryTable(spark, path)
-    is_table = table.exists()
-    rows = table.read() if is_table else spark.read.schema(schemas.OPPORTUNITIES).parquet(path)
-    if period is not None:
-        rows = rows.where(within_last(F.col("ts"), period, now))
-    if period is not None and is_table:
-        first_day, last_day = (instant(now) - period).cast("date"), instant(now).cast("date")
-        rows = rows.where(F.col("day").between(first_day, last_day))
-    return rows.select(*schemas.OPPORTUNITY_FIELDS)
+    """The opportunities in a history or a plain Parquet export; all, or a `period` up to `now`."""
+    store = open_history(spark, address)
+    if isinstance(store, CassandraHistory) or store.exists():
+        return store.opportunities() if period is None else store.recent(period, now)
+    export = spark.read.schema(schemas.OPPORTUNITIES).parquet(address)
+    return export if period is None else export.where(within_last(F.col("ts"), period, now))
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Streams of rows: a folder into which Parquet files arrive, or for messages a Kafka topic.
 
-Kafka topics are addressed as `kafka://host:port,host:port/topic` and need Spark's Kafka connector
-on the class path.
+Kafka topics are addressed as `kafka://host:port,host:port/topic`, with any further connector
+options in a query string, and need Spark's Kafka connector on the class path.
 """
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,14 @@ def open_folder(
     return reader.parquet(f"{parent or '.'}/{{{name}}}" if Location(spark, path).is_file() else path)
 
 
-def kafka_address(address: str) -> tuple[str, str] | None:
-    """The bootstrap servers and the topic of a Kafka address; None for any other address."""
+def kafka_options(address: str, topic_option: str) -> dict[str, str]:
+    """The connector options for a Kafka address, with its topic under `topic_option`."""
     parts = urlsplit(address)
-    return (parts.netloc, parts.path.lstrip("/")) if parts.scheme == "kafka" else None
+    topic = parts.path.strip("/")
+    if parts.scheme != "kafka" or not topic:
+        raise ValueError(f"not a kafka://host:port/topic address: {address}")
+    named = {"kafka.bootstrap.servers": parts.netloc, topic_option: topic}
+    return named | dict(parse_qsl(parts.query))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -45,10 +49,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka(messages: DataFrame, address: str) -> DataStreamWriter:
     """A writer that sends a stream of messages to a Kafka topic."""
-    if not (kafka := kafka_address(address)):
-        raise ValueError(f"not a kafka://host:port/topic address: {address}")
     writer = messages.select(F.col("message").alias("value")).writeStream.format("kafka")
-    return writer.option("kafka.bootstrap.servers", kafka[0]).option("topic", kafka[1])
+    return writer.options(**kafka_options(address, "topic"))
 
 
 def open_messages(
@@ -64,10 +66,10 @@ def open_messages(
     With `skip_backlog`, a job ignores what the topic held when it first started under this
     `checkpoint`; after a restart it carries on where it stopped.
     """
-    if kafka := kafka_address(address):
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka[0])
-        position = "latest" if skip_backlog else "earliest"
-        return from_kafka_records(reader.load(subscribe=kafka[1], startingOffsets=position))
+    if address.startswith("kafka://"):
+        position = {"startingOffsets": "latest" if skip_backlog else "earliest"}
+        options = position | kafka_options(address, "subscribe")
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     messages = open_folder(spark, address, schemas.MESSAGES, files_per_batch)
     if not skip_backlog:

@@ -5,6 +5,8 @@ collector would overwhelm. Jobs whose state is no plain aggregate therefore run
 on each micro-batch together with a few carried rows, kept as Parquet in the checkpoint.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,11 +36,15 @@ class CarriedRows:
         """The rows with which a batch starts."""
         return self.after(self.last_batch(before=batch_id))
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand `rows` to the next batch, and drop this run's saves that no redo can need."""
+    def save(self, batch_id: int, *parts: DataFrame) -> None:
+        """Hand rows to the next batch, and drop this run's saves that no redo can need.
+
+        Each of the `parts` may fill just some of the columns.
+        """
         name = f"after={batch_id}"
         if (self.folder / name).exists():
             return
+        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         write_once(rows.to(self.schema), self.folder.path, name)
         self._own_saves.append(self.folder / name)
         if len(self._own_saves) > 2:

@@ -21,7 +21,8 @@ def _clock(time: str, resolution: timedelta) -> Column:
 def expire_by_event_time(decoded: DataFrame, delay: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """The usual watermark: state goes, and rows are dropped, `delay` behind the newest `ts`."""
     timed = decoded.withColumn("event_time", _clock("ts", MILLISECOND))
-    return timed.withWatermark("event_time", interval_text(delay))
+    # Times are cut to milliseconds; the extra one spares a row that is just under `delay` behind.
+    return timed.withWatermark("event_time", interval_text(delay + MILLISECOND))
 
 
 def expire_by_arrival(

@@ -4,6 +4,8 @@ Each stream must be in time order, but either may run ahead of the other. A tick
 a later response has been seen, because then all responses up to it are in.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from spreadline import schemas
 from spreadline.defaults import POLL_INTERVAL
 from spreadline.functions.times import instant
 from spreadline.operators import collectors, messages, snapshots
-from spreadline.operators.payloads import outcomes
-from spreadline.operators.quotes import FEED, latest
+from spreadline.operators.payloads import judged_entries, outcomes
+from spreadline.operators.quotes import FEED, boards, latest
 from spreadline.sources.archive import load, load_all
 from spreadline.sources.files import Location
 from spreadline.sources.folders import write_once
@@ -20,17 +22,27 @@ from spreadline.sources.keyed_table import KeyedTable
 from spreadline.streaming.carry import CarriedRows
 from spreadline.streaming.runtime import StreamRun, persisted
 
-_TICK = ("tick_id", "collector_id", "tick_at")
+_REMEMBERED_QUOTE = (
+    "exchange string, trading_pair string, observed_at timestamp_ntz, seq bigint, price double"
+)
+_REMEMBERED_OUTCOME = (
+    "payload_id bigint, exchange string, fetched_at timestamp_ntz, is_readable boolean"
+)
 
 
-def _both_streams(spark: SparkSession, payloads: str, ticks: str, run: StreamRun) -> DataFrame:
-    responses = run.open_folder(spark, payloads, schemas.PAYLOADS)
-    return responses.unionByName(run.open_folder(spark, ticks, schemas.TICKS), True)
+def _follow(
+    responses: DataFrame, ticks: str, run: StreamRun, write_batch: Callable[[DataFrame, int], None]
+) -> None:
+    """Run `write_batch` on micro-batches that mix the rows of both streams."""
+    spark = responses.sparkSession
+    mixed = responses.unionByName(
+        run.open_folder(spark, ticks, schemas.TICKS), allowMissingColumns=True
+    )
+    run.execute(spark, mixed.writeStream.foreachBatch(write_batch))
 
 
-def _ticks_in(*mixed: DataFrame) -> DataFrame:
-    first, *others = (rows.dropna(subset="tick_id").select(*_TICK) for rows in mixed)
-    return first.unionByName(*others) if others else first
+def _ticks_in(mixed: DataFrame) -> DataFrame:
+    return mixed.where(F.col("tick_id").isNotNull()).select("tick_id", "collector_id", "tick_at")
 
 
 def _responses_in(mixed: DataFrame) -> DataFrame:
@@ -42,7 +54,7 @@ def _frontier(ticks: DataFrame, response_times: DataFrame) -> tuple[Column, Colu
 
     That time is null while either stream has shown nothing.
     """
-    times = ticks.unionByName(response_times.toDF("answered_at"), True)
+    times = ticks.unionByName(response_times.toDF("answered_at"), allowMissingColumns=True)
     last_tick, last_response = times.agg(F.max("tick_at"), F.max("answered_at")).first()
     if last_tick is None or last_response is None:
         return F.lit(False), F.lit(None).cast("timestamp_ntz")
@@ -54,44 +66,53 @@ def publish_snapshots(
 ) -> None:
     """Remember each exchange's last price, and publish snapshot messages at every tick.
 
-    `catalogue_dir` holds the venues, venue_symbols and watched_pairs tables, which every batch reads
-    afresh. Each batch's messages appear in the `topic` folder at once and only once. Unsettled
-    ticks wait; a job that ends by running out of input publishes them last.
+    `catalogue_dir` holds the tables venues, read at the start, and venue_symbols and watched_pairs,
+    which every batch reads afresh. Each batch's messages appear in the `topic` folder at once and
+    only once. Unsettled ticks wait; a job that ends by running out of input publishes them last.
     """
-    quote_fields = "exchange string, trading_pair string, observed_at timestamp_ntz, seq bigint"
-    carried = CarriedRows(spark, run.checkpoint, f"{schemas.TICKS}, {quote_fields}, price double")
-
-    def publish(quotes: DataFrame, due: DataFrame, folder: str) -> None:
-        write_once(messages.publishable(snapshots.at_ticks(quotes, due)), topic, folder)
+    carried = CarriedRows(spark, run.checkpoint, f"{schemas.TICKS}, {_REMEMBERED_QUOTE}")
 
     def closing_folder(batch_id: int | None) -> str:
         return run.batch_folder(spark, f"{batch_id}-closing")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         previous = carried.last_batch(before=batch_id)
-        memory = carried.after(previous)
-        was_closed = (Location(spark, topic) / closing_folder(previous)).exists()
-        waiting = _ticks_in(batch) if was_closed else _ticks_in(batch, memory)
-        catalogue = load_all(spark, catalogue_dir, "venues", "venue_symbols", "watched_pairs")
-        responses, remembered = _responses_in(batch), _responses_in(memory)
-        known = snapshots.watched_quotes(responses, *catalogue).unionByName(remembered)
+        memory, waiting = carried.after(previous), _ticks_in(batch)
+        if not (Location(spark, topic) / closing_folder(previous)).exists():
+            waiting = waiting.unionByName(_ticks_in(memory))
+        entries, remembered = _responses_in(batch), _responses_in(memory)
+        catalogues = load_all(spark, catalogue_dir, "venue_symbols", "watched_pairs")
+        known = snapshots.watched_quotes(entries, *catalogues).unionByName(remembered)
 
         with persisted(batch), persisted(known):
-            times = responses.select("fetched_at").union(remembered.select("observed_at"))
+            times = entries.select("fetched_at").union(remembered.select("observed_at"))
             is_settled, horizon = _frontier(waiting, times)
-            publish(known, waiting.where(is_settled), run.batch_folder(spark, batch_id))
+            taken = snapshots.at_ticks(known, waiting.where(is_settled))
+            write_once(messages.publishable(taken), topic, run.batch_folder(spark, batch_id))
+            carried.save(batch_id, _still_needed(known, horizon), waiting.where(~is_settled))
+
+    responses = run.open_folder(spark, payloads, schemas.PAYLOADS)
+    judged = judged_entries(responses, load(spark, catalogue_dir, "venues"))
+    _follow(judged.drop("reason", "body"), ticks, run, write_batch)
+
+    last = carried.last_batch()
+    if not run.stop.is_set() and not _ticks_in(carried.after(last)).isEmpty():
+        taken = _closing_snapshots(carried.after(last))
+        write_once(messages.publishable(taken), topic, closing_folder(last))
+
 
-            # Of the quotes up to the horizon, only each feed's latest can still be asked for.
-            ahead = F.when(F.coalesce(F.col("observed_at") > horizon, F.lit(True)), F.col("seq"))
-            needed = latest(known.withColumn("ahead", ahead), "collector_id", *FEED, "ahead")
-            carried.save(needed.unionByName(waiting.where(~is_settled), True), batch_id)
+def _still_needed(quotes: DataFrame, horizon: Column) -> DataFrame:
+    """The quotes after the `horizon`, and of those up to it only each feed's latest."""
+    is_ahead = F.coalesce(F.col("observed_at") > horizon, F.lit(True))
+    marked = quotes.withColumn("ahead", F.when(is_ahead, F.col("seq")))
+    return latest(marked, "collector_id", *FEED, "ahead")
 
-    run.execute(spark, _both_streams(spark, payloads, ticks, run).writeStream.foreachBatch(write_batch))
-    if not run.stop.is_set():
-        last = carried.last_batch()
-        memory = carried.after(last)
-        if not _ticks_in(memory).isEmpty():
-            publish(_responses_in(memory), _ticks_in(memory), closing_folder(last))
+
+def _closing_snapshots(memory: DataFrame) -> DataFrame:
+    """The snapshots of the unsettled ticks. No response is later, so all see the latest quotes."""
+    prices = latest(_responses_in(memory), "collector_id", *FEED)
+    ticks = _ticks_in(memory).withColumnRenamed("tick_at", "ts")
+    return ticks.join(boards(prices, "collector_id", "trading_pair"), "collector_id")
 
 
 def completeness_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -107,24 +128,18 @@ def tick_completeness(
 
     A tick is written at once and corrected until it is settled; an outer join of the two streams
     would withhold the newest ticks. Settled ticks are forgotten, and so are responses that no
-    coming tick can reach.
+    coming tick can reach. `catalogue_dir` holds the venues table.
     """
     table = completeness_table(spark, output)
-    outcome_fields = "payload_id bigint, exchange string, fetched_at timestamp_ntz"
-    carried = CarriedRows(
-        spark, run.checkpoint, f"{schemas.TICKS}, {outcome_fields}, is_readable boolean"
-    )
+    carried = CarriedRows(spark, run.checkpoint, f"{schemas.TICKS}, {_REMEMBERED_OUTCOME}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        memory = carried.into(batch_id)
-        waiting = _ticks_in(batch, memory)
-        fresh = outcomes(_responses_in(batch), load(spark, catalogue_dir, "venues"))
-        answers = fresh.unionByName(_responses_in(memory)).distinct()
-        with persisted(batch), persisted(answers):
+        with persisted(batch.unionByName(carried.into(batch_id)).distinct()) as mixed:
+            waiting, answers = _ticks_in(mixed), _responses_in(mixed)
             is_settled, horizon = _frontier(waiting, answers.select("fetched_at"))
             table.upsert(collectors.tick_completeness(waiting, answers))
             in_reach = F.coalesce(F.col("fetched_at") > horizon - POLL_INTERVAL, F.lit(True))
-            remaining = answers.where(in_reach).unionByName(waiting.where(~is_settled), True)
-            carried.save(remaining, batch_id)
+            carried.save(batch_id, answers.where(in_reach), waiting.where(~is_settled))
 
-    run.execute(spark, _both_streams(spark, payloads, ticks, run).writeStream.foreachBatch(write_batch))
+    responses = run.open_folder(spark, payloads, schemas.PAYLOADS)
+    _follow(outcomes(responses, load(spark, catalogue_dir, "venues")), ticks, run, write_batch)

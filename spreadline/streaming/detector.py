@@ -9,7 +9,7 @@ from spreadline.operators import cache as cache_format
 from spreadline.operators import detection, messages
 from spreadline.schemas import OPPORTUNITY_FIELDS
 from spreadline.sources.folders import write_once
-from spreadline.sources.stores import CacheTable, HistoryTable
+from spreadline.sources.stores import open_cache, open_history
 from spreadline.streaming.clocks import expire_by_arrival, expire_by_event_time
 from spreadline.streaming.progress import ProgressLog
 from spreadline.streaming.runtime import StreamRun, persisted, upserting
@@ -43,7 +43,7 @@ def detect(
     quarantine folder, and each micro-batch gets a row in the `progress` table. All writes are
     keyed, so a batch that fails half-way is simply redone on the next start.
     """
-    history_table, cache_table = HistoryTable(spark, history), CacheTable(spark, cache)
+    history_table, cache_table = open_history(spark, history), open_cache(spark, cache)
     is_finding = F.col("reject").isNull()
     is_cached = is_finding & cache_format.is_worth_caching(cache_threshold)
 
@@ -112,7 +112,7 @@ def detect_with_watermark(
     changes = detection.opportunities(pools, threshold).observe(
         "writes", F.count("*").alias("rows_stored")
     )
-    writer = upserting(changes, HistoryTable(spark, history))
+    writer = upserting(changes, open_history(spark, history))
     run.execute(spark, writer, ProgressLog(spark, progress).record)
 
 

@@ -47,7 +47,7 @@ def silent_feeds(
     carried = CarriedRows(spark, run.checkpoint, f"{schemas.QUOTES}, is_reported boolean")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = usable(batch).withColumn("is_reported", F.lit(False))
+        fresh = batch.withColumn("is_reported", F.lit(False))
         with persisted(_pauses(fresh.unionByName(carried.into(batch_id)), patience)) as pauses:
             newest = pauses.agg(F.max("observed_at")).first()[0]
             if newest is None:
@@ -58,9 +58,10 @@ def silent_feeds(
             table.upsert(
                 news.withColumnsRenamed({"observed_at": "last_seen_at", "price": "last_price"})
             )
-            carried.save(pauses.where(is_open).withColumn("is_reported", is_silence), batch_id)
+            carried.save(batch_id, pauses.where(is_open).withColumn("is_reported", is_silence))
 
-    run.execute(spark, run.open_folder(spark, source, schemas.QUOTES).writeStream.foreachBatch(write_batch))
+    quotes = usable(run.open_folder(spark, source, schemas.QUOTES))
+    run.execute(spark, quotes.writeStream.foreachBatch(write_batch))
 
 
 def _pauses(quotes: DataFrame, patience: timedelta) -> DataFrame:

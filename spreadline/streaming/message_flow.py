@@ -41,7 +41,9 @@ def dedupe_messages(spark: SparkSession, source: str, output: str, run: StreamRu
     )
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        write_once(rows, output, run.batch_folder(spark, batch_id))
+        if not write_once(rows, output, run.batch_folder(spark, batch_id)):
+            # A redone batch has nothing to add, but Spark saves its state only if it is computed.
+            rows.write.format("noop").mode("append").save()
 
     first_copies = seen.where("is_new").drop("event_time", "is_new")
     run.execute(spark, first_copies.writeStream.outputMode("update").foreachBatch(write_batch))

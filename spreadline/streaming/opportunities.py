@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spreadline import schemas
 from spreadline.defaults import STRONG_PROFIT_PCT
-from spreadline.functions.times import HOUR, SECOND, bucket_number
+from spreadline.functions.times import SECOND, bucket_number
 from spreadline.operators import performance, write_log
 from spreadline.operators.cooldown import in_blocks, passing
 from spreadline.operators.opportunity_stats import ROUTE, with_finite_profit
+from spreadline.operators.ordering import BLOCK
 from spreadline.sources.folders import write_once
 from spreadline.sources.keyed_table import KeyedTable
 from spreadline.streaming.carry import CarriedRows
@@ -57,7 +58,7 @@ def alert_with_cooldown(
         with persisted(blocks), persisted(alerts):
             raised = alerts.where("is_new").select(*shown, "suppressed_before")
             write_once(raised, output, run.batch_folder(spark, batch_id))
-            carried.save(alerts.where("is_last"), batch_id)
+            carried.save(batch_id, alerts.where("is_last"))
 
     opportunities = with_finite_profit(run.open_folder(spark, source, schemas.OPPORTUNITIES))
     strong = opportunities.where(F.col("profit_pct") >= min_profit).select(*shown)
@@ -74,31 +75,31 @@ def exchange_report(spark: SparkSession, source: str, output: str, run: StreamRu
     """Keep the exchange report current from writes that come in any order and replace each other.
 
     Subtracting a replaced profit from a running sum would leave rounding errors behind for good.
-    Instead the report is the sum of hourly subtotals, and a batch recomputes the hours it touches
-    from the writes that stand in them.
+    Instead the report is the sum of subtotals per block of time, and a batch recomputes the blocks
+    that it touches from the writes that stand in them.
     """
     standing = KeyedTable(
         spark,
         f"{run.checkpoint}/standing",
-        f"hour bigint, {schemas.OPPORTUNITY_WRITES}",
-        ["hour", *schemas.OPPORTUNITY_KEY],
+        f"block bigint, {schemas.OPPORTUNITY_WRITES}",
+        ["block", *schemas.OPPORTUNITY_KEY],
     )
-    carried = CarriedRows(spark, run.checkpoint, f"hour bigint, {_SUBTOTALS}")
+    carried = CarriedRows(spark, run.checkpoint, f"block bigint, {_SUBTOTALS}")
     report = report_table(spark, output)
-    hour = bucket_number(F.col("ts"), HOUR)
+    block = bucket_number(F.col("ts"), BLOCK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_hour, last_hour = batch.agg(F.min("hour"), F.max("hour")).first()
-        touched = batch.select("hour").distinct()
-        in_range = standing.read().where(F.col("hour").between(first_hour, last_hour))
-        earlier = in_range.join(touched, "hour", "left_semi")
-        winners = write_log.winning_writes(batch.unionByName(earlier)).withColumn("hour", hour)
+        first_block, last_block = batch.agg(F.min("block"), F.max("block")).first()
+        touched = batch.select("block").distinct()
+        in_range = standing.read().where(F.col("block").between(first_block, last_block))
+        earlier = in_range.join(touched, "block", "left_semi")
+        winners = write_log.winning_writes(batch.unionByName(earlier)).withColumn("block", block)
         with persisted(winners):
             standing.upsert(winners.join(earlier, "write_id", "left_anti"))
-            recomputed = performance.subtotals(performance.contributions(winners, "hour"), "hour")
-            untouched = carried.into(batch_id).join(touched, "hour", "left_anti")
-            carried.save(recomputed.unionByName(untouched), batch_id)
+            recomputed = performance.subtotals(performance.contributions(winners, "block"), "block")
+            untouched = carried.into(batch_id).join(touched, "block", "left_anti")
+            carried.save(batch_id, recomputed, untouched)
         report.replace(performance.report(carried.after(batch_id)), cluster=False)
 
     writes = run.open_folder(spark, source, schemas.OPPORTUNITY_WRITES).where(write_log.has_key())
-    run.execute(spark, writes.withColumn("hour", hour).writeStream.foreachBatch(write_batch))
+    run.execute(spark, writes.withColumn("block", block).writeStream.foreachBatch(write_batch))

@@ -3,7 +3,7 @@
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -21,6 +21,7 @@ WATCH_SECONDS = 1
 STOP_GRACE_SECONDS = 30
 
 _BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 ProgressHandler = Callable[[Sequence[StreamingQueryProgress]], None]
@@ -34,6 +35,8 @@ class StreamRun:
         checkpoint: Shared folder for the job's position and state; reuse it to resume.
         every: Time between micro-batches. Without it the job handles what is there and ends.
         files_per_batch: The most files that a micro-batch takes from each folder source.
+        state_partitions: The width of the job's shuffles and state, by default the session's.
+            The checkpoint keeps the width of the first start.
         skip_backlog: On the first start, ignore the snapshot messages already in the topic.
         disorder: How far snapshot messages may be read out of arrival order, as across the
             partitions of a Kafka topic. State is kept that much longer.
@@ -43,14 +46,17 @@ class StreamRun:
     checkpoint: str
     every: timedelta | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
     skip_backlog: bool = False
     disorder: timedelta = NO_TIME
     stop: threading.Event = field(default_factory=threading.Event, init=False)
 
     def open_folder(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """Stream the Parquet files that arrive in a folder."""
         return topics.open_folder(spark, path, schema, self.files_per_batch)
 
     def open_messages(self, spark: SparkSession, address: str) -> DataFrame:
+        """Stream snapshot messages. The first call under a checkpoint fixes where they start."""
         return topics.open_messages(
             spark,
             address,
@@ -83,7 +89,10 @@ class StreamRun:
         trigger = {"availableNow": True}
         if self.every is not None:
             trigger = {"processingTime": interval_text(self.every)}
-        with _setting(spark, _BATCHES_WITHOUT_INPUT, emits_on_watermark):
+        settings = {_BATCHES_WITHOUT_INPUT: emits_on_watermark}
+        if self.state_partitions is not None:
+            settings[_SHUFFLE_PARTITIONS] = self.state_partitions
+        with _starting_with(spark, settings):
             query = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/query")
         report = _progress_reporter(query, on_progress)
         try:
@@ -95,15 +104,17 @@ class StreamRun:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: bool) -> Iterator[None]:
-    """Change a session setting for as long as it takes a query to start and copy it."""
+def _starting_with(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change session settings for as long as it takes a query to start and copy them."""
     with _STARTING:
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
+        before = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 def _progress_reporter(query: StreamingQuery, handler: ProgressHandler | None) -> Callable[[], None]:
