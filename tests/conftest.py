@@ -14,9 +14,11 @@ from tests.support import write_archive
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, not on a whole hour, and with daylight saving: no result may notice.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,6 +1,9 @@
 """Build small archives and compare results."""
 
+import io
+import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +30,17 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def message(seconds: float, prices: dict, pair: str = "BTC/USDT") -> bytes:
+    """A snapshot message whose own time is so many seconds after `START`."""
+    fields = {"timestamp": at(seconds).isoformat(), "trading_pair": pair, "prices": prices}
+    return json.dumps(fields).encode()
+
+
+def opportunity(seconds: float, profit: float | None = 1.0, pair: str = "BTC/USDT") -> tuple:
+    """A history row whose time is so many seconds after `START`."""
+    return at(seconds), pair, "x", "y", 100.0, 101.0, profit, 0.0
+
+
 def write_rows(path, schema: str, rows) -> str:
     """Write tuples as one Parquet file."""
     fields = [field.split() for field in schema.split(",")]
@@ -45,6 +59,13 @@ def write_archive(folder, **tables) -> str:
     return str(folder)
 
 
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, statement: str) -> pa.Table:
     """Run a statement in DuckDB over an archive's tables."""
     with duckdb.connect() as connection:
