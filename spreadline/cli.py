@@ -30,6 +30,7 @@ BATCH_JOBS = {
     "quarantine-messages": detect.quarantine_messages,
     "rebuild-history": maintain.rebuild_history,
     "compact-history": maintain.compact_history,
+    "list-superseded": maintain.list_superseded,
     "apply-writes": maintain.apply_writes,
     "sweep-cache": maintain.sweep_cache,
     "repair-cache": maintain.repair_cache,
@@ -86,6 +87,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     add("--files-per-batch", type=int, metavar="N", help="most files per micro-batch and source")
     add("--state-partitions", type=int, metavar="N", help="shuffle width; fixed at the first start")
     add("--skip-backlog", action="store_true", help="at the first start, ignore earlier messages")
+    add("--restarts", type=int, default=0, metavar="N", help="times to resume after a failed batch")
     add("--disorder", type=seconds, default="0", metavar="SECONDS", help="slack in arrival order")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spreadline import schemas
 from spreadline.defaults import DETECTION_THRESHOLD_PCT
+from spreadline.functions.times import MICROSECOND
 from spreadline.operators import detection, messages
 from spreadline.sources.archive import read_table
 from spreadline.sources.folders import append_new
@@ -51,7 +52,9 @@ def backfill(
 
     table, key = open_history(spark, history), list(schemas.OPPORTUNITY_KEY)
     row = F.struct(*schemas.OPPORTUNITY_FIELDS)
-    stored = table.opportunities().select(*key, row.alias("stored"))
+    first, last = judged.agg(F.min("ts"), F.max("ts")).first()
+    same_period = table.recent(last - first + MICROSECOND, last) if last else table.opportunities()
+    stored = same_period.select(*key, row.alias("stored"))
     findings = detection.opportunities(detection.pool(judged.where(~is_malformed)), threshold)
     merged = findings.join(stored, key, "left").select(
         *schemas.OPPORTUNITY_FIELDS,

@@ -10,6 +10,7 @@ from spreadline.defaults import CACHE_TTL
 from spreadline.operators import cache as cache_format
 from spreadline.operators import write_log
 from spreadline.sources.folders import append_new
+from spreadline.sources.keyed_table import superseded_folders
 from spreadline.sources.literal import small_table
 from spreadline.sources.scratch import materialize
 from spreadline.sources.stores import CacheTable, HistoryTable, read_cache, read_history
@@ -33,11 +34,14 @@ def copy_history(spark: SparkSession, source: str, history: str) -> None:
     HistoryTable(spark, history).replace(read_history(spark, source), cluster=False)
 
 
-def compact_history(spark: SparkSession, history: str) -> DataFrame:
-    """Fold all upserts into one clustered copy, and list the folders that may now be deleted."""
-    table = HistoryTable(spark, history)
-    table.compact()
-    return small_table(spark, "superseded_folder string", zip(table.superseded_folders()))
+def compact_history(spark: SparkSession, history: str) -> None:
+    """Fold all upserts into one copy clustered by day and pair, which is the fastest to read."""
+    HistoryTable(spark, history).compact()
+
+
+def list_superseded(spark: SparkSession, table: str) -> DataFrame:
+    """List the subfolders of a history, a cache or a stream's table that you may now delete."""
+    return small_table(spark, "folder string", zip(superseded_folders(spark, table)))
 
 
 def apply_writes(spark: SparkSession, source: str, history: str, quarantine: str) -> DataFrame:

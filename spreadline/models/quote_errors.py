@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spreadline.functions.numbers import median_of_sorted
 from spreadline.functions.times import MINUTE, bucket_start
+from spreadline.operators.lookups import join_lookup
 from spreadline.operators.ordering import with_margins
 from spreadline.operators.quotes import FEED, minute_boards, usable
 from spreadline.sources.keyed_table import KeyedTable
@@ -103,7 +104,7 @@ def score(measured: DataFrame, profiles: DataFrame) -> DataFrame:
         .when((peer > 1) & (own < peer), "price_gap")
         .otherwise("normal")
     )
-    return measured.join(profiles, "exchange", "left").select(
+    return join_lookup(measured, profiles, ["exchange"], "left", salt_by="seq").select(
         *measured.columns, (odds / (1 + odds)).alias("error_score"), verdict.alias("verdict")
     )
 

@@ -120,8 +120,8 @@ def missing_records(cache: DataFrame, history: DataFrame, now: datetime) -> Data
 def disagreements(cache: DataFrame, history: DataFrame, now: datetime) -> DataFrame:
     """The keys on which the live cache and the history disagree, each with a `finding`.
 
-    An entry may describe a row of any age, but its key states the day. So only the days that the
-    cache mentions are shuffled out of the history, besides the rows that ought to be cached.
+    An entry may describe a row of any age, but its key states the day. So the history is read only
+    from the first day that the cache mentions or ought to.
     """
     trade = F.struct("buy_exchange", "sell_exchange", "buy_price", "sell_price", "profit_pct")
     live = live_entries(cache, now)
@@ -129,12 +129,11 @@ def disagreements(cache: DataFrame, history: DataFrame, now: datetime) -> DataFr
         "cache_key", trade.alias("cached"), is_well_formed().alias("is_readable")
     )
     stated_day = F.regexp_extract("cache_key", r":([-+\d]+) [\d:.]+\z", 1).try_cast("date")
-    cached_days = live.select(stated_day.alias("cached_day")).distinct()
-    stored = (
-        history.withColumn("is_expected", _belongs_in_cache(now))
-        .join(cached_days, F.col("ts").cast("date") == F.col("cached_day"), "left")
-        .where(F.col("is_expected") | F.col("cached_day").isNotNull())
-        .select(cache_key(), trade.alias("stored"), "is_expected")
+    written = cache.where(within_last(F.col("cached_at"), CACHE_TTL, now))
+    first_day = F.least(F.min(stated_day), (instant(now) - CACHE_TTL).cast("date"))
+    (since,) = written.agg(first_day.cast("string")).first()
+    stored = history.where(F.col("ts") >= F.lit(since).cast("timestamp_ntz")).select(
+        cache_key(), trade.alias("stored"), _belongs_in_cache(now).alias("is_expected")
     )
     finding = (
         F.when(F.col("cached").isNull(), F.when(F.col("is_expected"), "not_cached"))

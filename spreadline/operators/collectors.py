@@ -9,6 +9,7 @@ from spreadline.defaults import ERROR_BACKOFF, MIN_EXCHANGES, POLL_INTERVAL
 from spreadline.functions.symbols import LIST, MAP, NESTED, pair_name
 from spreadline.functions.times import MICROSECOND, MINUTE, epoch_micros, seconds_between
 from spreadline.operators import payloads
+from spreadline.operators.lookups import join_lookup
 from spreadline.operators.ordering import running, with_margins
 from spreadline.operators.runs import collapse_runs
 
@@ -74,9 +75,8 @@ def pair_coverage(
     none = F.array().cast("array<string>")
     quoting_exchanges = F.coalesce("quoting", none)
     return (
-        watched.distinct()
+        join_lookup(watched.distinct(), polled, ["collector_id"], "left", salt_by="trading_pair")
         .join(quoting, _WATCH, "left")
-        .join(polled, "collector_id", "left")
         .select(
             *_WATCH,
             quoting_exchanges.alias("quoting_exchanges"),

@@ -11,6 +11,7 @@ from spreadline.functions.spreads import spread_pct
 from spreadline.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, bucket_start, epoch_micros
 from spreadline.operators.ordering import with_margins
 from spreadline.operators.quotes import FEED, closes, minute_boards, usable
+from spreadline.sources.scratch import materialize
 
 
 def _by_minute(quotes: DataFrame) -> DataFrame:
@@ -69,6 +70,7 @@ def outliers(quotes: DataFrame, limit_pct: float = 2.0, min_exchanges: int = 3)
     """The quotes more than `limit_pct` away from the median of all exchanges in their minute.
 
     A minute's extremes tell whether it holds an outlier, so only those few minutes are joined back.
+    They are written out first: knowing their size, Spark can spare the quotes a shuffle.
     """
 
     def deviation(price: str) -> Column:
@@ -95,7 +97,7 @@ def outliers(quotes: DataFrame, limit_pct: float = 2.0, min_exchanges: int = 3)
     )
     return (
         _by_minute(quotes)
-        .join(suspect_minutes, minute)
+        .join(materialize(suspect_minutes, "suspects"), minute)
         .withColumn("deviation_pct", deviation("price"))
         .where(F.abs("deviation_pct") > limit_pct)
         .select(*quotes.columns, "consensus_price", "exchange_count", "deviation_pct")

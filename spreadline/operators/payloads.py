@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from spreadline.functions import json_text
 from spreadline.functions.numbers import parse_price
 from spreadline.functions.symbols import LIST, MAP, NESTED, pair_name
-from spreadline.operators.catalogues import join_catalogue
 from spreadline.operators.evaluation import evaluate_once
+from spreadline.operators.lookups import join_lookup
 
 # The body of each shape.
 BODY_SCHEMAS = {
@@ -131,7 +131,7 @@ def good_entries(entries: DataFrame, symbols: DataFrame | None = None) -> DataFr
     if symbols is None:
         return good
     asked = symbols.select(*_ASKED, F.lit(True).alias("is_asked"))
-    marked = join_catalogue(good, asked, _ASKED, "left")
+    marked = join_lookup(good, asked, _ASKED, "left", salt_by="payload_id")
     return marked.where((F.col("payload_shape") != LIST) | F.col("is_asked")).drop("is_asked")
 
 
@@ -159,7 +159,7 @@ def missing_symbols(payloads: DataFrame, venues: DataFrame, symbols: DataFrame)
     priced = F.filter("entries", lambda entry: parse_price(entry["price_text"]).isNotNull())
     answers = readable.select(*_PAYLOAD, F.array_compact(priced["raw_symbol"]).alias("priced"))
     return (
-        join_catalogue(answers, symbols.select(*_ASKED), ["collector_id", "exchange"])
+        join_lookup(answers, symbols, ["collector_id", "exchange"], salt_by="payload_id")
         .where(~F.array_contains("priced", F.col("raw_symbol")))
         .select("payload_id", "raw_symbol", "collector_id", "exchange", "fetched_at")
         .distinct()

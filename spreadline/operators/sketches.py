@@ -7,7 +7,10 @@ from spreadline.operators.opportunity_stats import with_finite_profit
 from spreadline.operators.quotes import FEED, usable
 
 QUANTILES = {"p50_pct": 0.5, "p90_pct": 0.9, "p99_pct": 0.99}
-DAILY_PAIR_SKETCHES = "exchange string, quote_date date, pairs binary, last_observed_at timestamp_ntz"
+DAILY_PAIR_SKETCHES = (
+    "exchange string, quote_date date, pairs binary, last_observed_at timestamp_ntz"
+)
+_MERGE_GROUPS = 512
 
 
 def profit_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -34,6 +37,13 @@ def daily_pair_sketches(quotes: DataFrame, log_registers: int = 14) -> DataFrame
     )
 
 
+def merge_pair_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per exchange and day out of several. Quotes that were seen twice count once."""
+    return sketches.groupBy("exchange", "quote_date").agg(
+        F.hll_union_agg("pairs").alias("pairs"), F.max("last_observed_at").alias("last_observed_at")
+    )
+
+
 def active_pairs(sketches: DataFrame) -> DataFrame:
     """From `daily_pair_sketches` alone: each exchange's distinct pairs per day and so far."""
     so_far = Window.partitionBy("exchange").orderBy("quote_date")
@@ -50,16 +60,22 @@ def busiest_feeds(quotes: DataFrame, share: float = 0.002) -> DataFrame:
     """Every feed with at least `share` of all rows, and none with under half of that.
 
     A frequent-items sketch with 20 / share counters is off by under a quarter of `share`, so
-    cutting at three quarters of it keeps both promises in one pass.
+    cutting at three quarters of it keeps both promises in one pass. The tasks' sketches are merged
+    in two steps, so that no task has to take them all.
     """
-    cut = 0.75 * share
+    cut, counters = 0.75 * share, F.lit(int(20 / share))
     feed = F.concat_ws(":", F.length("trading_pair"), F.concat(*FEED))
-    heaviest = F.call_function(
-        "approx_top_k", feed, F.lit(int(2 / share) + 1), F.lit(int(20 / share))
-    )
+    sketch = F.call_function("approx_top_k_accumulate", feed, counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share) + 1))
     found = (
         quotes.dropna(subset=list(FEED))
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_rows"))
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, a task without rows would yield an empty sketch, which cannot be merged.
+        .groupBy(F.lit("all"))
+        .agg(heaviest.alias("heaviest"), F.sum("rows").alias("total_rows"))
         .select(F.inline("heaviest"), "total_rows")
         .where(F.col("count") >= cut * F.col("total_rows"))
     )

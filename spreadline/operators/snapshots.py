@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from spreadline.defaults import STRONG_PROFIT_PCT
 from spreadline.functions.spreads import spread_pct_of
-from spreadline.functions.times import MICROSECOND, MINUTE, instant, next_tick
+from spreadline.functions.times import HOUR, MICROSECOND, MINUTE, instant, next_tick
 from spreadline.operators import payloads
-from spreadline.operators.catalogues import join_catalogue
+from spreadline.operators.lookups import join_lookup
 from spreadline.operators.ordering import BLOCK
 from spreadline.operators.quotes import (
     FEED,
@@ -20,7 +20,7 @@ from spreadline.operators.quotes import (
     snapshot_fields,
     usable,
 )
-from spreadline.operators.standing import EVERY_SEQ, boards_at, boards_in_one_sweep, with_block
+from spreadline.operators.standing import EVERY_SEQ, boards_at, with_block
 from spreadline.sources.scratch import materialize
 
 _WATCH = ["collector_id", "trading_pair"]
@@ -61,7 +61,7 @@ def on_clock(
 
 def watched_quotes(entries: DataFrame, symbols: DataFrame, watched: DataFrame) -> DataFrame:
     """The quotes in `judged_entries` of pairs that their collector watches; `seq` is the payload."""
-    wanted = join_catalogue(entries, watched, _WATCH, "left_semi")
+    wanted = join_lookup(entries, watched, _WATCH, "left_semi", salt_by="payload_id")
     return payloads.quotes(wanted, symbols).select(
         "collector_id", *FEED, "observed_at", F.col("payload_id").alias("seq"), "price"
     )
@@ -92,10 +92,7 @@ def at_ticks(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def phantom_spreads(quotes: DataFrame, min_spread_pct: float = STRONG_PROFIT_PCT) -> DataFrame:
-    """The minutes in which a pair's spread is wide only because old prices were carried in.
-
-    The lookup runs on minute closes, of which even the hottest pair has one per exchange and minute.
-    """
+    """The minutes in which a pair's spread is wide only because old prices were carried in."""
     minute_closes = materialize(closes(quotes), "closes")
     minute_start = F.col("minute_start")
     minute_ends = (
@@ -106,7 +103,7 @@ def phantom_spreads(quotes: DataFrame, min_spread_pct: float = STRONG_PROFIT_PCT
     fresh = F.filter("board", lambda quote: quote["observed_at"] >= minute_start)
     stale = F.filter("board", lambda quote: quote["observed_at"] < minute_start)
     return (
-        boards_in_one_sweep(minute_closes, minute_ends, ["trading_pair"])
+        boards_at(minute_closes, minute_ends, ["trading_pair"], width=HOUR)
         .select(
             "minute_start",
             "trading_pair",

@@ -6,6 +6,7 @@ keys and a `ts`; they see the quotes up to that time, and at that very time thos
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,24 +21,29 @@ EVERY_SEQ = 2**63 - 1
 """The `up_to_seq` of an instant that sees all quotes of its own time."""
 
 
-def with_block(rows: DataFrame, time: str) -> DataFrame:
+def with_block(rows: DataFrame, time: str, width: timedelta = BLOCK) -> DataFrame:
     """Add the start of the `block` of time in which each row lies."""
-    return rows.withColumn("block", bucket_start(time, BLOCK))
+    return rows.withColumn("block", bucket_start(time, width))
 
 
 def boards_at(
-    quotes: DataFrame, instants: DataFrame, keys: Sequence[str], blocks: DataFrame | None = None
+    quotes: DataFrame,
+    instants: DataFrame,
+    keys: Sequence[str],
+    *,
+    width: timedelta = BLOCK,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each instant its `board`, working on every block of time of a key separately.
 
     `blocks` may supply the distinct `keys` and `block` of the instants. `quotes` is read twice.
     """
-    instants = with_block(instants, "ts")
+    instants = with_block(instants, "ts", width)
     if blocks is None:
         blocks = instants.select(*keys, "block").distinct()
-    own = with_block(quotes, "observed_at").select(*keys, "block", *QUOTE)
+    own = with_block(quotes, "observed_at", width).select(*keys, "block", *QUOTE)
     carried = carried_into(blocks, latest(own, "block", *keys, "exchange"), keys)
-    return boards_in_one_sweep(own.unionByName(carried), instants, [*keys, "block"]).drop("block")
+    return _sweep(own.unionByName(carried), instants, [*keys, "block"]).drop("block")
 
 
 def carried_into(blocks: DataFrame, closes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,15 +53,15 @@ def carried_into(blocks: DataFrame, closes: DataFrame, keys: Sequence[str]) -> D
     nothing else from its key's past.
     """
     eves = blocks.withColumns({"ts": F.col("block") - MICROSECOND, "up_to_seq": F.lit(EVERY_SEQ)})
-    boards = boards_in_one_sweep(closes, eves, keys)
+    boards = _sweep(closes, eves, keys)
     return boards.select(*keys, "block", F.inline("board"), F.lit(EVERY_SEQ).alias("seq"))
 
 
-def boards_in_one_sweep(quotes: DataFrame, instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sweep(quotes: DataFrame, instants: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each instant its `board`, with a single shuffle on `keys`.
 
     A key's rows go to one task, so either the keys include a block of time or the quotes have been
-    reduced to one per exchange and bucket. The instants are numbered in time order, and each quote
+    reduced to one per exchange and block. The instants are numbered in time order, and each quote
     is repeated for the numbers until its exchange's next quote: the work follows the result.
     """
     asking = instants.select(

@@ -102,11 +102,12 @@ def exchange_price_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimates of the pairs that each exchange quoted per day and so far, from saved sketches.
 
-    Days accumulate in `out_dir`, so a later run needs only the quotes of the new days.
+    The sketches accumulate in `out_dir`, so a later run needs only the new quotes, late ones too.
     """
     (path,) = outputs(spark, out_dir, "sketches")
     table = KeyedTable(spark, path, sketches.DAILY_PAIR_SKETCHES, ["exchange", "quote_date"])
-    table.upsert(sketches.daily_pair_sketches(load(spark, data_dir, _QUOTES)))
+    new = sketches.daily_pair_sketches(load(spark, data_dir, _QUOTES))
+    table.replace(sketches.merge_pair_sketches(new.unionByName(table.read())), cluster=False)
     return sketches.active_pairs(table.read())
 
 

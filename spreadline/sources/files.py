@@ -32,8 +32,15 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if there is no such folder."""
-        found = self._system.globStatus((self / pattern)._handle) or []
-        return sorted(status.getPath().getName() for status in found)
+        found = self._system.globStatus((self / pattern)._handle)
+        if not found:
+            return []
+        # Fetched as one text, "{path,path}", because each entry would take three calls to the JVM.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        prefix = f"{paths[0].getParent().toString()}/"
+        return sorted(listing[1:-1].removeprefix(prefix).split(f",{prefix}"))
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from spreadline.sources.files import Location
 from spreadline.sources.literal import small_table
 
-# Every 16th upsert absorbs the 15 before it, every 256th the 255 before it, and so on, which keeps
+# Every 16th write merges the 15 before it, every 256th the 255 before it, and so on, which keeps
 # the folders that a read must open logarithmic in the number of writes.
 FOLD_EVERY = 16
 
@@ -33,6 +33,32 @@ class _Commit(NamedTuple):
         return cls(int(last), int(first), name)
 
 
+def _commits(folder: Location) -> list[_Commit]:
+    return [_Commit.named(name) for name in folder.names("commit=*")]
+
+
+def _live_commits(folder: Location) -> list[_Commit]:
+    """The finished commits that no later one stands for, oldest first."""
+    live: list[_Commit] = []
+    for commit in reversed(_commits(folder)):
+        is_covered = bool(live) and commit.last >= live[0].first
+        if not is_covered and (folder / commit.name / "_SUCCESS").exists():
+            live.insert(0, commit)
+    return live
+
+
+def _next_number(live: Sequence[_Commit]) -> int:
+    return live[-1].last + 1 if live else 1
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of a table that no new read opens. Tables delete nothing themselves."""
+    folder = Location(spark, path)
+    live = _live_commits(folder)
+    stale = [c for c in _commits(folder) if c not in live and c.last < _next_number(live)]
+    return [(folder / commit.name).path for commit in stale]
+
+
 class KeyedTable:
     """A table with one row per key, for one writer and any number of readers.
 
@@ -50,34 +76,34 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return bool(self._commits())
+        return bool(_commits(self.folder))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(self._live_commits())
+        return self._merged(_live_commits(self.folder))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add whole rows. Their keys must be filled and differ from each other."""
-        live = self._live_commits()
-        number = live[-1].last + 1 if live else 1
-        reach = 1
-        while number % (reach * FOLD_EVERY) == 0:
+        live = _live_commits(self.folder)
+        number, reach = _next_number(live), 1
+        commit = _Commit.new(number, number)
+        self._write(self._conform(rows), commit)
+
+        while (number + 1) % (reach * FOLD_EVERY) == 0:
             reach *= FOLD_EVERY
-        absorbed = [commit for commit in live[1:] if commit.first > number - reach]
-        rows = self._conform(rows)
-        if absorbed:
-            rows = self._clustered(self._overlay(self._merged(absorbed), rows))
-        self._write(rows, _Commit.new(absorbed[0].first if absorbed else number, number))
+        recent = [other for other in [*live[1:], commit] if other.first > number + 1 - reach]
+        if len(recent) > 1:
+            folded = self._clustered(self._merged(recent))
+            self._write(folded, _Commit.new(recent[0].first, number + 1))
 
     def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
         """Drop all that the table holds and load `rows`; readers switch when the load is whole.
 
         `cluster` shuffles the rows into key ranges first, which lets reads skip whole files.
         """
-        live = self._live_commits()
-        number = live[-1].last + 1 if live else 1
+        commit = _Commit.new(1, _next_number(_live_commits(self.folder)))
         rows = self._conform(rows)
-        self._write(self._clustered(rows) if cluster else rows, _Commit.new(1, number))
+        self._write(self._clustered(rows) if cluster else rows, commit)
 
     def reset(self) -> None:
         """Drop all that the table holds and leave it empty."""
@@ -87,13 +113,6 @@ class KeyedTable:
         """Rewrite the table as one clustered folder, which reads need not merge."""
         self.replace(self.read())
 
-    def superseded_folders(self) -> list[str]:
-        """Subfolders that no new read opens. The table deletes nothing; retention is up to you."""
-        live = self._live_commits()
-        newest = live[-1].last if live else 0
-        stale = [c for c in self._commits() if c not in live and c.last <= newest]
-        return [(self.folder / commit.name).path for commit in stale]
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
@@ -111,26 +130,11 @@ class KeyedTable:
             .parquet((self.folder / commit.name).path)
         )
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.named(name) for name in self.folder.names("commit=*")]
-
-    def _live_commits(self) -> list[_Commit]:
-        """The finished commits that no later one stands for, oldest first."""
-        live: list[_Commit] = []
-        for commit in reversed(self._commits()):
-            is_covered = bool(live) and commit.last >= live[0].first
-            if not is_covered and (self.folder / commit.name / "_SUCCESS").exists():
-                live.insert(0, commit)
-        return live
-
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / commit.name).path for commit in commits))
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer, self.key, "left_anti"))
-
     def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
         """The newest row per key. The oldest commit is the large one, and is only anti-joined."""
         if not commits:
@@ -144,4 +148,4 @@ class KeyedTable:
             values = F.struct(*(name for name in columns if name not in self.key))
             newest = newer.groupBy(*self.key).agg(F.max_by(values, "commit").alias("newest"))
             newer = newest.select(*self.key, "newest.*")
-        return self._overlay(oldest, newer.select(*columns))
+        return newer.select(*columns).unionByName(oldest.join(newer, self.key, "left_anti"))

@@ -1,5 +1,6 @@
 """Start a streaming job, watch it, and stop it between micro-batches."""
 
+import logging
 import threading
 import time
 import uuid
@@ -8,15 +9,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from spreadline.defaults import ERROR_BACKOFF
 from spreadline.functions.times import NO_TIME, interval_text
 from spreadline.sources import topics
 from spreadline.sources.files import Location
 from spreadline.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 WATCH_SECONDS = 1
 STOP_GRACE_SECONDS = 30
 
@@ -40,6 +45,7 @@ class StreamRun:
         skip_backlog: On the first start, ignore the snapshot messages already in the topic.
         disorder: How far snapshot messages may be read out of arrival order, as across the
             partitions of a Kafka topic. State is kept that much longer.
+        restarts: How often the job resumes by itself, five seconds after a failed batch.
         stop: Set it, from any thread, to end the job cleanly.
     """
 
@@ -49,6 +55,7 @@ class StreamRun:
     state_partitions: int | None = None
     skip_backlog: bool = False
     disorder: timedelta = NO_TIME
+    restarts: int = 0
     stop: threading.Event = field(default_factory=threading.Event, init=False)
 
     def open_folder(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -80,7 +87,7 @@ class StreamRun:
         *,
         emits_on_watermark: bool = False,
     ) -> None:
-        """Run the job until its input ends or `stop` is set. A failed batch raises its error.
+        """Run the job until its input ends or `stop` is set. Out of restarts, a failure raises.
 
         Spark follows each advance of a watermark with a batch without input. Only a job that
         `emits_on_watermark` has anything to write in it; the others expire their state in the next
@@ -92,8 +99,18 @@ class StreamRun:
         settings = {_BATCHES_WITHOUT_INPUT: emits_on_watermark}
         if self.state_partitions is not None:
             settings[_SHUFFLE_PARTITIONS] = self.state_partitions
-        with _starting_with(spark, settings):
-            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/query")
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query")
+        for restarts_left in range(self.restarts, -1, -1):
+            with _starting_with(spark, settings):
+                query = writer.start()
+            try:
+                return self._watch(query, on_progress)
+            except StreamingQueryException:
+                log.warning("a micro-batch failed; %d restarts left", restarts_left, exc_info=True)
+                if not restarts_left or self.stop.wait(ERROR_BACKOFF.total_seconds()):
+                    raise
+
+    def _watch(self, query: StreamingQuery, on_progress: ProgressHandler | None) -> None:
         report = _progress_reporter(query, on_progress)
         try:
             while not query.awaitTermination(WATCH_SECONDS) and not self.stop.is_set():

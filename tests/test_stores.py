@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,8 +16,9 @@ from spreadline.jobs import chain, detect, maintain, serve
 from spreadline.operators.cache import decode
 from spreadline.plans import catalog
 from spreadline.plans.settings import AS_OF
+from spreadline.sources import keyed_table
 from spreadline.sources.archive import load, table_path
-from spreadline.sources.keyed_table import FOLD_EVERY, KeyedTable
+from spreadline.sources.keyed_table import KeyedTable
 from spreadline.sources.literal import small_table
 from spreadline.sources.stores import CacheTable, HistoryTable, read_history
 from tests.support import assert_same_rows, opportunity, plan_of, run_sql, tuples, write_rows
@@ -27,14 +29,17 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), "key int, value int", ["key"])
 
 
-def test_upserts_behave_like_a_dictionary(spark, table):
+def test_upserts_behave_like_a_dictionary(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 4)
     dice, expected = random.Random(1), {}
-    for step in range(FOLD_EVERY + 2):
+    for step in range(17):
         changes = {dice.randrange(30): dice.choice([None, step]) for _ in range(4)}
         table.upsert(small_table(spark, table.schema, changes.items()))
         expected |= changes
+    for (folder,) in tuples(maintain.list_superseded(spark, table.folder.path)):
+        shutil.rmtree(folder)
     assert_same_rows(table.read(), expected.items())
-    assert len(table.superseded_folders()) == FOLD_EVERY - 2
+    assert len(table.folder.names("commit=*")) == 5
 
     table.compact()
     assert_same_rows(table.read(), expected.items())
