@@ -25,6 +25,6 @@ def is_odd(cell: Column) -> Column:
 
 
 def tiles(start: Column, stop: Column, level: Column) -> Column:
-    """The two cells at `level`, or nulls, that help tile the range from `start` to before `stop`."""
+    """The two cells at `level`, or nulls, that help tile from `start` to just before `stop`."""
     first, last = cell_of(start - 1, level) + 1, cell_of(stop, level) - 1
     return F.when(first <= last, F.array(F.when(is_odd(first), first), F.when(~is_odd(last), last)))

@@ -55,7 +55,10 @@ def apply_writes(spark: SparkSession, source: str, history: str, quarantine: str
 
     table, key = HistoryTable(spark, history), list(schemas.OPPORTUNITY_KEY)
     number = F.struct("batch_id", "write_id")
-    applied = table.read().where(F.col("batch_id").isNotNull()).select(*key, number.alias("applied"))
+    # Only a row from one of the log's batches or a later one can beat a write in the log.
+    (first_batch,) = writes.agg(F.min("batch_id")).first()
+    rivals = table.read().where(F.col("batch_id") >= first_batch)
+    applied = rivals.select(*key, number.alias("applied"))
     winners = write_log.winning_writes(writes).join(applied, key, "left")
     table.upsert(winners.where(F.col("applied").isNull() | (number > F.col("applied"))))
     last_batch_id = F.col("batch_id").alias("last_batch_id")

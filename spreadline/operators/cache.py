@@ -94,7 +94,9 @@ def sweep(writes: DataFrame, now: datetime, ttl: timedelta = CACHE_TTL) -> DataF
         writes.where(cached_at <= instant(now))
         .withColumn("payload", F.when(is_live, F.col("payload")))
         .groupBy("cache_key")
-        .agg(F.count("*").alias("write_count"), F.max(cached_at).alias("cached_at"), _last_payload())
+        .agg(
+            F.count("*").alias("write_count"), F.max(cached_at).alias("cached_at"), _last_payload()
+        )
         .select(
             "cache_key",
             "write_count",
@@ -141,5 +143,5 @@ def disagreements(cache: DataFrame, history: DataFrame, now: datetime) -> DataFr
         .when(~F.col("is_readable"), "unreadable")
         .when(F.col("cached") != F.col("stored"), "differs")
     )
-    compared = cached.join(stored, "cache_key", "full").select("cache_key", finding.alias("finding"))
-    return compared.where(F.col("finding").isNotNull())
+    compared = cached.join(stored, "cache_key", "full")
+    return compared.select("cache_key", finding.alias("finding")).dropna()

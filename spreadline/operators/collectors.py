@@ -17,7 +17,7 @@ _WATCH = ["collector_id", "trading_pair"]
 
 
 def symbol_mapping(symbols: DataFrame, venues: DataFrame, watched: DataFrame) -> DataFrame:
-    """Each configured symbol's pair, whether that is watched, and whether another symbol gives it."""
+    """Each configured symbol's pair, whether it is watched and whether another symbol gives it."""
     named = (
         symbols.distinct()
         .join(venues, "exchange", "left")

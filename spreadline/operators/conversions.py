@@ -168,26 +168,14 @@ def profitable_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFrame:
     origin = _stop(F.col("asset"), F.lit(None).cast("string"), F.lit(0.0))
     chains = chains.withColumns({"stops": F.array(origin), "is_new": F.lit(True)})
 
-    loops, improved = [], True
+    closed, improved = [], True
     while improved:
         extended = _extend(chains.where("is_new"), trades, min_gain)
-        loops.append(_closed_loops(extended.where(F.col("rejoins") > 0), min_gain))
-        candidates = extended.where(F.col("rejoins") == 0).drop("rejoins")
-        contest = candidates.withColumn("is_new", F.lit(True)).unionByName(
-            chains.withColumn("is_new", F.lit(False))
-        )
-        # A chain only gives way to one that is better by more than rounding noise.
-        merit = _end_gain() - F.when(F.col("is_new"), min_gain).otherwise(0.0)
-        winner = F.max(F.struct(merit, "stops", "is_new")).alias("winner")
-        winners = contest.groupBy("hour_start", "asset").agg(winner)
-        kept = winners.select("hour_start", "asset", "winner.stops", "winner.is_new")
-        chains = materialize(kept, "chains")
+        outcome = materialize(_best_chains(chains, extended, min_gain), "chains")
+        closed.append(outcome.where(F.col("loop").isNotNull()))
+        chains = outcome.where(F.col("loop").isNull()).drop("loop")
         improved = not chains.where("is_new").isEmpty()
-    return (
-        reduce(DataFrame.unionByName, loops)
-        .groupBy("hour_start", "assets", "exchanges", F.size("assets").alias("trade_count"))
-        .agg((F.expm1(F.max("gain")) * 100).alias("profit_pct"))
-    )
+    return _distinct_loops(reduce(DataFrame.unionByName, closed))
 
 
 def _stop(asset: Column, exchange: Column, gain: Column) -> Column:
@@ -195,42 +183,55 @@ def _stop(asset: Column, exchange: Column, gain: Column) -> Column:
     return F.struct(asset.alias("asset"), exchange.alias("exchange"), gain.alias("gain"))
 
 
-def _end_gain() -> Column:
-    return F.element_at("stops", -1)["gain"]
+def _gain(stops: str) -> Column:
+    """The log gain from the first to the last of some stops."""
+    return F.element_at(stops, -1)["gain"] - F.element_at(stops, 1)["gain"]
 
 
 def _extend(chains: DataFrame, trades: DataFrame, min_gain: float) -> DataFrame:
-    """Chains longer by one trade; `rejoins` is where the new asset already stood, or 0."""
-    gain = _end_gain() + F.col("step")
+    """Chains longer by one trade. One that comes back to an asset at a profit names that `loop`."""
+    gain = _gain("stops") + F.col("step")
+    stops = F.array_append("stops", _stop(F.col("target"), F.col("exchange"), gain))
+    rejoins = F.array_position("stops.asset", F.col("target")).cast("int")
+    loop = F.when(rejoins > 0, F.slice(stops, rejoins, F.size(stops)))
     return (
         chains.withColumnRenamed("asset", "source")
         .join(trades, ["hour_start", "source"])
         .where(gain > min_gain)
-        .select(
-            "hour_start",
-            F.col("target").alias("asset"),
-            F.array_append("stops", _stop(F.col("target"), F.col("exchange"), gain)).alias("stops"),
-            F.array_position("stops.asset", F.col("target")).cast("int").alias("rejoins"),
-        )
+        .withColumns({"asset": F.col("target"), "stops": stops, "loop": loop})
+        .where(F.col("loop").isNull() | (_gain("loop") > min_gain))
+        .select("hour_start", "asset", "stops", "loop", "is_new")
     )
 
 
-def _closed_loops(chains: DataFrame, min_gain: float) -> DataFrame:
-    """The profitable loops at the ends of chains, each told from its smallest asset on.
+def _best_chains(chains: DataFrame, extended: DataFrame, min_gain: float) -> DataFrame:
+    """Each asset's best open chain, marked if it `is_new`, and all chains that closed a `loop`."""
+    known = chains.withColumn("is_new", F.lit(False))
+    # A chain only gives way to one that is better by more than rounding noise.
+    merit = _gain("stops") - F.when(F.col("is_new"), min_gain).otherwise(0.0)
+    return (
+        extended.unionByName(known, allowMissingColumns=True)
+        .groupBy("hour_start", "asset", "loop")
+        .agg(F.max(F.struct(merit, "stops", "is_new")).alias("best"))
+        .select("hour_start", "asset", "loop", "best.stops", "best.is_new")
+    )
+
+
+def _distinct_loops(closed: DataFrame) -> DataFrame:
+    """Each `loop` once, told from its smallest asset on.
 
     `exchanges[i]` is where `assets[i]` is traded for the next asset.
     """
-    rejoins = F.col("rejoins")
-    length = F.size("stops") - rejoins
-    loops = chains.select(
+    length = F.size("loop") - 1
+    assets, exchanges = F.slice("loop.asset", 1, length), F.slice("loop.exchange", 2, length)
+    smallest = F.array_position(assets, F.array_min(assets)).cast("int")
+
+    def rotated(items: Column) -> Column:
+        return F.slice(F.concat(items, items), smallest, length)
+
+    return closed.groupBy(
         "hour_start",
-        F.slice("stops.asset", rejoins, length).alias("assets"),
-        F.slice("stops.exchange", rejoins + 1, length).alias("exchanges"),
-        (_end_gain() - F.element_at("stops.gain", rejoins)).alias("gain"),
-    )
-    smallest = F.array_position("assets", F.array_min("assets")).cast("int")
-    rotated = {
-        name: F.slice(F.concat(name, name), smallest, F.size(name))
-        for name in ("assets", "exchanges")
-    }
-    return loops.where(F.col("gain") > min_gain).withColumns(rotated)
+        rotated(assets).alias("assets"),
+        rotated(exchanges).alias("exchanges"),
+        length.alias("trade_count"),
+    ).agg((F.expm1(F.max(_gain("loop"))) * 100).alias("profit_pct"))

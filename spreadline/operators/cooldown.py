@@ -86,10 +86,10 @@ def _hops(blocks: DataFrame) -> DataFrame:
 
 
 def _openings(blocks: DataFrame, wait: int) -> DataFrame:
-    """Per pair and block: when it `opens_at`, the `events_before` it and the pair's `event_count`."""
+    """Per pair and block: when it `opens_at`, the pair's `events_before` it and `event_count`."""
 
-    def state(opens_at: Column, events_before: Column) -> Column:
-        return F.struct(opens_at.alias("opens_at"), events_before.cast("long").alias("events_before"))
+    def state(opens_at: Column, seen: Column) -> Column:
+        return F.struct(opens_at.alias("opens_at"), seen.cast("long").alias("events_before"))
 
     def cross(states: Column, block: Column) -> Column:
         entry = F.element_at(states, -1)

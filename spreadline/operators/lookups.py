@@ -9,6 +9,11 @@ MAX_BROADCAST_ROWS = 500_000
 SALTS = 16
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, by actual count, is small enough to send to every executor."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str
 ) -> DataFrame:
@@ -17,7 +22,7 @@ def join_lookup(
     The lookup is counted, and broadcast if it is small. Otherwise the join is salted by a column of
     `rows`, so that those of one busy collector or exchange do not all meet in the same task.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.distinct()), list(on), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = lookup.distinct().withColumn("salt", F.explode(F.lit(list(range(SALTS)))))

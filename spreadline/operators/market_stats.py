@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spreadline.functions.numbers import median_of_sorted
 from spreadline.functions.spreads import spread_pct
 from spreadline.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, bucket_start, epoch_micros
+from spreadline.operators.lookups import fits_broadcast
 from spreadline.operators.ordering import with_margins
 from spreadline.operators.quotes import FEED, closes, minute_boards, usable
 from spreadline.sources.scratch import materialize
@@ -70,7 +71,7 @@ def outliers(quotes: DataFrame, limit_pct: float = 2.0, min_exchanges: int = 3)
     """The quotes more than `limit_pct` away from the median of all exchanges in their minute.
 
     A minute's extremes tell whether it holds an outlier, so only those few minutes are joined back.
-    They are written out first: knowing their size, Spark can spare the quotes a shuffle.
+    If they are too many to broadcast, copies of a quote are merged before they meet in the join.
     """
 
     def deviation(price: str) -> Column:
@@ -95,10 +96,13 @@ def outliers(quotes: DataFrame, limit_pct: float = 2.0, min_exchanges: int = 3)
         .where(F.col("exchange_count") >= min_exchanges)
         .where((deviation("high") > limit_pct) | (deviation("low") < -limit_pct))
     )
+    suspects = materialize(suspect_minutes, "suspects")
+    if fits_broadcast(suspects):
+        candidates = _by_minute(quotes).join(F.broadcast(suspects), minute)
+    else:
+        candidates = _by_minute(quotes.distinct()).join(suspects, minute)
     return (
-        _by_minute(quotes)
-        .join(materialize(suspect_minutes, "suspects"), minute)
-        .withColumn("deviation_pct", deviation("price"))
+        candidates.withColumn("deviation_pct", deviation("price"))
         .where(F.abs("deviation_pct") > limit_pct)
         .select(*quotes.columns, "consensus_price", "exchange_count", "deviation_pct")
         .distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spreadline.defaults import ALLOWED_LATENESS, DETECTION_THRESHOLD_PCT, MIN_EXCHANGES
 from spreadline.functions.numbers import is_finite, is_usable_price
 from spreadline.functions.spreads import spread_pct, spread_pct_of
-from spreadline.functions.times import SECOND, bucket_start, seconds_between
+from spreadline.functions.times import SECOND, seconds_between
 from spreadline.operators import detection
 from spreadline.operators.evaluation import evaluate_once
 from spreadline.operators.messages import price_entries, usable_prices, well_formed
@@ -78,7 +78,7 @@ def behind_watermark(messages: DataFrame, delay: timedelta = ALLOWED_LATENESS) -
 
 
 def frozen_prices(messages: DataFrame, min_length: int = 10) -> DataFrame:
-    """The runs of at least `min_length` successive snapshots in which a feed's price stood still."""
+    """The runs of at least `min_length` snapshots in which a feed's price stood still."""
     observations = (
         price_entries(messages)
         .where("is_usable")
@@ -156,7 +156,8 @@ def delayed_execution(
     )
 
     patience = give_up_after - delay
-    timeline = with_margins(offers.unionByName(orders, True), "at", ahead=patience)
+    both = offers.unionByName(orders, allowMissingColumns=True)
+    timeline = with_margins(both, "at", ahead=patience)
     from_latest = Window.partitionBy(*FEED, "block").orderBy(F.desc("at"))
     met = timeline.withColumn("offer", F.last("offer", ignorenulls=True).over(from_latest)).where(
         F.col("is_home") & F.col("leg").isNotNull()

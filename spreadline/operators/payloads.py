@@ -41,7 +41,7 @@ def _entries(shape: str, document: Column) -> Column:
         data = document["data"]
         return F.when(data.isNotNull(), F.array(_entry(F.col("request_symbol"), data["amount"])))
     members = F.map_entries(document["result"])
-    return F.transform(members, lambda member: _entry(member["key"], F.get(member["value"]["c"], 0)))
+    return F.transform(members, lambda item: _entry(item["key"], F.get(item["value"]["c"], 0)))
 
 
 def _salvaged_entries() -> Column:

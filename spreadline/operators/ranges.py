@@ -110,15 +110,16 @@ def _partial_blocks(
     asking = questions.select(*keys, "id", F.explode(edges).alias("is_start", "at"))
     passed = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, 0)
     head, tail = passed.orderBy("at", "id"), passed.orderBy(F.desc("at"), F.desc("id"))
-    parts = (
-        F.when(F.col("is_start"), fold(name).over(tail)).otherwise(fold(name).over(head)).alias(name)
+    parts = {
+        name: F.when(F.col("is_start"), fold(name).over(tail)).otherwise(fold(name).over(head))
         for name, fold in folds.items()
-    )
+    }
     return (
         _timeline(events, asking, keys, folds)
         .withColumn("block", bucket_start("at", BLOCK))
-        .select("id", *keys, *parts)
+        .withColumns(parts)
         .where(F.col("id").isNotNull())
+        .select("id", *keys, *folds)
     )
 
 

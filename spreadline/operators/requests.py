@@ -50,7 +50,8 @@ def history_answers(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
     events, questions = match_on_bands(rows, "best_profit_pct", answerable, "min_profit")
     folds = {"match_count": F.sum, "newest_ts": F.max, "best_profit_pct": F.max}
-    return _per_call(calls, trailing_parts(events, questions, ["trading_pair", "band"], folds), folds)
+    parts = trailing_parts(events, questions, ["trading_pair", "band"], folds)
+    return _per_call(calls, parts, folds)
 
 
 def current_answers(requests: DataFrame, cache_writes: DataFrame) -> DataFrame:

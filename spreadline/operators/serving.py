@@ -1,4 +1,4 @@
-"""What traders and the monitor ask of the cache and the history. The clock is always a parameter."""
+"""What traders and the monitor ask of the cache and the history, as of a given time."""
 
 from datetime import datetime, timedelta
 

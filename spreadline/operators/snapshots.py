@@ -60,7 +60,7 @@ def on_clock(
 
 
 def watched_quotes(entries: DataFrame, symbols: DataFrame, watched: DataFrame) -> DataFrame:
-    """The quotes in `judged_entries` of pairs that their collector watches; `seq` is the payload."""
+    """The quotes in `judged_entries` that their collector watches; `seq` is the payload's id."""
     wanted = join_lookup(entries, watched, _WATCH, "left_semi", salt_by="payload_id")
     return payloads.quotes(wanted, symbols).select(
         "collector_id", *FEED, "observed_at", F.col("payload_id").alias("seq"), "price"

@@ -80,7 +80,8 @@ def _sweep(quotes: DataFrame, instants: DataFrame, keys: Sequence[str]) -> DataF
     # Instants have no exchange, so each is followed by the next and keeps just its own number.
     of_exchange = Window.partitionBy(*keys, "exchange").orderBy("start", "observed_at", "seq")
     numbered = (
-        timeline.withColumns({"start": instant_count.over(passed), "end": instant_count.over(whole)})
+        timeline.withColumn("start", instant_count.over(passed))
+        .withColumn("end", instant_count.over(whole))
         .withColumn("stop", F.coalesce(F.lead("start").over(of_exchange), "end"))
         .where(F.col("start") < F.col("stop"))
         .withColumn("number", F.explode(F.sequence("start", F.col("stop") - 1)))

@@ -2,5 +2,6 @@
 
 Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that write tables or
 models put them below `out_dir`, which is scratch space unless you name a folder. Where plain SQL
-can state a query's result, `sql/<query>.sql` does, and the tests compare the two.
+can state a query's result, `sql/<query>.sql` does, and the tests compare the two. For estimates,
+models and results with leeway, `sql/exact` computes the figures that the tests hold them against.
 """

@@ -99,7 +99,9 @@ def exchange_price_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_offsets.exchange_offsets(load(spark, data_dir, _QUOTES))
 
 
-def approx_active_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_active_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimates of the pairs that each exchange quoted per day and so far, from saved sketches.
 
     The sketches accumulate in `out_dir`, so a later run needs only the new quotes, late ones too.

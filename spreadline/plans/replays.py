@@ -3,6 +3,8 @@
 Each query runs its job to the end of the recording and returns what the job's sink then holds.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,62 +12,65 @@ from spreadline import schemas
 from spreadline.functions.times import instant, time_text
 from spreadline.jobs.maintain import copy_history
 from spreadline.operators import cache, messages
-from spreadline.plans.settings import FIRST_START, PLANNED_STOP
+from spreadline.plans.settings import FIRST_START, PLANNED_STOP, outputs
 from spreadline.sources.archive import table_path
 from spreadline.sources.folders import read_folder
 from spreadline.sources.replay import batch_count, files_per_batch, replay
-from spreadline.sources.scratch import scratch_folder
+from spreadline.sources.scratch import scratch_folder, temporary_folder
 from spreadline.sources.stores import CacheTable, HistoryTable
 from spreadline.streaming import collector, detector, feeds, message_flow, opportunities
 from spreadline.streaming.progress import ProgressLog
 from spreadline.streaming.runtime import StreamRun
 
 _MESSAGES = "price_messages"
+_COLLECTED = ("venue_payloads", "poll_ticks")
+_DETECTOR_SINKS = ("history", "cache", "quarantine", "progress")
 
 
-def _new_run(spark: SparkSession, skip_backlog: bool = False) -> tuple[str, StreamRun]:
-    """An unused output path and a run with a checkpoint of its own."""
-    folder, width = scratch_folder(spark, "replay"), files_per_batch(spark)
-    run = StreamRun(
-        f"{folder}/checkpoint",
+def _new_run(spark: SparkSession, skip_backlog: bool = False) -> StreamRun:
+    width = files_per_batch(spark)
+    return StreamRun(
+        scratch_folder(spark, "checkpoint"),
         files_per_batch=width,
         state_partitions=width,
         skip_backlog=skip_backlog,
     )
-    return f"{folder}/output", run
-
 
-def _detect_into(spark: SparkSession, topic: str, output: str, run: StreamRun) -> None:
-    sinks = (f"{output}/{name}" for name in ("history", "cache", "quarantine", "progress"))
-    detector.detect(spark, topic, *sinks, run)
 
+def _play(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], job: Callable, *paths: str
+) -> None:
+    """Run `job` on one topic per table, followed by its other `paths`.
 
-def _replay_detector(spark: SparkSession, data_dir: str) -> str:
-    output, run = _new_run(spark)
-    _detect_into(spark, replay(spark, data_dir, _MESSAGES), output, run)
-    return output
+    All tables get as many batches as the first needs, so that none runs far ahead of another.
+    """
+    batches = batch_count(spark, data_dir, tables[0])
+    with temporary_folder(spark, "topics") as folder:
+        topics = [f"{folder}/{table}" for table in tables]
+        for table, topic in zip(tables, topics):
+            replay(spark, data_dir, table, topic, batches)
+        job(spark, *topics, *paths, _new_run(spark))
 
 
-def _replay_collectors(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Responses and ticks in equally many batches, so that neither runs far ahead of the other."""
-    batches = batch_count(spark, data_dir, "venue_payloads")
-    responses = replay(spark, data_dir, "venue_payloads", batches=batches)
-    return responses, replay(spark, data_dir, "poll_ticks", batches=batches)
+def _play_detector(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    sinks = outputs(spark, None, *_DETECTOR_SINKS)
+    _play(spark, data_dir, [_MESSAGES], detector.detect, *sinks)
+    return dict(zip(_DETECTOR_SINKS, sinks))
 
 
 def stream_detect_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table that the streaming detector fills from the timely snapshot messages."""
-    return HistoryTable(spark, f"{_replay_detector(spark, data_dir)}/history").opportunities()
+    return HistoryTable(spark, _play_detector(spark, data_dir)["history"]).opportunities()
 
 
 def stream_cache_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache records that the streaming detector writes, each with its expiry."""
-    return cache.describe(CacheTable(spark, f"{_replay_detector(spark, data_dir)}/cache").read())
+    return cache.describe(CacheTable(spark, _play_detector(spark, data_dir)["cache"]).read())
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the detector: messages read and dropped, rows stored and cached."""
-    logged = ProgressLog(spark, f"{_replay_detector(spark, data_dir)}/progress").read()
+    logged = ProgressLog(spark, _play_detector(spark, data_dir)["progress"]).read()
     return logged.drop("query_id", "started_at", "duration_ms")
 
 
@@ -75,88 +80,92 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The detector first starts on a topic that already holds a backlog, which it skips. It handles
     the next day's messages and stops; the rest arrive while it is down.
     """
-    folder, run = _new_run(spark, skip_backlog=True)
-    topic, history = f"{folder}/topic", f"{folder}/history"
+    history, *other_sinks = outputs(spark, None, *_DETECTOR_SINKS)
     copy_history(spark, table_path(data_dir, "stored_opportunities"), history)
 
-    batches = batch_count(spark, data_dir, _MESSAGES) // 2
+    run, batches = _new_run(spark, skip_backlog=True), batch_count(spark, data_dir, _MESSAGES) // 2
     started, stopped = (F.col("arrived_at") >= instant(at) for at in (FIRST_START, PLANNED_STOP))
-    replay(spark, data_dir, _MESSAGES, topic=topic, only=~started, batches=batches)
-    run.open_messages(spark, topic)
-    for arrivals in (started & ~stopped, stopped):
-        replay(spark, data_dir, _MESSAGES, topic=topic, only=arrivals, batches=batches)
-        _detect_into(spark, topic, folder, run)
+    with temporary_folder(spark, "topic") as topic:
+        replay(spark, data_dir, _MESSAGES, topic, batches, only=~started)
+        run.open_messages(spark, topic)
+        for arrivals in (started & ~stopped, stopped):
+            replay(spark, data_dir, _MESSAGES, topic, batches, only=arrivals)
+            detector.detect(spark, topic, history, *other_sinks, run)
     return HistoryTable(spark, history).opportunities()
 
 
 def stream_detect_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opportunities found under a one-minute event-time watermark."""
-    output, run = _new_run(spark)
-    history, progress = f"{output}/history", f"{output}/progress"
-    detector.detect_with_watermark(spark, replay(spark, data_dir, _MESSAGES), history, progress, run)
+    history, progress = outputs(spark, None, "history", "progress")
+    _play(spark, data_dir, [_MESSAGES], detector.detect_with_watermark, history, progress)
     return HistoryTable(spark, history).opportunities()
 
 
 def stream_final_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opportunities that no timely message can change any more, each emitted once."""
-    output, run = _new_run(spark)
-    detector.emit_final(spark, replay(spark, data_dir, _MESSAGES), output, run)
+    output = scratch_folder(spark, "final")
+    _play(spark, data_dir, [_MESSAGES], detector.emit_final, output)
     return spark.read.schema(schemas.OPPORTUNITIES).parquet(output)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely snapshot messages without the copies that retries made."""
-    output, run = _new_run(spark)
-    message_flow.dedupe_messages(spark, replay(spark, data_dir, _MESSAGES), output, run)
+    output = scratch_folder(spark, "clean")
+    _play(spark, data_dir, [_MESSAGES], message_flow.dedupe_messages, output)
     return read_folder(spark, output, message_flow.CLEAN_MESSAGES)
 
 
 def stream_spread_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute statistics of each pair's spread, for a window starting every minute."""
-    output, run = _new_run(spark)
-    message_flow.spread_windows(spark, replay(spark, data_dir, _MESSAGES), output, run)
+    output = scratch_folder(spark, "windows")
+    _play(spark, data_dir, [_MESSAGES], message_flow.spread_windows, output)
     return message_flow.spread_window_table(spark, output).read()
 
 
 def stream_publish_price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot messages that the continuous collector publishes, decoded."""
-    topic, run = _new_run(spark)
-    collector.publish_snapshots(spark, *_replay_collectors(spark, data_dir), data_dir, topic, run)
+    topic = scratch_folder(spark, "published")
+    _play(spark, data_dir, _COLLECTED, collector.publish_snapshots, data_dir, topic)
     published = messages.as_snapshots(read_folder(spark, topic, schemas.MESSAGES))
     return published.withColumn("ts", time_text(F.col("ts"))).withColumnRenamed("ts", "time_text")
 
 
 def stream_tick_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tick, the responses of the second before it and the exchanges that answered."""
-    output, run = _new_run(spark)
-    collector.tick_completeness(spark, *_replay_collectors(spark, data_dir), data_dir, output, run)
+    output = scratch_folder(spark, "completeness")
+    _play(spark, data_dir, _COLLECTED, collector.tick_completeness, data_dir, output)
     return collector.completeness_table(spark, output).read()
 
 
 def stream_last_known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known price of every pair on every exchange."""
-    output, run = _new_run(spark)
-    feeds.last_known_prices(spark, table_path(data_dir, "venue_quotes"), output, run)
+    """The last known price of every pair on every exchange.
+
+    The order of the quotes does not matter, so the job follows the archive's own files.
+    """
+    output = scratch_folder(spark, "prices")
+    feeds.last_known_prices(spark, table_path(data_dir, "venue_quotes"), output, _new_run(spark))
     return feeds.price_table(spark, output).read()
 
 
 def stream_silent_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when an exchange stopped quoting a pair for more than two minutes."""
-    output, run = _new_run(spark)
-    feeds.silent_feeds(spark, replay(spark, data_dir, "venue_quotes"), output, run)
+    output = scratch_folder(spark, "silences")
+    _play(spark, data_dir, ["venue_quotes"], feeds.silent_feeds, output)
     return feeds.silence_table(spark, output).read()
 
 
 def stream_alerts_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on strong opportunities, at most one every 30 seconds per pair."""
-    output, run = _new_run(spark)
-    source = replay(spark, data_dir, "stored_opportunities")
-    opportunities.alert_with_cooldown(spark, source, output, run)
+    output = scratch_folder(spark, "alerts")
+    _play(spark, data_dir, ["stored_opportunities"], opportunities.alert_with_cooldown, output)
     return read_folder(spark, output, opportunities.ALERTS)
 
 
 def stream_exchange_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange report over the writes that no later write has replaced."""
-    output, run = _new_run(spark)
-    opportunities.exchange_report(spark, table_path(data_dir, "opportunity_writes"), output, run)
+    """The exchange report over the writes that no later write has replaced.
+
+    The order of the writes does not matter, so the job follows the archive's own files.
+    """
+    source, output = table_path(data_dir, "opportunity_writes"), scratch_folder(spark, "report")
+    opportunities.exchange_report(spark, source, output, _new_run(spark))
     return opportunities.report_table(spark, output).read()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spreadline.sources.archive import load, table_path
 from spreadline.sources.files import Location
-from spreadline.sources.scratch import scratch_folder
 
 # The order in which each table's rows originally came.
 ARRIVAL_ORDER = {
@@ -39,32 +38,28 @@ def replay(
     spark: SparkSession,
     data_dir: str,
     table: str,
+    topic: str,
+    batches: int,
     *,
-    topic: str | None = None,
     only: Column | None = None,
-    batches: int | None = None,
-) -> str:
+) -> None:
     """Deliver a table, or `only` a stretch of it, to a topic folder in arrival order.
 
     One range shuffle writes all files at once. They are then stamped with rising modification
-    times, which is the order in which a file source takes them. Returns the topic, by default a
-    new scratch folder; start the reading job afterwards.
+    times, which is the order in which a file source takes them. Start the reading job afterwards.
     """
-    folder = Location(spark, topic or scratch_folder(spark, table))
-    file_count = (batches or batch_count(spark, data_dir, table)) * files_per_batch(spark)
-
+    file_count = batches * files_per_batch(spark)
     rows = load(spark, data_dir, table)
     # The row's place in its file breaks ties, so that a mass of copies fills several files.
     placed = rows.withColumn("place", F.col("_metadata.row_index"))
     chosen = placed if only is None else placed.where(only)
-    delivery = folder / f"delivery-{uuid.uuid4().hex}"
+    delivery = Location(spark, topic) / f"delivery-{uuid.uuid4().hex}"
     ordered = chosen.repartitionByRange(file_count, *ARRIVAL_ORDER[table], "place")
     started_ms = int(time.time() * 1000)
     ordered.drop("place").write.parquet(delivery.path)
 
     for stamp, name in enumerate(sorted(delivery.names("part-*"), key=_part_number), started_ms):
         (delivery / name).set_modified_at_ms(stamp)
-    return folder.path
 
 
 def _part_number(file_name: str) -> int:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return (run_folder / f"{label}-{uuid.uuid4().hex}").path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the work in it is done."""
+    folder = Location(spark, scratch_folder(spark, label))
+    folder.make_folder()
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, free of lineage."""
     spark = rows.sparkSession

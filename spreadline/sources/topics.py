@@ -23,9 +23,11 @@ def open_folder(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
     # A file source takes a single file only when it is named by a pattern.
     parent, _, name = path.rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}" if Location(spark, path).is_file() else path)
+    return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
 def kafka_options(address: str, topic_option: str) -> dict[str, str]:

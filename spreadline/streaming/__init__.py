@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes its sources and sinks as paths and resumes from a checkpoint."""
+"""Structured Streaming jobs. Each runs from paths to paths and resumes from a checkpoint."""

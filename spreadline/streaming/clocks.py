@@ -39,8 +39,9 @@ def expire_by_arrival(
     """
     is_kept = messages.is_well_formed() & messages.is_timely()
     delay = (ALLOWED_LATENESS + disorder) // resolution + 1
+    state_time = F.when(is_kept, F.col("ts")).otherwise(F.col("arrived_at"))
     watched = (
-        decoded.withColumn("state_time", F.when(is_kept, F.col("ts")).otherwise(F.col("arrived_at")))
+        decoded.withColumn("state_time", state_time)
         .withColumn("arrival", _clock("arrived_at", resolution))
         .withWatermark("arrival", f"{delay} milliseconds")
     )

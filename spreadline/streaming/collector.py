@@ -71,6 +71,7 @@ def publish_snapshots(
     only once. Unsettled ticks wait; a job that ends by running out of input publishes them last.
     """
     carried = CarriedRows(spark, run.checkpoint, f"{schemas.TICKS}, {_REMEMBERED_QUOTE}")
+    Location(spark, topic).make_folder()
 
     def closing_folder(batch_id: int | None) -> str:
         return run.batch_folder(spark, f"{batch_id}-closing")

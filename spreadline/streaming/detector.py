@@ -45,7 +45,7 @@ def detect(
     """
     history_table, cache_table = open_history(spark, history), open_cache(spark, cache)
     is_finding = F.col("reject").isNull()
-    is_cached = is_finding & cache_format.is_worth_caching(cache_threshold)
+    is_cached = is_finding & (F.col("profit_pct") >= cache_threshold)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
         with persisted(changes):

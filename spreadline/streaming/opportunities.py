@@ -47,11 +47,12 @@ def alert_with_cooldown(
     in_order = Window.partitionBy("trading_pair").orderBy("ts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        blocks = in_blocks(batch.unionByName(carried.into(batch_id), True), cooldown)
+        events = batch.unionByName(carried.into(batch_id), allowMissingColumns=True)
+        blocks = in_blocks(events, cooldown)
         alerts = (
             passing(blocks, cooldown)
             .withColumn("is_new", F.col("suppressed").isNull())
-            .withColumn("suppressed", F.coalesce("suppressed", F.lit(0)) + F.col("suppressed_after"))
+            .withColumn("suppressed", F.zeroifnull("suppressed") + F.col("suppressed_after"))
             .withColumn("suppressed_before", F.lag("suppressed", default=0).over(in_order))
             .withColumn("is_last", F.lead("ts").over(in_order).isNull())
         )

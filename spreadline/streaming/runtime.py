@@ -134,7 +134,9 @@ def _starting_with(spark: SparkSession, settings: Mapping[str, int | bool]) -> I
                 spark.conf.set(name, value)
 
 
-def _progress_reporter(query: StreamingQuery, handler: ProgressHandler | None) -> Callable[[], None]:
+def _progress_reporter(
+    query: StreamingQuery, handler: ProgressHandler | None
+) -> Callable[[], None]:
     """A function that passes the micro-batches finished since its last call to `handler`."""
     reported = -1
 

@@ -55,7 +55,8 @@ class _Dice(random.Random):
         return self.rarely([1000.0, 10.0, 103.0], usual, 0.02)
 
     def opportunity(self, ts, pair) -> tuple:
-        profit = self.choice([0.01, 0.5, 0.125, 2.675, -0.2, self.uniform(0, 2), self.uniform(0, 2)])
+        edges = [0.01, 0.5, 0.125, 2.675, -0.2]
+        profit = self.choice([*edges, self.uniform(0, 2), self.uniform(0, 2)])
         exchanges = (self.rarely([None], self.choice(EXCHANGES[:2])) for _ in range(2))
         numbers = (self.rarely(BAD_NUMBERS, x) for x in (self.price(), self.price(), profit, 0.0))
         return (ts, pair, *exchanges, *numbers)
@@ -157,7 +158,7 @@ def write_awkward_archive(folder, seed: int = 0) -> str:
         return number, dice.randint(1, 6), *dice.choice([row, dice.opportunity(*key)])
 
     def request(number: int) -> tuple:
-        endpoint = dice.choice(["history", "history", "current", "current", "performance", "health"])
+        endpoint = dice.choice(["history"] * 2 + ["current"] * 2 + ["performance", "health"])
         hours = dice.choice([None, 1, 2, 23, 24, 47, 168, 0, -1, 2**31 - 1])
         minimum = dice.choice([None, 0.0, 0.01, 0.5, -1.0, math.nan, math.inf, -math.inf])
         return number, dice.time(), endpoint, dice.rarely([None], dice.pair(), 0.2), hours, minimum

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from spreadline.plans import catalog
 from spreadline.sources.archive import TABLES, table_path
 
 START = datetime(2025, 3, 12, 22)
@@ -75,6 +76,11 @@ def run_sql(data_dir, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def exact_rows(data_dir, name: str) -> list[tuple]:
+    """The rows of one of the statements in `sql/exact`."""
+    return tuples(run_sql(data_dir, catalog.statement(f"exact/{name}")))
+
+
 def tuples(rows) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or an iterable as plain tuples."""
     if hasattr(rows, "toArrow"):
@@ -102,5 +108,5 @@ def assert_same_rows(actual, expected) -> None:
     """Assert that two results hold the same rows in any order, doubles to nine digits."""
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
-        assert _is_close(found, wanted), f"{found} != {wanted} ({len(actual)}, {len(expected)} rows)"
+        assert _is_close(found, wanted), f"{found} != {wanted}; rows: {len(actual), len(expected)}"
     assert len(actual) == len(expected)

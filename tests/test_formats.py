@@ -69,7 +69,7 @@ def test_each_faulty_message_gets_its_first_reason(spark):
 
 
 def test_a_bad_entry_costs_no_other_its_quote(spark):
-    venues = small_table(spark, schemas.VENUES, [(s, s, "", 0.0) for s in ("list", "nested", "map")])
+    venues = small_table(spark, schemas.VENUES, [(s, s, "", 0.0) for s in payloads.BODY_SCHEMAS])
     listed = [{"symbol": "AUSDT", "price": p} for p in ("1", "2", "oops")] + [5, {"symbol": "B"}]
     bodies = [
         ("list", json.dumps([*listed, {"symbol": "UNASKED", "price": 3}])),

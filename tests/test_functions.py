@@ -24,7 +24,7 @@ def evaluate(spark):
 
 def test_two_decimals_round_the_exact_value(evaluate):
     dice = random.Random(0)
-    near_halves = [dice.randrange(10**size) / 100 + 0.005 for size in range(1, 14) for _ in range(99)]
+    near_halves = [dice.randrange(10 ** dice.randint(1, 13)) / 100 + 0.005 for _ in range(1500)]
     values = [2.675, 1.005, 0.125, 0.375, 0.995, 99.999, -0.001, -0.0, 0.0, 5e-324, 1e18]
     values += near_halves + [math.nextafter(-value, 0) for value in near_halves]
     assert evaluate(numbers.two_decimals_text, "double", values) == [f"{v:.2f}" for v in values]
@@ -47,8 +47,8 @@ def test_time_text_round_trips(evaluate):
     texts = evaluate(times.time_text, "timestamp_ntz", moments)
     assert texts == [moment.isoformat() for moment in moments]
     assert evaluate(times.parse_time_text, "string", texts) == moments
-    there_and_back = evaluate(lambda t: times.without_zone(times.with_zone(t)), "timestamp_ntz", moments)
-    assert there_and_back == moments
+    returned = evaluate(lambda t: times.without_zone(times.with_zone(t)), "timestamp_ntz", moments)
+    assert returned == moments
 
 
 def test_other_spellings_and_unreal_dates_are_bad_times(evaluate):

@@ -18,14 +18,10 @@ from spreadline.models import price_offsets, quote_errors, spread_dynamics, surv
 from spreadline.models.linear import load_figures
 from spreadline.operators import conversions, sketches
 from spreadline.plans import catalog, history, market
+from spreadline.plans.settings import TRAIN_BEFORE
 from spreadline.sources.archive import load
 from spreadline.sources.literal import small_table
-from tests.support import START, assert_same_rows, at, run_sql, tuples
-
-
-def _select(archive: str, columns: str, shared: str, clauses: str = "") -> list[tuple]:
-    source = catalog.statement(f"shared/{shared}")
-    return tuples(run_sql(archive, f"WITH s AS ({source}) SELECT {columns} FROM s {clauses}"))
+from tests.support import START, assert_same_rows, at, exact_rows, tuples, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +30,7 @@ def large(samples):
 
 
 def test_quantiles_are_values_close_to_their_rank(spark, archive):
-    profits = "SELECT trading_pair, list(profit_pct ORDER BY profit_pct) FROM stored_opportunities"
-    exact = dict(tuples(run_sql(archive, f"{profits} WHERE isfinite(profit_pct) GROUP BY 1")))
+    exact = dict(exact_rows(archive, "sorted_profits"))
     for pair, count, *estimates in tuples(history.approx_profit_quantiles(spark, archive)):
         values = exact.pop(pair)
         assert count == len(values) and estimates == sorted(estimates)
@@ -47,8 +42,7 @@ def test_quantiles_are_values_close_to_their_rank(spark, archive):
 
 
 def test_active_pairs_are_close_to_the_exact_counts(spark, archive):
-    columns = "exchange, observed_at::DATE, list(DISTINCT trading_pair), max(observed_at)"
-    exact = _select(archive, columns, "usable_quotes", "GROUP BY 1, 2")
+    exact = exact_rows(archive, "daily_pairs")
     found, so_far = sorted(tuples(market.approx_active_pairs(spark, archive))), defaultdict(set)
     for row, (exchange, day, pairs, last) in zip(found, sorted(exact), strict=True):
         so_far[exchange].update(pairs)
@@ -56,6 +50,22 @@ def test_active_pairs_are_close_to_the_exact_counts(spark, archive):
         assert row == (exchange, day, *counts, last)
 
 
+def test_saved_sketches_take_in_late_quotes(spark, tmp_path):
+    for name, pairs in {"first": "AB", "late": "BC"}.items():
+        quotes = [(seq, START, "x", pair, 1.0) for seq, pair in enumerate(pairs)]
+        archive = write_archive(tmp_path / name, venue_quotes=quotes)
+        found = market.approx_active_pairs(spark, archive, str(tmp_path))
+    assert tuples(found) == [("x", START.date(), 3, 3, START)]
+
+
+def test_busiest_feeds_count_copies_and_bad_prices_but_no_nameless_rows(spark, awkward):
+    exact = {tuple(feed): rows for *feed, rows in exact_rows(awkward, "feed_row_counts")}
+    total = sum(exact.values())
+    for *feed, estimate, rows in tuples(market.approx_busiest_feeds(spark, awkward)):
+        assert rows == total and estimate == exact.pop(tuple(feed)) >= 0.001 * total
+    assert max(exact.values()) < 0.002 * total
+
+
 def test_busiest_feeds_stand_out_from_far_more_feeds_than_counters(spark):
     total, number = 400_000, F.col("id")
     pair = (
@@ -74,8 +84,7 @@ def test_busiest_feeds_stand_out_from_far_more_feeds_than_counters(spark):
 
 
 def _least_squares_offsets(archive: str) -> list[tuple]:
-    kept = "GROUP BY minute_start, trading_pair HAVING count(*) > 1 AND max(price) <= 1.05*min(price)"
-    cells = _select(archive, "list(exchange), list(price)", "minute_closes", kept)
+    cells = exact_rows(archive, "comparable_minutes")
     counts = Counter(exchange for exchanges, _ in cells for exchange in exchanges)
     names, penalty = list(counts), np.eye(len(counts))
     design, observed = [penalty], [np.zeros(len(names))]
@@ -90,22 +99,15 @@ def _least_squares_offsets(archive: str) -> list[tuple]:
 @pytest.mark.parametrize("max_direct", [price_offsets.MAX_DIRECT_EXCHANGES, 1])
 def test_exchange_offsets_solve_the_least_squares_problem(spark, awkward, monkeypatch, max_direct):
     monkeypatch.setattr(price_offsets, "MAX_DIRECT_EXCHANGES", max_direct)
-    expected = [(e, pytest.approx(bps, abs=1e-7), n) for e, bps, n in _least_squares_offsets(awkward)]
+    solved = _least_squares_offsets(awkward)
+    expected = [(name, pytest.approx(offset, abs=1e-7), count) for name, offset, count in solved]
     assert sorted(tuples(market.exchange_price_offsets(spark, awkward))) == expected
 
 
-def test_clusters_explain_most_of_the_variance(spark, sample, tmp_path):
-    routes = "trading_pair, count(*), sum(ln(profit_pct))"
-    by_route = "WHERE profit_pct > 0 GROUP BY trading_pair, buy_exchange, sell_exchange"
-    counts, logs = defaultdict(list), Counter()
-    for pair, count, log_total in _select(sample, routes, "routed_history", by_route):
-        counts[pair].append(count)
-        logs[pair] += log_total
-    found = tuples(history.cluster_pairs(spark, sample, str(tmp_path)))
-    assert_same_rows(
-        [row[:-1] for row in found],
-        [(p, math.log(sum(n)), logs[p] / sum(n), max(n) / sum(n)) for p, n in counts.items()],
-    )
+@pytest.mark.parametrize("archive", ["sample", "awkward"], indirect=True)
+def test_clusters_explain_most_of_the_variance(spark, archive, tmp_path):
+    found = tuples(history.cluster_pairs(spark, archive, str(tmp_path)))
+    assert_same_rows([row[:-1] for row in found], exact_rows(archive, "pair_features"))
 
     features, labels = np.array([row[1:4] for row in found]), np.array([row[4] for row in found])
     points = (features - features.mean(axis=0)) / features.std(axis=0)
@@ -114,17 +116,9 @@ def test_clusters_explain_most_of_the_variance(spark, sample, tmp_path):
     assert spark.read.parquet(str(tmp_path / "centres")).count() == 4
 
 
-_SURVIVED = """ts, trading_pair, EXISTS (
-    SELECT 1 FROM s later
-    WHERE later.trading_pair = s.trading_pair
-      AND later.buy_exchange = s.buy_exchange AND later.sell_exchange = s.sell_exchange
-      AND later.ts BETWEEN s.ts + INTERVAL 5 SECOND AND s.ts + INTERVAL 10 SECOND)"""
-
-
 def test_survival_labels_match_a_search_of_all_rows(spark, archive):
     found = tuples(history.predict_opportunity_survival(spark, archive))
-    expected = _select(archive, _SURVIVED, "routed_history", "WHERE ts >= '2025-03-12'")
-    assert_same_rows([row[:3] for row in found], expected)
+    assert_same_rows([row[:3] for row in found], exact_rows(archive, "survival_labels"))
     assert all(0 <= probability <= 1 for *_, probability in found)
 
 
@@ -138,10 +132,7 @@ def test_the_survival_model_beats_the_base_rate(spark, large, tmp_path):
 
 
 def test_forecast_rows_hold_the_spreads_of_this_minute_and_the_next(spark, archive):
-    columns = """minute_start, trading_pair, spread_pct, (
-        SELECT spread_pct FROM s later WHERE later.trading_pair = s.trading_pair
-        AND later.minute_start = s.minute_start + INTERVAL 1 MINUTE)"""
-    expected = _select(archive, columns, "minute_spreads", "WHERE minute_start >= '2025-03-12'")
+    expected = [row for row in exact_rows(archive, "successive_spreads") if row[0] >= TRAIN_BEFORE]
     found = tuples(market.forecast_next_spread(spark, archive))
     assert_same_rows([row[:4] for row in found], expected)
     assert all(0 <= forecast < math.inf for *_, forecast in found)
@@ -149,8 +140,8 @@ def test_forecast_rows_hold_the_spreads_of_this_minute_and_the_next(spark, archi
 
 def test_the_forecast_beats_the_training_median(spark, large, tmp_path):
     found = tuples(market.forecast_next_spread(spark, large, out_dir=str(tmp_path)).dropna())
-    training = "WHERE minute_start < '2025-03-12'"
-    ((median,),) = _select(large, "median(spread_pct)", "minute_spreads", training)
+    spreads = exact_rows(large, "successive_spreads")
+    median = statistics.median(spread for minute, _, spread, _ in spreads if minute < TRAIN_BEFORE)
     error = statistics.median(abs(forecast - outcome) for *_, outcome, forecast in found)
     assert error < 0.95 * statistics.median(abs(median - outcome) for *_, outcome, _ in found)
     reported = load_figures(spark, str(tmp_path / "forecast" / "errors"))

@@ -21,7 +21,7 @@ from spreadline.sources.archive import load, table_path
 from spreadline.sources.keyed_table import KeyedTable
 from spreadline.sources.literal import small_table
 from spreadline.sources.stores import CacheTable, HistoryTable, read_history
-from tests.support import assert_same_rows, opportunity, plan_of, run_sql, tuples, write_rows
+from tests.support import assert_same_rows, exact_rows, opportunity, plan_of, tuples, write_rows
 
 
 @pytest.fixture
@@ -121,7 +121,7 @@ def test_a_rerun_adds_no_rows(spark, awkward, tmp_path, name):
 def test_repair_records_state_the_stored_rows_that_the_cache_lacked(spark, archive):
     records = catalog.queries()["repair_cache_from_store"](spark, archive).drop("profit_pct")
     shown = "cache_key", "payload_time", "expires_at", *schemas.OPPORTUNITY_FIELDS
-    expected = run_sql(archive, catalog.statement("shared/uncached_history"))
+    expected = exact_rows(archive, "uncached_history")
     assert_same_rows(decode(records).select(*shown), expected)
 
 
