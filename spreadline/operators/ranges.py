@@ -73,19 +73,14 @@ def _timeline(
 
 
 def totals_up_to(
-    events: DataFrame,
-    questions: DataFrame,
-    keys: Sequence[str],
-    folds: Mapping[str, Fold],
-    *,
-    block: Column | None = None,
+    events: DataFrame, questions: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
     """For each question row, the `folds` of its key's events up to its time.
 
     Both sides have `keys` and the time `at`; questions have an `id`, events the folded columns.
     """
     timeline = _timeline(events, questions.select(*keys, "at", "id"), keys, folds)
-    swept = running(timeline, keys, ["at", "id"], folds, block=block)
+    swept = running(timeline, keys, ["at", "id"], folds)
     return swept.where(F.col("id").isNotNull()).select("id", *keys, *folds)
 
 

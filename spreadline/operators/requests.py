@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from spreadline import defaults
 from spreadline.functions.numbers import is_finite
-from spreadline.functions.times import SECOND, bucket_start
 from spreadline.operators import cache, performance
 from spreadline.operators.ordering import fold_all, running
 from spreadline.operators.ranges import match_on_bands, totals_up_to, trailing_parts
 from spreadline.sources.scratch import materialize
 
 _ALL_PAIRS = ""
+_ALL_PAIRS_SHARDS = 16
 
 
 def _calls_to(endpoint: str, requests: DataFrame, **fallbacks: object) -> DataFrame:
@@ -58,7 +58,8 @@ def current_answers(requests: DataFrame, cache_writes: DataFrame) -> DataFrame:
     """For each request for current opportunities, how many live cache entries matched it.
 
     An entry adds one to a running count when it is written and takes it back when it is rewritten
-    or expires; a request reads the count of its pair, or of all pairs.
+    or expires; a request reads the count of its pair, or of all pairs. Every entry takes part in the
+    latter, so it is kept in shards, which a request adds up.
     """
     calls = _calls_to(
         "current", requests, trading_pair=_ALL_PAIRS, min_profit=defaults.STRONG_PROFIT_PCT
@@ -71,13 +72,15 @@ def current_answers(requests: DataFrame, cache_writes: DataFrame) -> DataFrame:
         calls.where(~F.isnan("min_profit")),
         "min_profit",
     )
-    events = lives.withColumn("trading_pair", F.explode(scopes)).select(
-        "trading_pair", "band", F.explode(changes).alias("match_count", "at")
+    shards = F.when(F.col("trading_pair") == _ALL_PAIRS, _ALL_PAIRS_SHARDS).otherwise(1)
+    events = (
+        lives.withColumn("trading_pair", F.explode(scopes))
+        .withColumn("shard", F.pmod("cache_write_id", shards))
+        .select("trading_pair", "band", "shard", F.explode(changes).alias("match_count", "at"))
     )
+    questions = questions.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     folds = {"match_count": F.sum}
-    # The count over all pairs is a single key, so short blocks have to divide its work.
-    block = bucket_start("at", 10 * SECOND)
-    parts = totals_up_to(events, questions, ["trading_pair", "band"], folds, block=block)
+    parts = totals_up_to(events, questions, ["trading_pair", "band", "shard"], folds)
     return _per_call(calls, parts, folds)
 
 
@@ -95,7 +98,8 @@ def _entry_lives(cache_writes: DataFrame) -> DataFrame:
     return (
         cache.decode(with_next)
         .where(cache.is_well_formed())
-        .select("trading_pair", "profit_pct", "cached_at", gone_at.alias("gone_at"))
+        .withColumn("gone_at", gone_at)
+        .select("cache_write_id", "trading_pair", "profit_pct", "cached_at", "gone_at")
     )
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,4 +27,10 @@ def build_session(
     """Start or join a session. Without `master`, the one that `spark-submit` was given applies."""
     settings = SETTINGS | dict(overrides or {})
     builder = SparkSession.builder.appName("spreadline").config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    # Streams do not merge small partitions, and one machine is slow at Spark's default of 200.
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

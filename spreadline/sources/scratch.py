@@ -50,7 +50,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, free of lineage."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _through(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for a while, as a micro-batch needs it: the table is removed afterwards."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _through(rows, f"{folder}/rows")
+
+
+def _through(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

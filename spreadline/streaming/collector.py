@@ -19,6 +19,7 @@ from spreadline.sources.archive import load, load_all
 from spreadline.sources.files import Location
 from spreadline.sources.folders import write_once
 from spreadline.sources.keyed_table import KeyedTable
+from spreadline.sources.scratch import staged
 from spreadline.streaming.carry import CarriedRows
 from spreadline.streaming.runtime import StreamRun, persisted
 
@@ -78,19 +79,21 @@ def publish_snapshots(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         previous = carried.last_batch(before=batch_id)
-        memory, waiting = carried.after(previous), _ticks_in(batch)
-        if not (Location(spark, topic) / closing_folder(previous)).exists():
-            waiting = waiting.unionByName(_ticks_in(memory))
-        entries, remembered = _responses_in(batch), _responses_in(memory)
+        memory = carried.after(previous)
+        if (Location(spark, topic) / closing_folder(previous)).exists():
+            memory = memory.where(F.col("tick_id").isNull())
         catalogues = load_all(spark, catalogue_dir, "venue_symbols", "watched_pairs")
-        known = snapshots.watched_quotes(entries, *catalogues).unionByName(remembered)
 
-        with persisted(batch), persisted(known):
+        with staged(batch, "arrivals") as arrivals:
+            waiting = _ticks_in(arrivals).unionByName(_ticks_in(memory))
+            entries, remembered = _responses_in(arrivals), _responses_in(memory)
             times = entries.select("fetched_at").union(remembered.select("observed_at"))
             is_settled, horizon = _frontier(waiting, times)
-            taken = snapshots.at_ticks(known, waiting.where(is_settled))
-            write_once(messages.publishable(taken), topic, run.batch_folder(spark, batch_id))
-            carried.save(batch_id, _still_needed(known, horizon), waiting.where(~is_settled))
+            quotes = snapshots.watched_quotes(entries, *catalogues).unionByName(remembered)
+            with staged(quotes, "quotes") as known:
+                taken = snapshots.at_ticks(known, waiting.where(is_settled))
+                write_once(messages.publishable(taken), topic, run.batch_folder(spark, batch_id))
+                carried.save(batch_id, _still_needed(known, horizon), waiting.where(~is_settled))
 
     responses = run.open_folder(spark, payloads, schemas.PAYLOADS)
     judged = judged_entries(responses, load(spark, catalogue_dir, "venues"))

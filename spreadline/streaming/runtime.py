@@ -16,6 +16,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from spreadline.defaults import ERROR_BACKOFF
 from spreadline.functions.times import NO_TIME, interval_text
+from spreadline.session import SHUFFLE_PARTITIONS
 from spreadline.sources import topics
 from spreadline.sources.files import Location
 from spreadline.sources.keyed_table import KeyedTable
@@ -26,7 +27,6 @@ WATCH_SECONDS = 1
 STOP_GRACE_SECONDS = 30
 
 _BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 ProgressHandler = Callable[[Sequence[StreamingQueryProgress]], None]
@@ -98,7 +98,7 @@ class StreamRun:
             trigger = {"processingTime": interval_text(self.every)}
         settings = {_BATCHES_WITHOUT_INPUT: emits_on_watermark}
         if self.state_partitions is not None:
-            settings[_SHUFFLE_PARTITIONS] = self.state_partitions
+            settings[SHUFFLE_PARTITIONS] = self.state_partitions
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query")
         for restarts_left in range(self.restarts, -1, -1):
             with _starting_with(spark, settings):
