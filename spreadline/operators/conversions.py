@@ -172,10 +172,10 @@ def profitable_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFrame:
     while improved:
         extended = _extend(chains.where("is_new"), trades, min_gain)
         outcome = materialize(_best_chains(chains, extended, min_gain), "chains")
-        closed.append(outcome.where(F.col("loop").isNotNull()))
-        chains = outcome.where(F.col("loop").isNull()).drop("loop")
+        closed.append(outcome.where(F.col("closed_from").isNotNull()))
+        chains = outcome.where(F.col("closed_from").isNull()).drop("closed_from")
         improved = not chains.where("is_new").isEmpty()
-    return _distinct_loops(reduce(DataFrame.unionByName, closed))
+    return _distinct_loops(reduce(DataFrame.unionByName, closed), min_gain)
 
 
 def _stop(asset: Column, exchange: Column, gain: Column) -> Column:
@@ -183,55 +183,61 @@ def _stop(asset: Column, exchange: Column, gain: Column) -> Column:
     return F.struct(asset.alias("asset"), exchange.alias("exchange"), gain.alias("gain"))
 
 
-def _gain(stops: str) -> Column:
-    """The log gain from the first to the last of some stops."""
-    return F.element_at(stops, -1)["gain"] - F.element_at(stops, 1)["gain"]
+def _end_gain() -> Column:
+    return F.element_at("stops", -1)["gain"]
 
 
 def _extend(chains: DataFrame, trades: DataFrame, min_gain: float) -> DataFrame:
-    """Chains longer by one trade. One that comes back to an asset at a profit names that `loop`."""
-    gain = _gain("stops") + F.col("step")
-    stops = F.array_append("stops", _stop(F.col("target"), F.col("exchange"), gain))
-    rejoins = F.array_position("stops.asset", F.col("target")).cast("int")
-    loop = F.when(rejoins > 0, F.slice(stops, rejoins, F.size(stops)))
+    """Chains longer by one trade. One that returns to an asset is `closed_from` its old end."""
+    gain, target = _end_gain() + F.col("step"), F.col("target")
     return (
         chains.withColumnRenamed("asset", "source")
         .join(trades, ["hour_start", "source"])
         .where(gain > min_gain)
-        .withColumns({"asset": F.col("target"), "stops": stops, "loop": loop})
-        .where(F.col("loop").isNull() | (_gain("loop") > min_gain))
-        .select("hour_start", "asset", "stops", "loop", "is_new")
+        .select(
+            "hour_start",
+            target.alias("asset"),
+            F.array_append("stops", _stop(target, F.col("exchange"), gain)).alias("stops"),
+            F.when(F.array_contains("stops.asset", target), F.col("source")).alias("closed_from"),
+            "is_new",
+        )
     )
 
 
 def _best_chains(chains: DataFrame, extended: DataFrame, min_gain: float) -> DataFrame:
-    """Each asset's best open chain, marked if it `is_new`, and all chains that closed a `loop`."""
-    known = chains.withColumn("is_new", F.lit(False))
+    """Each asset's best open chain, marked if it `is_new`, and all chains that have just closed."""
+    known, keys = chains.withColumn("is_new", F.lit(False)), ("hour_start", "asset", "closed_from")
     # A chain only gives way to one that is better by more than rounding noise.
-    merit = _gain("stops") - F.when(F.col("is_new"), min_gain).otherwise(0.0)
+    merit = _end_gain() - F.when(F.col("is_new"), min_gain).otherwise(0.0)
     return (
         extended.unionByName(known, allowMissingColumns=True)
-        .groupBy("hour_start", "asset", "loop")
+        .groupBy(*keys)
         .agg(F.max(F.struct(merit, "stops", "is_new")).alias("best"))
-        .select("hour_start", "asset", "loop", "best.stops", "best.is_new")
+        .select(*keys, "best.stops", "best.is_new")
     )
 
 
-def _distinct_loops(closed: DataFrame) -> DataFrame:
-    """Each `loop` once, told from its smallest asset on.
+def _distinct_loops(closed: DataFrame, min_gain: float) -> DataFrame:
+    """The profitable loops at the ends of closed chains, each once and from its smallest asset on.
 
     `exchanges[i]` is where `assets[i]` is traded for the next asset.
     """
-    length = F.size("loop") - 1
-    assets, exchanges = F.slice("loop.asset", 1, length), F.slice("loop.exchange", 2, length)
-    smallest = F.array_position(assets, F.array_min(assets)).cast("int")
-
-    def rotated(items: Column) -> Column:
-        return F.slice(F.concat(items, items), smallest, length)
-
-    return closed.groupBy(
+    start = F.array_position("stops.asset", F.col("asset")).cast("int")
+    length = F.size("stops") - start
+    loops = closed.select(
         "hour_start",
-        rotated(assets).alias("assets"),
-        rotated(exchanges).alias("exchanges"),
-        length.alias("trade_count"),
-    ).agg((F.expm1(F.max(_gain("loop"))) * 100).alias("profit_pct"))
+        F.slice("stops.asset", start, length).alias("assets"),
+        F.slice("stops.exchange", start + 1, length).alias("exchanges"),
+        (_end_gain() - F.element_at("stops.gain", start)).alias("gain"),
+    )
+    smallest = F.array_position("assets", F.array_min("assets")).cast("int")
+    rotated = {
+        name: F.slice(F.concat(name, name), smallest, F.size(name))
+        for name in ("assets", "exchanges")
+    }
+    return (
+        loops.where(F.col("gain") > min_gain)
+        .withColumns(rotated)
+        .groupBy("hour_start", "assets", "exchanges", F.size("assets").alias("trade_count"))
+        .agg((F.expm1(F.max("gain")) * 100).alias("profit_pct"))
+    )

@@ -98,7 +98,7 @@ def _sides_from_price_columns(
     # Shuffled and sorted by hand, so that the rows only become wide afterwards.
     timeline = (
         with_block(quotes, "observed_at")
-        .unionByName(materialize(carried, "carried"))
+        .unionByName(carried)
         .withColumn("slot", F.array_position(F.lit(list(exchanges)), F.col("exchange")))
         .repartition(*cell)
         .sortWithinPartitions(*cell, *order)

@@ -1,8 +1,10 @@
-"""Keep costly expressions from being computed more than once per row."""
+"""Two nudges to the optimizer, for costs that it cannot see."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadline.session import SHUFFLE_PARTITIONS
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns whose expressions later filters cannot copy.
@@ -13,3 +15,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` at the session's full width, ahead of a step that multiplies its rows.
+
+    Adaptive execution would size the tasks by their input, and so use too few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)

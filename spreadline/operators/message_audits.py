@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.defaults import ALLOWED_LATENESS, DETECTION_THRESHOLD_PCT, MIN_EXCHANGES
-from spreadline.functions.numbers import is_finite, is_usable_price
+from spreadline.functions.numbers import is_finite
 from spreadline.functions.spreads import spread_pct, spread_pct_of
-from spreadline.functions.times import SECOND, seconds_between
+from spreadline.functions.times import MICROSECOND, SECOND, epoch_micros, seconds_between
 from spreadline.operators import detection
 from spreadline.operators.evaluation import evaluate_once
 from spreadline.operators.messages import price_entries, usable_prices, well_formed
@@ -135,37 +135,47 @@ def delayed_execution(
 ) -> DataFrame:
     """What each opportunity was worth at the first prices that orders sent then could meet.
 
-    Each opportunity places two orders into its feeds' timelines, `delay` later, and each order
-    reads off the next price. Of several prices at one instant it gets the worst.
+    Every price is given the next that its feed quoted at least `delay` later, so the cheapest and
+    the dearest of a pool bring their fills along. Of several at one instant, the worst counts.
     """
-    priced = materialize(
-        detection.priced_messages(messages).select("ts", "trading_pair", "prices", "buy", "sell"),
-        "priced",
-    )
-    described = ("ts", "trading_pair", "buy_exchange", "sell_exchange", "profit_pct")
-    legs = F.create_map(F.lit("buy"), "buy_exchange", F.lit("sell"), "sell_exchange")
-    orders = detection.opportunities(detection.pool(priced), threshold).select(
-        *described, (F.col("ts") + delay).alias("at"), F.explode(legs).alias("leg", "exchange")
-    )
     offers = (
-        priced.select("ts", "trading_pair", F.explode("prices").alias("exchange", "price"))
-        .where(is_usable_price(F.col("price")))
-        .groupBy(*FEED, F.col("ts").alias("at"))
-        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
-        .select(*FEED, "at", F.struct("at", "high", "low").alias("offer"))
+        price_entries(messages)
+        .where("is_usable")
+        .groupBy(*FEED, "ts")
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .withColumn("micros", epoch_micros(F.col("ts")))
     )
-
-    patience = give_up_after - delay
-    both = offers.unionByName(orders, allowMissingColumns=True)
-    timeline = with_margins(both, "at", ahead=patience)
-    from_latest = Window.partitionBy(*FEED, "block").orderBy(F.desc("at"))
-    met = timeline.withColumn("offer", F.last("offer", ignorenulls=True).over(from_latest)).where(
-        F.col("is_home") & F.col("leg").isNotNull()
+    cell = ("block", "trading_pair")
+    timeline = with_margins(offers, "ts", ahead=give_up_after).repartition(*cell)
+    late_enough = (
+        Window.partitionBy(*cell, "exchange")
+        .orderBy(F.desc("micros"))
+        .rangeBetween(Window.unboundedPreceding, -(delay // MICROSECOND))
+    )
+    is_filled = F.last("ts").over(late_enough) <= F.col("ts") + give_up_after
+    fills = {
+        "buy_fill": F.when(is_filled, F.last("high").over(late_enough)),
+        "sell_fill": F.when(is_filled, F.last("low").over(late_enough)),
+    }
+    buy, sell = F.col("buy"), F.col("sell")
+    return (
+        timeline.withColumns(fills)
+        .where("is_home")
+        .groupBy("ts", *cell)
+        .agg(
+            F.min(F.struct("low", "exchange", "buy_fill")).alias("buy"),
+            F.min(F.struct(-F.col("high"), "exchange", "sell_fill")).alias("sell"),
+            spread_pct(F.min("low"), F.max("high")).alias("profit_pct"),
+        )
+        .where(F.col("profit_pct") > threshold)
+        .select(
+            "ts",
+            "trading_pair",
+            buy["exchange"].alias("buy_exchange"),
+            sell["exchange"].alias("sell_exchange"),
+            "profit_pct",
+            "buy.buy_fill",
+            "sell.sell_fill",
+            spread_pct(buy["buy_fill"], sell["sell_fill"]).alias("delayed_profit_pct"),
+        )
     )
-
-    def fill(leg: str, worst: str) -> Column:
-        is_filled = (F.col("leg") == leg) & (F.col("offer.at") <= F.col("at") + patience)
-        return F.max(F.when(is_filled, F.col("offer")[worst])).alias(f"{leg}_fill")
-
-    filled = met.groupBy(*described).agg(fill("buy", "high"), fill("sell", "low"))
-    return filled.withColumn("delayed_profit_pct", spread_pct(filled.buy_fill, filled.sell_fill))

@@ -43,9 +43,10 @@ def publishable(snapshots: DataFrame) -> DataFrame:
 
 def as_snapshots(published: DataFrame, *carried: str) -> DataFrame:
     """The snapshots that `publishable` rows state, led by the `carried` columns."""
-    return decode(published.select(*carried, "message")).select(
+    document = F.from_json(F.col("message").cast("string"), MESSAGE_SCHEMA)
+    return published.select(*carried, F.inline(F.array(document))).select(
         *carried,
-        "ts",
+        parse_time_text(F.col("timestamp")).alias("ts"),
         "trading_pair",
         F.map_keys("prices").alias("exchanges"),
         F.map_values("prices").alias("prices"),

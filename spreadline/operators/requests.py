@@ -58,8 +58,8 @@ def current_answers(requests: DataFrame, cache_writes: DataFrame) -> DataFrame:
     """For each request for current opportunities, how many live cache entries matched it.
 
     An entry adds one to a running count when it is written and takes it back when it is rewritten
-    or expires; a request reads the count of its pair, or of all pairs. Every entry takes part in the
-    latter, so it is kept in shards, which a request adds up.
+    or expires; a request reads the count of its pair, or of all pairs. Every entry takes part in
+    the latter, so it is kept in shards, which a request adds up.
     """
     calls = _calls_to(
         "current", requests, trading_pair=_ALL_PAIRS, min_profit=defaults.STRONG_PROFIT_PCT

@@ -9,6 +9,7 @@ from spreadline.defaults import STRONG_PROFIT_PCT
 from spreadline.functions.spreads import spread_pct_of
 from spreadline.functions.times import HOUR, MICROSECOND, MINUTE, instant, next_tick
 from spreadline.operators import payloads
+from spreadline.operators.evaluation import spread_by
 from spreadline.operators.lookups import join_lookup
 from spreadline.operators.ordering import BLOCK
 from spreadline.operators.quotes import (
@@ -51,7 +52,7 @@ def on_clock(
     if max_age is not None:
         limits.append(F.col("observed_at") + max_age)
     standing = (
-        latest(ticked, "from_tick", *FEED)
+        spread_by(latest(ticked, "from_tick", *FEED), *FEED)
         .withColumn("until", F.least(*limits))
         .where(F.col("from_tick") <= F.col("until"))
         .withColumn("ts", F.explode(F.sequence("from_tick", "until", F.lit(every))))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.functions.times import MICROSECOND, bucket_start
+from spreadline.operators.evaluation import spread_by
 from spreadline.operators.ordering import BLOCK
 from spreadline.operators.quotes import latest
 
@@ -80,7 +81,8 @@ def _sweep(quotes: DataFrame, instants: DataFrame, keys: Sequence[str]) -> DataF
     # Instants have no exchange, so each is followed by the next and keeps just its own number.
     of_exchange = Window.partitionBy(*keys, "exchange").orderBy("start", "observed_at", "seq")
     numbered = (
-        timeline.withColumn("start", instant_count.over(passed))
+        spread_by(timeline, *keys)
+        .withColumn("start", instant_count.over(passed))
         .withColumn("end", instant_count.over(whole))
         .withColumn("stop", F.coalesce(F.lead("start").over(of_exchange), "end"))
         .where(F.col("start") < F.col("stop"))

@@ -19,7 +19,8 @@ from tests.support import START, assert_same_rows
 CASES = 4000
 TIME = "2025-03-12T22:00:00.25"
 ODD_VALUES = [None, True, 0, -1, 7, 2.5, 1e300, math.nan, -math.inf, "", "7", "NaN", "-Infinity"]
-ODD_VALUES += ["INF", "true", "null", '"', "é\n", TIME, [], [1], [[]], [None], {}, {"a": {"b": [1]}}]
+ODD_VALUES += ["INF", "true", "null", '"', "é\n", TIME]
+ODD_VALUES += [[], [1], [[]], [None], {}, {"a": {"b": [1]}}]
 NOT_JSON = object()
 
 
@@ -126,7 +127,8 @@ def _judge(symbol, price) -> tuple:
         price = float(price)
     if symbol is None or price is None:
         return None, "no_symbol" if symbol is None else "no_price"
-    return (price, None) if isinstance(price, float) and 0 < price < math.inf else (None, "bad_price")
+    is_usable = isinstance(price, float) and 0 < price < math.inf
+    return (price, None) if is_usable else (None, "bad_price")
 
 
 def test_responses(spark):
