@@ -34,30 +34,33 @@ def symbol_mapping(symbols: DataFrame, venues: DataFrame, watched: DataFrame) ->
     )
 
 
-def poll_requests(symbols: DataFrame, venues: DataFrame) -> DataFrame:
+def poll_requests(symbols: DataFrame, venues: DataFrame, per_request: int = 100) -> DataFrame:
     """The URLs that each collector must fetch at every tick, and how many symbols each asks for.
 
     A nested-shaped exchange takes one symbol per request, at the `{}` in its address. The other
-    shapes take them all at once: as a JSON array (list) or separated by commas (map).
+    shapes take up to `per_request`, in ascending order: as a JSON array (list) or separated by
+    commas (map). A longer catalogue is spread over several requests.
     """
     shape, address, asked = F.col("payload_shape"), F.col("api_url"), F.col("asked")
     url = (
         F.when(shape == LIST, F.concat(address, F.lit("?symbols="), F.url_encode(F.to_json(asked))))
         .when(shape == MAP, F.concat(address, F.lit("?pair="), F.array_join(asked, ",")))
-        .when(shape == NESTED, F.replace(address, F.lit("{}"), F.col("request_symbol")))
+        .when(shape == NESTED, F.replace(address, F.lit("{}"), asked[0]))
     )
+    placed = running(
+        symbols.distinct().withColumn("place", F.lit(1)),
+        ["collector_id", "exchange"],
+        ["raw_symbol"],
+        {"place": F.sum},
+        block=F.substring("raw_symbol", 1, 2),
+    )
+    request_no = F.ceil(F.col("place") / F.when(shape == NESTED, 1).otherwise(per_request))
     return (
-        symbols.join(venues.where(shape.isin(LIST, NESTED, MAP)), "exchange")
-        .withColumn("request_symbol", F.when(shape == NESTED, F.col("raw_symbol")))
-        .groupBy("collector_id", "exchange", "request_symbol", "payload_shape", "api_url")
-        .agg(F.sort_array(F.collect_set("raw_symbol")).alias("asked"))
-        .select(
-            "collector_id",
-            "exchange",
-            "request_symbol",
-            F.size(asked).alias("symbol_count"),
-            url.alias("url"),
-        )
+        placed.join(venues.where(shape.isin(LIST, NESTED, MAP)), "exchange")
+        .groupBy("collector_id", "exchange", request_no.alias("request_no"), shape, address)
+        .agg(F.sort_array(F.collect_list("raw_symbol")).alias("asked"))
+        .withColumns({"symbol_count": F.size(asked), "url": url})
+        .select("collector_id", "exchange", "request_no", "symbol_count", "url")
     )
 
 

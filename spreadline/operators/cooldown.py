@@ -7,6 +7,8 @@ pair out of a single task it is applied in three steps:
    be its last. Most starts lead to the same end, so few of these *hops* remain.
 2. Each pair walks its hops, which fixes when the cooldown ends at the start of every block.
 3. Each block picks its events from that time on.
+
+This is meant for micro-batches, whose length bounds the blocks that a pair walks in step 2.
 """
 
 from datetime import timedelta

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from spreadline import schemas
-from spreadline.operators import cache, detection, messages, payloads
+from spreadline.operators import cache, collectors, detection, messages, payloads
 from spreadline.sources.literal import small_table
 from tests.support import START, assert_same_rows, at, message, tuples
 
@@ -100,6 +100,28 @@ def test_a_bad_entry_costs_no_other_its_quote(spark):
     ]
 
 
+def test_requests_ask_for_every_symbol_once_in_the_form_of_the_exchange(spark):
+    shapes = [*payloads.BODY_SCHEMAS, "csv"]
+    addresses = ["https://l.example", "https://n.example/{}/spot", "https://m.example", ""]
+    venues = [(shape, shape, address, None) for shape, address in zip(shapes, addresses)]
+    symbols = [(1, exchange, name) for exchange in [*shapes, "unlisted"] for name in "CABA"]
+    found = collectors.poll_requests(
+        small_table(spark, schemas.VENUE_SYMBOLS, [*symbols, (2, "list", 'é "')]),
+        small_table(spark, schemas.VENUES, venues),
+        per_request=2,
+    )
+    assert sorted(tuples(found)) == [
+        (1, "list", 1, 2, "https://l.example?symbols=%5B%22A%22%2C%22B%22%5D"),
+        (1, "list", 2, 1, "https://l.example?symbols=%5B%22C%22%5D"),
+        (1, "map", 1, 2, "https://m.example?pair=A,B"),
+        (1, "map", 2, 1, "https://m.example?pair=C"),
+        (1, "nested", 1, 1, "https://n.example/A/spot"),
+        (1, "nested", 2, 1, "https://n.example/B/spot"),
+        (1, "nested", 3, 1, "https://n.example/C/spot"),
+        (2, "list", 1, 1, "https://l.example?symbols=%5B%22%C3%A9+%5C%22%22%5D"),
+    ]
+
+
 def test_cache_records_round_trip(spark):
     rows = [
         (at(0), 'A:"B"/Ω', None, "y", math.nan, math.inf, 1e-7, None),
