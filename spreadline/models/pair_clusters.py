@@ -31,11 +31,12 @@ def pair_features(history: DataFrame) -> DataFrame:
 
 
 def _standardised(pairs: DataFrame) -> dict[str, Column]:
-    """Each feature scaled to mean 0 and variance 1; one that varies only by rounding becomes 0."""
+    """The features that vary by more than rounding, scaled to mean 0 and variance 1."""
     moments = pairs.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     return {
-        name: (F.col(name) - mean) / deviation if (deviation or 0) > 1e-12 else F.lit(0.0)
+        name: (F.col(name) - mean) / deviation
         for name, (mean, deviation) in zip(FEATURES, moments)
+        if (deviation or 0) > 1e-12
     }
 
 
@@ -43,7 +44,7 @@ def cluster(history: DataFrame, centres_path: str, clusters: int = 4, seed: int
     """Give each pair a `cluster_id` by k-means on its standardised features; save the centres."""
     pairs = materialize(pair_features(history), "pairs")
     scaled = _standardised(pairs)
-    if pairs.isEmpty():
+    if not scaled:
         assigned = pairs.withColumn("cluster_id", F.lit(0))
     else:
         points = pairs.withColumn("features", array_to_vector(F.array(*scaled.values())))
@@ -53,7 +54,7 @@ def cluster(history: DataFrame, centres_path: str, clusters: int = 4, seed: int
     centres = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("pair_count"),
         *(F.avg(name).alias(name) for name in FEATURES),
-        *(F.avg(value).alias(f"standardised_{name}") for name, value in scaled.items()),
+        *(F.avg(scaled.get(name, F.lit(0))).alias(f"standardised_{name}") for name in FEATURES),
     )
     table = KeyedTable(history.sparkSession, centres_path, _CENTRES, ["cluster_id"])
     table.replace(centres, cluster=False)

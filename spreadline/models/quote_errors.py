@@ -13,7 +13,7 @@ from spreadline.functions.numbers import median_of_sorted
 from spreadline.functions.times import MINUTE, bucket_start
 from spreadline.operators.lookups import join_lookup
 from spreadline.operators.ordering import with_margins
-from spreadline.operators.quotes import FEED, minute_boards, usable
+from spreadline.operators.quotes import FEED, is_usable, minute_boards, usable
 from spreadline.sources.keyed_table import KeyedTable
 from spreadline.sources.scratch import materialize
 
@@ -110,8 +110,13 @@ def score(measured: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def learn_and_score(quotes: DataFrame, profiles_path: str) -> DataFrame:
-    """Learn and save each exchange's profile, then score every usable quote with the saved copy."""
+    """Learn and save each exchange's profile, then score every quote with the saved copy.
+
+    A quote that lacks a field or a possible price scores 1, with the verdict `invalid`.
+    """
     measured = materialize(distances(quotes), "distances")
     table = profile_table(quotes.sparkSession, profiles_path)
     table.replace(learn_profiles(measured), cluster=False)
-    return score(measured, table.read())
+    certain = {"error_score": F.lit(1.0), "verdict": F.lit("invalid")}
+    invalid = quotes.where(~is_usable()).distinct().withColumns(certain)
+    return score(measured, table.read()).unionByName(invalid, allowMissingColumns=True)

@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spreadline.defaults import POLL_INTERVAL
 from spreadline.functions.times import MICROSECOND, MINUTE, NO_TIME, SECOND, epoch_micros, instant
 from spreadline.models.linear import LinearModel, report_errors
 from spreadline.operators.opportunity_stats import ROUTE
@@ -53,7 +54,9 @@ def examples(history: DataFrame) -> DataFrame:
     of_route = Window.partitionBy(*ROUTE, "block").orderBy("micros")
 
     def recent(window: WindowSpec, seconds: int) -> Column:
-        return _rows_between(window, -seconds * SECOND, NO_TIME)
+        """Levels off at a row per tick, so that the model need not extrapolate in a burst."""
+        period = seconds * SECOND
+        return F.least(_rows_between(window, -period, NO_TIME), F.lit(period / POLL_INTERVAL))
 
     pause = (F.col("micros") - F.lag("micros").over(of_route)) / 1e6
     longest_pause = LOOK_BACK.total_seconds()
@@ -82,7 +85,8 @@ def train(training: DataFrame) -> LinearModel:
     """A logistic regression; without examples, a model that always says one half."""
     if training.isEmpty():
         return LinearModel(0.0, {})
-    estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    # With so few features, this solver needs about five passes where gradient steps need twenty.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
     return LinearModel.fit(estimator, training, FEATURES, F.col("survived").cast("double"))
 
 

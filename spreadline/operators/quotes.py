@@ -17,16 +17,22 @@ from spreadline.functions.times import MINUTE, bucket_start
 FEED = ("trading_pair", "exchange")
 
 
-def usable(quotes: DataFrame) -> DataFrame:
-    """The quotes with every field filled and a finite price above zero. Copies stay."""
-    return quotes.where(
+def is_usable() -> Column:
+    """Whether a quote has every field filled and a finite price above zero."""
+    return (
         F.col("observed_at").isNotNull()
         & F.col("exchange").isNotNull()
         & F.col("trading_pair").isNotNull()
+        & F.col("price").isNotNull()
         & is_usable_price(F.col("price"))
     )
 
 
+def usable(quotes: DataFrame) -> DataFrame:
+    """The usable quotes. Copies stay."""
+    return quotes.where(is_usable())
+
+
 def latest(quotes: DataFrame, *keys: str) -> DataFrame:
     """The `observed_at`, `seq` and `price` of each key's latest quote; copies change nothing."""
     newest = F.max(F.struct("observed_at", "seq", "price"))

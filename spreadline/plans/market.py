@@ -137,6 +137,6 @@ def forecast_next_spread(
 def learn_bad_quote_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Every usable quote, scored by how much more it looks like a feed error than a real gap."""
+    """Every quote, scored by how much more it looks like a feed error than a real gap."""
     (profiles,) = outputs(spark, out_dir, "profiles")
     return quote_errors.learn_and_score(load(spark, data_dir, _QUOTES), profiles)

@@ -20,6 +20,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state in RocksDB, so that it need not fit into the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -28,9 +36,20 @@ def build_session(
     settings = SETTINGS | dict(overrides or {})
     builder = SparkSession.builder.appName("spreadline").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-
-    # Streams do not merge small partitions, and one machine is slow at Spark's default of 200.
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    for name, value in _fallbacks(spark).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole application runs on the machine that started it."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _fallbacks(spark: SparkSession) -> Mapping[str, str]:
+    """Settings that depend on where the session runs, and apply unless you have chosen others."""
+    if is_single_machine(spark):
+        # Streams do not merge small partitions, and one machine is slow at the default of 200.
+        return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return STATE_ON_DISK

@@ -19,7 +19,8 @@ ARRIVAL_ORDER = {
     "stored_opportunities": ("ts", "trading_pair"),
 }
 
-FILE_BYTES = 32 << 20
+# A file of this size holds under a million messages, whose state one core can keep in memory.
+FILE_BYTES = 16 << 20
 MIN_BATCHES = 2
 
 

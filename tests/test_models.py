@@ -21,7 +21,15 @@ from spreadline.plans import catalog, history, market
 from spreadline.plans.settings import TRAIN_BEFORE
 from spreadline.sources.archive import load
 from spreadline.sources.literal import small_table
-from tests.support import START, assert_same_rows, at, exact_rows, tuples, write_archive
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    exact_rows,
+    opportunity,
+    tuples,
+    write_archive,
+)
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +124,11 @@ def test_clusters_explain_most_of_the_variance(spark, archive, tmp_path):
     assert spark.read.parquet(str(tmp_path / "centres")).count() == 4
 
 
+def test_pairs_that_are_all_alike_share_one_cluster(spark, tmp_path):
+    alike = write_archive(tmp_path, stored_opportunities=[opportunity(0), opportunity(0, pair="B")])
+    assert tuples(history.cluster_pairs(spark, alike).select("cluster_id")) == [(0,), (0,)]
+
+
 def test_survival_labels_match_a_search_of_all_rows(spark, archive):
     found = tuples(history.predict_opportunity_survival(spark, archive))
     assert_same_rows([row[:3] for row in found], exact_rows(archive, "survival_labels"))
@@ -131,6 +144,13 @@ def test_the_survival_model_beats_the_base_rate(spark, large, tmp_path):
     assert error < 0.95 * best_constant <= reported["baseline_mean_squared_error"]
 
 
+@pytest.mark.parametrize("seconds", [[0], [0, 100, 200], [0, 7], range(0, 60, 5)])
+def test_the_survival_model_copes_with_next_to_no_examples(spark, tmp_path, seconds):
+    rows = small_table(spark, schemas.OPPORTUNITIES, map(opportunity, [*seconds, 900]))
+    ((*_, probability),) = tuples(survival.predict_survival(rows, at(600), str(tmp_path)))
+    assert 0 <= probability <= 1
+
+
 def test_forecast_rows_hold_the_spreads_of_this_minute_and_the_next(spark, archive):
     expected = [row for row in exact_rows(archive, "successive_spreads") if row[0] >= TRAIN_BEFORE]
     found = tuples(market.forecast_next_spread(spark, archive))
@@ -179,8 +199,9 @@ def test_planted_feed_errors_score_high_and_a_real_gap_does_not(spark, tmp_path)
 
     scored = quote_errors.learn_and_score(quotes, str(tmp_path)).collect()
     verdicts = {row.seq: row.verdict for row in scored}
-    assert len(scored) == len(rows) + 1 and verdicts[-1] == "unverified"
-    assert {row.seq for row in scored if row.error_score >= 0.5} == planted
+    assert len(scored) == len(rows) + 2
+    assert (verdicts[-1], verdicts[-2]) == ("unverified", "invalid")
+    assert {row.seq for row in scored if row.error_score >= 0.5} == planted | {-2}
     assert {verdicts[seq] for seq in gapped} == {"price_gap"}
 
 
