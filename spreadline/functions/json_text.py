@@ -20,7 +20,7 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _NON_STRING_STARTS = '0123456789-[{tf"'
 
 
-def mentions_foreign_infinity(text: Column) -> Column:
+def _mentions_foreign_infinity(text: Column) -> Column:
     """A cheap test that holds for every text containing one of `FOREIGN_INFINITIES`."""
     return text.contains("+I") | text.contains("-IN")
 
@@ -32,7 +32,7 @@ def envelope(text: Column, schema: str) -> Column:
     parser reach the closing member.
     """
     outside_strings = F.regexp_replace(text, _STRING_LITERAL, "")
-    is_foreign = mentions_foreign_infinity(text) & mentions_foreign_infinity(outside_strings)
+    is_foreign = _mentions_foreign_infinity(text) & _mentions_foreign_infinity(outside_strings)
     opening, closing = '{"members":{"' + _DOCUMENT + '":', ',"' + _CLOSING + '":null}}'
     return F.from_json(
         F.when(~is_foreign, F.concat(F.lit(opening), text, F.lit(closing))),

@@ -3,6 +3,7 @@
 Everything here works row by row, and so on streams as well as on tables.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -66,17 +67,19 @@ def decode(messages: DataFrame) -> DataFrame:
         opened,
         ts=parse_time_text(document["timestamp"]),
         trading_pair=json_text.string_member(document, "trading_pair", text),
-        prices=F.when(~_quotes_foreign_infinity(text), document["prices"]),
+        prices=F.when(~_quotes_foreign_infinity(document["prices"], text), document["prices"]),
         max_diff=document["max_diff"],
         max_diff_pct=document["max_diff_pct"],
     )
     return decoded.drop("document")
 
 
-def _quotes_foreign_infinity(text: Column) -> Column:
+def _quotes_foreign_infinity(prices: Column, text: Column) -> Column:
+    """Whether an infinite one of the `prices` parsed from `text` was a string like "+INF"."""
+    has_infinity = F.arrays_overlap(F.map_values(prices), F.lit([math.inf, -math.inf]))
     spellings = F.map_values(F.from_json(text, "prices map<string, string>")["prices"])
-    is_quoted = F.arrays_overlap(spellings, F.lit(list(json_text.FOREIGN_INFINITIES)))
-    return json_text.mentions_foreign_infinity(text) & is_quoted.eqNullSafe(True)
+    is_foreign = F.arrays_overlap(spellings, F.lit(list(json_text.FOREIGN_INFINITIES)))
+    return has_infinity.eqNullSafe(True) & is_foreign.eqNullSafe(True)
 
 
 def is_well_formed() -> Column:
