@@ -57,12 +57,15 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The model that `save` stored."""
         weights = load_figures(spark, path)
         return cls(weights.pop(_INTERCEPT), weights)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights, in place of any stored there before."""
         save_figures(spark, path, {_INTERCEPT: self.intercept, **self.weights})
 
     def score(self) -> Column:
+        """The intercept plus the weighted sum of the feature columns."""
         terms = (F.col(name) * weight for name, weight in sorted(self.weights.items()))
         return sum(terms, F.lit(self.intercept))

@@ -74,7 +74,8 @@ def valuations(quotes: DataFrame, home: str = HOME_ASSET) -> DataFrame:
     """Each asset's `price` in the home asset along its shortest chain of pairs; null without one.
 
     A breadth-first search. Links go both ways, so a step can only lead back into the last two
-    levels, and only those are checked for assets already reached.
+    levels, and only those are checked for assets already reached. Most links touch the home asset;
+    they are followed once, by broadcasting its single row, and never shuffled.
     """
     rates = (
         latest(usable(quotes), *FEED)
@@ -89,11 +90,16 @@ def valuations(quotes: DataFrame, home: str = HOME_ASSET) -> DataFrame:
     onward_price = F.when(F.col("to_base"), price * rate).otherwise(price / rate)
     start = {"hops": F.lit(0), "via_pair": F.lit(None).cast("string"), "price": F.lit(1.0)}
     levels = [assets.where(F.col("asset") == home).withColumns(start)]
+    cross_links = links.where((F.col("source") != home) & (F.col("target") != home))
     for hops in count(1):
         behind = reduce(DataFrame.unionByName, levels[-2:])
+        frontier = levels[-1].select(F.col("asset").alias("source"), "price")
+        if hops == 1:
+            steps = links.join(F.broadcast(frontier), "source")
+        else:
+            steps = cross_links.join(frontier, "source")
         reached = (
-            links.join(levels[-1].select(F.col("asset").alias("source"), "price"), "source")
-            .groupBy(F.col("target").alias("asset"), F.lit(hops).alias("hops"))
+            steps.groupBy(F.col("target").alias("asset"), F.lit(hops).alias("hops"))
             .agg(
                 F.min("trading_pair").alias("via_pair"),
                 F.min_by(onward_price, "trading_pair").alias("price"),

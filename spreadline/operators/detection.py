@@ -105,10 +105,11 @@ def _sides_from_price_columns(
     )
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     prices = {
-        f"price_{slot}": F.last(F.when(F.col("slot") == slot, F.col("price")), True).over(so_far)
+        f"price_{slot}": F.last(F.when(F.col("slot") == slot, F.col("price")), ignorenulls=True)
         for slot in range(1, len(exchanges) + 1)
     }
-    standing = timeline.withColumns(prices).where(F.col("observed_at") >= F.col("block"))
+    filled = timeline.withColumns({name: price.over(so_far) for name, price in prices.items()})
+    standing = filled.where(F.col("observed_at") >= F.col("block"))
 
     def first_exchange_at(price: Column) -> Column:
         return F.coalesce(*(F.when(F.col(c) == price, name) for c, name in zip(prices, exchanges)))

@@ -87,6 +87,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     started, stopped = (F.col("arrived_at") >= instant(at) for at in (FIRST_START, PLANNED_STOP))
     with temporary_folder(spark, "topic") as topic:
         replay(spark, data_dir, _MESSAGES, topic, batches, only=~started)
+        # Subscribing now fixes the job's position at the end of the backlog.
         run.open_messages(spark, topic)
         for arrivals in (started & ~stopped, stopped):
             replay(spark, data_dir, _MESSAGES, topic, batches, only=arrivals)

@@ -25,9 +25,11 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._system.exists(self._handle)
 
     def is_file(self) -> bool:
+        """Whether there is a file at this path."""
         return self.exists() and self._system.getFileStatus(self._handle).isFile()
 
     def names(self, pattern: str = "*") -> list[str]:
@@ -47,14 +49,17 @@ class Location:
         return self._system.getContentSummary(self._handle).getLength()
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         if not self._system.mkdirs(self._handle):
             raise OSError(f"could not create {self.path}")
 
     def move_to(self, target: "Location") -> None:
+        """Rename to `target`, which must not exist yet."""
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def set_modified_at_ms(self, millis: int) -> None:
+        """Set the modification time, and fail on a file system that ignores that."""
         self._system.setTimes(self._handle, millis, -1)
         if self._system.getFileStatus(self._handle).getModificationTime() != millis:
             raise OSError(f"the file system of {self.path} cannot set modification times")

@@ -22,12 +22,13 @@ _SCHEMA = "query_id string, batch_id bigint, started_at timestamp_ntz, " + ", ".
 
 
 class ProgressLog(KeyedTable):
-    """Pass `record` to `StreamRun.execute`."""
+    """The figures of every micro-batch. Pass `record` to `StreamRun.execute` to fill it."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, ["query_id", "batch_id"])
 
     def record(self, batches: Sequence[StreamingQueryProgress]) -> None:
+        """Log and store the figures of finished batches; a redone batch replaces its row."""
         rows = [_figures(progress) for progress in batches]
         for row in rows:
             log.info("micro-batch %s", dict(zip(self.schema.names, row)))
