@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spreadline.llm.frames import settle, with_total_before
+from spreadline.llm.frames import join_by_id, settle, with_total_before
 from spreadline.llm.roles import ASSISTANT, START, STATES, RepairCosts, RoleRepair
 
 # The usual spellings of the roles, in lower case.
@@ -82,15 +82,11 @@ def format_chats(
     sizes = turns.groupBy("conv_id").count()
     long = settle(sizes.where(F.col("count") > part_turns).select("conv_id"), "long-chats")
 
-    parts = (
-        turns.join(long, "conv_id", "left_anti")
-        .groupBy("conv_id")
-        .agg(_in_order(*_TURN).alias("turns"))
-        .withColumns({"part": F.lit(0), "entry": F.lit(START), "goal": F.lit(None).cast("string")})
-    )
     if long.count():
-        long_turns = turns.join(long, "conv_id", "left_semi")
-        parts = parts.unionByName(_long_parts(long_turns, costs, part_turns))
+        cut = _long_parts(join_by_id(turns, long, "conv_id", "left_semi"), costs, part_turns)
+        parts = _whole_parts(join_by_id(turns, long, "conv_id", "left_anti")).unionByName(cut)
+    else:
+        parts = _whole_parts(turns)
     schema = StructType.fromDDL(_RESULT)
     render = partial(_render_all, costs=costs, template=template, schema=to_arrow_schema(schema))
     return parts.mapInArrow(render, schema)
@@ -100,6 +96,11 @@ def _in_order(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
+def _whole_parts(turns: DataFrame) -> DataFrame:
+    whole = {"part": F.lit(0), "entry": F.lit(START), "goal": F.lit(None).cast("string")}
+    return turns.groupBy("conv_id").agg(_in_order(*_TURN).alias("turns")).withColumns(whole)
+
+
 def _long_parts(turns: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
     """Cut conversations into parts, each with the states in which the best repair passes it."""
     numbered = with_total_before(turns.distinct(), "number", "conv_id", _TURN, F.lit(1))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from spreadline.sources.scratch import materialize
 
+# Bounds the broadcast Bloom filter of `join_by_id` to this many rows of two numbers.
+FILTER_WORDS = 1 << 21
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOTS = 1 << 48
 
@@ -35,6 +38,35 @@ def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return named.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to its rows, on a key that may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    A generator hides the aggregate's partitioning, so that its few rows are shuffled once more.
+    """
+    return totals.select(F.inline(F.array(F.struct("*"))))
+
+
+def join_by_id(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide `rows` to a written table that names few of them, without shuffling the others.
+
+    A Bloom filter of bounded size sets aside rows that surely have no partner. The join itself is
+    exact, so a filter that overflows costs time and nothing else.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.hash(key, F.lit(n))) for n in (1, 2))
+    bits = first.bitwiseOR(second)
+    bloom = few.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    may_match = (word == bloom["bloom_word"]) & (bits.bitwiseAND(bloom["bloom_bits"]) == bits)
+
+    joined = rows.join(F.broadcast(bloom), may_match, "left_semi").join(few, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    alone = rows.join(F.broadcast(bloom), may_match, "left_anti")
+    return joined.unionByName(alone, allowMissingColumns=True)
+
+
 def text_bytes() -> Column:
     """The `text` column as UTF-8 bytes, empty where it is null."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadline.llm.frames import one_row_per_id
+from spreadline.llm.frames import join_by_id, one_row_per_id, settle, splittable
 
 
 def remove_repeated_lines(docs: DataFrame, *carried: str, window: int = 3) -> DataFrame:
@@ -31,22 +31,23 @@ def remove_repeated_lines(docs: DataFrame, *carried: str, window: int = 3) -> Da
         .where("occurrences > 1")
     )
     covers = (
-        windows.join(repeated, ["high", "low"])
+        windows.join(splittable(repeated), ["high", "low"])
         .where(place > F.col("first"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         .select("doc_id", _covered_lines(F.col("starts"), window).alias("covered"))
     )
 
-    covered = covers["covered"]
+    rows = docs.select("doc_id", "text", F.struct("doc_id", *carried).alias("carried"))
+    covered = F.col("covered")
     kept = F.filter(lines, lambda _, number: ~F.get(covered, number).eqNullSafe(True))
     removed = F.array_size(F.filter(covered, lambda is_covered: is_covered))
-    return docs.join(covers, "doc_id", "left").select(
+    return join_by_id(rows, settle(covers, "covers"), "doc_id", "left").select(
         "doc_id",
         F.when(covered.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),
         F.zeroifnull(removed).cast("long").alias("n_removed"),
-        *carried,
+        *(F.col("carried")[name].alias(name) for name in carried),
     )
 
 
