@@ -8,7 +8,7 @@ that share one the one with the greatest text stays, and an empty table gives an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadline.llm.frames import one_row_per_id, settle
+from spreadline.llm.frames import join_by_id, one_row_per_id, settle
 from spreadline.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from spreadline.llm.lines import remove_repeated_lines
 from spreadline.llm.minhash import near_duplicates
@@ -52,14 +52,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group of near copies. Texts without words all stay."""
     docs = one_row_per_id(docs, *COLUMNS)
     surplus = near_duplicates(docs, shingle_words=5, threshold=0.8).where(~F.col("kept"))
-    return docs.join(settle(surplus.select("doc_id"), "surplus"), "doc_id", "left_anti")
+    return join_by_id(docs, settle(surplus.select("doc_id"), "surplus"), "doc_id", "left_anti")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the mixture in which oversized sources are held back. A null source counts as one."""
     docs = one_row_per_id(docs, *COLUMNS)
     surplus = mix_sources(docs).where(~F.col("selected"))
-    return docs.join(settle(surplus.select("doc_id"), "surplus"), "doc_id", "left_anti")
+    return join_by_id(docs, settle(surplus.select("doc_id"), "surplus"), "doc_id", "left_anti")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
