@@ -39,15 +39,12 @@ class Network(NamedTuple):
         return self._classify(self._states(_both_ways(symbols)), symbols)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> "Network":
-        """The gradients of the mean cross-entropy, by backpropagation through time.
-
-        Every position of a sequence is to get that sequence's label.
-        """
+        """The gradients of the bytes' mean cross-entropy, by backpropagation through time."""
         rows, tape = _both_ways(symbols), []
         states = self._states(rows, tape)
         errors = self._classify(states, symbols)
         is_real = symbols != PADDING
-        errors[labels, :, np.arange(len(labels))] -= is_real.T
+        errors -= (labels == np.arange(len(errors))[:, None, None]) & is_real
         errors /= is_real.sum()
         errors = np.stack([errors, errors[:, ::-1]]).reshape(2, len(errors), -1)
         from_above = (errors.swapaxes(1, 2) @ self.readout).reshape(states.shape)

@@ -77,12 +77,19 @@ def fit_language_model(
     symbols = np.hstack([some for _, some in _segments(sample["segment"].to_pylist())])
     generator = np.random.default_rng(0)
 
-    def next_batch() -> tuple[np.ndarray, np.ndarray]:
+    def draw() -> tuple[np.ndarray, np.ndarray]:
         labels = generator.integers(len(first), size=_TRAINING_SEGMENTS)
-        batch = symbols[:, first[labels] + generator.integers(sizes[labels])]
-        # Half of the segments are cut short, as a short text or the end of a long one is.
-        lengths = generator.integers(4, 2 * SEGMENT_BYTES, size=_TRAINING_SEGMENTS)
-        return np.where(np.arange(SEGMENT_BYTES)[:, None] < lengths, batch, PADDING), labels
+        return symbols[:, first[labels] + generator.integers(sizes[labels])], labels
+
+    def before_cut(one_in: int) -> np.ndarray:
+        cuts = generator.integers(4, one_in * SEGMENT_BYTES, size=_TRAINING_SEGMENTS)
+        return np.arange(SEGMENT_BYTES)[:, None] < cuts
+
+    def next_batch() -> tuple[np.ndarray, np.ndarray]:
+        # One segment in four turns into another, as in a mixed text, and one in two ends early.
+        is_head = before_cut(4)
+        spliced, labels = (np.where(is_head, head, tail) for head, tail in zip(draw(), draw()))
+        return np.where(before_cut(2), spliced, PADDING), labels
 
     network = Network.random(units, len(first), generator)
     train(network, next_batch, steps)
