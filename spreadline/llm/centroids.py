@@ -65,13 +65,13 @@ class CentroidGraph(NamedTuple):
         return nodes, distance_from(cosines)
 
     def _beam_search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search from centroid 0, for all points in step."""
-        beam = np.zeros((len(points), width), np.int64)
-        cosines = np.full(beam.shape, -np.inf)
-        cosines[:, 0] = points @ self.centroids[0]
-        is_open = np.isfinite(cosines)
+        """Best-first search from evenly spaced centroids, for all points in step."""
+        entries = np.arange(width) * len(self.centroids) // width
+        cosines = points @ self.centroids[entries].T
+        beam, cosines = entries[np.argsort(-cosines, kind="stable")], -np.sort(-cosines)
+        is_open = np.ones(beam.shape, bool)
         seen = np.zeros((len(points), len(self.centroids)), bool)
-        seen[:, 0] = True
+        seen[:, entries] = True
         while len(active := np.flatnonzero(is_open.any(axis=1))):
             best = is_open[active].argmax(axis=1)
             is_open[active, best] = False
