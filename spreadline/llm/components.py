@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadline.llm.batches import columns
-from spreadline.llm.frames import settle
+from spreadline.llm.frames import settle, splittable
 
 LINKS = "id long, root long"
 
@@ -42,7 +42,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         links = settle(by_id.mapInArrow(_to_stars, LINKS), "links")
         if _are_separate_stars(links):
             return links
-        onward = links.groupBy("id").agg(F.min("root")).toDF("root", "onward")
+        onward = splittable(links.groupBy("id").agg(F.min("root")).toDF("root", "onward"))
         links = links.join(onward, "root", "left").withColumn("root", F.coalesce("onward", "root"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadline.llm.batches import offsets, runs, text_slices
 from spreadline.llm.components import component_roots
-from spreadline.llm.frames import one_row_per_id, settle, text_bytes
+from spreadline.llm.frames import join_by_id, one_row_per_id, settle, splittable, text_bytes
 from spreadline.llm.tiles import load_of, spanning_links
 from spreadline.llm.words import GOLDEN_RATIO, scramble, sliding_hashes, split_words
 
@@ -171,7 +171,8 @@ def _candidate_groups(profiles: DataFrame, tile_rows: int) -> DataFrame:
     buckets = entries.groupBy("band").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("group")
     )
-    members = entries.join(buckets.where("size > 1"), "band").select("group", "id").distinct()
+    shared = splittable(buckets.where("size > 1").drop("size"))
+    members = entries.join(shared, "band").select("group", "id").distinct()
     sketches = profiles.select("id", "sketch", load_of(1 / tile_rows))
     return settle(members.join(sketches, "id"), "candidates")
 
@@ -190,7 +191,7 @@ def _with_texts(roots: DataFrame, texts: DataFrame, tile_rows: int) -> DataFrame
     members = roots.union(centres).withColumnRenamed("root", "group")
     share = F.least(F.length("text") / _TILE_BYTES, F.lit(0.5))
     load = load_of(F.greatest(share, F.lit(1 / tile_rows)))
-    return settle(members.join(texts, "id").select("*", load), "suspects")
+    return settle(join_by_id(texts, members, "id").select("*", load), "suspects")
 
 
 def _sets_overlap(
