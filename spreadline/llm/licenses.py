@@ -223,7 +223,7 @@ def _statement(findings: list[_Finding], words: Words) -> list[str]:
 
 
 def _tagged_expression(data: bytes, position: int) -> tuple[list[str], int]:
-    """The tokens of the expression at `position`, and its end: the line's, or where prose begins."""
+    """The tokens of the expression at `position`, and its end: the line's or where prose begins."""
     tokens, depth, end = [], 0, position
     while found := _TOKEN.match(data, end):
         token = found[1].decode()

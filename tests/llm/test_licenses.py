@@ -11,7 +11,11 @@ from tests.llm.support import table
 from tests.support import assert_same_rows, plan_of, tuples
 
 TEXTS = "doc_id long, text string"
-BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+BASE = {
+    "mit": [b"mit", b"license"],
+    "apache": [b"apache", b"license"],
+    "gpl": [b"general", b"public", b"license"],
+}
 
 
 def _tokens(text: str) -> list[str]:
@@ -86,7 +90,7 @@ def test_the_report_locates_the_base_notices_without_a_shuffle(spark, sample, tm
         split = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
         places = {
             start: label
-            for phrase, label in ((phrase.encode().split(), label) for phrase, label in BASE.items())
+            for label, phrase in BASE.items()
             for start in range(len(split))
             if split[start : start + len(phrase)] == phrase
         }

@@ -72,7 +72,7 @@ def test_the_cuts_are_the_cheapest_of_all():
 def test_the_sequences_spell_the_documents_in_order(spark, path, encode):
     dice = random.Random(1)
     contents = [prose(dice, dice.randint(1, 30)) for _ in range(60)]
-    contents += [None, "", "\n", "x" * 5000, "no stop " * 900, prose(dice, 3000), "\nsame", "\nsame"]
+    contents += [None, "", "\n", "x" * 5000, "no stop " * 900, prose(dice, 3000), "\nx", "\nx"]
     texts = dict(zip(dice.sample(range(-(2**61), 2**61), len(contents)), contents))
     options = PackingOptions(length=256, end_id=7, run_bytes=20_000)
 
