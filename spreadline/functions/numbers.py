@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_TEXT = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
-_LONG_RANGE = 2.0**63
+# A whole double has at most 309 digits, which are kept in groups that a long can hold twice over.
+_GROUP_DIGITS, _GROUPS = 18, 18
 
 
 def is_finite(value: Column) -> Column:
@@ -36,6 +37,30 @@ def median_of_sorted(values: Column) -> Column:
     return lower / 2 + upper / 2
 
 
+def binary_parts(value: Column) -> tuple[Column, Column]:
+    """A whole number below 2 ** 57 and an exponent of two, whose product is a finite double."""
+    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - 54, F.lit(-1074)).cast("int")
+    return (value / F.pow(2, exponent)).cast("long"), exponent
+
+
+def _whole_number_text(value: Column) -> Column:
+    """All digits of a whole double. Beyond one group they come from doubling, group by group."""
+    base, (start, doublings) = 10**_GROUP_DIGITS, binary_parts(value)
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, index: Column) -> Column:
+            carries = F.zeroifnull(F.get(groups, index + 1)) >= base // 2
+            return group * 2 % base + carries.cast("int")
+
+        return F.transform(groups, with_carry)
+
+    zeros = F.array_repeat(F.lit(0).cast("long"), _GROUPS - 1)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), F.array_append(zeros, start), doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    spelt = F.ltrim(F.array_join(padded, ""), F.lit("0"))
+    return F.when(value < base, value.cast("long").cast("string")).otherwise(spelt)
+
+
 def _units_and_cents(value: Column) -> tuple[Column, Column]:
     """A magnitude rounded to whole units and cents from its exact binary value, halves to even.
 
@@ -59,8 +84,6 @@ def two_decimals_text(value: Column) -> Column:
     """A finite double as text with two decimals and no grouping; null for any other."""
     units, cents = _units_and_cents(value)
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    digits = F.when(units < _LONG_RANGE, units.cast("long").cast("string")).otherwise(
-        F.format_string("%.0f", units)
-    )
+    digits = _whole_number_text(units)
     text = F.concat(sign, digits, F.lit("."), F.lpad(cents.cast("string"), 2, "0"))
     return F.when(is_finite(value), text)

@@ -20,11 +20,14 @@ _EPOCH = datetime(1970, 1, 1)
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A moment in UTC without a zone. One that has no zone is taken to be UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
 def instant(moment: datetime) -> Column:
-    """A time literal. A datetime without a zone is taken to be UTC already."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A time literal, `as_utc`."""
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def interval_text(length: timedelta) -> str:

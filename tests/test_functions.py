@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 from datetime import datetime
 from fnmatch import fnmatchcase
 
@@ -26,6 +27,8 @@ def test_two_decimals_round_the_exact_value(evaluate):
     dice = random.Random(0)
     near_halves = [dice.randrange(10 ** dice.randint(1, 13)) / 100 + 0.005 for _ in range(1500)]
     values = [2.675, 1.005, 0.125, 0.375, 0.995, 99.999, -0.001, -0.0, 0.0, 5e-324, 1e18]
+    values += [2.0**63, 1e23, -1e300, sys.float_info.max, math.nextafter(1e18, 0)]
+    values += [dice.random() * 10.0**power for power in range(15, 309, 3)]
     values += near_halves + [math.nextafter(-value, 0) for value in near_halves]
     assert evaluate(numbers.two_decimals_text, "double", values) == [f"{v:.2f}" for v in values]
 
