@@ -19,8 +19,6 @@ TABLES = {
     "api_requests": schemas.REQUESTS,
 }
 
-_HOLDS_JSON = ("venue_payloads", "price_messages")
-_SPLIT_BYTES = 4 << 20
 _MAX_BROADCAST_BYTES = 1 << 20
 
 
@@ -33,15 +31,11 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read all Parquet files at or below `path` with the declared schema of `table`.
 
     The venue table has one row per exchange, and a shuffle by exchange would be lopsided, so it is
-    marked for broadcast if its files are small. JSON shrinks so much in Parquet that a file too
-    small to be split can still take long to parse, so such a file is dealt out to all cores.
+    marked for broadcast if its files are small.
     """
     rows = spark.read.schema(TABLES[table]).parquet(path, recursiveFileLookup=True)
-    source, cores = Location(spark, path), spark.sparkContext.defaultParallelism
-    if table == "venues" and source.size() <= _MAX_BROADCAST_BYTES:
+    if table == "venues" and Location(spark, path).size() <= _MAX_BROADCAST_BYTES:
         return rows.hint("broadcast")
-    if table in _HOLDS_JSON and source.is_file() and source.size() < cores * _SPLIT_BYTES:
-        return rows.repartition(cores, "_metadata.row_index")
     return rows
 
 

@@ -1,92 +1,205 @@
 """Stores outside Spark, for deployments whose read service expects them.
 
     cassandra://host:port/keyspace/table   needs the Spark Cassandra connector on the class path
-    redis://host:port/db                   needs the `redis` package on the executors
+    redis://host:port/db                   needs Redis 7, and the `redis` package on the executors
+    standin://folder                       stands in for either, for rehearsals without a server
 
-Both replace a row when its key is written again, so a redone batch changes nothing.
+All replace a row when its key is written again, so a redone batch changes nothing.
 """
 
-from collections.abc import Iterable
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from urllib.parse import parse_qsl, urlsplit
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spreadline.defaults import CACHE_TTL
+from spreadline.defaults import CACHE_KEY_PREFIX, CACHE_TTL
 from spreadline.functions.times import instant, with_zone, without_zone
-from spreadline.schemas import OPPORTUNITY_FIELDS
+from spreadline.schemas import OPPORTUNITIES, OPPORTUNITY_FIELDS
+from spreadline.sources.keyed_table import KeyedTable
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+CASSANDRA_CATALOG = "com.datastax.spark.connector.datasource.CassandraCatalog"
 CASSANDRA_PORT = 9042
 REDIS_COMMANDS_PER_TRIP = 1000
 
+# The columns and the key of an external history table.
+EXTERNAL_COLUMNS = OPPORTUNITIES.replace("ts timestamp_ntz", "timestamp timestamp_ltz")
+EXTERNAL_KEY = ("trading_pair", "timestamp")
 
-class CassandraHistory:
-    """The history in a Cassandra table with the primary key `((trading_pair), timestamp)`.
 
-    Cassandra keeps milliseconds, so one pair's opportunities within a millisecond share a row.
-    The address's query string, if any, holds further connector options.
-    """
+class ExternalHistory(ABC):
+    """A history table that holds just the eight fields, with the time as a zoned `timestamp`."""
 
-    def __init__(self, spark: SparkSession, address: str):
-        parts = urlsplit(address)
-        keyspace, _, table = parts.path.strip("/").partition("/")
-        if not (parts.hostname and keyspace and table):
-            raise ValueError(f"not a cassandra://host:port/keyspace/table address: {address}")
-        self.spark = spark
-        self.options = {
-            "spark.cassandra.connection.host": parts.hostname,
-            "spark.cassandra.connection.port": parts.port or CASSANDRA_PORT,
-            "keyspace": keyspace,
-            "table": table,
-            **dict(parse_qsl(parts.query)),
-        }
+    @abstractmethod
+    def reset(self) -> None:
+        """Drop the table, and create it with its columns and key."""
+
+    def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
+        """Create the table anew and load `rows`, which the store will `cluster` in any case."""
+        self.reset()
+        self.upsert(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add opportunities."""
         stored = rows.select(*OPPORTUNITY_FIELDS).withColumn("ts", with_zone(F.col("ts")))
-        writer = stored.withColumnRenamed("ts", "timestamp").write.format(CASSANDRA_FORMAT)
-        writer.options(**self.options).mode("append").save()
+        self._save(stored.withColumnRenamed("ts", "timestamp"))
 
     def opportunities(self) -> DataFrame:
         """Every stored opportunity."""
         return self._as_opportunities(self._scan())
 
     def recent(self, period: timedelta, now: datetime) -> DataFrame:
-        """The opportunities of the `period` up to `now`, in a filter that Cassandra can apply."""
+        """The opportunities of the `period` up to `now`, in a filter that the store can apply."""
         time, end = F.col("timestamp"), instant(now)
         in_period = (time > with_zone(end - period)) & (time <= with_zone(end))
         return self._as_opportunities(self._scan().where(in_period))
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.format(CASSANDRA_FORMAT).options(**self.options).load()
+    @abstractmethod
+    def _save(self, stored: DataFrame) -> None: ...
+
+    @abstractmethod
+    def _scan(self) -> DataFrame: ...
 
     @staticmethod
     def _as_opportunities(stored: DataFrame) -> DataFrame:
         return stored.withColumn("ts", without_zone(F.col("timestamp"))).select(*OPPORTUNITY_FIELDS)
 
 
+class CassandraHistory(ExternalHistory):
+    """The history in a Cassandra table with the primary key `((trading_pair), timestamp)`.
+
+    Cassandra keeps milliseconds, so one pair's opportunities within a millisecond share a row.
+    The keyspace must exist. The address's query string, if any, holds further connector options.
+    """
+
+    def __init__(self, spark: SparkSession, address: str):
+        parts = urlsplit(address)
+        if not (parts.hostname and (named := re.fullmatch(r"/(\w+)/(\w+)/?", parts.path))):
+            raise ValueError(f"not a cassandra://host:port/keyspace/table address: {address}")
+        self.spark = spark
+        self.connection = {
+            "spark.cassandra.connection.host": parts.hostname,
+            "spark.cassandra.connection.port": parts.port or CASSANDRA_PORT,
+            **dict(parse_qsl(parts.query)),
+        }
+        self.options = self.connection | {"keyspace": named[1], "table": named[2]}
+
+    def reset(self) -> None:
+        """Drop the table, and create it with each pair's newest row first."""
+        catalog = f"cassandra_{crc32(repr(self.connection).encode())}"
+        self.spark.conf.set(f"spark.sql.catalog.{catalog}", CASSANDRA_CATALOG)
+        for name, value in self.connection.items():
+            self.spark.conf.set(f"spark.sql.catalog.{catalog}.{name}", value)
+        table = "{}.`{keyspace}`.`{table}`".format(catalog, **self.options)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({EXTERNAL_COLUMNS}) USING cassandra "
+            "PARTITIONED BY (trading_pair) TBLPROPERTIES (clustering_key = 'timestamp.desc')"
+        )
+
+    def _save(self, stored: DataFrame) -> None:
+        stored.write.format(CASSANDRA_FORMAT).options(**self.options).mode("append").save()
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.format(CASSANDRA_FORMAT).options(**self.options).load()
+
+
+class StandInHistory(ExternalHistory):
+    """An external history kept in a shared folder. Like a real one, it must be created first."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, EXTERNAL_COLUMNS, EXTERNAL_KEY)
+
+    def reset(self) -> None:
+        """Drop the table, and create it with its columns and key."""
+        self._table.reset(columns=EXTERNAL_COLUMNS, key=EXTERNAL_KEY)
+
+    def _save(self, stored: DataFrame) -> None:
+        self._table.upsert(stored, **self._definition())
+
+    def _scan(self) -> DataFrame:
+        self._definition()
+        return self._table.read()
+
+    def _definition(self) -> dict:
+        if (definition := self._table.note()).get("columns") != EXTERNAL_COLUMNS:
+            raise ValueError(f"no history table has been created at {self._table.folder.path}")
+        return definition
+
+
 class RedisCache:
-    """The cache in Redis, written from the executors. Redis itself lets the entries expire."""
+    """The cache in Redis, written and read by the executors. Redis lets the entries expire."""
 
-    def __init__(self, address: str):
-        self.address = address
+    def __init__(self, spark: SparkSession, address: str):
+        self.spark, self.address = spark, address
 
-    def upsert(self, entries: DataFrame) -> None:
+    def upsert(self, entries: DataFrame, newest: datetime | None = None) -> None:
         """Replace or add entries, each to expire one lifetime after its `cached_at`."""
+        expires_ms = F.unix_millis(with_zone(F.col("cached_at") + CACHE_TTL))
+        self._send(entries.select("cache_key", "payload", expires_ms))
+
+    def reset(self) -> None:
+        """Let all cached opportunities expire at once; other keys of the database stay."""
+        self._send(self._keys().select("cache_key", F.lit(""), F.lit(1)))
+
+    def writes(self, now: datetime | None = None) -> DataFrame:
+        """The entries that Redis still holds, as a log of writes."""
+        address = self.address
+
+        def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import redis
+
+            with redis.from_url(address) as client:
+                commands = client.pipeline(transaction=False)
+                for batch in batches:
+                    for key in batch["cache_key"].to_pylist():
+                        commands.get(key).pexpiretime(key)
+                    answers = commands.execute()
+                    values = batch.append_column("payload", pa.array(answers[::2], pa.binary()))
+                    yield values.append_column("expires_ms", pa.array(answers[1::2], pa.int64()))
+
+        held = self._keys().mapInArrow(fetch, "cache_key string, payload binary, expires_ms long")
+        return held.dropna().select(
+            F.lit(0).cast("long").alias("cache_write_id"),
+            "cache_key",
+            F.col("payload").cast("string"),
+            (without_zone(F.timestamp_millis("expires_ms")) - CACHE_TTL).alias("cached_at"),
+        )
+
+    def _keys(self) -> DataFrame:
+        """All keys, dealt out to many tasks. Redis can list them only through a single cursor."""
+        address, pattern = self.address, f"{CACHE_KEY_PREFIX}:*"
+
+        def scan(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import redis
+
+            with redis.from_url(address) as client:
+                keys = client.scan_iter(match=pattern, count=REDIS_COMMANDS_PER_TRIP)
+                while some := list(islice(keys, REDIS_COMMANDS_PER_TRIP)):
+                    yield pa.record_batch({"cache_key": pa.array(some, pa.string())})
+
+        listed = self.spark.range(1, numPartitions=1).mapInArrow(scan, "cache_key string")
+        return listed.distinct()
+
+    def _send(self, records: DataFrame) -> None:
         address = self.address
 
-        def send(records: Iterable[Row]) -> None:
+        def send(rows: Iterable[Row]) -> None:
             import redis
 
             with redis.from_url(address) as client:
                 commands = client.pipeline(transaction=False)
-                for sent, (key, payload, expires_ms) in enumerate(records, 1):
+                for sent, (key, payload, expires_ms) in enumerate(rows, 1):
                     commands.set(key, payload, pxat=expires_ms)
                     if sent % REDIS_COMMANDS_PER_TRIP == 0:
                         commands.execute()
                 commands.execute()
 
-        expires_ms = F.unix_millis(with_zone(F.col("cached_at") + CACHE_TTL))
-        entries.select("cache_key", "payload", expires_ms).foreachPartition(send)
+        records.foreachPartition(send)

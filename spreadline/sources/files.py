@@ -18,12 +18,16 @@ class Location:
 
     @cached_property
     def _handle(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _java(self, name: str):
+        # Looked up whole, because each dot would take a slow call to the JVM.
+        return getattr(self.spark._jvm, name)
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._handle)
@@ -38,9 +42,8 @@ class Location:
         if not found:
             return []
         # Fetched as one text, "{path,path}", because each entry would take three calls to the JVM.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         prefix = f"{paths[0].getParent().toString()}/"
         return sorted(listing[1:-1].removeprefix(prefix).split(f",{prefix}"))
 
@@ -48,6 +51,22 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._handle)
+        try:
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which must not exist yet, and its folder."""
+        stream = self._system.create(self._handle, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         if not self._system.mkdirs(self._handle):
@@ -58,14 +77,13 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def set_modified_at_ms(self, millis: int) -> None:
-        """Set the modification time, and fail on a file system that ignores that."""
+    def set_modified_at_ms(self, millis: int) -> bool:
+        """Set the modification time; false on a file system that ignores that."""
         self._system.setTimes(self._handle, millis, -1)
-        if self._system.getFileStatus(self._handle).getModificationTime() != millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
+        return self._system.getFileStatus(self._handle).getModificationTime() == millis
 
     def discard(self) -> None:
-        """Remove the folder. Only for folders that this run made."""
+        """Remove the file or folder. Only for those that this run made."""
         self._system.delete(self._handle, True)
 
     def discard_at_exit(self) -> None:

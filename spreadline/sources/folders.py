@@ -1,13 +1,19 @@
 """Plain Parquet folders that only grow, written so that repeating a write adds nothing."""
 
+import logging
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadline.sources.files import Location
 from spreadline.sources.literal import small_table
+from spreadline.sources.scratch import staged
+
+log = logging.getLogger(__name__)
 
 
 def read_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -17,27 +23,69 @@ def read_folder(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+def append_new(
+    rows: DataFrame, path: str, key: Sequence[str], time_column: str, *, in_order: bool = False
+) -> DataFrame:
     """Append the rows whose key the folder lacks, and return all that it then holds.
 
-    A rerun adds nothing, and a run that died half-way is completed by the next.
+    A run appears all at once, in folders by the day of `time_column`, and a rerun adds nothing.
+    Only the days being written are searched for keys. `in_order` writes the files in time order,
+    for a stream to read.
     """
     spark = rows.sparkSession
-    present = read_folder(spark, path, rows.schema)
-    missing = rows.join(present, list(key), "left_anti").select(*rows.columns)
-    missing.write.mode("append").parquet(path)
+    is_first_run = not Location(spark, path).names("run=*")
+
+    def write(new: DataFrame) -> None:
+        dated = new.select(*rows.columns, F.col(time_column).cast("date").alias("day"))
+        dated = dated.repartitionByRange(time_column, *key) if in_order else dated
+        write_once(dated, path, f"run={uuid.uuid4().hex}", by="day", in_order=in_order)
+
+    if is_first_run and not in_order:
+        write(rows)
+    else:
+        with staged(rows, "appended") as kept:
+            write(kept if is_first_run else missing_from(kept, path, key, time_column))
     return read_folder(spark, path, rows.schema)
 
 
-def write_once(rows: DataFrame, path: str, name: str) -> bool:
+def missing_from(rows: DataFrame, path: str, key: Sequence[str], time_column: str) -> DataFrame:
+    """The `rows` whose key `append_new` has not yet written to a folder."""
+    day = F.col(time_column).cast("date")
+    first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
+    schema = StructType(list(rows.schema)).add("run", "string").add("day", "date")
+    present = rows.sparkSession.read.load(f"{path}/run=*", "parquet", schema, basePath=path)
+    same_days = present.where(F.col("day").between(first_day, last_day) | F.col("day").isNull())
+    return rows.join(same_days, list(key), "left_anti")
+
+
+def write_once(
+    rows: DataFrame, path: str, name: str, *, by: str | None = None, in_order: bool = False
+) -> bool:
     """Make `rows` appear all at once as the subfolder `name`; false if that is there already.
 
-    The files are written under a name that readers skip and then moved into place.
+    The files are written under a name that readers skip and then moved into place. They may be
+    split into folders `by` a column. With `in_order`, a stream takes them partition by partition.
     """
     folder = Location(rows.sparkSession, path)
     if (folder / name).exists():
         return False
     draft = folder / f"_draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft.path)
+    rows.write.parquet(draft.path, partitionBy=by)
+    if in_order:
+        parts = [draft / part for part in draft.names(f"{by}=*")] if by else [draft]
+        if not stamp_in_order(file for part in parts for file in part_files(part)):
+            log.warning("%s cannot keep files in order; give its readers some disorder", path)
     draft.move_to(folder / name)
     return True
+
+
+def part_files(folder: Location) -> list[Location]:
+    """The files that Spark wrote into a folder, in the order of their partitions."""
+    names = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
+    return [folder / name for name in names]
+
+
+def stamp_in_order(files: Iterable[Location]) -> bool:
+    """Give files rising modification times, by which streams take them; false if that fails."""
+    stamps = enumerate(files, int(time.time() * 1000))
+    return all(file.set_modified_at_ms(stamp) for stamp, file in stamps)

@@ -1,62 +1,39 @@
 """Upserts on plain Parquet: each write is a new subfolder, and reads keep a key's newest row."""
 
+import time
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spreadline.functions.times import instant
 from spreadline.sources.files import Location
 from spreadline.sources.literal import small_table
+from spreadline.sources.versions import Commit, Version, latest_version, publish_version
 
-# Every 16th write merges the 15 before it, every 256th the 255 before it, and so on, which keeps
-# the folders that a read must open logarithmic in the number of writes.
+# So many commits of one level are merged into one of the next, which keeps the folders that a read
+# must open logarithmic in the number of writes.
 FOLD_EVERY = 16
+# How long a writer leaves a folder that it made and has superseded to readers that still use it.
+RETENTION = timedelta(minutes=30)
 
-
-class _Commit(NamedTuple):
-    """A subfolder that stands for the writes numbered `first` to `last`."""
-
-    last: int
-    first: int
-    name: str
-
-    @classmethod
-    def new(cls, first: int, last: int) -> "_Commit":
-        return cls(last, first, f"commit={last:012d}-{first}-{uuid.uuid4().hex[:8]}")
-
-    @classmethod
-    def named(cls, name: str) -> "_Commit":
-        last, first, _ = name.removeprefix("commit=").split("-")
-        return cls(int(last), int(first), name)
-
-
-def _commits(folder: Location) -> list[_Commit]:
-    return [_Commit.named(name) for name in folder.names("commit=*")]
-
-
-def _live_commits(folder: Location) -> list[_Commit]:
-    """The finished commits that no later one stands for, oldest first."""
-    live: list[_Commit] = []
-    for commit in reversed(_commits(folder)):
-        is_covered = bool(live) and commit.last >= live[0].first
-        if not is_covered and (folder / commit.name / "_SUCCESS").exists():
-            live.insert(0, commit)
-    return live
-
-
-def _next_number(live: Sequence[_Commit]) -> int:
-    return live[-1].last + 1 if live else 1
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The subfolders of a table that no new read opens. Tables delete nothing themselves."""
+    """The subfolders of a table that no new read opens, such as those left by earlier runs."""
     folder = Location(spark, path)
-    live = _live_commits(folder)
-    stale = [c for c in _commits(folder) if c not in live and c.last < _next_number(live)]
-    return [(folder / commit.name).path for commit in stale]
+    version = latest_version(folder)
+    stale = set(folder.names("commit=*")) - {commit.name for commit in version.commits}
+    return [(folder / name).path for name in sorted(stale) if name < _prefix(version.number + 1)]
+
+
+def _prefix(number: int) -> str:
+    return f"commit={number:012d}"
 
 
 class KeyedTable:
@@ -73,45 +50,47 @@ class KeyedTable:
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self._own: set[Location] = set()
+        self._retired: deque[tuple[float, Location]] = deque()
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return bool(_commits(self.folder))
+        return latest_version(self.folder).number > 0
+
+    def note(self) -> dict:
+        """What the writer noted with its last write."""
+        return latest_version(self.folder).note
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(_live_commits(self.folder))
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a write with the note of this micro-`batch`, or of a later one, was finished."""
+        return self.note().get("batch", -1) >= batch_id
 
-    def upsert(self, rows: DataFrame) -> None:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The current row of every key. `narrow` may drop whole keys before versions are merged."""
+        return self._merged(latest_version(self.folder).commits, narrow)
+
+    def upsert(self, rows: DataFrame, **note) -> None:
         """Replace or add whole rows. Their keys must be filled and differ from each other."""
-        live = _live_commits(self.folder)
-        number, reach = _next_number(live), 1
-        commit = _Commit.new(number, number)
-        self._write(self._conform(rows), commit)
-
-        while (number + 1) % (reach * FOLD_EVERY) == 0:
-            reach *= FOLD_EVERY
-        recent = [other for other in [*live[1:], commit] if other.first > number + 1 - reach]
-        if len(recent) > 1:
-            folded = self._clustered(self._merged(recent))
-            self._write(folded, _Commit.new(recent[0].first, number + 1))
-
-    def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
+        number, commits, _ = latest_version(self.folder)
+        commits.append(self._write(self._conform(rows), number + 1))
+        self._publish(Version(number + 1, self._folded(commits, number + 1), note))
+
+    def replace(self, rows: DataFrame, *, cluster: bool = True, **note) -> None:
         """Drop all that the table holds and load `rows`; readers switch when the load is whole.
 
         `cluster` shuffles the rows into key ranges first, which lets reads skip whole files.
         """
-        commit = _Commit.new(1, _next_number(_live_commits(self.folder)))
-        rows = self._conform(rows)
-        self._write(self._clustered(rows) if cluster else rows, commit)
+        number, rows = latest_version(self.folder).number + 1, self._conform(rows)
+        commit = self._write(self._clustered(rows) if cluster else rows, number)
+        self._publish(Version(number, [commit._replace(level=None)], note))
 
-    def reset(self) -> None:
+    def reset(self, **note) -> None:
         """Drop all that the table holds and leave it empty."""
-        self.replace(small_table(self.spark, self.schema), cluster=False)
+        self._publish(Version(latest_version(self.folder).number + 1, [], note))
 
     def compact(self) -> None:
         """Rewrite the table as one clustered folder, which reads need not merge."""
-        self.replace(self.read())
+        self.replace(self.read(), **self.note())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -122,30 +101,95 @@ class KeyedTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self._order())
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        (
-            rows.sortWithinPartitions(*self._order())
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self.partition_columns)
-            .parquet((self.folder / commit.name).path)
-        )
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _write(self, rows: DataFrame, number: int) -> Commit:
+        name = f"{_prefix(number)}-{uuid.uuid4().hex[:8]}"
+        writer = rows.sortWithinPartitions(*self._order()).write
+        writer.partitionBy(*self.partition_columns).parquet((self.folder / name).path)
+        self._own.add(self.folder / name)
+        return Commit(name, 0, None)
+
+    def _folded(
+        self, commits: list[Commit], number: int, narrow: Narrowing = lambda rows: rows
+    ) -> list[Commit]:
+        while len(commits) >= FOLD_EVERY and commits[-FOLD_EVERY].level == commits[-1].level:
+            commits, recent = commits[:-FOLD_EVERY], commits[-FOLD_EVERY:]
+            name, *_ = self._write(self._clustered(narrow(self._merged(recent))), number)
+            newest = max(commit.newest or "" for commit in recent) or None
+            commits.append(Commit(name, recent[0].level + 1, newest))
+        return commits
+
+    def _publish(self, version: Version) -> None:
+        """Switch to a version, and remove what this writer made and superseded long enough ago."""
+        manifest = publish_version(self.folder, version)
+        live, now = {self.folder / commit.name for commit in version.commits}, time.monotonic()
+        self._retired.extend((now, place) for place in self._own - live)
+        self._own = self._own & live | {manifest}
+        while self._retired and self._retired[0][0] + RETENTION.total_seconds() <= now:
+            self._retired.popleft()[1].discard()
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "string")
+        if not commits:
+            return small_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / commit.name).path for commit in commits))
 
-    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _merged(self, commits: list[Commit], narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The newest row per key. The oldest commit is the large one, and is only anti-joined."""
-        if not commits:
-            return small_table(self.spark, self.schema)
         columns = self.schema.names
-        oldest = self._scan(commits[:1]).select(*columns)
-        if len(commits) == 1:
+        oldest = narrow(self._scan(commits[:1])).select(*columns)
+        if len(commits) <= 1:
             return oldest
-        newer = self._scan(commits[1:])
+        newer = narrow(self._scan(commits[1:]))
         if len(commits) > 2:
             values = F.struct(*(name for name in columns if name not in self.key))
             newest = newer.groupBy(*self.key).agg(F.max_by(values, "commit").alias("newest"))
             newer = newest.select(*self.key, "newest.*")
         return newer.select(*columns).unionByName(oldest.join(newer, self.key, "left_anti"))
+
+
+class ExpiringTable(KeyedTable):
+    """A keyed table that lets go of old rows while it is written.
+
+    A key's time must not fall when it is written again. Expired rows leave with their whole commit,
+    or when that is merged, so reads must still filter by time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time_column: str
+    ):
+        super().__init__(spark, path, schema, key)
+        self.time_column = time_column
+
+    def advance(
+        self, rows: DataFrame, horizon: datetime, newest: datetime | None = None, **note
+    ) -> None:
+        """Upsert `rows` and forget what is before the `horizon`.
+
+        `newest` is the greatest time in `rows`, if the caller has it at hand.
+        """
+        newest = newest or rows.agg(F.max(self.time_column)).first()[0]
+        number, commits, _ = latest_version(self.folder)
+        commits, live = _reaching(commits, horizon), self._from(horizon)
+        if newest is not None and newest >= horizon:
+            commit = self._write(live(self._conform(rows)), number + 1)
+            commits.append(commit._replace(newest=newest.isoformat()))
+        self._publish(Version(number + 1, self._folded(commits, number + 1, live), note))
+
+    def read_since(self, horizon: datetime) -> DataFrame:
+        """The current rows from the `horizon` on. Commits that end before it are not opened."""
+        commits = _reaching(latest_version(self.folder).commits, horizon)
+        return self._merged(commits, self._from(horizon))
+
+    def writes_since(self, horizon: datetime) -> DataFrame:
+        """Like `read_since`, but unmerged and so without a shuffle; with each `write_number`."""
+        rows = self._scan(_reaching(latest_version(self.folder).commits, horizon))
+        number = F.substring_index("commit", "-", 1).cast("long")
+        return self._from(horizon)(rows).withColumn("write_number", number).drop("commit")
+
+    def _from(self, horizon: datetime) -> Narrowing:
+        return lambda rows: rows.where(F.col(self.time_column) >= instant(horizon))
+
+
+def _reaching(commits: list[Commit], horizon: datetime) -> list[Commit]:
+    return [one for one in commits if one.newest is None or one.newest >= horizon.isoformat()]

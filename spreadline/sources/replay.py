@@ -1,14 +1,16 @@
 """Play a recorded table back as a stream, so that a streaming job can be rerun over the past."""
 
 import math
-import time
 import uuid
+from datetime import timedelta
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadline.functions.times import bucket_number, bucket_start
 from spreadline.sources.archive import load, table_path
 from spreadline.sources.files import Location
+from spreadline.sources.folders import part_files, stamp_in_order
 
 # The order in which each table's rows originally came.
 ARRIVAL_ORDER = {
@@ -30,7 +32,10 @@ def files_per_batch(spark: SparkSession) -> int:
 
 
 def batch_count(spark: SparkSession, data_dir: str, table: str) -> int:
-    """How many micro-batches a table needs so that no task gets more than `FILE_BYTES` of it."""
+    """How many micro-batches a table needs so that no task gets more than `FILE_BYTES` of it.
+
+    This suits the jobs whose results do not depend on where batches end.
+    """
     size = Location(spark, table_path(data_dir, table)).size()
     return max(MIN_BATCHES, math.ceil(size / (FILE_BYTES * files_per_batch(spark))))
 
@@ -49,19 +54,52 @@ def replay(
     One range shuffle writes all files at once. They are then stamped with rising modification
     times, which is the order in which a file source takes them. Start the reading job afterwards.
     """
-    file_count = batches * files_per_batch(spark)
-    rows = load(spark, data_dir, table)
-    # The row's place in its file breaks ties, so that a mass of copies fills several files.
-    placed = rows.withColumn("place", F.col("_metadata.row_index"))
-    chosen = placed if only is None else placed.where(only)
-    delivery = Location(spark, topic) / f"delivery-{uuid.uuid4().hex}"
-    ordered = chosen.repartitionByRange(file_count, *ARRIVAL_ORDER[table], "place")
-    started_ms = int(time.time() * 1000)
+    rows = _with_places(spark, data_dir, table)
+    chosen = rows if only is None else rows.where(only)
+    order = (*ARRIVAL_ORDER[table], "place")
+    ordered = chosen.repartitionByRange(batches * files_per_batch(spark), *order)
+    delivery = _new_delivery(spark, topic)
     ordered.drop("place").write.parquet(delivery.path)
+    _line_up(part_files(delivery))
+
+
+def replay_by_span(
+    spark: SparkSession, data_dir: str, table: str, topic: str, span: timedelta
+) -> None:
+    """Deliver a table so that each micro-batch is the arrivals of one clock-aligned `span`.
+
+    Batches then end at the same rows on any number of cores and at any size. Each span fills
+    `files_per_batch` files, with empty ones where its rows are too few.
+    """
+    width = files_per_batch(spark)
+    lanes = {
+        "span": bucket_number(bucket_start(ARRIVAL_ORDER[table][0], span), span),
+        "lane": F.pmod(F.hash("place"), F.lit(width)),
+    }
+    dealt = _with_places(spark, data_dir, table).withColumns(lanes).repartition(*lanes)
+    delivery = _new_delivery(spark, topic)
+    dealt.drop("place").write.partitionBy(*lanes).option("maxRecordsPerFile", 0).parquet(
+        delivery.path
+    )
+
+    files = []
+    for name in sorted(delivery.names("span=*"), key=lambda name: int(name.partition("=")[2])):
+        for lane in (delivery / name / f"lane={number}" for number in range(width)):
+            if not lane.exists():
+                (lane / "part-0-empty").write_text("")
+            files += part_files(lane)
+    _line_up(files)
+
+
+def _with_places(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Add each row's `place` in its file, which lets a mass of copies fill several files."""
+    return load(spark, data_dir, table).withColumn("place", F.col("_metadata.row_index"))
+
 
-    for stamp, name in enumerate(sorted(delivery.names("part-*"), key=_part_number), started_ms):
-        (delivery / name).set_modified_at_ms(stamp)
+def _new_delivery(spark: SparkSession, topic: str) -> Location:
+    return Location(spark, topic) / f"delivery-{uuid.uuid4().hex}"
 
 
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+def _line_up(files: list[Location]) -> None:
+    if not stamp_in_order(files):
+        raise OSError(f"a replay needs to set modification times, as of {files[0].path}")

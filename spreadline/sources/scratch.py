@@ -54,6 +54,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _through(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Rounds:
+    """The results of an iteration's rounds, each a scratch table, and together a single one."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._folder = spark, scratch_folder(spark, label)
+        self._count = 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next round."""
+        self._count += 1
+        return _through(rows, f"{self._folder}/{self._count}")
+
+    def all(self) -> DataFrame:
+        """The rows of all rounds so far, of which there must be one."""
+        return self._spark.read.parquet(self._folder, recursiveFileLookup=True)
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """`materialize` for a while, as a micro-batch needs it: the table is removed afterwards."""
@@ -61,6 +78,16 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _through(rows, f"{folder}/rows")
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` computed while a micro-batch uses them several times."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _through(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

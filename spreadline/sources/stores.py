@@ -2,13 +2,24 @@
 
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadline import schemas
-from spreadline.functions.times import instant, within_last
-from spreadline.sources.connectors import CassandraHistory, RedisCache
-from spreadline.sources.keyed_table import KeyedTable
+from spreadline.defaults import CACHE_TTL
+from spreadline.functions.times import MICROSECOND, as_utc, instant, within_last
+from spreadline.sources.connectors import (
+    CassandraHistory,
+    ExternalHistory,
+    RedisCache,
+    StandInHistory,
+)
+from spreadline.sources.files import Location
+from spreadline.sources.keyed_table import ExpiringTable, KeyedTable
+
+STAND_IN = "standin://"
 
 _WRITE_NUMBERS = ("batch_id", "write_id")
 
@@ -45,25 +56,58 @@ class HistoryTable(KeyedTable):
         return [F.col("day"), F.col("trading_pair"), F.col("ts").desc()]
 
 
-class CacheTable(KeyedTable):
-    """One JSON record per cache key. Readers judge expiry from `cached_at`."""
+class CacheTable(ExpiringTable):
+    """One JSON record per cache key.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.CACHE_ENTRIES, ["cache_key"])
+    The newest write serves as the clock by which entries expire, unless the table is to
+    `keep_expired` ones. Readers judge expiry from `cached_at` either way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, keep_expired: bool = False):
+        super().__init__(spark, path, schemas.CACHE_ENTRIES, ["cache_key"], "cached_at")
+        self.keep_expired = keep_expired
+
+    def upsert(self, rows: DataFrame, newest: datetime | None = None, **note) -> None:
+        """Replace or add entries, of which the caller may know the `newest` `cached_at`."""
+        newest = newest or rows.agg(F.max("cached_at")).first()[0]
+        self.advance(rows, _oldest_live(None if self.keep_expired else newest), newest, **note)
+
+    def writes(self, now: datetime | None = None) -> DataFrame:
+        """The entries as a log of writes; given `now`, without opening what had expired by then."""
+        writes = self.writes_since(_oldest_live(now))
+        return writes.withColumnRenamed("write_number", "cache_write_id")
 
 
-def open_history(spark: SparkSession, address: str) -> HistoryTable | CassandraHistory:
-    """The history in a folder or at a `cassandra://` address."""
+def _oldest_live(now: datetime | None) -> datetime:
+    return datetime.min if now is None else as_utc(now) - CACHE_TTL + MICROSECOND
+
+
+def open_history(spark: SparkSession, address: str) -> HistoryTable | ExternalHistory:
+    """The history in a folder, or at a `cassandra://` or `standin://` address."""
     if address.startswith("cassandra://"):
         return CassandraHistory(spark, address)
-    return HistoryTable(spark, address)
+    path = _folder(spark, address, "a history: give a folder, cassandra:// or standin://")
+    return (StandInHistory if address.startswith(STAND_IN) else HistoryTable)(spark, path)
 
 
-def open_cache(spark: SparkSession, address: str) -> CacheTable | RedisCache:
-    """The cache in a folder or at a `redis://` address."""
+def open_cache(
+    spark: SparkSession, address: str, *, keep_expired: bool = False
+) -> CacheTable | RedisCache:
+    """The cache in a folder, or at a `redis://` or `standin://` address."""
     if address.startswith(("redis://", "rediss://")):
-        return RedisCache(address)
-    return CacheTable(spark, address)
+        return RedisCache(spark, address)
+    path = _folder(spark, address, "a cache: give a folder, redis:// or standin://")
+    return CacheTable(spark, path, keep_expired=keep_expired)
+
+
+def _folder(spark: SparkSession, address: str, wanted: str) -> str:
+    """The folder that an address names, if it is on a file system that Spark knows."""
+    path = address.removeprefix(STAND_IN)
+    try:
+        Location(spark, path).exists()
+    except (Py4JJavaError, IllegalArgumentException) as error:
+        raise ValueError(f"cannot use {address} as {wanted}") from error
+    return path
 
 
 def read_history(
@@ -71,15 +115,15 @@ def read_history(
 ) -> DataFrame:
     """The opportunities in a history or a plain Parquet export; all, or a `period` up to `now`."""
     store = open_history(spark, address)
-    if isinstance(store, CassandraHistory) or store.exists():
+    if isinstance(store, ExternalHistory) or store.exists():
         return store.opportunities() if period is None else store.recent(period, now)
     export = spark.read.schema(schemas.OPPORTUNITIES).parquet(address)
     return export if period is None else export.where(within_last(F.col("ts"), period, now))
 
 
-def read_cache(spark: SparkSession, path: str) -> DataFrame:
-    """A cache table or a plain Parquet log of cache writes, either way as a log of writes."""
-    table = CacheTable(spark, path)
-    if table.exists():
-        return table.read().withColumn("cache_write_id", F.lit(0))
-    return spark.read.schema(schemas.CACHE_WRITES).parquet(path)
+def read_cache(spark: SparkSession, address: str, now: datetime | None = None) -> DataFrame:
+    """A cache or a plain Parquet log, as a log of writes; what expired by `now` may be missing."""
+    store = open_cache(spark, address)
+    if isinstance(store, RedisCache) or store.exists():
+        return store.writes(now)
+    return spark.read.schema(schemas.CACHE_WRITES).parquet(store.folder.path)

@@ -6,14 +6,15 @@ options in a query string, and need Spark's Kafka connector on the class path.
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spreadline import schemas
-from spreadline.functions.times import instant, without_zone
+from spreadline.functions.times import without_zone
 from spreadline.sources.files import Location
 from spreadline.sources.folders import read_folder, write_once
+from spreadline.sources.scratch import persisted
 
 
 def open_folder(
@@ -30,6 +31,13 @@ def open_folder(
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def deliver(messages: DataFrame, topic: str, name: str) -> None:
+    """Add messages to a topic folder, once per `name`, in files that follow their arrival."""
+    with persisted(messages):
+        ordered = messages.repartitionByRange("arrived_at", "message_id")
+        write_once(ordered, topic, name, in_order=True)
+
+
 def kafka_options(address: str, topic_option: str) -> dict[str, str]:
     """The connector options for a Kafka address, with its topic under `topic_option`."""
     parts = urlsplit(address)
@@ -66,7 +74,7 @@ def open_messages(
     """Stream snapshot messages from a Kafka topic or a folder.
 
     With `skip_backlog`, a job ignores what the topic held when it first started under this
-    `checkpoint`; after a restart it carries on where it stopped.
+    `checkpoint`, in a folder by the files' times; after a restart it carries on where it stopped.
     """
     if address.startswith("kafka://"):
         position = {"startingOffsets": "latest" if skip_backlog else "earliest"}
@@ -74,15 +82,26 @@ def open_messages(
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     messages = open_folder(spark, address, schemas.MESSAGES, files_per_batch)
-    if not skip_backlog:
-        return messages
-    # File sources have no starting position, so the end of the backlog is noted once.
-    arrival = F.struct("arrived_at", "message_id")
-    backlog_end = read_folder(spark, address, schemas.MESSAGES).agg(F.max(arrival).alias("end"))
+    if skip_backlog:
+        return messages.where(_is_after_backlog(spark, address, checkpoint))
+    return messages
+
+
+def _is_after_backlog(spark: SparkSession, path: str, checkpoint: str) -> Column:
+    """Whether a file came after the first start. Spark decides this without opening the file.
+
+    File sources have no starting position, so the newest files of the backlog are noted once.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    backlog_end = (
+        files.groupBy(F.unix_millis("modificationTime").alias("stamp"))
+        .agg(F.collect_list(F.substring_index("path", "/", -1)).alias("names"))
+        .orderBy(F.desc("stamp"))
+        .limit(1)
+    )
     write_once(backlog_end, checkpoint, "backlog-end")
-    end = read_folder(spark, f"{checkpoint}/backlog-end", backlog_end.schema).first().end
+    end = read_folder(spark, f"{checkpoint}/backlog-end", backlog_end.schema).first()
     if end is None:
-        return messages
-    arrived_at, end_at = F.col("arrived_at"), instant(end.arrived_at)
-    is_later_tie = (arrived_at == end_at) & (F.col("message_id") > end.message_id)
-    return messages.where((arrived_at > end_at) | is_later_tie)
+        return F.lit(True)
+    stamp, name = F.unix_millis("_metadata.file_modification_time"), F.col("_metadata.file_name")
+    return (stamp > end.stamp) | ((stamp == end.stamp) & ~name.isin(end.names))
