@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadline.defaults import ERROR_BACKOFF, MIN_EXCHANGES, POLL_INTERVAL
@@ -12,6 +12,7 @@ from spreadline.operators import payloads
 from spreadline.operators.lookups import join_lookup
 from spreadline.operators.ordering import running, with_margins
 from spreadline.operators.runs import collapse_runs
+from spreadline.sources.scratch import materialize
 
 _WATCH = ["collector_id", "trading_pair"]
 
@@ -34,18 +35,25 @@ def symbol_mapping(symbols: DataFrame, venues: DataFrame, watched: DataFrame) ->
     )
 
 
+def _escaped(text: Column) -> Column:
+    """Text for any part of a URL. The form encoding's `+` means a space only in a query."""
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+
+
 def poll_requests(symbols: DataFrame, venues: DataFrame, per_request: int = 100) -> DataFrame:
     """The URLs that each collector must fetch at every tick, and how many symbols each asks for.
 
     A nested-shaped exchange takes one symbol per request, at the `{}` in its address. The other
     shapes take up to `per_request`, in ascending order: as a JSON array (list) or separated by
-    commas (map). A longer catalogue is spread over several requests.
+    commas (map). A longer catalogue is spread over several requests. Symbols are percent-encoded.
     """
     shape, address, asked = F.col("payload_shape"), F.col("api_url"), F.col("asked")
+    listed = F.array_join(F.transform(asked, _escaped), ",")
+    query = F.concat(address, F.when(address.contains("?"), "&").otherwise("?"))
     url = (
-        F.when(shape == LIST, F.concat(address, F.lit("?symbols="), F.url_encode(F.to_json(asked))))
-        .when(shape == MAP, F.concat(address, F.lit("?pair="), F.array_join(asked, ",")))
-        .when(shape == NESTED, F.replace(address, F.lit("{}"), asked[0]))
+        F.when(shape == LIST, F.concat(query, F.lit("symbols="), _escaped(F.to_json(asked))))
+        .when(shape == MAP, F.concat(query, F.lit("pair="), listed))
+        .when(shape == NESTED, F.replace(address, F.lit("{}"), listed))
     )
     placed = running(
         symbols.distinct().withColumn("place", F.lit(1)),
@@ -112,8 +120,8 @@ def outages(raw: DataFrame, venues: DataFrame, min_failures: int = 3) -> DataFra
 def cadence(ticks: DataFrame, backoff: timedelta = ERROR_BACKOFF) -> DataFrame:
     """Each collector's tick count, typical and longest gap, and gaps as long as an error wait.
 
-    The exact median keeps one counter per distinct gap. Gaps add up to the length of the run, so
-    even a year of ticks has under eight million distinct ones.
+    The exact median is read off running counts over the distinct gaps, so no task holds all of a
+    collector's gaps.
     """
     with_previous = running(
         ticks.withColumn("previous_at", F.col("tick_at")),
@@ -122,14 +130,44 @@ def cadence(ticks: DataFrame, backoff: timedelta = ERROR_BACKOFF) -> DataFrame:
         {"previous_at": F.max},
         include_own=False,
     )
-    gaps = with_previous.withColumn("gap", seconds_between(F.col("previous_at"), F.col("tick_at")))
-    return gaps.groupBy("collector_id").agg(
-        F.count("*").alias("tick_count"),
-        F.min("tick_at").alias("first_tick_at"),
-        F.max("tick_at").alias("last_tick_at"),
-        F.median("gap").alias("median_gap_seconds"),
-        F.max("gap").alias("max_gap_seconds"),
-        F.count_if(F.col("gap") >= backoff.total_seconds()).alias("backoff_count"),
+    gap, count = F.col("gap"), F.col("count")
+    ends = F.min("tick_at").alias("first_at"), F.max("tick_at").alias("last_at")
+    gaps = (
+        with_previous.withColumn("gap", seconds_between(F.col("previous_at"), F.col("tick_at")))
+        .groupBy("collector_id", "gap")
+        .agg(F.count("*").alias("count"), *ends)
+    )
+    gaps = materialize(gaps, "gaps")
+    totals = gaps.groupBy("collector_id").agg(
+        F.sum(count).alias("tick_count"),
+        F.min("first_at").alias("first_tick_at"),
+        F.max("last_at").alias("last_tick_at"),
+        F.max(gap).alias("max_gap_seconds"),
+        F.sum(F.when(gap >= backoff.total_seconds(), count).otherwise(0)).alias("backoff_count"),
+    )
+    ranked = running(
+        gaps.select("collector_id", gap, count, count.alias("last_rank")).dropna(),
+        ["collector_id"],
+        ["gap"],
+        {"last_rank": F.sum},
+        block=F.rint(F.asinh(gap) * 4096),
+    )
+    # Of n - 1 gaps, the middle ones have the ranks n / 2, rounded down and up.
+    middle, last_rank = F.col("tick_count") / 2, F.col("last_rank")
+    medians = (
+        join_lookup(ranked, totals[["collector_id", "tick_count"]], ["collector_id"], salt_by="gap")
+        .where((last_rank >= F.floor(middle)) & (last_rank - count < F.ceil(middle)))
+        .groupBy("collector_id")
+        .agg(F.avg(gap).alias("median_gap_seconds"))
+    )
+    return totals.join(medians, "collector_id", "left").select(
+        "collector_id",
+        "tick_count",
+        "first_tick_at",
+        "last_tick_at",
+        "median_gap_seconds",
+        "max_gap_seconds",
+        "backoff_count",
     )
 
 

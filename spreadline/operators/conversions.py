@@ -4,7 +4,6 @@ The searches are repeated joins. Those without a fixed depth write each step to
 space, so their plans stay small and a lost executor costs one step.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from spreadline.functions.spreads import spread_pct
 from spreadline.functions.symbols import base_asset, links_two_assets, quote_asset
 from spreadline.functions.times import HOUR
 from spreadline.operators.quotes import FEED, closes, latest, usable
-from spreadline.sources.scratch import materialize
+from spreadline.sources.scratch import Rounds, materialize
 
 
 def _with_assets(rows: DataFrame) -> DataFrame:
@@ -89,11 +88,11 @@ def valuations(quotes: DataFrame, home: str = HOME_ASSET) -> DataFrame:
     price, rate = F.col("price"), F.col("rate")
     onward_price = F.when(F.col("to_base"), price * rate).otherwise(price / rate)
     start = {"hops": F.lit(0), "via_pair": F.lit(None).cast("string"), "price": F.lit(1.0)}
-    levels = [assets.where(F.col("asset") == home).withColumns(start)]
+    levels = Rounds(quotes.sparkSession, "levels")
+    behind = level = levels.add(assets.where(F.col("asset") == home).withColumns(start))
     cross_links = links.where((F.col("source") != home) & (F.col("target") != home))
     for hops in count(1):
-        behind = reduce(DataFrame.unionByName, levels[-2:])
-        frontier = levels[-1].select(F.col("asset").alias("source"), "price")
+        frontier = level.select(F.col("asset").alias("source"), "price")
         if hops == 1:
             steps = links.join(F.broadcast(frontier), "source")
         else:
@@ -106,11 +105,10 @@ def valuations(quotes: DataFrame, home: str = HOME_ASSET) -> DataFrame:
             )
             .join(behind.select("asset"), "asset", "left_anti")
         )
-        level = materialize(reached, "level")
+        previous, level = level, levels.add(reached)
         if level.isEmpty():
-            break
-        levels.append(level)
-    return assets.join(reduce(DataFrame.unionByName, levels), "asset", "left")
+            return assets.join(levels.all(), "asset", "left")
+        behind = previous.unionByName(level)
 
 
 def hourly_trades(quotes: DataFrame, venues: DataFrame) -> DataFrame:
@@ -167,21 +165,48 @@ def profitable_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFrame:
     It is a Bellman-Ford search. Each asset keeps the most gainful chain without repeats that ends
     in it; chains that improved are extended by one trade until none does. A trade back into its
     own chain closes a loop. In the end every trade that closes no profitable loop is consistent
-    with the gains at its two ends, and such trades alone cannot add up to a profit.
+    with the gains at its two ends, and such trades alone cannot add up to a profit. An hour drops
+    out once it has settled. `trades` is read in every round, so it should be a written table.
     """
-    trades = materialize(trades.withColumn("step", F.log("rate")).drop("rate"), "trades")
+    trades = trades.withColumn("step", F.log("rate")).drop("rate")
     chains = trades.select("hour_start", F.col("source").alias("asset")).distinct()
     origin = _stop(F.col("asset"), F.lit(None).cast("string"), F.lit(0.0))
     chains = chains.withColumns({"stops": F.array(origin), "is_new": F.lit(True)})
 
-    closed, improved = [], True
-    while improved:
+    rounds = Rounds(trades.sparkSession, "chains")
+    while True:
         extended = _extend(chains.where("is_new"), trades, min_gain)
-        outcome = materialize(_best_chains(chains, extended, min_gain), "chains")
-        closed.append(outcome.where(F.col("closed_from").isNotNull()))
+        outcome = rounds.add(_best_chains(chains, extended, min_gain))
         chains = outcome.where(F.col("closed_from").isNull()).drop("closed_from")
-        improved = not chains.where("is_new").isEmpty()
-    return _distinct_loops(reduce(DataFrame.unionByName, closed), min_gain)
+        unsettled = chains.where("is_new").select("hour_start")
+        if unsettled.isEmpty():
+            return _distinct_loops(rounds.all().dropna(subset="closed_from"), min_gain)
+        chains = chains.join(unsettled.distinct(), "hour_start", "left_semi")
+
+
+def assets_reaching_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFrame:
+    """Every hour and asset from which trades lead into a profitable loop, with one such loop.
+
+    Every pair trades both ways, and `profitable_loops` touches all profitable loops. So a search
+    outward from those that it returns reaches just the assets that can reach any. An asset gets the
+    nearest of them, `trades_to_loop` away, and of equally near ones the most profitable.
+    """
+    trades, place = materialize(trades, "trades"), ["hour_start", "asset"]
+    loop = F.struct("profit_pct", "trade_count", "assets", "exchanges").alias("loop")
+    offers = profitable_loops(trades, min_gain).select(
+        "hour_start", F.explode("assets").alias("asset"), loop
+    )
+    levels = Rounds(trades.sparkSession, "levels")
+    for distance in count():
+        best = offers.groupBy(*place).agg(F.max("loop").alias("loop"))
+        level = levels.add(best.withColumn("trades_to_loop", F.lit(distance)))
+        if level.isEmpty():
+            return levels.all().select(*place, "trades_to_loop", "loop.*")
+        offers = (
+            level.join(trades.withColumnRenamed("target", "asset"), place)
+            .select("hour_start", F.col("source").alias("asset"), "loop")
+            .join(levels.all(), place, "left_anti")
+        )
 
 
 def _stop(asset: Column, exchange: Column, gain: Column) -> Column:

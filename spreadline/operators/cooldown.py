@@ -8,11 +8,13 @@ pair out of a single task it is applied in three steps:
 2. Each pair walks its hops, which fixes when the cooldown ends at the start of every block.
 3. Each block picks its events from that time on.
 
-This is meant for micro-batches, whose length bounds the blocks that a pair walks in step 2.
+Step 2 streams through one small row per block, in linear time and constant memory.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,11 @@ from spreadline.functions.times import MICROSECOND, bucket_start, epoch_micros
 from spreadline.operators.evaluation import evaluate_once
 
 COOLDOWNS_PER_BLOCK = 10
+# When a pair's cooldown ends, in microseconds, and how many events it has suppressed so far.
+COOLDOWNS = "trading_pair string, opens_at bigint, suppressed bigint"
+
 _ALWAYS_OPEN = -(2**63)
+_WALKED = ("opens_at", "suppressed", "next_opens_at", "next_suppressed")
 
 
 def in_blocks(events: DataFrame, cooldown: timedelta) -> DataFrame:
@@ -43,26 +49,62 @@ def in_blocks(events: DataFrame, cooldown: timedelta) -> DataFrame:
     )
 
 
-def passing(blocks: DataFrame, cooldown: timedelta) -> DataFrame:
-    """The events that pass, each with the number `suppressed_after` it until the next that does.
+def walk(blocks: DataFrame, cooldowns: DataFrame, cooldown: timedelta) -> DataFrame:
+    """For each pair and block of `in_blocks`, the state of its cooldown before and after it.
 
-    `blocks` comes from `in_blocks` and is read twice.
+    `cooldowns` holds the `COOLDOWNS` with which the pairs start, as far as they have any.
     """
     wait = cooldown // MICROSECOND
 
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, (_ALWAYS_OPEN, 0)
+        for batch in batches:
+            steps = []
+            for pair, _, size, hops, *remembered in zip(*batch.to_pydict().values()):
+                before = state if pair == current else (_ALWAYS_OPEN, 0)
+                if hops is None:
+                    state = tuple(remembered)
+                elif hop := next((hop for hop in hops if hop["start"] >= before[0]), None):
+                    state = (hop["end"] + wait, hop["after"])
+                else:
+                    state = (before[0], before[1] + size)
+                current = pair
+                steps.append((*before, *state))
+            places = {name: batch[name] for name in ("trading_pair", "block")}
+            yield pa.record_batch(places | dict(zip(_WALKED, map(list, zip(*steps)))))
+
+    summaries = _hops(blocks).select("trading_pair", "block", F.size("micros"), "hops")
+    schema = "trading_pair string, block timestamp_ntz, " + " long, ".join(_WALKED) + " long"
+    return (
+        summaries.unionByName(cooldowns, allowMissingColumns=True)
+        .repartition("trading_pair")
+        .sortWithinPartitions("trading_pair", "block")
+        .mapInArrow(follow, schema)
+        .dropna(subset="block")
+    )
+
+
+def last_cooldowns(walked: DataFrame) -> DataFrame:
+    """The `COOLDOWNS` in which a `walk` leaves its pairs."""
+    last = (F.max_by(f"next_{name}", "block").alias(name) for name in ("opens_at", "suppressed"))
+    return walked.groupBy("trading_pair").agg(*last)
+
+
+def passing(blocks: DataFrame, walked: DataFrame) -> DataFrame:
+    """The events that pass, each with the number `suppressed_before` it since the last that did."""
+
     def extend(chain: Column, _: Column) -> Column:
         return F.array_append(chain, F.get("next", F.element_at(chain, -1)))
 
     first_open = F.size(F.filter("micros", lambda micros: micros < F.col("opens_at")))
-    chain = F.aggregate(_block_steps(), F.array(first_open), extend)
-    position = F.col("events_before") + F.col("index")
-    next_position = F.lead(position).over(Window.partitionBy("trading_pair").orderBy(position))
+    steps = F.aggregate(_block_steps(), F.array(first_open), extend)
+    chain = F.filter(steps, lambda index: index < F.size("micros"))
+    previous = F.coalesce(F.get("chain", F.col("step") - 1), -1 - F.col("suppressed"))
     return (
-        blocks.join(_openings(blocks, wait), ["trading_pair", "block"])
-        .withColumn("index", F.explode(F.filter(chain, lambda index: index < F.size("micros"))))
+        evaluate_once(blocks.join(walked, ["trading_pair", "block"]), chain=chain)
+        .select("*", F.posexplode("chain").alias("step", "index"))
         .withColumn("event", F.get("event", "index"))
-        .withColumn("suppressed_after", F.coalesce(next_position, "event_count") - position - 1)
-        .select("event.*", "suppressed_after")
+        .select("event.*", (F.col("index") - previous - 1).alias("suppressed_before"))
     )
 
 
@@ -71,7 +113,7 @@ def _block_steps() -> Column:
 
 
 def _hops(blocks: DataFrame) -> DataFrame:
-    """Add each block's `hops`: for every possible `end`, the latest `start` that leads to it."""
+    """Add each block's `hops`: every possible `end`, its latest `start`, the events `after`."""
     size = F.size("micros")
 
     def advance(index: Column, _: Column) -> Column:
@@ -79,36 +121,10 @@ def _hops(blocks: DataFrame) -> DataFrame:
 
     def hop(end: Column, start: Column) -> Column:
         times = F.get("micros", start).alias("start"), F.get("micros", end).alias("end")
-        return F.when(~end.eqNullSafe(F.get("ends", start + 1)), F.struct(*times))
+        after = (size - 1 - end).alias("after")
+        return F.when(~end.eqNullSafe(F.get("ends", start + 1)), F.struct(*times, after))
 
     starts = F.sequence(F.lit(0), F.least(F.get("next", 0), size - 1))
     ends = F.transform(starts, lambda start: F.aggregate(_block_steps(), start, advance))
     with_ends = evaluate_once(blocks, ends=ends)
     return with_ends.withColumn("hops", F.array_compact(F.transform("ends", hop)))
-
-
-def _openings(blocks: DataFrame, wait: int) -> DataFrame:
-    """Per pair and block: when it `opens_at`, the pair's `events_before` it and `event_count`."""
-
-    def state(opens_at: Column, seen: Column) -> Column:
-        return F.struct(opens_at.alias("opens_at"), seen.cast("long").alias("events_before"))
-
-    def cross(states: Column, block: Column) -> Column:
-        entry = F.element_at(states, -1)
-        taken = F.get(F.filter(block["hops"], lambda hop: hop["start"] >= entry["opens_at"]), 0)
-        reopens_at = F.coalesce(taken["end"] + wait, entry["opens_at"])
-        return F.array_append(states, state(reopens_at, entry["events_before"] + block["size"]))
-
-    summary = F.struct("block", F.size("micros").alias("size"), "hops")
-    pairs = (
-        _hops(blocks)
-        .groupBy("trading_pair")
-        .agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
-    )
-    states = F.aggregate("blocks", F.array(state(F.lit(_ALWAYS_OPEN), F.lit(0))), cross)
-    return (
-        evaluate_once(pairs, state=states, block=F.col("blocks.block"))
-        .withColumn("event_count", F.element_at("state", -1)["events_before"])
-        .select("trading_pair", "event_count", F.inline(F.arrays_zip("block", "state")))
-        .select("trading_pair", "event_count", "block", "state.*")
-    )

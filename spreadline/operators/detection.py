@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from spreadline.defaults import DETECTION_THRESHOLD_PCT
 from spreadline.functions.numbers import is_usable_price
 from spreadline.functions.spreads import buy_side, sell_side, trade_fields
+from spreadline.functions.times import instant
 from spreadline.operators import messages as message_format
 from spreadline.operators.evaluation import evaluate_once
 from spreadline.operators.ordering import BLOCK
-from spreadline.operators.quotes import closes, usable
+from spreadline.operators.quotes import FEED, latest, usable
 from spreadline.operators.standing import boards_at, carried_into, with_block
 from spreadline.schemas import OPPORTUNITY_FIELDS
 from spreadline.sources.scratch import materialize
@@ -24,6 +25,9 @@ from spreadline.sources.scratch import materialize
 MAX_PRICE_COLUMNS = 48
 """Up to this many exchanges, `on_every_quote` tracks each one's price in a column of its own."""
 
+CROWDED_BLOCK_QUOTES = 100_000
+"""A feed with more quotes than this in one block of time may be repeating itself."""
+
 
 def with_sides(decoded: DataFrame) -> DataFrame:
     """Add each decoded message's best `buy` and `sell` side; null without a usable price."""
@@ -78,14 +82,20 @@ def per_pool(messages: DataFrame, threshold: float = DETECTION_THRESHOLD_PCT) ->
 
 def on_every_quote(quotes: DataFrame, threshold: float = DETECTION_THRESHOLD_PCT) -> DataFrame:
     """The opportunity that stands after each quote, from all exchanges' last known prices."""
-    block_closes = materialize(closes(quotes, BLOCK, "block"), "closes")
-    named = block_closes.select("exchange").distinct().limit(MAX_PRICE_COLUMNS + 1).collect()
-    distinct = usable(quotes).distinct()
-    if 2 <= len(named) <= MAX_PRICE_COLUMNS:
-        exchanges = sorted(row.exchange for row in named)
-        sides = _sides_from_price_columns(distinct, block_closes, exchanges)
-    else:
-        sides = _sides_from_boards(distinct)
+    quotes = usable(quotes)
+    counted = latest(with_block(quotes, "observed_at"), "block", *FEED, quote_count=F.count("*"))
+    block_closes = materialize(counted, "closes")
+    crowded = F.when(F.col("quote_count") > CROWDED_BLOCK_QUOTES, F.col("block"))
+    by_exchange = block_closes.groupBy("exchange").agg(F.min(crowded), F.max(crowded))
+    named = by_exchange.limit(MAX_PRICE_COLUMNS + 1).collect()
+    if not 2 <= len(named) <= MAX_PRICE_COLUMNS:
+        return opportunities(_sides_from_boards(quotes.distinct()), threshold, "seq")
+
+    # Copies go in the shuffle by block. Only where there may be a mass of them do they go first.
+    if blocks := [block for _, *ends in named for block in ends if block]:
+        in_crowd = F.col("observed_at").between(instant(min(blocks)), instant(max(blocks)) + BLOCK)
+        quotes = quotes.where(~in_crowd).union(quotes.where(in_crowd).distinct())
+    sides = _sides_from_price_columns(quotes, block_closes, sorted(row.exchange for row in named))
     return opportunities(sides, threshold, "seq")
 
 
@@ -108,8 +118,11 @@ def _sides_from_price_columns(
         f"price_{slot}": F.last(F.when(F.col("slot") == slot, F.col("price")), ignorenulls=True)
         for slot in range(1, len(exchanges) + 1)
     }
-    filled = timeline.withColumns({name: price.over(so_far) for name, price in prices.items()})
-    standing = filled.where(F.col("observed_at") >= F.col("block"))
+    quote = F.struct(*order)
+    is_copy = quote.eqNullSafe(F.lag(quote).over(Window.partitionBy(*cell).orderBy(*order)))
+    carried_on = {name: price.over(so_far) for name, price in prices.items()}
+    filled = timeline.withColumns(carried_on | {"is_copy": is_copy})
+    standing = filled.where((F.col("observed_at") >= F.col("block")) & ~F.col("is_copy"))
 
     def first_exchange_at(price: Column) -> Column:
         return F.coalesce(*(F.when(F.col(c) == price, name) for c, name in zip(prices, exchanges)))

@@ -1,17 +1,53 @@
-"""Join many rows to a lookup table that is usually small but grows with the data."""
+"""Joins whose smaller side is usually small but grows with the data, or whose key may be hot."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+from spreadline.functions.times import instant
+from spreadline.operators.evaluation import spread_by
+from spreadline.session import SHUFFLE_PARTITIONS
+
+MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, by actual count, is small enough to send to every executor."""
-    return table.count() <= MAX_BROADCAST_ROWS
+    """Whether a table, by the size of its rows as text, may be sent to every executor."""
+    size = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
+    return table.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def matching(keys: DataFrame, ranged: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that have one of the `keys`; while those are few, it needs no shuffle.
+
+    If one of their columns is a `ranged` time, scans can also skip the files outside its range.
+    """
+    in_range = F.lit(True)
+    if ranged:
+        first, last = keys.agg(F.min(ranged), F.max(ranged)).first()
+        in_range = F.col(ranged).between(instant(first), instant(last)) if first else F.lit(False)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return lambda rows: rows.where(in_range).join(wanted, keys.columns, "left_semi")
+
+
+def join_spread(left: DataFrame, right: DataFrame, on: str, *, by: tuple[str, str]) -> DataFrame:
+    """Join two tables that both have many rows per key, sharing each key's product among tasks.
+
+    The tasks form a grid. The two columns in `by` deal left rows to its rows and right rows to its
+    columns, so every left row meets every right row in one cell.
+    """
+    side = math.isqrt(int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))) + 1
+    cell = [on, "grid_row", "grid_column"]
+
+    def dealt(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(column), F.lit(side)))
+        return spread_by(placed.withColumn(other, F.explode(F.lit(list(range(side))))), *cell)
+
+    joined = dealt(left, by[0], *cell[1:]).join(dealt(right, by[1], *cell[:0:-1]), cell)
+    return joined.drop(*cell[1:])
 
 
 def join_lookup(
@@ -19,7 +55,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to the distinct rows of `lookup`.
 
-    The lookup is counted, and broadcast if it is small. Otherwise the join is salted by a column of
+    The lookup is measured, and broadcast if small. Otherwise the join is salted by a column of
     `rows`, so that those of one busy collector or exchange do not all meet in the same task.
     """
     if fits_broadcast(lookup):

@@ -25,16 +25,16 @@ def _price_of(pick) -> Column:
 
 
 def bars(quotes: DataFrame) -> DataFrame:
-    """One-minute open, high, low and close prices per feed."""
+    """One-minute open, high, low and close prices per feed. Copies of a quote count once."""
     return (
-        _by_minute(quotes.distinct())
+        _by_minute(quotes)
         .groupBy("minute_start", *FEED)
         .agg(
             _price_of(F.min).alias("open_price"),
             F.max("price").alias("high_price"),
             F.min("price").alias("low_price"),
             _price_of(F.max).alias("close_price"),
-            F.count("*").alias("quote_count"),
+            F.size(F.collect_set("seq")).cast("long").alias("quote_count"),
         )
     )
 

@@ -81,11 +81,17 @@ def outcomes(payloads: DataFrame, venues: DataFrame) -> DataFrame:
 def judged_entries(payloads: DataFrame, venues: DataFrame) -> DataFrame:
     """One row per entry, with its pair and price or else the `reason` why it has none.
 
-    An unreadable payload gives a single row with `entry_no` 0. Rows with a reason keep the body.
+    An unreadable payload gives a single row with `entry_no` 0. The first row of a payload that has
+    a reason keeps the `body`, which is thus kept once however many entries are bad.
     """
+
+    def is_bad(entry: Column) -> Column:
+        return entry["raw_symbol"].isNull() | parse_price(entry["price_text"]).isNull()
+
     entries = (
         with_entries(payloads, venues)
         .where(F.col("entries").isNull() | (F.size("entries") > 0))
+        .withColumn("first_bad", F.array_position(F.transform("entries", is_bad), True) - 1)
         .select("*", F.posexplode_outer("entries").alias("position", "entry"))
     )
     priced = evaluate_once(entries, price=parse_price(F.col("entry.price_text")))
@@ -111,14 +117,14 @@ def judged_entries(payloads: DataFrame, venues: DataFrame) -> DataFrame:
         pair_name(shape, symbol).alias("trading_pair"),
         price.alias("price"),
         reason.alias("reason"),
-        F.when(price.isNull(), body).alias("body"),
+        F.when(F.col("position").eqNullSafe(F.col("first_bad")), body).alias("body"),
     )
 
 
 def rejects(entries: DataFrame) -> DataFrame:
     """The unreadable payloads and bad entries among `judged_entries`, each once."""
-    bad = entries.where(F.col("price").isNull())
-    return bad.select("payload_id", "entry_no", "exchange", "reason", "body").distinct()
+    fields = ("payload_id", "entry_no", "exchange", "reason", "fetched_at", "body")
+    return entries.where(F.col("price").isNull()).select(*fields).distinct()
 
 
 def good_entries(entries: DataFrame, symbols: DataFrame | None = None) -> DataFrame:

@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadline.defaults import PERFORMANCE_HOURS
-from spreadline.functions.numbers import is_finite
+from spreadline.functions.numbers import binary_parts, is_finite
 from spreadline.functions.times import HOUR, next_tick
 
 SIDES = ("buy", "sell")
 SUBTOTALS = ("buy_count", "sell_count", "total_profit_buy", "total_profit_sell")
+# Subtotals whose profits are whole numbers, in units of two to the power of `scale`.
+EXACT_TOTALS = (
+    "exchange string, scale int, buy_count bigint, sell_count bigint, "
+    "total_profit_buy decimal(38, 0), total_profit_sell decimal(38, 0)"
+)
 
 
 def is_routed() -> Column:
@@ -56,6 +61,25 @@ def overall(opportunities: DataFrame) -> DataFrame:
     return report(contributions(opportunities))
 
 
+def revised(totals: DataFrame, added: DataFrame, taken_back: DataFrame) -> DataFrame:
+    """`EXACT_TOTALS` after some opportunities have come and others have gone."""
+    digits, scale = binary_parts(F.col("profit_pct"))
+
+    def exactly(rows: DataFrame, sign: int) -> DataFrame:
+        whole = rows.where(is_routed()).withColumns({"profit_pct": digits, "scale": scale})
+        signed = {name: F.col(name) * sign for name in SUBTOTALS}
+        return contributions(whole, "scale").withColumns(signed)
+
+    parts = totals.unionByName(exactly(added, 1)).unionByName(exactly(taken_back, -1))
+    return subtotals(parts, "scale").where("buy_count + sell_count > 0")
+
+
+def exact_report(totals: DataFrame) -> DataFrame:
+    """The report that `EXACT_TOTALS` amount to."""
+    profits = (f"total_profit_{side}" for side in SIDES)
+    return report(totals.withColumns({name: F.col(name) * F.pow(2, "scale") for name in profits}))
+
+
 def rolling(opportunities: DataFrame, hours: int = PERFORMANCE_HOURS) -> DataFrame:
     """The report `as_of` every full hour. Hourly subtotals, not rows, go into each of them."""
     hourly = opportunities.withColumn("hour_end", next_tick(F.col("ts"), HOUR))

@@ -33,10 +33,14 @@ def usable(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_usable())
 
 
-def latest(quotes: DataFrame, *keys: str) -> DataFrame:
-    """The `observed_at`, `seq` and `price` of each key's latest quote; copies change nothing."""
-    newest = F.max(F.struct("observed_at", "seq", "price"))
-    return quotes.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+def latest(quotes: DataFrame, *keys: str, **extras: Column) -> DataFrame:
+    """The `observed_at`, `seq` and `price` of each key's latest quote; copies change nothing.
+
+    `extras` are further aggregates over the key's quotes.
+    """
+    aggregates = {"newest": F.max(F.struct("observed_at", "seq", "price")), **extras}
+    grouped = quotes.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select(*keys, "newest.*", *extras)
 
 
 def closes(quotes: DataFrame, width: timedelta = MINUTE, bucket: str = "minute_start") -> DataFrame:

@@ -85,14 +85,21 @@ def totals_up_to(
 
 
 def trailing_parts(
-    events: DataFrame, questions: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+    events: DataFrame,
+    questions: DataFrame,
+    keys: Sequence[str],
+    folds: Mapping[str, Fold],
+    shards: int = 1,
 ) -> DataFrame:
     """Partial `folds` that together cover the positive number of `hours` up to each question.
 
     The inputs are as for `totals_up_to`; fold the result by `id` to finish. A period is the tail of
-    one block of time, whole blocks, and the head of another.
+    one block of time, whole blocks, and the head of another. Where even one block of a key is
+    large, its events can be swept in several `shards`, all of which each question visits.
     """
-    ends = _partial_blocks(events, questions, keys, folds)
+    dealt = events.withColumn("shard", F.pmod(F.hash("at", *folds), F.lit(shards)))
+    visiting = questions.withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    ends = _partial_blocks(dealt, visiting, [*keys, "shard"], folds).drop("shard")
     return ends.unionByName(_whole_blocks(events, questions, keys, folds))
 
 

@@ -1,11 +1,15 @@
 """Answer a whole log of read requests at once, each as of the moment it was made."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadline import defaults
 from spreadline.functions.numbers import is_finite
+from spreadline.functions.times import HOUR, instant
 from spreadline.operators import cache, performance
+from spreadline.operators.lookups import matching
 from spreadline.operators.ordering import fold_all, running
 from spreadline.operators.ranges import match_on_bands, totals_up_to, trailing_parts
 from spreadline.sources.scratch import materialize
@@ -23,6 +27,13 @@ def _calls_to(endpoint: str, requests: DataFrame, **fallbacks: object) -> DataFr
     )
 
 
+def _in_reach(history: DataFrame, calls: DataFrame) -> DataFrame:
+    """The history from the earliest start to the latest end of the calls' periods."""
+    start = F.greatest(F.col("at") - F.lit(HOUR) * F.col("hours"), instant(datetime.min))
+    first, last = calls.agg(F.min(start), F.max("at")).first()
+    return history.where(F.col("ts").between(instant(first), instant(last)) if last else "false")
+
+
 def _per_call(calls: DataFrame, parts: DataFrame, folds: dict) -> DataFrame:
     """Fold the `parts` of each call's answer; a call without any has no matches."""
     nothing = calls.select("id", F.lit(0).alias("match_count"))
@@ -41,7 +52,9 @@ def history_answers(requests: DataFrame, history: DataFrame) -> DataFrame:
     answerable = calls.where(
         F.col("trading_pair").isNotNull() & (F.col("hours") > 0) & ~F.isnan("min_profit")
     )
-    rows = history.where(is_finite(F.col("profit_pct"))).select(
+    of_asked_pairs = matching(answerable.select("trading_pair").distinct())
+    asked = of_asked_pairs(_in_reach(history, answerable))
+    rows = asked.where(is_finite(F.col("profit_pct"))).select(
         "trading_pair",
         F.col("ts").alias("at"),
         F.lit(1).alias("match_count"),
@@ -106,14 +119,14 @@ def _entry_lives(cache_writes: DataFrame) -> DataFrame:
 def performance_answers(requests: DataFrame, history: DataFrame) -> DataFrame:
     """For each performance request, the exchange report over its period."""
     calls = _calls_to("performance", requests, hours=defaults.PERFORMANCE_HOURS)
-    events = performance.contributions(history.withColumnRenamed("ts", "at"), "at")
+    calls = calls.where(F.col("hours") > 0)
+    rows = _in_reach(history, calls).withColumnRenamed("ts", "at")
+    events = performance.contributions(rows, "at")
     # Every report lists every exchange, so the set of them is no larger than one answer.
     exchanges = events.agg(F.collect_set("exchange")).scalar()
-    questions = (
-        calls.where(F.col("hours") > 0)
-        .withColumn("exchanges", exchanges)
-        .select("id", "at", "hours", F.explode("exchanges").alias("exchange"))
+    questions = calls.withColumn("exchanges", exchanges).select(
+        "id", "at", "hours", F.explode("exchanges").alias("exchange")
     )
     folds = dict.fromkeys(performance.SUBTOTALS, F.sum)
-    parts = trailing_parts(events, questions, ["exchange"], folds)
+    parts = trailing_parts(events, questions, ["exchange"], folds, shards=_ALL_PAIRS_SHARDS)
     return performance.report(parts.dropna().withColumnRenamed("id", "request_id"), "request_id")

@@ -1,6 +1,6 @@
 """What traders and the monitor ask of the cache and the history, as of a given time."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from spreadline import defaults
 from spreadline.functions.numbers import is_finite, round_to_cents, two_decimals_text
 from spreadline.functions.symbols import matches_wildcards
-from spreadline.functions.times import (
-    HOUR,
-    clock_text,
-    instant,
-    seconds_between,
-    time_text,
-    within_last,
-)
+from spreadline.functions.times import HOUR, clock_text, instant, time_text, within_last
 from spreadline.operators.cache import live_opportunities
 from spreadline.operators.ordering import with_list_positions
 from spreadline.schemas import OPPORTUNITY_FIELDS
@@ -28,10 +21,13 @@ def current(
     trading_pair: str | None = None,
 ) -> DataFrame:
     """Every live cached opportunity of at least `min_profit`, listed by key descending."""
-    wanted = live_opportunities(cache, now).where(F.col("profit_pct") >= min_profit)
+    is_wanted = F.col("profit_pct") >= min_profit
     if trading_pair:
-        wanted = wanted.where(F.col("trading_pair") == trading_pair)
-    return with_list_positions(wanted, F.desc("cache_key"))
+        # The key spares reading other pairs; the payload decides, as a pair may hold a colon.
+        prefix = f"{defaults.CACHE_KEY_PREFIX}:{trading_pair}:"
+        cache = cache.where(F.col("cache_key").startswith(prefix))
+        is_wanted &= F.col("trading_pair") == trading_pair
+    return with_list_positions(live_opportunities(cache, now).where(is_wanted), F.desc("cache_key"))
 
 
 def current_by_pattern(
@@ -107,24 +103,15 @@ def summary(latest: DataFrame) -> DataFrame:
     )
 
 
-def health(
-    cache: DataFrame,
-    history: DataFrame,
-    now: datetime,
-    max_age: timedelta = defaults.ALLOWED_LATENESS,
-) -> DataFrame:
-    """One row for each store, which is healthy if it was fed within `max_age` of `now`."""
-
-    def freshness(store: str, rows: DataFrame, written_at: Column) -> DataFrame:
-        newest = F.max(written_at)
-        return rows.where(written_at <= instant(now)).select(
-            F.lit(store).alias("store"),
-            F.count_if(within_last(written_at, HOUR, now)).alias("rows_last_hour"),
-            newest.alias("newest_at"),
-            seconds_between(newest, instant(now)).alias("age_seconds"),
-            within_last(newest, max_age, now).eqNullSafe(True).alias("is_healthy"),
-        )
-
-    return freshness("cache", cache, F.col("cached_at")).unionByName(
-        freshness("history", history, F.col("ts"))
+def overview(latest: DataFrame, history: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each pair's `latest` opportunity, with how many it has stored and in the `current` list."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("trading_pair").agg(F.count("*").alias(name))
+
+    return (
+        latest.select("trading_pair", "ts", "buy_exchange", "sell_exchange", "profit_pct", "origin")
+        .join(counted(history, "stored_count"), "trading_pair")
+        .join(counted(listed, "current_count"), "trading_pair", "left")
+        .fillna({"current_count": 0})
     )

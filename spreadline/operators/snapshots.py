@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadline.defaults import STRONG_PROFIT_PCT
+from spreadline.defaults import MIN_EXCHANGES, STRONG_PROFIT_PCT
 from spreadline.functions.spreads import spread_pct_of
 from spreadline.functions.times import HOUR, MICROSECOND, MINUTE, instant, next_tick
 from spreadline.operators import payloads
 from spreadline.operators.evaluation import spread_by
-from spreadline.operators.lookups import join_lookup
+from spreadline.operators.lookups import join_lookup, join_spread
 from spreadline.operators.ordering import BLOCK
 from spreadline.operators.quotes import (
     FEED,
@@ -74,13 +74,20 @@ def at_ticks(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     Both inputs are read several times.
     """
     ticks = with_block(ticks.withColumnRenamed("tick_at", "ts"), "ts")
-    # Ticks meet their collector's pairs block by block, which spreads out a busy collector.
+    # A pair takes part from when it has enough exchanges, so nearly every instant gives a row.
+    first_quotes = F.sort_array(F.collect_list("first_at"))
+    comparable = (
+        quotes.groupBy(*_WATCH, "exchange")
+        .agg(F.min("observed_at").alias("first_at"))
+        .groupBy(*_WATCH)
+        .agg(F.get(first_quotes, MIN_EXCHANGES - 1).alias("comparable_since"))
+        .dropna()
+    )
+    blocks = ticks.select("collector_id", "block").distinct()
     known_pairs = (
-        quotes.groupBy(*_WATCH)
-        .agg(F.min("observed_at").alias("known_since"))
-        .join(ticks.select("collector_id", "block").distinct(), "collector_id")
-        .where(F.col("known_since") < F.col("block") + BLOCK)
-        .drop("known_since")
+        join_spread(comparable, blocks, "collector_id", by=("trading_pair", "block"))
+        .where(F.col("comparable_since") < F.col("block") + BLOCK)
+        .drop("comparable_since")
     )
     instants = ticks.join(known_pairs, ["collector_id", "block"]).withColumn(
         "up_to_seq", F.lit(EVERY_SEQ)

@@ -22,6 +22,22 @@ def winning_writes(writes: DataFrame) -> DataFrame:
     return winners.select(*OPPORTUNITY_KEY, "winner.*")
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of `after` that are `inserted` or `updated`, with their changed fields."""
+    old = before.select(*OPPORTUNITY_KEY, F.struct(*_VALUES).alias("old"))
+    is_new = F.col("old").isNull()
+    differing = (
+        F.when(~is_new & ~F.col(name).eqNullSafe(F.col("old")[name]), name)
+        for name in sorted(_VALUES)
+    )
+    compared = after.join(old, list(OPPORTUNITY_KEY), "left").select(
+        *OPPORTUNITY_FIELDS,
+        F.when(is_new, "inserted").otherwise("updated").alias("change_kind"),
+        F.array_compact(F.array(*differing)).alias("changed_fields"),
+    )
+    return compared.where((F.col("change_kind") == "inserted") | (F.size("changed_fields") > 0))
+
+
 def revisions(writes: DataFrame) -> DataFrame:
     """Every version of every key, with the batches in which it began and was replaced.
 
