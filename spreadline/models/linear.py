@@ -48,11 +48,17 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column
+        cls,
+        estimator: Estimator,
+        examples: DataFrame,
+        features: Sequence[str],
+        label: Column,
+        weight: Column | float = 1.0,
     ) -> "LinearModel":
         """Train one of MLlib's linear estimators. `examples` must not be empty."""
         vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-        fitted = estimator.fit(examples.select(vector.alias("features"), label.alias("label")))
+        weighted = examples.select(vector, label, F.lit(weight)).toDF("features", "label", "weight")
+        fitted = estimator.setWeightCol("weight").fit(weighted)
         return cls(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients))))
 
     @classmethod

@@ -3,7 +3,9 @@
 A real gap is a price away from other exchanges that its own feed goes on quoting, and a real move
 is a jump that other exchanges make too. An error has neither witness. So each quote is measured
 against the other exchanges and against its own feed, in units that are learnt per exchange, and is
-only as suspicious as its better witness makes it.
+only as suspicious as its better witness makes it. Its own feed bears witness only if a good part of
+its neighbourhood agrees, so that a few errors in a row cannot vouch for each other, and only for
+gaps of about the width that real ones are seen to have.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,30 +20,37 @@ from spreadline.sources.keyed_table import KeyedTable
 from spreadline.sources.scratch import materialize
 
 NEIGHBOURHOOD = 2 * MINUTE
+# So many of a feed's quotes on either side are heard, and a third of those heard must agree.
+NEIGHBOURS = 9
 WITNESSES = ("peer", "own")
 
-# An exchange's normal reach is this quantile of its distances, which leaves room for errors in a
-# few percent of its quotes. It is at least a basis point, and is blended with the reach of all
-# exchanges as if that came from this many quotes, so that rarely seen exchanges get a sane one.
+# An exchange's normal reach is this quantile of its distances, but at most so many upper quartiles,
+# so that frequent errors cannot pass for normal. It is at least a basis point, and is blended with
+# the reach of all exchanges as if that came from this many quotes, for the sake of rare exchanges.
 NORMAL_QUANTILE = 0.95
+MAX_QUARTILES = 20
 MIN_REACH = 1e-4
 PRIOR_QUOTES = 100
 
+# Real gaps reach as far as this quantile of the gaps that their feeds bear out, and at least 1%.
+GAP_QUANTILE = 0.99
+MIN_GAP_REACH = 0.01
+
 # A quote this many normal reaches away from its better witness scores one half.
 EVEN_ODDS_SURPRISE = 30.0
 
 
 def profile_table(spark: SparkSession, path: str) -> KeyedTable:
     """Where the learnt behaviour of each exchange is kept."""
-    schema = "exchange string, quote_count bigint, peer_reach double, own_reach double"
-    return KeyedTable(spark, path, schema, ["exchange"])
+    reaches = "peer_reach double, own_reach double, gap_reach double"
+    return KeyedTable(spark, path, f"exchange string, quote_count bigint, {reaches}", ["exchange"])
 
 
 def distances(quotes: DataFrame) -> DataFrame:
     """Each usable quote with its log distance from either witness; null if there is none.
 
-    `peer_distance` is from the median of the other exchanges in that minute, and `own_distance`
-    from the nearer in price of the feed's previous and next quote.
+    `peer_distance` is from the median of the other exchanges in that minute. `own_distance` is the
+    least within which a third of the feed's neighbouring quotes lie, and `neighbours` their number.
     """
     others = F.filter("prices", lambda _, index: index != F.col("index"))
     peers = (
@@ -55,37 +64,47 @@ def distances(quotes: DataFrame) -> DataFrame:
     def distance_from(price: Column) -> Column:
         return F.abs(F.log("price") - F.log(price))
 
-    def from_neighbour(shift) -> Column:
-        is_near = F.abs(shift("observed_at").over(in_order) - F.col("observed_at")) <= NEIGHBOURHOOD
-        return F.when(is_near, distance_from(shift("price").over(in_order)))
+    def from_neighbour(other: Column) -> Column:
+        is_near = F.abs(other["observed_at"] - F.col("observed_at")) <= NEIGHBOURHOOD
+        return F.when(is_near & (other["seq"] != F.col("seq")), distance_from(other["price"]))
 
+    around = F.collect_list(F.struct("observed_at", "seq", "price"))
+    heard = F.sort_array(F.array_compact(F.transform("around", from_neighbour)))
+    quorum = F.ceil(F.size("heard") / 3).cast("int")
     margins = {"behind": NEIGHBOURHOOD, "ahead": NEIGHBOURHOOD, "width": 30 * MINUTE}
     return (
         with_margins(usable(quotes).distinct(), "observed_at", **margins)
-        .withColumn("own_distance", F.least(from_neighbour(F.lag), from_neighbour(F.lead)))
+        .withColumn("around", around.over(in_order.rowsBetween(-NEIGHBOURS, NEIGHBOURS)))
         .where("is_home")
+        .withColumn("heard", heard)
+        .withColumns({"own_distance": F.get("heard", quorum - 1), "neighbours": F.size("heard")})
+        .drop("around", "heard")
         .withColumn("minute_start", bucket_start("observed_at", MINUTE))
         .join(peers, ["minute_start", *FEED], "left")
         .withColumn("peer_distance", distance_from(F.col("peer_price")))
-        .select(*quotes.columns, "peer_distance", "own_distance")
+        .select(*quotes.columns, "peer_distance", "own_distance", "neighbours")
     )
 
 
 def learn_profiles(measured: DataFrame) -> DataFrame:
-    """How far each exchange's quotes normally reach from either witness."""
+    """How far each exchange's quotes normally reach from either witness, and real gaps at most."""
 
     def reach(witness: str) -> Column:
-        quantile = F.percentile_approx(f"{witness}_distance", NORMAL_QUANTILE, 1000)
-        return F.greatest(quantile, F.lit(MIN_REACH))
+        quantiles = F.percentile_approx(f"{witness}_distance", [NORMAL_QUANTILE, 0.75], 1000)
+        return F.greatest(F.least(quantiles[0], MAX_QUARTILES * quantiles[1]), F.lit(MIN_REACH))
 
     def blended(witness: str, overall: float) -> Column:
         seen = F.count(f"{witness}_distance")
         weight = seen / (seen + PRIOR_QUOTES)
         return (overall * F.pow(reach(witness) / overall, weight)).alias(f"{witness}_reach")
 
-    overall_reaches = measured.agg(*map(reach, WITNESSES)).first()
+    is_borne_out = (F.col("neighbours") == 2 * NEIGHBOURS) & (F.col("own_distance") < MIN_GAP_REACH)
+    widest = F.percentile_approx(F.when(is_borne_out, F.col("peer_distance")), GAP_QUANTILE, 1000)
+    *overall_reaches, gap_reach = measured.agg(*map(reach, WITNESSES), widest).first()
     return measured.groupBy("exchange").agg(
-        F.count("*").alias("quote_count"), *map(blended, WITNESSES, overall_reaches)
+        F.count("*").alias("quote_count"),
+        *map(blended, WITNESSES, overall_reaches),
+        F.lit(max(gap_reach or 0.0, MIN_GAP_REACH)).alias("gap_reach"),
     )
 
 
@@ -96,7 +115,8 @@ def score(measured: DataFrame, profiles: DataFrame) -> DataFrame:
     `normal`, or `unverified` for a quote without any witness, which scores 0.
     """
     peer, own = (F.col(f"{name}_distance") / F.col(f"{name}_reach") for name in WITNESSES)
-    surprise = F.least(peer, own)
+    as_gap = F.when(own.isNotNull(), F.greatest(own, F.col("peer_distance") / F.col("gap_reach")))
+    surprise = F.least(peer, as_gap)
     odds = F.pow(F.coalesce(surprise, F.lit(0.0)) / EVEN_ODDS_SURPRISE, 3)
     verdict = (
         F.when(surprise.isNull(), "unverified")

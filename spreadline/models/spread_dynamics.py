@@ -1,29 +1,29 @@
 """How a pair's spread across exchanges moves from one minute to the next."""
 
 import math
+import sys
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadline.functions.numbers import is_finite
+from spreadline.functions.numbers import is_finite, median_of_sorted
 from spreadline.functions.times import DAY, MINUTE, bucket_number, instant
 from spreadline.models.linear import LinearModel, report_errors
 from spreadline.operators.ordering import with_margins
 from spreadline.operators.quotes import minute_boards
 from spreadline.sources.scratch import materialize
 
-# Wider spreads come from feed errors, not from markets.
-MAX_REAL_SPREAD_PCT = 5.0
 # Added before taking logarithms, so that a spread of zero has one.
 SPREAD_FLOOR_PCT = 0.01
 
 FEATURES = ("level", "level_5m", "level_60m", "log_exchanges")
+REWEIGHTINGS = 3
 
 
 def _level(spread: Column) -> Column:
-    return F.log(F.least(spread, F.lit(MAX_REAL_SPREAD_PCT)) + SPREAD_FLOOR_PCT)
+    return F.log(F.least(spread, F.lit(sys.float_info.max)) + SPREAD_FLOOR_PCT)
 
 
 def minute_spreads(quotes: DataFrame) -> DataFrame:
@@ -37,23 +37,30 @@ def minute_spreads(quotes: DataFrame) -> DataFrame:
         F.log(F.size("exchanges")).alias("log_exchanges"),
     )
     in_order = Window.partitionBy("trading_pair", "block").orderBy("minute")
+
+    def levels_of_last(minutes: int) -> Column:
+        return F.sort_array(F.collect_list("level").over(in_order.rangeBetween(-minutes, 0)))
+
     return (
         with_margins(spreads, "minute_start", behind=60 * MINUTE, ahead=MINUTE, width=DAY)
         .withColumn("next_spread_pct", F.max("spread_pct").over(in_order.rangeBetween(1, 1)))
-        .withColumn("level_5m", F.avg("level").over(in_order.rangeBetween(-5, 0)))
-        .withColumn("level_60m", F.avg("level").over(in_order.rangeBetween(-60, 0)))
+        .withColumns({"level_5m": levels_of_last(5), "level_60m": levels_of_last(60)})
         .where("is_home")
+        .withColumns({name: median_of_sorted(F.col(name)) for name in ("level_5m", "level_60m")})
         .select("minute_start", "trading_pair", "spread_pct", "next_spread_pct", *FEATURES)
     )
 
 
-def half_lives(quotes: DataFrame, min_samples: int = 5, min_span_pct: float = 0.001) -> DataFrame:
+def half_lives(
+    quotes: DataFrame, min_samples: int = 5, min_span_pct: float = 0.001, max_pct: float = 5.0
+) -> DataFrame:
     """Per pair, the least-squares line of each minute's spread on the one before.
 
     The slope is the share of a deviation that is left after a minute, which gives its half-life.
+    Spreads above `max_pct` are taken for feed errors, which would wreck such a line.
     """
     x, y = F.col("spread_pct"), F.col("next_spread_pct")
-    samples = minute_spreads(quotes).where((x <= MAX_REAL_SPREAD_PCT) & (y <= MAX_REAL_SPREAD_PCT))
+    samples = minute_spreads(quotes).where((x <= max_pct) & (y <= max_pct))
     fits = samples.groupBy("trading_pair").agg(
         F.count("*").alias("sample_count"),
         F.regr_slope(y, x).alias("slope"),
@@ -70,11 +77,21 @@ def half_lives(quotes: DataFrame, min_samples: int = 5, min_span_pct: float = 0.
 
 
 def train(training: DataFrame) -> LinearModel:
-    """A regression of the next log spread; without examples, one that expects no change."""
-    if training.isEmpty():
-        return LinearModel(0.0, {"level": 1.0})
-    estimator = LinearRegression(regParam=1e-3, solver="normal")
-    return LinearModel.fit(estimator, training, FEATURES, _level(F.col("next_spread_pct")))
+    """A robust regression of the next log spread; without examples, one that expects no change.
+
+    Each round of least squares weighs an example by how usual its error was in the round before,
+    as Cauchy's loss does. Feed errors thus lose their say, and real spreads of any width keep it.
+    """
+    model, label = LinearModel(0.0, {"level": 1.0}), _level(F.col("next_spread_pct"))
+    for _ in range(REWEIGHTINGS):
+        error = F.abs(label - model.score())
+        (usual,) = training.agg(F.percentile_approx(error, 0.5)).first()
+        if not usual:
+            break
+        estimator = LinearRegression(regParam=1e-6, solver="normal")
+        weight = 1 / (1 + (error / (2 * usual)) ** 2)
+        model = LinearModel.fit(estimator, training, FEATURES, label, weight)
+    return model
 
 
 def forecast_spreads(quotes: DataFrame, train_before: datetime, model_dir: str) -> DataFrame:
@@ -90,7 +107,7 @@ def forecast_spreads(quotes: DataFrame, train_before: datetime, model_dir: str)
     model = train(training)
     model.save(spark, f"{model_dir}/weights")
 
-    forecast = F.least(F.exp(model.score()) - SPREAD_FLOOR_PCT, F.lit(MAX_REAL_SPREAD_PCT))
+    forecast = F.least(F.exp(model.score()) - SPREAD_FLOOR_PCT, F.lit(sys.float_info.max))
     scored = spreads.where(minute >= instant(train_before)).select(
         "minute_start",
         "trading_pair",

@@ -3,11 +3,11 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadline.functions.times import MICROSECOND, MINUTE, NO_TIME, SECOND, epoch_micros, instant
-from spreadline.models.linear import LinearModel, report_errors
+from spreadline.models.linear import LinearModel, load_figures, report_errors, save_figures
 from spreadline.operators.opportunity_stats import ROUTE
 from spreadline.operators.ordering import with_margins
 from spreadline.operators.performance import is_routed
@@ -27,6 +27,9 @@ FEATURES = (
     "route_share_15s",
     "route_share_60s",
 )
+# The features that grow without bound in a burst, and how fast trust falls beyond their range.
+_DENSITIES = ("log_rows_5s", "log_rows_15s", "log_rows_60s")
+_DISTRUST = 4.0
 
 
 def _rows_between(rows: WindowSpec, start: timedelta, end: timedelta) -> Column:
@@ -87,22 +90,39 @@ def train(training: DataFrame) -> LinearModel:
     return LinearModel.fit(estimator, training, FEATURES, F.col("survived").cast("double"))
 
 
+def probability(spark: SparkSession, model_dir: str) -> Column:
+    """The saved model's chance that one of the `examples` survives.
+
+    A regression only grows surer where a route is busier than any it was trained on, although it
+    knows nothing about that. There its answer gives way to the training share of survivors.
+    """
+    fitted = 1 / (1 + F.exp(-LinearModel.load(spark, f"{model_dir}/weights").score()))
+    experience = load_figures(spark, f"{model_dir}/experience")
+    if experience["share"] is None:
+        return fitted
+    beyond = F.greatest(F.lit(0.0), *(F.col(name) - experience[name] for name in _DENSITIES))
+    trust = F.exp(-_DISTRUST * beyond)
+    return trust * fitted + (1 - trust) * experience["share"]
+
+
 def predict_survival(history: DataFrame, train_before: datetime, model_dir: str) -> DataFrame:
     """Train on the rows before `train_before` and score the later ones with the saved model.
 
-    `model_dir` gets the `weights`, and the held-out `errors` of the model and of always predicting
-    the training share of survivors.
+    `model_dir` gets the `weights`, the `experience` that they rest on, and the held-out `errors` of
+    the model and of always predicting the training share of survivors.
     """
     spark = history.sparkSession
     labelled = materialize(examples(history), "examples")
     is_training = F.col("ts") < instant(train_before)
     is_settled = F.col("ts") + LATEST < instant(train_before)
     train(labelled.where(is_settled)).save(spark, f"{model_dir}/weights")
-
-    margin = LinearModel.load(spark, f"{model_dir}/weights").score()
-    scored = labelled.withColumn("probability", 1 / (1 + F.exp(-margin)))
     outcome = F.col("survived").cast("double")
     share, held_out_share = (F.avg(F.when(part, outcome)) for part in (is_training, ~is_training))
+    densest = (F.max(name).alias(name) for name in _DENSITIES)
+    experience = labelled.where(is_training).agg(share.alias("share"), *densest).first()
+    save_figures(spark, f"{model_dir}/experience", experience.asDict())
+
+    scored = labelled.withColumn("probability", probability(spark, model_dir))
     report_errors(
         scored,
         f"{model_dir}/errors",

@@ -21,6 +21,7 @@ from spreadline.plans import catalog, history, market
 from spreadline.plans.settings import TRAIN_BEFORE
 from spreadline.sources.archive import load
 from spreadline.sources.literal import small_table
+from spreadline.sources.scratch import materialize
 from tests.support import (
     START,
     assert_same_rows,
@@ -144,6 +145,16 @@ def test_the_survival_model_beats_the_base_rate(spark, large, tmp_path):
     assert error < 0.95 * best_constant <= reported["baseline_mean_squared_error"]
 
 
+def test_the_survival_model_is_not_fooled_by_a_burst_unlike_its_training(spark, sample, tmp_path):
+    burst = [opportunity(n / 3000, pair="BURST/USDT") for n in range(30_000)]
+    rows = load(spark, sample, "stored_opportunities").union(
+        small_table(spark, schemas.OPPORTUNITIES, burst)
+    )
+    survival.predict_survival(rows, TRAIN_BEFORE, str(tmp_path))
+    errors = load_figures(spark, str(tmp_path / "errors"))
+    assert errors["model_mean_squared_error"] < errors["baseline_mean_squared_error"]
+
+
 @pytest.mark.parametrize("seconds", [[0], [0, 100, 200], [0, 7], range(0, 60, 5)])
 def test_the_survival_model_copes_with_next_to_no_examples(spark, tmp_path, seconds):
     rows = small_table(spark, schemas.OPPORTUNITIES, map(opportunity, [*seconds, 900]))
@@ -168,6 +179,18 @@ def test_the_forecast_beats_the_training_median(spark, large, tmp_path):
     assert reported["model"] == pytest.approx(error, rel=0.01)
 
 
+def test_the_forecast_follows_a_spread_of_any_width_past_feed_errors(spark, tmp_path):
+    dice, quoted = random.Random(0), []
+    for minute in range(2880):
+        dearer = 108 + math.sin(minute / 40) + dice.gauss(0, 0.05)
+        quoted += [(minute, "x", 100.0), (minute, "y", dearer * (10 if minute % 50 == 7 else 1))]
+    rows = [(n, at(60 * m), name, "A/B", price) for n, (m, name, price) in enumerate(quoted)]
+    quotes = small_table(spark, schemas.QUOTES, rows)
+    spread_dynamics.forecast_spreads(quotes, at(86_400), str(tmp_path))
+    errors = load_figures(spark, str(tmp_path / "errors"))
+    assert errors["model"] < 0.2 * errors["training_median"]
+
+
 @pytest.mark.parametrize(
     ("table", "time", "features", "outcome"),
     [
@@ -190,6 +213,9 @@ def test_planted_feed_errors_score_high_and_a_real_gap_does_not(spark, tmp_path)
             if exchange == "usual" and 600 <= second < 720:
                 price *= 1.04
                 gapped.add(len(rows))
+            elif exchange == "other" and any(0 <= second - 500 * n < 5 * n for n in range(2, 6)):
+                price *= 10
+                planted.add(len(rows))
             elif len(rows) % 97 == 50:
                 price *= dice.choice([10, 0.1, 1.5])
                 planted.add(len(rows))
@@ -205,6 +231,14 @@ def test_planted_feed_errors_score_high_and_a_real_gap_does_not(spark, tmp_path)
     assert {verdicts[seq] for seq in gapped} == {"price_gap"}
 
 
+def test_two_errors_of_a_sparse_feed_cannot_vouch_for_each_other(spark, tmp_path):
+    quoted = [(at(second), name, 100.0) for second in range(0, 60, 5) for name in "abc"]
+    quoted += [(at(10), "sparse", 1000.0), (at(15), "sparse", 1000.0)]
+    rows = [(seq, time, name, "A/B", price) for seq, (time, name, price) in enumerate(quoted)]
+    scored = quote_errors.learn_and_score(small_table(spark, schemas.QUOTES, rows), str(tmp_path))
+    assert tuples(scored.where("error_score >= 0.5").select("exchange")) == [("sparse",)] * 2
+
+
 def _all_loops(rates: dict, chain: list):
     for source, target in rates:
         if source == chain[-1] and target == chain[0]:
@@ -213,7 +247,7 @@ def _all_loops(rates: dict, chain: list):
             yield from _all_loops(rates, [*chain, target])
 
 
-def test_loops_are_profitable_and_touch_every_profitable_loop(spark):
+def test_every_asset_that_can_reach_a_profitable_loop_gets_one(spark):
     dice, fees = random.Random(2), {"x": 0.1, "y": 0.0, "unknown": None}
     pairs = [f"{base}/{quote}" for base, quote in combinations("ABCDEF", 2)]
     quoted = [
@@ -224,6 +258,7 @@ def test_loops_are_profitable_and_touch_every_profitable_loop(spark):
     ]
     ring = "KLMNOPQ"
     quoted += [(START, "y", f"{a}/{b}", 1.001) for a, b in zip(ring, ring[1:] + ring[0])]
+    quoted += [(START, "x", pair, 2.0) for pair in ("K/TAIL", "TAIL/END", "FAR/AWAY")]
     trades = conversions.hourly_trades(
         small_table(spark, schemas.QUOTES, [(seq, *row) for seq, row in enumerate(quoted)]),
         small_table(spark, schemas.VENUES, [(name, "map", "", fee) for name, fee in fees.items()]),
@@ -232,6 +267,7 @@ def test_loops_are_profitable_and_touch_every_profitable_loop(spark):
     for hour, source, target, rate, exchange in tuples(trades):
         rates[hour][source, target], places[hour][source, target] = rate, exchange
 
+    trades = materialize(trades, "trades")
     found = tuples(conversions.profitable_loops(trades))
     assert [assets for hour, assets, *_ in found if hour == START] == [list(ring)]
     for hour, assets, exchanges, _, profit in found:
@@ -243,6 +279,20 @@ def test_loops_are_profitable_and_touch_every_profitable_loop(spark):
         for steps in (loop for asset in "ABCDEF" for loop in _all_loops(of_hour, [asset])):
             assert math.prod(map(of_hour.get, steps)) < 1 + 1e-7 or touched[hour] & set(steps)
 
+    expected = set()
+    for hour, of_hour in rates.items():
+        loops = (loop for asset in "ABCDEFK" for loop in _all_loops(of_hour, [asset]))
+        reaching = {loop[0][0] for loop in loops if math.prod(map(of_hour.get, loop)) > 1 + 1e-9}
+        for _ in of_hour:
+            reaching |= {source for source, target in of_hour if target in reaching}
+        expected |= {(hour, asset) for asset in reaching}
+    witnessed = conversions.assets_reaching_loops(trades).collect()
+    assert sorted((row.hour_start, row.asset) for row in witnessed) == sorted(expected)
+    for row in witnessed:
+        assert (row.hour_start, row.assets, row.exchanges) in [loop[:3] for loop in found]
+        assert (row.trades_to_loop == 0) == (row.asset in row.assets)
+    assert [row.trades_to_loop for row in witnessed if row.asset == "END"] == [2]
+
 
 @pytest.mark.parametrize(
     "name",
