@@ -2,7 +2,8 @@
 
 Spark's custom-state operators give all of a key's rows to one Python call, which a hot pair or
 collector would overwhelm. Jobs whose state is no plain aggregate therefore run the batch operators
-on each micro-batch together with a few carried rows, kept as Parquet in the checkpoint.
+on each micro-batch together with a few carried rows, kept as Parquet in the checkpoint. They are
+written anew by every batch, so lasting state belongs in a keyed table instead.
 """
 
 from functools import reduce

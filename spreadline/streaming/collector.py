@@ -5,6 +5,7 @@ a later response has been seen, because then all responses up to it are in.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from spreadline import schemas
 from spreadline.defaults import POLL_INTERVAL
 from spreadline.functions.times import instant
 from spreadline.operators import collectors, messages, snapshots
+from spreadline.operators.lookups import join_spread
 from spreadline.operators.payloads import judged_entries, outcomes
 from spreadline.operators.quotes import FEED, boards, latest
 from spreadline.sources.archive import load, load_all
 from spreadline.sources.files import Location
-from spreadline.sources.folders import write_once
 from spreadline.sources.keyed_table import KeyedTable
-from spreadline.sources.scratch import staged
+from spreadline.sources.scratch import persisted, staged
+from spreadline.sources.topics import deliver
 from spreadline.streaming.carry import CarriedRows
-from spreadline.streaming.runtime import StreamRun, persisted
+from spreadline.streaming.runtime import StreamRun
 
 _REMEMBERED_QUOTE = (
     "exchange string, trading_pair string, observed_at timestamp_ntz, seq bigint, price double"
@@ -50,16 +52,26 @@ def _responses_in(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("tick_id").isNull()).drop("tick_id", "tick_at")
 
 
-def _frontier(ticks: DataFrame, response_times: DataFrame) -> tuple[Column, Column]:
-    """Which ticks are settled, and a time that no unsettled or future tick can precede.
+def _last_times(ticks: DataFrame, responses: DataFrame, earlier: dict[str, str]) -> dict[str, str]:
+    """The time of the last `tick` and `response` as ISO text, also if that was noted `earlier`."""
+    both = ticks.unionByName(responses.select("fetched_at"), allowMissingColumns=True)
+    found = zip(("tick", "response"), both.agg(F.max("tick_at"), F.max("fetched_at")).first())
+    return earlier | {name: max(at.isoformat(), earlier.get(name, "")) for name, at in found if at}
 
-    That time is null while either stream has shown nothing.
-    """
-    times = ticks.unionByName(response_times.toDF("answered_at"), allowMissingColumns=True)
-    last_tick, last_response = times.agg(F.max("tick_at"), F.max("answered_at")).first()
-    if last_tick is None or last_response is None:
-        return F.lit(False), F.lit(None).cast("timestamp_ntz")
-    return F.col("tick_at") < instant(last_response), instant(min(last_tick, last_response))
+
+def _frontier(last_times: dict[str, str]) -> tuple[Column, Column]:
+    """Which ticks are settled, and a time that no unsettled or future tick can precede."""
+    tick, response = (
+        datetime.fromisoformat(last_times[name]) if name in last_times else datetime.min
+        for name in ("tick", "response")
+    )
+    return F.col("tick_at") < instant(response), instant(min(tick, response))
+
+
+def remembered_prices(spark: SparkSession, run: StreamRun) -> KeyedTable:
+    """Each collector's last quote of every feed, among those that all coming ticks can see."""
+    schema = f"collector_id bigint, {_REMEMBERED_QUOTE}"
+    return KeyedTable(spark, f"{run.checkpoint}/prices", schema, ["collector_id", *FEED])
 
 
 def publish_snapshots(
@@ -68,55 +80,66 @@ def publish_snapshots(
     """Remember each exchange's last price, and publish snapshot messages at every tick.
 
     `catalogue_dir` holds the tables venues, read at the start, and venue_symbols and watched_pairs,
-    which every batch reads afresh. Each batch's messages appear in the `topic` folder at once and
-    only once. Unsettled ticks wait; a job that ends by running out of input publishes them last.
+    which every batch reads afresh. Each batch's messages appear in the `topic` folder at once, in
+    time order and only once, and of the prices only those that changed are written. Unsettled
+    ticks wait, also across restarts, until a later response comes or the end of input is declared.
     """
-    carried = CarriedRows(spark, run.checkpoint, f"{schemas.TICKS}, {_REMEMBERED_QUOTE}")
+    prices = remembered_prices(spark, run)
+    pending = CarriedRows(spark, run.checkpoint, f"{schemas.TICKS}, {_REMEMBERED_QUOTE}")
     Location(spark, topic).make_folder()
 
     def closing_folder(batch_id: int | None) -> str:
         return run.batch_folder(spark, f"{batch_id}-closing")
 
+    def with_remembered(quotes: DataFrame, active: DataFrame) -> DataFrame:
+        collector_ids = active.select("collector_id").distinct()
+        stored = prices.read(lambda rows: rows.join(collector_ids, "collector_id", "left_semi"))
+        marked = quotes.withColumn("is_stored", F.lit(False))
+        return marked.unionByName(stored.withColumn("is_stored", F.lit(True)))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = carried.last_batch(before=batch_id)
-        memory = carried.after(previous)
+        previous = pending.last_batch(before=batch_id)
+        held = pending.after(previous)
         if (Location(spark, topic) / closing_folder(previous)).exists():
-            memory = memory.where(F.col("tick_id").isNull())
+            held = held.where(F.col("tick_id").isNull())
         catalogues = load_all(spark, catalogue_dir, "venue_symbols", "watched_pairs")
 
-        with staged(batch, "arrivals") as arrivals:
-            waiting = _ticks_in(arrivals).unionByName(_ticks_in(memory))
-            entries, remembered = _responses_in(arrivals), _responses_in(memory)
-            times = entries.select("fetched_at").union(remembered.select("observed_at"))
-            is_settled, horizon = _frontier(waiting, times)
-            quotes = snapshots.watched_quotes(entries, *catalogues).unionByName(remembered)
-            with staged(quotes, "quotes") as known:
+        with persisted(batch):
+            waiting, entries = _ticks_in(batch).unionByName(_ticks_in(held)), _responses_in(batch)
+            last_times = _last_times(waiting, entries, prices.note())
+            is_settled, horizon = _frontier(last_times)
+            quotes = snapshots.watched_quotes(entries, *catalogues).unionByName(_responses_in(held))
+            active = batch.select("collector_id").union(held.select("collector_id"))
+            with staged(with_remembered(quotes, active), "quotes") as known:
                 taken = snapshots.at_ticks(known, waiting.where(is_settled))
-                write_once(messages.publishable(taken), topic, run.batch_folder(spark, batch_id))
-                carried.save(batch_id, _still_needed(known, horizon), waiting.where(~is_settled))
+                deliver(messages.publishable(taken), topic, run.batch_folder(spark, batch_id))
+                is_ahead = F.col("observed_at") >= horizon
+                prices.upsert(_changed(known.where(~is_ahead)), **last_times)
+                pending.save(batch_id, known.where(is_ahead), waiting.where(~is_settled))
 
     responses = run.open_folder(spark, payloads, schemas.PAYLOADS)
     judged = judged_entries(responses, load(spark, catalogue_dir, "venues"))
     _follow(judged.drop("reason", "body"), ticks, run, write_batch)
 
-    last = carried.last_batch()
-    if not run.stop.is_set() and not _ticks_in(carried.after(last)).isEmpty():
-        taken = _closing_snapshots(carried.after(last))
-        write_once(messages.publishable(taken), topic, closing_folder(last))
+    last = pending.last_batch()
+    held = pending.after(last)
+    if run.end_of_input and not run.stop.is_set() and not _ticks_in(held).isEmpty():
+        taken = _closing_snapshots(with_remembered(_responses_in(held), held), _ticks_in(held))
+        deliver(messages.publishable(taken), topic, closing_folder(last))
 
 
-def _still_needed(quotes: DataFrame, horizon: Column) -> DataFrame:
-    """The quotes after the `horizon`, and of those up to it only each feed's latest."""
-    is_ahead = F.coalesce(F.col("observed_at") > horizon, F.lit(True))
-    marked = quotes.withColumn("ahead", F.when(is_ahead, F.col("seq")))
-    return latest(marked, "collector_id", *FEED, "ahead")
+def _changed(quotes: DataFrame) -> DataFrame:
+    """Each feed's latest quote, unless that `is_stored` already."""
+    newest = F.max(F.struct("observed_at", "seq", "is_stored", "price")).alias("newest")
+    by_feed = quotes.groupBy("collector_id", *FEED).agg(newest)
+    return by_feed.select("collector_id", *FEED, "newest.*").where(~F.col("is_stored"))
 
 
-def _closing_snapshots(memory: DataFrame) -> DataFrame:
+def _closing_snapshots(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     """The snapshots of the unsettled ticks. No response is later, so all see the latest quotes."""
-    prices = latest(_responses_in(memory), "collector_id", *FEED)
-    ticks = _ticks_in(memory).withColumnRenamed("tick_at", "ts")
-    return ticks.join(boards(prices, "collector_id", "trading_pair"), "collector_id")
+    standing = boards(latest(quotes, "collector_id", *FEED), "collector_id", "trading_pair")
+    timed = ticks.withColumnRenamed("tick_at", "ts")
+    return join_spread(timed, standing, "collector_id", by=("tick_id", "trading_pair"))
 
 
 def completeness_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -140,9 +163,9 @@ def tick_completeness(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch.unionByName(carried.into(batch_id)).distinct()) as mixed:
             waiting, answers = _ticks_in(mixed), _responses_in(mixed)
-            is_settled, horizon = _frontier(waiting, answers.select("fetched_at"))
+            is_settled, horizon = _frontier(_last_times(waiting, answers, {}))
             table.upsert(collectors.tick_completeness(waiting, answers))
-            in_reach = F.coalesce(F.col("fetched_at") > horizon - POLL_INTERVAL, F.lit(True))
+            in_reach = F.col("fetched_at") > horizon - POLL_INTERVAL
             carried.save(batch_id, answers.where(in_reach), waiting.where(~is_settled))
 
     responses = run.open_folder(spark, payloads, schemas.PAYLOADS)

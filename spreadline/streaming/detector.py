@@ -1,27 +1,42 @@
 """Detect opportunities in the stream of snapshot messages, in three flavours of lateness."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadline.defaults import CACHE_THRESHOLD_PCT, DETECTION_THRESHOLD_PCT
-from spreadline.functions.times import MICROSECOND
+from spreadline.defaults import ALLOWED_LATENESS, CACHE_THRESHOLD_PCT, DETECTION_THRESHOLD_PCT
+from spreadline.functions.times import instant, interval_text, with_zone
 from spreadline.operators import cache as cache_format
 from spreadline.operators import detection, messages
-from spreadline.schemas import OPPORTUNITY_FIELDS
+from spreadline.schemas import OPPORTUNITY_FIELDS, OPPORTUNITY_KEY
 from spreadline.sources.folders import write_once
+from spreadline.sources.keyed_table import ExpiringTable
 from spreadline.sources.stores import open_cache, open_history
-from spreadline.streaming.clocks import expire_by_arrival, expire_by_event_time
+from spreadline.streaming.arrivals import Arrivals, follow_arrivals, open_rows_table
 from spreadline.streaming.progress import ProgressLog
-from spreadline.streaming.runtime import StreamRun, persisted, upserting
+from spreadline.streaming.runtime import StreamRun, upserting
 
+# A watermark starts in 1970, so it follows times that are shifted to lie after that.
+_WATERMARK_SHIFT = datetime(2001, 1, 1) - datetime.min
 
-def _counted(decoded: DataFrame, *more: Column) -> DataFrame:
-    return decoded.observe(
-        "messages",
-        F.count("*").alias("messages_read"),
-        F.count_if(~messages.is_well_formed()).alias("malformed_messages"),
-        *more,
+
+def open_pools(spark: SparkSession, run: StreamRun) -> ExpiringTable:
+    """The pools that a timely message can still change, and when each was last `fed_at`."""
+    schema = (
+        "ts timestamp_ntz, trading_pair string, buy struct<price: double, exchange: string>, "
+        "sell struct<negated_price: double, exchange: string>, fed_at timestamp_ntz"
+    )
+    return open_rows_table(spark, run, schema, OPPORTUNITY_KEY)
+
+
+def _pools(arrivals: Arrivals) -> DataFrame:
+    """The open pools with the batch's messages added, marked if that `is_fed` them."""
+    fed = arrivals.kept.dropna(subset="buy").withColumnRenamed("arrived_at", "fed_at")
+    sides = fed.select(*arrivals.open_rows.columns, F.lit(True).alias("is_fed")).unionByName(
+        arrivals.open_rows.withColumn("is_fed", F.lit(False))
     )
+    return detection.pool(sides, extras=[F.max(name).alias(name) for name in ("fed_at", "is_fed")])
 
 
 def detect(
@@ -35,62 +50,38 @@ def detect(
     threshold: float = DETECTION_THRESHOLD_PCT,
     cache_threshold: float = CACHE_THRESHOLD_PCT,
     preview_rows: int = 0,
+    keep_expired: bool = False,
 ) -> None:
     """The main job: store every spread above `threshold` in the history, then cache it.
 
     Messages of one time and pair are pooled for the minute in which more of them may arrive, and a
-    pool is written again whenever a message adds to it. Malformed and late messages go to the
-    quarantine folder, and each micro-batch gets a row in the `progress` table. All writes are
-    keyed, so a batch that fails half-way is simply redone on the next start.
-    """
-    history_table, cache_table = open_history(spark, history), open_cache(spark, cache)
-    is_finding = F.col("reject").isNull()
-    is_cached = is_finding & (F.col("profit_pct") >= cache_threshold)
-
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        with persisted(changes):
-            counts = map(F.count_if, (is_finding, is_cached, ~is_finding))
-            to_store, to_cache, to_set_aside = changes.agg(*counts).first()
-            findings = changes.where(is_finding).select(*OPPORTUNITY_FIELDS)
-            if to_store and preview_rows:
-                findings.show(preview_rows, truncate=False)
-            if to_store:
-                history_table.upsert(findings)
-            if to_cache:
-                cache_table.upsert(cache_format.records(changes.where(is_cached), F.col("fed_at")))
-            if to_set_aside:
-                rejects = changes.where(~is_finding).select("reject.*")
-                write_once(rejects, quarantine, run.batch_folder(spark, batch_id))
-
-    changes = _changed_pools(run.open_messages(spark, source), run, threshold).observe(
-        "writes",
-        F.count_if(is_finding).alias("rows_stored"),
-        F.count_if(is_cached).alias("rows_cached"),
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch)
-    run.execute(spark, writer, ProgressLog(spark, progress).record)
-
-
-def _changed_pools(stream: DataFrame, run: StreamRun, threshold: float) -> DataFrame:
-    """Pools above the threshold, with when they were last `fed_at`, and messages to `reject`.
-
-    A rejected message passes through the aggregation as a group of its own, so one query with one
-    checkpoint parses each message once for all sinks.
+    pool is written again whenever a message adds to it. Messages that are malformed, late or read
+    out of order go to the quarantine folder, and each micro-batch gets a row in the `progress`
+    table. Expired entries leave the cache, unless a cache folder is to `keep_expired` ones for an
+    audit. All writes are keyed, so a batch that fails half-way is simply redone on the next start.
     """
-    is_late = messages.is_well_formed() & ~messages.is_timely()
-    decoded = _counted(messages.decode(stream), F.count_if(is_late).alias("late_messages"))
-    reason = F.coalesce(messages.malformation(), F.lit("late")).alias("reason")
-    reject = F.when(~F.col("is_kept"), F.struct("message_id", "arrived_at", reason, "message"))
-    is_reject = F.col("reject").isNotNull()
-    sides = (
-        expire_by_arrival(detection.with_sides(decoded), run.disorder)
-        .withColumn("reject", reject)
-        .where(~F.col("is_kept") | F.col("buy").isNotNull())
-    )
-    pools = detection.pool(
-        sides, "event_time", "reject", extras=[F.max("arrived_at").alias("fed_at")]
-    )
-    return detection.with_trade(pools).where(is_reject | (F.col("profit_pct") > threshold))
+    history_table, log = open_history(spark, history), ProgressLog(spark, progress)
+    cache_table = open_cache(spark, cache, keep_expired=keep_expired)
+    is_cached = F.col("profit_pct") >= cache_threshold
+
+    def store(arrivals: Arrivals) -> DataFrame:
+        pools = arrivals.hold(_pools(arrivals).where("is_fed"))
+        findings = detection.opportunities(pools, threshold, "fed_at")
+        stored, cached, newest = findings.agg(
+            F.count("*"), F.count_if(is_cached), F.max("fed_at")
+        ).first()
+        if stored and preview_rows:
+            findings.select(*OPPORTUNITY_FIELDS).show(preview_rows, truncate=False)
+        if stored:
+            history_table.upsert(findings)
+        if cached:
+            entries = cache_format.records(findings.where(is_cached), F.col("fed_at"))
+            cache_table.upsert(entries, newest)
+        counts = arrivals.counts | {"rows_stored": stored, "rows_cached": cached}
+        log.record(run.writer_id(spark), arrivals.batch_id, arrivals.started_at, counts)
+        return pools
+
+    follow_arrivals(source, run, open_pools(spark, run), detection.with_sides, store, quarantine)
 
 
 def detect_with_watermark(
@@ -106,14 +97,22 @@ def detect_with_watermark(
     Messages a minute or more behind the newest time seen may be dropped; the `progress` table
     counts the rows that this cost.
     """
-    decoded = _counted(messages.decode(run.open_messages(spark, source)))
-    sides = detection.with_sides(decoded.where(messages.is_well_formed()))
-    pools = detection.pool(expire_by_event_time(sides.dropna(subset="buy")), "event_time")
-    changes = detection.opportunities(pools, threshold).observe(
+    decoded = messages.decode(run.open_messages(spark, source)).observe(
+        "messages",
+        F.count("*").alias("messages_read"),
+        F.count_if(~messages.is_well_formed()).alias("malformed_messages"),
+    )
+    sides = (
+        detection.with_sides(decoded.where(messages.is_well_formed()))
+        .dropna(subset="buy")
+        .withColumn("event_time", with_zone(F.col("ts") + _WATERMARK_SHIFT))
+        .withWatermark("event_time", interval_text(ALLOWED_LATENESS))
+    )
+    changes = detection.opportunities(detection.pool(sides, "event_time"), threshold).observe(
         "writes", F.count("*").alias("rows_stored")
     )
     writer = upserting(changes, open_history(spark, history))
-    run.execute(spark, writer, ProgressLog(spark, progress).record)
+    run.execute(spark, writer, ProgressLog(spark, progress).record_reports)
 
 
 def emit_final(
@@ -124,8 +123,12 @@ def emit_final(
     threshold: float = DETECTION_THRESHOLD_PCT,
 ) -> None:
     """Append each opportunity to a folder exactly once, when no timely message can change it."""
-    sides = detection.with_sides(messages.decode(run.open_messages(spark, source)))
-    kept = expire_by_arrival(sides, run.disorder, MICROSECOND).where("is_kept")
-    closed = detection.opportunities(detection.pool(kept, "event_time"), threshold)
-    writer = closed.writeStream.outputMode("append").format("parquet").option("path", output)
-    run.execute(spark, writer, emits_on_watermark=True)
+
+    def emit(arrivals: Arrivals) -> DataFrame:
+        pools = arrivals.hold(_pools(arrivals))
+        closed = pools.where(F.col("ts") < instant(arrivals.horizon))
+        folder = run.batch_folder(spark, arrivals.batch_id)
+        write_once(detection.opportunities(closed, threshold), output, folder)
+        return pools.where("is_fed")
+
+    follow_arrivals(source, run, open_pools(spark, run), detection.with_sides, emit)

@@ -9,8 +9,8 @@ from spreadline import schemas
 from spreadline.functions.times import MINUTE, bucket_start, instant
 from spreadline.operators.quotes import FEED, latest, usable
 from spreadline.sources.keyed_table import KeyedTable
-from spreadline.streaming.carry import CarriedRows
-from spreadline.streaming.runtime import StreamRun, persisted, upserting
+from spreadline.sources.scratch import persisted
+from spreadline.streaming.runtime import StreamRun, upserting
 
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -42,23 +42,31 @@ def silent_feeds(
     """Record a silence as soon as a feed is more than `patience` behind the newest quote of all.
 
     The row gets its `resumed_at` when the feed quotes again. Batches must follow `observed_at`.
+    A batch writes the state of only those feeds that quoted in it or fell silent.
     """
     table = silence_table(spark, output)
-    carried = CarriedRows(spark, run.checkpoint, f"{schemas.QUOTES}, is_reported boolean")
+    last_quotes = KeyedTable(
+        spark, f"{run.checkpoint}/feeds", f"{schemas.QUOTES}, is_reported boolean", FEED
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("is_reported", F.lit(False))
-        with persisted(_pauses(fresh.unionByName(carried.into(batch_id)), patience)) as pauses:
+        if last_quotes.has_batch(batch_id):
+            return
+        # Only a remembered quote has `is_reported`.
+        quotes = batch.unionByName(last_quotes.read(), allowMissingColumns=True)
+        with persisted(_pauses(quotes, patience)) as pauses:
             newest = pauses.agg(F.max("observed_at")).first()[0]
             if newest is None:
                 return
             is_open = F.col("resumed_at").isNull()
             is_silence = F.coalesce("resumed_at", instant(newest)) > F.col("observed_at") + patience
-            news = pauses.where(is_silence & ~(is_open & F.col("is_reported")))
+            is_known = is_open & F.col("is_reported").eqNullSafe(is_silence)
+            news = pauses.where(is_silence & ~is_known)
             table.upsert(
                 news.withColumnsRenamed({"observed_at": "last_seen_at", "price": "last_price"})
             )
-            carried.save(batch_id, pauses.where(is_open).withColumn("is_reported", is_silence))
+            changed = pauses.where(is_open & ~is_known).withColumn("is_reported", is_silence)
+            last_quotes.upsert(changed, batch=batch_id)
 
     quotes = usable(run.open_folder(spark, source, schemas.QUOTES))
     run.execute(spark, quotes.writeStream.foreachBatch(write_batch))

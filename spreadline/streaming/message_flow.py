@@ -7,46 +7,38 @@ from pyspark.sql import functions as F
 
 from spreadline.defaults import DETECTION_THRESHOLD_PCT, MIN_EXCHANGES
 from spreadline.functions.spreads import spread_pct_of
-from spreadline.functions.times import MINUTE, interval_text, without_zone
+from spreadline.functions.times import MICROSECOND, MINUTE, interval_text
 from spreadline.operators import messages
 from spreadline.operators.evaluation import evaluate_once
+from spreadline.operators.ordering import fold_all
 from spreadline.sources import topics
 from spreadline.sources.folders import write_once
 from spreadline.sources.keyed_table import KeyedTable
-from spreadline.streaming.clocks import expire_by_arrival
-from spreadline.streaming.runtime import StreamRun, upserting
+from spreadline.streaming.arrivals import Arrivals, follow_arrivals, open_rows_table
+from spreadline.streaming.runtime import StreamRun
 
 CLEAN_MESSAGES = "message_text string, ts timestamp_ntz, trading_pair string"
 
 
-def _kept(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
-    decoded = messages.decode(run.open_messages(spark, source))
-    return expire_by_arrival(decoded, run.disorder).where("is_kept")
-
-
 def dedupe_messages(spark: SparkSession, source: str, output: str, run: StreamRun) -> None:
     """Append each well-formed, timely message to a folder once, however often it is sent.
 
-    A message is remembered for as long as a timely copy can arrive. `dropDuplicates` would shuffle
-    every copy to one task, so copies are aggregated instead, which merges them before the shuffle:
-    a message is new if the first micro-batch that saw it is also the last.
+    A message's digest is remembered for as long as a timely copy can arrive. Copies within a batch
+    are merged before the shuffle, so a storm of retries is no hot key.
     """
-    seen = (
-        _kept(spark, source, run)
-        .withColumns(
-            {"message_text": F.col("message").cast("string"), "batch_time": F.current_timestamp()}
-        )
-        .groupBy("message_text", "ts", "trading_pair", "event_time")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    memory = open_rows_table(spark, run, "digest string, ts timestamp_ntz", ["digest"])
+
+    def with_text(decoded: DataFrame) -> DataFrame:
+        return decoded.withColumn("message_text", F.col("message").cast("string"))
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        if not write_once(rows, output, run.batch_folder(spark, batch_id)):
-            # A redone batch has nothing to add, but Spark saves its state only if it is computed.
-            rows.write.format("noop").mode("append").save()
+    def pass_on(arrivals: Arrivals) -> DataFrame:
+        distinct = arrivals.kept.select("message_text", "ts", "trading_pair").distinct()
+        digested = distinct.withColumn("digest", F.sha2("message_text", 256))
+        new = arrivals.hold(digested.join(arrivals.open_rows, "digest", "left_anti"))
+        write_once(new.drop("digest"), output, run.batch_folder(spark, arrivals.batch_id))
+        return new
 
-    first_copies = seen.where("is_new").drop("event_time", "is_new")
-    run.execute(spark, first_copies.writeStream.outputMode("update").foreachBatch(write_batch))
+    follow_arrivals(source, run, memory, with_text, pass_on)
 
 
 def spread_window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -68,20 +60,43 @@ def spread_windows(
     threshold: float = DETECTION_THRESHOLD_PCT,
 ) -> None:
     """Keep a table of each pair's spread over sliding windows, the still open ones included."""
-    spreads = (
-        evaluate_once(_kept(spark, source, run), usable=messages.usable_prices())
-        .where(F.size("usable") >= MIN_EXCHANGES)
-        .select("event_time", "trading_pair", spread_pct_of(F.col("usable")).alias("spread"))
-    )
-    window = F.window("event_time", interval_text(length), interval_text(slide))
-    windows = spreads.groupBy(window, "trading_pair").agg(
-        F.count("*").alias("message_count"),
-        F.count_if(F.col("spread") > threshold).alias("opportunity_count"),
-        F.avg("spread").alias("avg_spread_pct"),
-        F.max("spread").alias("max_spread_pct"),
+    table, key = spread_window_table(spark, output), ["trading_pair", "window_start", "last_at"]
+    totals = dict.fromkeys(["message_count", "opportunity_count", "total_pct"], F.sum)
+    schema = (
+        "trading_pair string, window_start timestamp_ntz, last_at timestamp_ntz, "
+        "message_count bigint, opportunity_count bigint, total_pct double, max_spread_pct double"
     )
-    changes = windows.withColumn("window_start", without_zone(F.col("window.start"))).drop("window")
-    run.execute(spark, upserting(changes, spread_window_table(spark, output)))
+    spread, usable = F.col("spread"), F.col("usable")
+
+    def with_spread(decoded: DataFrame) -> DataFrame:
+        priced = evaluate_once(decoded, usable=messages.usable_prices())
+        of_enough = F.when(F.size(usable) >= MIN_EXCHANGES, spread_pct_of(usable))
+        return priced.withColumn("spread", of_enough).drop("usable")
+
+    def update(arrivals: Arrivals) -> DataFrame:
+        window = F.window("ts", interval_text(length), interval_text(slide))
+        added = arrivals.kept.where(spread.isNotNull()).select(
+            "trading_pair",
+            window["start"].alias("window_start"),
+            (window["end"] - MICROSECOND).alias("last_at"),
+            F.lit(1).alias("message_count"),
+            (spread > threshold).cast("int").alias("opportunity_count"),
+            spread.alias("total_pct"),
+            spread.alias("max_spread_pct"),
+            F.lit(True).alias("is_changed"),
+        )
+        windows = arrivals.hold(
+            added.unionByName(arrivals.open_rows, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*fold_all(totals | {"max_spread_pct": F.max, "is_changed": F.max}))
+            .where("is_changed")
+        )
+        if not windows.isEmpty():
+            table.upsert(windows.withColumn("avg_spread_pct", F.expr("total_pct / message_count")))
+        return windows
+
+    memory = open_rows_table(spark, run, schema, key, "last_at")
+    follow_arrivals(source, run, memory, with_spread, update)
 
 
 def forward_to_kafka(spark: SparkSession, source: str, target: str, run: StreamRun) -> None:

@@ -2,29 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadline import schemas
 from spreadline.defaults import STRONG_PROFIT_PCT
-from spreadline.functions.times import SECOND, bucket_number
+from spreadline.functions.times import SECOND
 from spreadline.operators import performance, write_log
-from spreadline.operators.cooldown import in_blocks, passing
+from spreadline.operators.cooldown import COOLDOWNS, in_blocks, last_cooldowns, passing, walk
+from spreadline.operators.lookups import matching
 from spreadline.operators.opportunity_stats import ROUTE, with_finite_profit
-from spreadline.operators.ordering import BLOCK
 from spreadline.sources.folders import write_once
 from spreadline.sources.keyed_table import KeyedTable
+from spreadline.sources.scratch import persisted
 from spreadline.streaming.carry import CarriedRows
-from spreadline.streaming.runtime import StreamRun, persisted
+from spreadline.streaming.runtime import StreamRun
 
 ALERTS = (
     "ts timestamp_ntz, trading_pair string, buy_exchange string, sell_exchange string, "
     "profit_pct double, suppressed_before bigint"
 )
-_SUBTOTALS = (
-    "exchange string, buy_count bigint, sell_count bigint, "
-    "total_profit_buy double, total_profit_sell double"
-)
 
 
 def alert_with_cooldown(
@@ -37,29 +34,19 @@ def alert_with_cooldown(
 ) -> None:
     """Append an alert for strong opportunities to a folder, at most one per pair and `cooldown`.
 
-    Batches must follow `ts`. Each pair's last alert is carried into the next batch as its first
-    event, along with the number of rows that it has suppressed so far.
+    Batches must follow `ts`. A batch reads and writes the cooldowns of only its own pairs.
     """
-    carried = CarriedRows(
-        spark, run.checkpoint, "trading_pair string, ts timestamp_ntz, suppressed bigint"
-    )
+    cooldowns = KeyedTable(spark, f"{run.checkpoint}/cooldowns", COOLDOWNS, ["trading_pair"])
     shown = ("ts", *ROUTE, "profit_pct")
-    in_order = Window.partitionBy("trading_pair").orderBy("ts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = batch.unionByName(carried.into(batch_id), allowMissingColumns=True)
-        blocks = in_blocks(events, cooldown)
-        alerts = (
-            passing(blocks, cooldown)
-            .withColumn("is_new", F.col("suppressed").isNull())
-            .withColumn("suppressed", F.zeroifnull("suppressed") + F.col("suppressed_after"))
-            .withColumn("suppressed_before", F.lag("suppressed", default=0).over(in_order))
-            .withColumn("is_last", F.lead("ts").over(in_order).isNull())
-        )
-        with persisted(blocks), persisted(alerts):
-            raised = alerts.where("is_new").select(*shown, "suppressed_before")
-            write_once(raised, output, run.batch_folder(spark, batch_id))
-            carried.save(batch_id, alerts.where("is_last"))
+        if cooldowns.has_batch(batch_id):
+            return
+        with persisted(in_blocks(batch, cooldown)) as blocks:
+            running = cooldowns.read(matching(blocks.select("trading_pair").distinct()))
+            with persisted(walk(blocks, running, cooldown)) as walked:
+                write_once(passing(blocks, walked), output, run.batch_folder(spark, batch_id))
+                cooldowns.upsert(last_cooldowns(walked), batch=batch_id)
 
     opportunities = with_finite_profit(run.open_folder(spark, source, schemas.OPPORTUNITIES))
     strong = opportunities.where(F.col("profit_pct") >= min_profit).select(*shown)
@@ -68,39 +55,30 @@ def alert_with_cooldown(
 
 def report_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `exchange_report` fills."""
-    schema = f"{_SUBTOTALS}, avg_profit_buy double, avg_profit_sell double"
+    schema = (
+        "exchange string, buy_count bigint, sell_count bigint, total_profit_buy double, "
+        "total_profit_sell double, avg_profit_buy double, avg_profit_sell double"
+    )
     return KeyedTable(spark, path, schema, ["exchange"])
 
 
 def exchange_report(spark: SparkSession, source: str, output: str, run: StreamRun) -> None:
     """Keep the exchange report current from writes that come in any order and replace each other.
 
-    Subtracting a replaced profit from a running sum would leave rounding errors behind for good.
-    Instead the report is the sum of subtotals per block of time, and a batch recomputes the blocks
-    that it touches from the writes that stand in them.
+    A batch looks up only the keys that it writes, adds its winners to the totals, and takes back
+    the writes that they replace. The totals are exact, so that leaves no rounding error behind.
     """
-    standing = KeyedTable(
-        spark,
-        f"{run.checkpoint}/standing",
-        f"block bigint, {schemas.OPPORTUNITY_WRITES}",
-        ["block", *schemas.OPPORTUNITY_KEY],
-    )
-    carried = CarriedRows(spark, run.checkpoint, f"block bigint, {_SUBTOTALS}")
+    key = schemas.OPPORTUNITY_KEY
+    standing = KeyedTable(spark, f"{run.checkpoint}/standing", schemas.OPPORTUNITY_WRITES, key)
+    totals = CarriedRows(spark, run.checkpoint, performance.EXACT_TOTALS)
     report = report_table(spark, output)
-    block = bucket_number(F.col("ts"), BLOCK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_block, last_block = batch.agg(F.min("block"), F.max("block")).first()
-        touched = batch.select("block").distinct()
-        in_range = standing.read().where(F.col("block").between(first_block, last_block))
-        earlier = in_range.join(touched, "block", "left_semi")
-        winners = write_log.winning_writes(batch.unionByName(earlier)).withColumn("block", block)
-        with persisted(winners):
-            standing.upsert(winners.join(earlier, "write_id", "left_anti"))
-            recomputed = performance.subtotals(performance.contributions(winners, "block"), "block")
-            untouched = carried.into(batch_id).join(touched, "block", "left_anti")
-            carried.save(batch_id, recomputed, untouched)
-        report.replace(performance.report(carried.after(batch_id)), cluster=False)
+        with persisted(standing.read(matching(batch.select(*key), ranged="ts"))) as earlier:
+            with persisted(write_log.winning_writes(batch.unionByName(earlier))) as winners:
+                totals.save(batch_id, performance.revised(totals.into(batch_id), winners, earlier))
+                standing.upsert(winners.join(earlier, "write_id", "left_anti"))
+        report.replace(performance.exact_report(totals.after(batch_id)), cluster=False)
 
     writes = run.open_folder(spark, source, schemas.OPPORTUNITY_WRITES).where(write_log.has_key())
-    run.execute(spark, writes.withColumn("block", block).writeStream.foreachBatch(write_batch))
+    run.execute(spark, writes.writeStream.foreachBatch(write_batch))

@@ -1,52 +1,65 @@
-"""A table with one row per micro-batch, filled from Spark's own progress reports."""
+"""A table with one row per micro-batch of a detector."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from spreadline.functions.times import MILLISECOND
 from spreadline.sources.keyed_table import KeyedTable
 from spreadline.sources.literal import small_table
 
 log = logging.getLogger(__name__)
 
-# Counts that a job may `observe` under these names; they ride on the batch and cost no extra pass.
-OBSERVED = ("messages_read", "malformed_messages", "late_messages", "rows_stored", "rows_cached")
-
-_COUNTS = (*OBSERVED, "rows_dropped_by_watermark", "state_rows", "duration_ms")
+# What a job may report about a batch. A count that it leaves out is 0.
+COUNTS = (
+    "messages_read",
+    "malformed_messages",
+    "late_messages",
+    "out_of_order_messages",
+    "rows_dropped_by_watermark",
+    "rows_stored",
+    "rows_cached",
+    "duration_ms",
+)
 _SCHEMA = "query_id string, batch_id bigint, started_at timestamp_ntz, " + ", ".join(
-    f"{name} bigint" for name in _COUNTS
+    f"{name} bigint" for name in COUNTS
 )
 
 
 class ProgressLog(KeyedTable):
-    """The figures of every micro-batch. Pass `record` to `StreamRun.execute` to fill it."""
+    """The figures of every micro-batch, which are also logged. A redone batch replaces its row."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, ["query_id", "batch_id"])
 
-    def record(self, batches: Sequence[StreamingQueryProgress]) -> None:
-        """Log and store the figures of finished batches; a redone batch replaces its row."""
-        rows = [_figures(progress) for progress in batches]
+    def record(
+        self, query_id: str, batch_id: int, started_at: datetime, counts: Mapping[str, int]
+    ) -> None:
+        """Store the figures of a batch from within it, so that no crash can lose them."""
+        duration = {"duration_ms": (datetime.now(UTC) - started_at) // MILLISECOND}
+        self._store([_row(query_id, batch_id, started_at, {**counts, **duration})])
+
+    def record_reports(self, reports: Sequence[StreamingQueryProgress]) -> None:
+        """Store Spark's reports on finished batches, which alone know what a watermark dropped."""
+        self._store([_reported_row(report) for report in reports])
+
+    def _store(self, rows: list[tuple]) -> None:
         for row in rows:
             log.info("micro-batch %s", dict(zip(self.schema.names, row)))
         self.upsert(small_table(self.spark, self.schema, rows))
 
 
-def _figures(progress: StreamingQueryProgress) -> tuple:
-    observed = {
-        name: value
-        for metrics in progress.observedMetrics.values()
-        for name, value in metrics.asDict().items()
-    }
-    return (
-        str(progress.id),
-        progress.batchId,
-        datetime.fromisoformat(progress.timestamp).replace(tzinfo=None),
-        *(observed.get(name, 0) for name in OBSERVED),
-        sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-        sum(state.numRowsTotal for state in progress.stateOperators),
-        progress.batchDuration,
-    )
+def _row(query_id: str, batch_id: int, started_at: datetime, counts: Mapping[str, int]) -> tuple:
+    figures = (counts.get(name, 0) for name in COUNTS)
+    return query_id, batch_id, started_at.replace(tzinfo=None), *figures
+
+
+def _reported_row(report: StreamingQueryProgress) -> tuple:
+    dropped = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+    counts = {"rows_dropped_by_watermark": dropped, "duration_ms": report.batchDuration}
+    for observed in report.observedMetrics.values():
+        counts |= observed.asDict()
+    return _row(str(report.id), report.batchId, datetime.fromisoformat(report.timestamp), counts)

@@ -6,7 +6,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -20,6 +20,7 @@ from spreadline.session import SHUFFLE_PARTITIONS
 from spreadline.sources import topics
 from spreadline.sources.files import Location
 from spreadline.sources.keyed_table import KeyedTable
+from spreadline.sources.scratch import persisted
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,9 @@ class StreamRun:
             The checkpoint keeps the width of the first start.
         skip_backlog: On the first start, ignore the snapshot messages already in the topic.
         disorder: How far snapshot messages may be read out of arrival order, as across the
-            partitions of a Kafka topic. State is kept that much longer.
+            partitions of a Kafka topic. State is kept that much longer; messages further out of
+            order are quarantined.
+        end_of_input: Nothing more will arrive, so a job may write what it was still holding back.
         restarts: How often the job resumes by itself, five seconds after a failed batch.
         stop: Set it, from any thread, to end the job cleanly.
     """
@@ -55,8 +58,13 @@ class StreamRun:
     state_partitions: int | None = None
     skip_backlog: bool = False
     disorder: timedelta = NO_TIME
+    end_of_input: bool = False
     restarts: int = 0
-    stop: threading.Event = field(default_factory=threading.Event, init=False)
+    stop: threading.Event = field(default_factory=threading.Event)
+
+    def stage(self, name: str, stop: threading.Event | None = None) -> "StreamRun":
+        """How one of a job's several streams runs: alike, with its own checkpoint and `stop`."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}", stop=stop or threading.Event())
 
     def open_folder(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """Stream the Parquet files that arrive in a folder."""
@@ -72,31 +80,32 @@ class StreamRun:
             files_per_batch=self.files_per_batch,
         )
 
-    def batch_folder(self, spark: SparkSession, batch: int | str) -> str:
-        """A folder name that is the same when a batch is redone, and unique to this checkpoint."""
+    def writer_id(self, spark: SparkSession) -> str:
+        """A name that is unique to this checkpoint."""
         checkpoint = Location(spark, self.checkpoint)
         if not checkpoint.names("writer-*"):
             (checkpoint / f"writer-{uuid.uuid4().hex[:12]}").make_folder()
-        return f"batch={checkpoint.names('writer-*')[0]}-{batch}"
+        return checkpoint.names("writer-*")[0]
+
+    def batch_folder(self, spark: SparkSession, batch: int | str) -> str:
+        """A folder name that is the same when a batch is redone, and unique to this checkpoint."""
+        return f"batch={self.writer_id(spark)}-{batch}"
 
     def execute(
         self,
         spark: SparkSession,
         writer: DataStreamWriter,
         on_progress: ProgressHandler | None = None,
-        *,
-        emits_on_watermark: bool = False,
     ) -> None:
         """Run the job until its input ends or `stop` is set. Out of restarts, a failure raises.
 
-        Spark follows each advance of a watermark with a batch without input. Only a job that
-        `emits_on_watermark` has anything to write in it; the others expire their state in the next
-        batch with input.
+        Spark follows each advance of a watermark with a batch without input. No job here has
+        anything to write in it, so state expires in the next batch with input instead.
         """
         trigger = {"availableNow": True}
         if self.every is not None:
             trigger = {"processingTime": interval_text(self.every)}
-        settings = {_BATCHES_WITHOUT_INPUT: emits_on_watermark}
+        settings = {_BATCHES_WITHOUT_INPUT: False}
         if self.state_partitions is not None:
             settings[SHUFFLE_PARTITIONS] = self.state_partitions
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query")
@@ -172,16 +181,13 @@ def _stop_between_batches(query: StreamingQuery) -> None:
     query.stop()
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` computed while a micro-batch uses them several times."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that keeps `table` up to date with a stream of changed rows."""
-    return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        # Spark fails to cache a batch that carries its aggregation's order, so it gets its own.
+        with persisted(batch.sortWithinPartitions(1)) as rows:
+            if rows.count():
+                table.upsert(rows)
+
+    return changes.writeStream.outputMode("update").foreachBatch(write_batch)
