@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from spreadline.jobs import chain, collect, detect, maintain, serve
 from spreadline.plans import catalog
 from spreadline.session import build_session
-from spreadline.streaming import collector, detector, feeds, message_flow, opportunities
+from spreadline.streaming import collector, detector, feeds, message_flow, opportunities, system
 from spreadline.streaming.runtime import StreamRun
 
 BATCH_JOBS = {
@@ -32,6 +32,7 @@ BATCH_JOBS = {
     "compact-history": maintain.compact_history,
     "list-superseded": maintain.list_superseded,
     "apply-writes": maintain.apply_writes,
+    "refresh-history": maintain.refresh_history,
     "sweep-cache": maintain.sweep_cache,
     "repair-cache": maintain.repair_cache,
     "current": serve.current,
@@ -40,10 +41,12 @@ BATCH_JOBS = {
     "latest": serve.latest,
     "monitor": serve.monitor,
     "summary": serve.summary,
+    "overview": serve.overview,
     "health": serve.health,
 }
 
 STREAMING_JOBS = {
+    "run-all": system.run_system,
     "publish": collector.publish_snapshots,
     "tick-completeness": collector.tick_completeness,
     "detect": detector.detect,
@@ -69,6 +72,10 @@ _READERS = {datetime: (datetime.fromisoformat, "TIME"), timedelta: (seconds, "SE
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+    option = "--" + parameter.name.replace("_", "-")
+    if kind is bool:
+        parser.add_argument(option, action="store_true")
+        return
     read, placeholder = _READERS.get(kind, (kind, None))
     if parameter.default is not parameter.empty:
         fallback = {"default": parameter.default, "help": "default: %(default)s"}
@@ -76,7 +83,6 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         fallback = {"default": datetime.now(UTC), "help": "default: the present"}
     else:
         fallback = {"required": True}
-    option = "--" + parameter.name.replace("_", "-")
     parser.add_argument(option, type=read, metavar=placeholder, **fallback)
 
 
@@ -87,6 +93,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     add("--files-per-batch", type=int, metavar="N", help="most files per micro-batch and source")
     add("--state-partitions", type=int, metavar="N", help="shuffle width; fixed at the first start")
     add("--skip-backlog", action="store_true", help="at the first start, ignore earlier messages")
+    add("--end-of-input", action="store_true", help="no more will arrive; hold nothing back")
     add("--restarts", type=int, default=0, metavar="N", help="times to resume after a failed batch")
     add("--disorder", type=seconds, default="0", metavar="SECONDS", help="slack in arrival order")
 

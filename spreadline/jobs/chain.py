@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadline.defaults import DETECTION_THRESHOLD_PCT
-from spreadline.jobs import collect, detect
-from spreadline.operators import cache, performance
+from spreadline.jobs import collect
+from spreadline.operators import cache, detection, performance
 from spreadline.sources.stores import CacheTable, HistoryTable
 
 
@@ -14,15 +14,18 @@ def run_all(
 ) -> DataFrame:
     """Empty the stores, publish snapshots, detect from the published messages, and report.
 
-    `out_dir` gets the folders `topic`, `history`, `cache` and `quarantine`. Each stage reads what
-    the one before has written, and an error in any of them ends the run.
+    `out_dir` gets the folders `topic`, `history` and `cache`. Each stage reads what the one before
+    has written, and an error in any of them ends the run.
     """
-    topic, history_path = f"{out_dir}/topic", f"{out_dir}/history"
-    history, cache_table = HistoryTable(spark, history_path), CacheTable(spark, f"{out_dir}/cache")
+    history = HistoryTable(spark, f"{out_dir}/history")
+    cache_table = CacheTable(spark, f"{out_dir}/cache")
     history.reset()
     cache_table.reset()
 
-    collect.publish(spark, data_dir, topic)
-    findings = detect.backfill(spark, topic, history_path, f"{out_dir}/quarantine", threshold)
-    cache_table.upsert(cache.records(findings.where(cache.is_worth_caching()), F.col("ts")))
-    return performance.overall(history.opportunities())
+    published = collect.publish(spark, data_dir, f"{out_dir}/topic")
+    sent = published.select("message_id", "arrived_at", "message")
+    history.replace(detection.per_pool(sent, threshold), cluster=False)
+    stored = history.opportunities()
+    entries = cache.records(stored.where(cache.is_worth_caching()), F.col("ts"))
+    cache_table.replace(entries, cluster=False)
+    return performance.overall(stored)

@@ -13,11 +13,15 @@ def _judged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _set_aside(entries: DataFrame, quarantine: str) -> DataFrame:
-    return append_new(payloads.rejects(entries), quarantine, ["payload_id", "entry_no"])
+    rejects = payloads.rejects(entries)
+    return append_new(rejects, quarantine, ["payload_id", "entry_no"], "fetched_at")
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
-    """Add unreadable responses and bad entries, with reason and body, to a quarantine folder."""
+    """Add unreadable responses and bad entries to a quarantine folder, each with its reason.
+
+    A response's body is kept with the first of its rows.
+    """
     return _set_aside(_judged_entries(spark, data_dir), quarantine)
 
 
@@ -26,13 +30,14 @@ def normalize(spark: SparkSession, data_dir: str, quotes: str, quarantine: str)
     entries = materialize(_judged_entries(spark, data_dir), "entries")
     _set_aside(entries, quarantine)
     found = payloads.quotes(entries, load(spark, data_dir, "venue_symbols")).drop("raw_symbol")
-    return append_new(found, quotes, ["payload_id", "trading_pair"])
+    return append_new(found, quotes, ["payload_id", "trading_pair"], "observed_at")
 
 
 def publish(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """Add a snapshot message for every tick and watched pair to a topic folder."""
+    """Add a snapshot message for every tick and watched pair to a topic folder, in time order."""
     catalogues = load_all(spark, data_dir, "venue_symbols", "watched_pairs")
     watched = snapshots.watched_quotes(_judged_entries(spark, data_dir), *catalogues)
     quotes = materialize(watched, "quotes")
     taken = snapshots.at_ticks(quotes, load(spark, data_dir, "poll_ticks"))
-    return append_new(messages.publishable(taken), topic, ["tick_id", "trading_pair"])
+    published = messages.publishable(taken)
+    return append_new(published, topic, ["tick_id", "trading_pair"], "arrived_at", in_order=True)

@@ -20,12 +20,13 @@ def _archived(spark: SparkSession, source: str) -> DataFrame:
 def unpack_prices(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Add one typed row per exchange price of every well-formed message to a table."""
     entries = messages.price_entries(_archived(spark, source))
-    return append_new(entries, output, ["message_id", "exchange"])
+    return append_new(entries, output, ["message_id", "exchange"], "ts")
 
 
 def quarantine_messages(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Add the messages that detection cannot use in full, with their bytes, to a quarantine."""
-    return append_new(messages.rejects(_archived(spark, source)), quarantine, ["message_id"])
+    rejects = messages.rejects(_archived(spark, source))
+    return append_new(rejects, quarantine, ["message_id"], "arrived_at")
 
 
 def backfill(
@@ -48,7 +49,7 @@ def backfill(
     )
     reject = ("message_id", "arrived_at", "reason", "message")
     judged = materialize(judged.select(*reject, "ts", "trading_pair", "buy", "sell"), "judged")
-    append_new(judged.where(is_malformed).select(*reject), quarantine, ["message_id"])
+    append_new(judged.where(is_malformed).select(*reject), quarantine, ["message_id"], "arrived_at")
 
     table, key = open_history(spark, history), list(schemas.OPPORTUNITY_KEY)
     row = F.struct(*schemas.OPPORTUNITY_FIELDS)

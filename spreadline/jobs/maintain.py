@@ -9,34 +9,47 @@ from spreadline import schemas
 from spreadline.defaults import CACHE_TTL
 from spreadline.operators import cache as cache_format
 from spreadline.operators import write_log
+from spreadline.operators.lookups import matching
+from spreadline.sources.archive import read_table
+from spreadline.sources.connectors import ExternalHistory
 from spreadline.sources.folders import append_new
 from spreadline.sources.keyed_table import superseded_folders
 from spreadline.sources.literal import small_table
 from spreadline.sources.scratch import materialize
-from spreadline.sources.stores import CacheTable, HistoryTable, read_cache, read_history
+from spreadline.sources.stores import CacheTable, open_cache, open_history, read_cache, read_history
 
 
 def rebuild_history(spark: SparkSession, source: str, history: str) -> None:
-    """Drop the history table and create it anew from `source`, clustered by day and pair.
+    """Drop the history table and create it anew from `source`, clustered by pair and time.
 
     If a key is missing or repeated this raises ValueError and leaves the earlier table as it is.
     """
-    rows = read_history(spark, source)
+    table, rows = open_history(spark, history), _to_load(spark, source)
     keys = rows.groupBy(*schemas.OPPORTUNITY_KEY).count()
     bad = keys.where(~write_log.has_key() | (F.col("count") > 1)).first()
     if bad is not None:
         raise ValueError(f"pair and time must be filled and unique together, but found {bad}")
-    HistoryTable(spark, history).replace(rows)
+    table.replace(rows)
 
 
 def copy_history(spark: SparkSession, source: str, history: str) -> None:
     """Start a history table as a copy of a sound one, without checking or reshuffling it."""
-    HistoryTable(spark, history).replace(read_history(spark, source), cluster=False)
+    open_history(spark, history).replace(_to_load(spark, source), cluster=False)
+
+
+def _to_load(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of `source`; an external one is copied, as it may be the table about to go."""
+    rows = read_history(spark, source)
+    is_external = isinstance(open_history(spark, source), ExternalHistory)
+    return materialize(rows, "source") if is_external else rows
 
 
 def compact_history(spark: SparkSession, history: str) -> None:
     """Fold all upserts into one copy clustered by day and pair, which is the fastest to read."""
-    HistoryTable(spark, history).compact()
+    table = open_history(spark, history)
+    if isinstance(table, ExternalHistory):
+        raise ValueError(f"only a history folder needs compacting, not {history}")
+    table.compact()
 
 
 def list_superseded(spark: SparkSession, table: str) -> DataFrame:
@@ -47,13 +60,16 @@ def list_superseded(spark: SparkSession, table: str) -> DataFrame:
 def apply_writes(spark: SparkSession, source: str, history: str, quarantine: str) -> DataFrame:
     """Apply a log of batch writes to the history table and return the table as read back.
 
-    A key's write with the greatest batch and write number wins, also against writes applied by
-    earlier runs, so replaying any part of the log changes nothing. Keyless writes are quarantined.
+    A key's write with the greatest batch and write number wins. A history folder keeps these
+    numbers, so replaying any part of the log changes nothing; an external table does not, so give
+    it its logs in order. Keyless writes are quarantined.
     """
-    writes = spark.read.schema(schemas.OPPORTUNITY_WRITES).parquet(source)
-    append_new(writes.where(~write_log.has_key()).distinct(), quarantine, ["write_id"])
+    table, key = open_history(spark, history), list(schemas.OPPORTUNITY_KEY)
+    writes = _keyed_writes(spark, source, quarantine)
+    if isinstance(table, ExternalHistory):
+        table.upsert(write_log.winning_writes(writes))
+        return table.opportunities().withColumn("last_batch_id", F.lit(None).cast("long"))
 
-    table, key = HistoryTable(spark, history), list(schemas.OPPORTUNITY_KEY)
     number = F.struct("batch_id", "write_id")
     # Only a row from one of the log's batches or a later one can beat a write in the log.
     (first_batch,) = writes.agg(F.min("batch_id")).first()
@@ -65,20 +81,47 @@ def apply_writes(spark: SparkSession, source: str, history: str, quarantine: str
     return table.read().select(*schemas.OPPORTUNITY_FIELDS, last_batch_id)
 
 
+def refresh_history(
+    spark: SparkSession, source: str, writes: str, history: str, quarantine: str
+) -> DataFrame:
+    """Recreate the history from `source`, apply the log of `writes`, and list what they changed.
+
+    The keys that the log names are read back from the table before and after, and compared.
+    """
+    table = open_history(spark, history)
+    winners = write_log.winning_writes(_keyed_writes(spark, writes, quarantine))
+    winners = materialize(winners, "winners")
+    rebuild_history(spark, source, history)
+
+    touched = matching(winners.select(*schemas.OPPORTUNITY_KEY))
+    before = materialize(touched(table.opportunities()), "before")
+    table.upsert(winners)
+    return write_log.changes(before, touched(table.opportunities()))
+
+
+def _keyed_writes(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+    writes = read_table(spark, source, "opportunity_writes")
+    append_new(writes.where(~write_log.has_key()).distinct(), quarantine, ["write_id"], "ts")
+    return writes.where(write_log.has_key())
+
+
 def sweep_cache(spark: SparkSession, source: str, cache: str, now: datetime) -> DataFrame:
     """Rewrite `cache` with only the entries of `source`, which may be itself, live at `now`.
 
     Returns every key written so far, live or not.
     """
+    table = open_cache(spark, cache)
+    if not isinstance(table, CacheTable):
+        raise ValueError(f"only a cache folder needs sweeping; {cache} expires entries by itself")
     swept = materialize(cache_format.sweep(read_cache(spark, source), now), "swept")
-    CacheTable(spark, cache).replace(swept.where("is_live"), cluster=False)
+    table.replace(swept.where("is_live"), cluster=False)
     return swept
 
 
 def repair_cache(spark: SparkSession, cache: str, history: str, now: datetime) -> DataFrame:
     """Cache again the stored rows of the last hour that the cache lacks; return the new records."""
-    table = CacheTable(spark, cache)
+    store = open_cache(spark, cache)
     recent = read_history(spark, history, CACHE_TTL, now)
-    missing = materialize(cache_format.missing_records(table.read(), recent, now), "missing")
-    table.upsert(missing)
+    missing = materialize(cache_format.missing_records(store.writes(now), recent, now), "missing")
+    store.upsert(missing)
     return cache_format.describe(missing)

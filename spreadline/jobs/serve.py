@@ -1,15 +1,29 @@
 """The read side: questions about the two stores as of `now`."""
 
-from datetime import datetime
+import logging
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spreadline import defaults
-from spreadline.functions.times import HOUR
+from spreadline.functions.times import DAY, HOUR, as_utc, within_last
 from spreadline.operators import performance as exchange_report
 from spreadline.operators import serving
+from spreadline.sources.literal import small_table
+from spreadline.sources.scratch import materialize
 from spreadline.sources.stores import read_cache, read_history
 
+log = logging.getLogger(__name__)
+
+_HEALTH = (
+    "store string, rows_last_hour bigint, newest_at timestamp_ntz, age_seconds double, "
+    "is_healthy boolean, problem string"
+)
+
 
 def current(
     spark: SparkSession,
@@ -19,7 +33,7 @@ def current(
     pair: str | None = None,
 ) -> DataFrame:
     """List the live cached opportunities, of all pairs or of one; `pair` may hold `*` and `?`."""
-    entries = read_cache(spark, cache)
+    entries = read_cache(spark, cache, now)
     if pair and {"*", "?"} & set(pair):
         return serving.current_by_pattern(entries, now, pair, min_profit)
     return serving.current(entries, now, min_profit, pair)
@@ -47,7 +61,7 @@ def performance(
 
 def latest(spark: SparkSession, cache: str, history: str, now: datetime) -> DataFrame:
     """Find each stored pair's latest opportunity, in the cache first."""
-    return serving.latest_per_pair(read_cache(spark, cache), read_history(spark, history), now)
+    return serving.latest_per_pair(read_cache(spark, cache, now), read_history(spark, history), now)
 
 
 def monitor(spark: SparkSession, cache: str, history: str, now: datetime) -> DataFrame:
@@ -60,6 +74,44 @@ def summary(spark: SparkSession, cache: str, history: str, now: datetime) -> Dat
     return serving.summary(latest(spark, cache, history, now))
 
 
-def health(spark: SparkSession, cache: str, history: str, now: datetime) -> DataFrame:
-    """Check that both stores can be read and were fed within the last minute."""
-    return serving.health(read_cache(spark, cache), read_history(spark, history), now)
+def overview(spark: SparkSession, cache: str, history: str, now: datetime) -> DataFrame:
+    """Show each pair's latest opportunity, count its stored and current ones; log a summary."""
+    shown = materialize(latest(spark, cache, history, now), "latest")
+    log.info("monitor %s", serving.summary(shown).first().asDict())
+    return serving.overview(shown, read_history(spark, history), current(spark, cache, now))
+
+
+def health(
+    spark: SparkSession,
+    cache: str,
+    history: str,
+    now: datetime,
+    max_age: timedelta = defaults.ALLOWED_LATENESS,
+) -> DataFrame:
+    """Check that each store can be read and was fed within `max_age`; name its `problem` if not."""
+    now = as_utc(now)
+
+    def cache_times(period: timedelta) -> DataFrame:
+        times = read_cache(spark, cache).select("cached_at")
+        return times.where(within_last(F.col("cached_at"), period, now))
+
+    def history_times(period: timedelta) -> DataFrame:
+        return read_history(spark, history, period, now).select("ts")
+
+    stores = {"cache": cache_times, "history": history_times}
+    rows = [(store, *_freshness(times, now, max_age)) for store, times in stores.items()]
+    return small_table(spark, _HEALTH, rows)
+
+
+def _freshness(times: Callable[[timedelta], DataFrame], now: datetime, max_age: timedelta) -> tuple:
+    """Look for a store's newest write in the last hour, and further back only if there is none."""
+    for period in (HOUR, DAY, 32 * DAY, now - datetime.min):
+        try:
+            count, newest = times(period).toDF("at").agg(F.count("*"), F.max("at")).first()
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            return None, None, None, False, f"unreadable: {str(error).strip().splitlines()[0]}"
+        if newest is not None:
+            age, last_hour = now - newest, count if period == HOUR else 0
+            problem = None if age < max_age else "stale"
+            return last_hour, newest, age.total_seconds(), problem is None, problem
+    return 0, None, None, False, "empty"

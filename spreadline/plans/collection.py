@@ -39,7 +39,7 @@ def normalize_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
 def payload_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantined responses (entry 0) and entries, each with its reason."""
     (quarantine,) = outputs(spark, out_dir, "quarantine")
-    return collect.quarantine_payloads(spark, data_dir, quarantine).drop("body")
+    return collect.quarantine_payloads(spark, data_dir, quarantine).drop("fetched_at", "body")
 
 
 def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

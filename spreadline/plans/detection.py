@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadline.jobs import detect, maintain
-from spreadline.operators import detection, message_audits
+from spreadline.operators import detection, message_audits, what_if
 from spreadline.plans.settings import outputs
 from spreadline.sources.archive import load, table_path
 
@@ -63,6 +63,11 @@ def profit_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_audits.threshold_sweep(load(spark, data_dir, _MESSAGES))
 
 
+def exchange_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opportunities and profit that detection would lose without each exchange."""
+    return what_if.removal_impact(load(spark, data_dir, _MESSAGES))
+
+
 def execution_delay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each opportunity was still worth when orders could arrive, two seconds later."""
     return message_audits.delayed_execution(load(spark, data_dir, _MESSAGES))

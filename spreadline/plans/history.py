@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadline.models import pair_clusters, survival
-from spreadline.operators import opportunity_stats, performance, sketches
+from spreadline.operators import opportunity_stats, performance, sketches, what_if
 from spreadline.plans.settings import TRAIN_BEFORE, outputs
 from spreadline.sources.archive import load, load_all
 
@@ -42,6 +42,11 @@ def net_profit_after_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity_stats.after_fees(*load_all(spark, data_dir, _HISTORY, "venues"))
 
 
+def backtest_exchange_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each exchange account receives, pays and needs if strong opportunities are traded."""
+    return what_if.balances(what_if.movements(*load_all(spark, data_dir, _HISTORY, "venues")))
+
+
 def rolling_profit_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity against its pair's last five minutes, to tell spikes from standing gaps."""
     return opportunity_stats.against_baseline(load(spark, data_dir, _HISTORY))

@@ -89,9 +89,12 @@ def best_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profitable_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, loops through pairs and exchanges that gain after fees, with where to trade."""
+    """Every hour and asset that can reach a loop of trades that gains after fees, with one loop.
+
+    Loops of any length count. There can be exponentially many, so they are not all listed.
+    """
     trades = conversions.hourly_trades(*load_all(spark, data_dir, _QUOTES, "venues"))
-    return conversions.profitable_loops(trades)
+    return conversions.assets_reaching_loops(trades)
 
 
 def exchange_price_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

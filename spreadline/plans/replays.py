@@ -4,21 +4,30 @@ Each query runs its job to the end of the recording and returns what the job's s
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadline import schemas
-from spreadline.functions.times import instant, time_text
+from spreadline.functions.times import DAY, HOUR, instant, time_text
+from spreadline.jobs import serve
 from spreadline.jobs.maintain import copy_history
 from spreadline.operators import cache, messages
-from spreadline.plans.settings import FIRST_START, PLANNED_STOP, outputs
+from spreadline.plans.settings import AS_OF, FIRST_START, PLANNED_STOP, outputs
 from spreadline.sources.archive import table_path
 from spreadline.sources.folders import read_folder
-from spreadline.sources.replay import batch_count, files_per_batch, replay
+from spreadline.sources.replay import (
+    ARRIVAL_ORDER,
+    batch_count,
+    files_per_batch,
+    replay,
+    replay_by_span,
+)
 from spreadline.sources.scratch import scratch_folder, temporary_folder
-from spreadline.sources.stores import CacheTable, HistoryTable
-from spreadline.streaming import collector, detector, feeds, message_flow, opportunities
+from spreadline.sources.stores import STAND_IN, CacheTable, HistoryTable
+from spreadline.streaming import collector, detector, feeds, message_flow, opportunities, system
 from spreadline.streaming.progress import ProgressLog
 from spreadline.streaming.runtime import StreamRun
 
@@ -27,20 +36,20 @@ _COLLECTED = ("venue_payloads", "poll_ticks")
 _DETECTOR_SINKS = ("history", "cache", "quarantine", "progress")
 
 
-def _new_run(spark: SparkSession, skip_backlog: bool = False) -> StreamRun:
-    width = files_per_batch(spark)
-    return StreamRun(
-        scratch_folder(spark, "checkpoint"),
-        files_per_batch=width,
-        state_partitions=width,
-        skip_backlog=skip_backlog,
-    )
+def _new_run(spark: SparkSession, **options) -> StreamRun:
+    checkpoint, width = scratch_folder(spark, "checkpoint"), files_per_batch(spark)
+    return StreamRun(checkpoint, files_per_batch=width, state_partitions=width, **options)
 
 
 def _play(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], job: Callable, *paths: str
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    job: Callable,
+    *paths: str,
+    until: datetime | None = None,
 ) -> None:
-    """Run `job` on one topic per table, followed by its other `paths`.
+    """Run `job` on one topic per table, followed by its other `paths`; all rows, or up `until`.
 
     All tables get as many batches as the first needs, so that none runs far ahead of another.
     """
@@ -48,30 +57,60 @@ def _play(
     with temporary_folder(spark, "topics") as folder:
         topics = [f"{folder}/{table}" for table in tables]
         for table, topic in zip(tables, topics):
-            replay(spark, data_dir, table, topic, batches)
-        job(spark, *topics, *paths, _new_run(spark))
+            only = None if until is None else F.col(ARRIVAL_ORDER[table][0]) <= instant(until)
+            replay(spark, data_dir, table, topic, batches, only=only)
+        job(spark, *topics, *paths, _new_run(spark, end_of_input=True))
 
 
-def _play_detector(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    sinks = outputs(spark, None, *_DETECTOR_SINKS)
-    _play(spark, data_dir, [_MESSAGES], detector.detect, *sinks)
-    return dict(zip(_DETECTOR_SINKS, sinks))
+def _play_by_span(
+    spark: SparkSession, data_dir: str, span: timedelta, job: Callable, *paths: str
+) -> None:
+    """Run a job whose result shows where its batches end, on the messages of one `span` each."""
+    with temporary_folder(spark, "topic") as topic:
+        replay_by_span(spark, data_dir, _MESSAGES, topic, span)
+        job(spark, topic, *paths, _new_run(spark))
 
 
 def stream_detect_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table that the streaming detector fills from the timely snapshot messages."""
-    return HistoryTable(spark, _play_detector(spark, data_dir)["history"]).opportunities()
+    history, *other_sinks = outputs(spark, None, *_DETECTOR_SINKS)
+    _play(spark, data_dir, [_MESSAGES], detector.detect, history, *other_sinks)
+    return HistoryTable(spark, history).opportunities()
 
 
 def stream_cache_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cache records that the streaming detector writes, each with its expiry."""
-    return cache.describe(CacheTable(spark, _play_detector(spark, data_dir)["cache"]).read())
+    """The cache records that the streaming detector writes, expired or not, with their expiry."""
+    history, records, *other_sinks = outputs(spark, None, *_DETECTOR_SINKS)
+    job = partial(detector.detect, keep_expired=True)
+    _play(spark, data_dir, [_MESSAGES], job, history, records, *other_sinks)
+    return cache.describe(CacheTable(spark, records).read())
+
+
+def stream_batch_progress(
+    spark: SparkSession, data_dir: str, batch_span: timedelta = DAY
+) -> DataFrame:
+    """Per micro-batch of the detector: messages read and set aside, rows stored and cached.
 
+    Each micro-batch holds the arrivals of one `batch_span`.
+    """
+    *other_sinks, progress = outputs(spark, None, *_DETECTOR_SINKS)
+    _play_by_span(spark, data_dir, batch_span, detector.detect, *other_sinks, progress)
+    logged = ProgressLog(spark, progress).read()
+    return logged.drop("query_id", "started_at", "duration_ms", "rows_dropped_by_watermark")
+
+
+def stream_payloads_to_monitor(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """What the monitor shows of each pair once collector and detector have streamed up to `now`.
 
-def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch of the detector: messages read and dropped, rows stored and cached."""
-    logged = ProgressLog(spark, _play_detector(spark, data_dir)["progress"]).read()
-    return logged.drop("query_id", "started_at", "duration_ms")
+    The history is a folder, and a stand-in takes the place of the key-value cache.
+    """
+    history, cache_folder, out_dir = outputs(spark, None, "history", "cache", "system")
+    address = STAND_IN + cache_folder
+    paths = data_dir, history, address, out_dir
+    _play(spark, data_dir, _COLLECTED, system.run_system, *paths, until=now)
+    return serve.overview(spark, address, history, now)
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,19 +125,25 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run, batches = _new_run(spark, skip_backlog=True), batch_count(spark, data_dir, _MESSAGES) // 2
     started, stopped = (F.col("arrived_at") >= instant(at) for at in (FIRST_START, PLANNED_STOP))
     with temporary_folder(spark, "topic") as topic:
-        replay(spark, data_dir, _MESSAGES, topic, batches, only=~started)
-        # Subscribing now fixes the job's position at the end of the backlog.
-        run.open_messages(spark, topic)
-        for arrivals in (started & ~stopped, stopped):
+        for arrivals in (~started, started & ~stopped, stopped):
             replay(spark, data_dir, _MESSAGES, topic, batches, only=arrivals)
             detector.detect(spark, topic, history, *other_sinks, run)
     return HistoryTable(spark, history).opportunities()
 
 
-def stream_detect_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opportunities found under a one-minute event-time watermark."""
-    history, progress = outputs(spark, None, "history", "progress")
-    _play(spark, data_dir, [_MESSAGES], detector.detect_with_watermark, history, progress)
+def stream_detect_with_watermark(
+    spark: SparkSession,
+    data_dir: str,
+    batch_span: timedelta = 2 * HOUR,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The opportunities found under a one-minute event-time watermark.
+
+    A watermark moves only between micro-batches, each of which holds the arrivals of one
+    `batch_span`. The `progress` table in `out_dir` counts the rows that were dropped.
+    """
+    history, progress = outputs(spark, out_dir, "history", "progress")
+    _play_by_span(spark, data_dir, batch_span, detector.detect_with_watermark, history, progress)
     return HistoryTable(spark, history).opportunities()
 
 
@@ -106,7 +151,7 @@ def stream_final_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opportunities that no timely message can change any more, each emitted once."""
     output = scratch_folder(spark, "final")
     _play(spark, data_dir, [_MESSAGES], detector.emit_final, output)
-    return spark.read.schema(schemas.OPPORTUNITIES).parquet(output)
+    return read_folder(spark, output, schemas.OPPORTUNITIES)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from spreadline.jobs import maintain
 from spreadline.operators import cache, opportunity_stats, write_log
 from spreadline.plans.settings import AS_OF, outputs
 from spreadline.sources.archive import load, load_all, table_path
-from spreadline.sources.stores import read_history
+from spreadline.sources.stores import STAND_IN, read_history
 
 _HISTORY, _WRITES, _CACHE = "stored_opportunities", "opportunity_writes", "cache_writes"
 
@@ -31,6 +31,18 @@ def upsert_opportunity_store(
     return maintain.apply_writes(spark, table_path(data_dir, _WRITES), history, quarantine)
 
 
+def maintain_external_history(
+    spark: SparkSession, data_dir: str, address: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """What the pending writes change in an external history table that was recreated and loaded.
+
+    The table at `address` is dropped. Without an address, a stand-in takes its place.
+    """
+    stand_in, quarantine = outputs(spark, out_dir, "external", "quarantine")
+    sources = table_path(data_dir, _HISTORY), table_path(data_dir, _WRITES)
+    return maintain.refresh_history(spark, *sources, address or STAND_IN + stand_in, quarantine)
+
+
 def write_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each micro-batch wrote, replayed, lost and found worth caching."""
     return write_log.batch_metrics(load(spark, data_dir, _WRITES))
