@@ -2,37 +2,68 @@
 
 import json
 from datetime import UTC
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from spreadline import schemas
 from spreadline.functions.times import HOUR
+from spreadline.jobs import maintain, serve
 from spreadline.operators import cache
+from spreadline.plans import storage
 from spreadline.sources import connectors, topics
 from spreadline.sources.literal import small_table
-from spreadline.sources.stores import open_cache, open_history, read_history
-from tests.support import assert_same_rows, at, opportunity, plan_of, tuples
+from spreadline.sources.stores import STAND_IN, open_cache, open_history, read_history
+from spreadline.streaming import detector
+from spreadline.streaming.runtime import StreamRun
+from tests.support import assert_same_rows, at, message, opportunity, plan_of, tuples, write_rows
 
 REDIS_STAND_IN = '''
-import contextlib, json, pathlib, uuid
+import contextlib, fnmatch, json, pathlib, time
 
 class Client:
     def __init__(self, folder):
-        self.folder, self.queued = folder, []
+        self.folder, self.queued, self.answers = folder, [], []
+        trips = [json.loads(file.read_text()) for file in sorted(folder.glob("*.json"))]
+        latest = {name: (value.encode(), pxat) for trip in trips for name, value, pxat in trip}
+        self.held = {name: entry for name, entry in latest.items() if entry[1] > 1}
     def pipeline(self, transaction):
         return self
+    def scan_iter(self, match, count):
+        return (name.encode() for name in fnmatch.filter([*self.held, *self.held], match))
     def set(self, name, value, pxat):
         self.queued.append([name, value, pxat])
+    def get(self, name):
+        self.answers.append(self.held.get(name, (None, -2))[0])
+        return self
+    def pexpiretime(self, name):
+        self.answers.append(self.held.get(name, (None, -2))[1])
     def execute(self):
-        (self.folder / f"{uuid.uuid4().hex}.json").write_text(json.dumps(self.queued))
-        self.queued = []
+        if self.queued:
+            draft = self.folder / f"{time.time_ns()}.draft"
+            draft.write_text(json.dumps(self.queued))
+            draft.rename(draft.with_suffix(".json"))
+        answers, self.queued, self.answers = self.answers, [], []
+        return answers
 
 def from_url(url):
     return contextlib.nullcontext(Client(pathlib.Path(url.partition("folder=")[2])))
 '''
 
 
+@pytest.fixture(scope="module")
+def redis_package(spark, tmp_path_factory):
+    module = tmp_path_factory.mktemp("packages") / "redis.py"
+    module.write_text(REDIS_STAND_IN)
+    spark.sparkContext.addPyFile(str(module))
+
+
+@pytest.fixture
+def redis(redis_package, tmp_path):
+    return f"redis://cache.example/0?folder={tmp_path}"
+
+
 def test_kafka_addresses_become_options():
     assert topics.kafka_options("kafka://a:1,b:2/prices?maxOffsetsPerTrigger=9", "subscribe") == {
         "kafka.bootstrap.servers": "a:1,b:2",
@@ -66,13 +97,11 @@ def test_history_round_trips_through_the_cassandra_layout(spark, tmp_path, monke
     assert "GreaterThan(timestamp" in plan_of(recent)
 
 
-def test_executors_send_cache_entries_to_redis_in_batches(spark, tmp_path):
-    (tmp_path / "redis.py").write_text(REDIS_STAND_IN)
-    spark.sparkContext.addPyFile(str(tmp_path / "redis.py"))
+def test_executors_send_cache_entries_to_redis_in_batches(spark, redis, tmp_path):
     count = connectors.REDIS_COMMANDS_PER_TRIP + 5
     rows = small_table(spark, schemas.OPPORTUNITIES, map(opportunity, range(count)))
     records = cache.records(rows, F.col("ts"))
-    open_cache(spark, f"redis://cache.example/0?folder={tmp_path}").upsert(records)
+    open_cache(spark, redis).upsert(records)
 
     trips = [json.loads(file.read_text()) for file in tmp_path.glob("*.json")]
     assert sorted(map(len, trips)) == [5, connectors.REDIS_COMMANDS_PER_TRIP]
@@ -80,3 +109,53 @@ def test_executors_send_cache_entries_to_redis_in_batches(spark, tmp_path):
         [key, payload, (cached_at + HOUR).replace(tzinfo=UTC).timestamp() * 1000]
         for key, payload, cached_at in sorted(tuples(records))
     ]
+
+
+def test_the_read_side_serves_what_the_detector_wrote_to_redis(spark, redis, tmp_path):
+    sent = [(n, at(n + 1), message(n, {"x": 100, "y": 101 + n})) for n in range(2)]
+    source = write_rows(tmp_path / "messages.parquet", schemas.MESSAGES, sent)
+    history, *others, checkpoint = (f"{tmp_path}/{name}" for name in "hqpc")
+    detector.detect(spark, source, history, redis, *others, StreamRun(checkpoint))
+
+    current = serve.current(spark, redis, at(3601)).select("ts", "profit_pct")
+    assert tuples(current) == [(at(1), 2.0)]
+    assert tuples(serve.latest(spark, redis, history, at(9)).select("origin")) == [("cache",)]
+    assert tuples(serve.health(spark, redis, history, at(9)).select("is_healthy")) == [(True,)] * 2
+    open_cache(spark, redis).reset()
+    assert maintain.repair_cache(spark, redis, history, at(9)).count() == 2
+
+
+def test_a_cassandra_table_is_recreated_with_its_columns_and_key():
+    session = Mock()
+    connectors.CassandraHistory(session, "cassandra://db.example/spreads/history").reset()
+    drop, create = (call.args[0] for call in session.sql.call_args_list)
+    assert drop.startswith("DROP TABLE IF EXISTS") and drop.endswith(".`spreads`.`history`")
+    assert connectors.EXTERNAL_COLUMNS in create
+    assert "PARTITIONED BY (trading_pair)" in create and "timestamp.desc" in create
+
+
+def test_external_upkeep_starts_afresh_each_time(spark, awkward, tmp_path):
+    address = f"{STAND_IN}{tmp_path}/external"
+    with pytest.raises(ValueError, match="no history table"):
+        read_history(spark, address)
+    first, second = (
+        tuples(storage.maintain_external_history(spark, awkward, address, str(tmp_path)))
+        for _ in range(2)
+    )
+    assert_same_rows(second, first)
+    keyless = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert keyless.count() == keyless.select("write_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("address", ["mongodb://db.example/h", "redis://r", "cassandra://db/only"])
+def test_an_unsupported_history_is_refused_before_any_change(spark, awkward, tmp_path, address):
+    with pytest.raises(ValueError, match="cassandra://"):
+        storage.maintain_external_history(spark, awkward, address, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_upkeep_of_folders_refuses_stores_that_do_their_own(spark):
+    with pytest.raises(ValueError, match="only a history folder"):
+        maintain.compact_history(spark, "cassandra://db.example/spreads/history")
+    with pytest.raises(ValueError, match="only a cache folder"):
+        maintain.sweep_cache(spark, "redis://cache.example", "redis://cache.example", at(0))

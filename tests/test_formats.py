@@ -100,13 +100,26 @@ def test_a_bad_entry_costs_no_other_its_quote(spark):
     ]
 
 
+def test_a_body_is_quarantined_once_however_many_entries_are_bad(spark):
+    body = json.dumps([{"symbol": "A", "price": "1"}] + [{"symbol": "B", "price": "?"}] * 800)
+    rows = [(1, 1, "list", None, START, body), (2, 1, "list", None, START, "<html>")]
+    entries = payloads.judged_entries(
+        small_table(spark, schemas.PAYLOADS, rows * 2),
+        small_table(spark, schemas.VENUES, [("list", "list", "", 0.0)]),
+    )
+    found = tuples(payloads.rejects(entries).select("payload_id", "entry_no", "body"))
+    assert len(found) == 801
+    assert sorted(row for row in found if row[2]) == [(1, 2, body), (2, 0, "<html>")]
+
+
 def test_requests_ask_for_every_symbol_once_in_the_form_of_the_exchange(spark):
     shapes = [*payloads.BODY_SCHEMAS, "csv"]
     addresses = ["https://l.example", "https://n.example/{}/spot", "https://m.example", ""]
     venues = [(shape, shape, address, None) for shape, address in zip(shapes, addresses)]
     symbols = [(1, exchange, name) for exchange in [*shapes, "unlisted"] for name in "CABA"]
+    odd = [(2, "list", 'é "'), (2, "map", "A&B"), (2, "map", "C, D"), (2, "nested", "A/B# +")]
     found = collectors.poll_requests(
-        small_table(spark, schemas.VENUE_SYMBOLS, [*symbols, (2, "list", 'é "')]),
+        small_table(spark, schemas.VENUE_SYMBOLS, [*symbols, *odd]),
         small_table(spark, schemas.VENUES, venues),
         per_request=2,
     )
@@ -118,7 +131,9 @@ def test_requests_ask_for_every_symbol_once_in_the_form_of_the_exchange(spark):
         (1, "nested", 1, 1, "https://n.example/A/spot"),
         (1, "nested", 2, 1, "https://n.example/B/spot"),
         (1, "nested", 3, 1, "https://n.example/C/spot"),
-        (2, "list", 1, 1, "https://l.example?symbols=%5B%22%C3%A9+%5C%22%22%5D"),
+        (2, "list", 1, 1, "https://l.example?symbols=%5B%22%C3%A9%20%5C%22%22%5D"),
+        (2, "map", 1, 2, "https://m.example?pair=A%26B,C%2C%20D"),
+        (2, "nested", 1, 1, "https://n.example/A%2FB%23%20%2B/spot"),
     ]
 
 

@@ -11,17 +11,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spreadline import schemas
-from spreadline.functions.times import HOUR
+from spreadline.functions.times import HOUR, MINUTE, NO_TIME
 from spreadline.jobs import chain, detect, maintain, serve
-from spreadline.operators.cache import decode
+from spreadline.operators import serving
+from spreadline.operators.cache import decode, records
 from spreadline.plans import catalog
 from spreadline.plans.settings import AS_OF
 from spreadline.sources import keyed_table
 from spreadline.sources.archive import load, table_path
+from spreadline.sources.files import Location
+from spreadline.sources.folders import append_new, missing_from, read_folder
 from spreadline.sources.keyed_table import KeyedTable
 from spreadline.sources.literal import small_table
-from spreadline.sources.stores import CacheTable, HistoryTable, read_history
-from tests.support import assert_same_rows, exact_rows, opportunity, plan_of, tuples, write_rows
+from spreadline.sources.stores import CacheTable, HistoryTable, read_cache, read_history
+from tests.support import assert_same_rows, at, exact_rows, opportunity, plan_of, tuples, write_rows
 
 
 @pytest.fixture
@@ -39,13 +42,82 @@ def test_upserts_behave_like_a_dictionary(spark, table, monkeypatch):
     for (folder,) in tuples(maintain.list_superseded(spark, table.folder.path)):
         shutil.rmtree(folder)
     assert_same_rows(table.read(), expected.items())
-    assert len(table.folder.names("commit=*")) == 5
+    assert len(table.folder.names("commit=*")) == 2
 
     table.compact()
     assert_same_rows(table.read(), expected.items())
     assert "Join" not in plan_of(table.read())
 
 
+def test_a_long_run_neither_lists_nor_leaves_ever_more(spark, table, monkeypatch):
+    def write_nothing(_, path: str) -> None:
+        Path(path).mkdir(parents=True)
+
+    def counted_names(place: Location, pattern: str) -> list[str]:
+        listed[-1] += len(list(Path(place.path).glob("[!.]*")))
+        return names(place, pattern)
+
+    rows, listed, names = small_table(spark, table.schema), [], Location.names
+    monkeypatch.setattr(keyed_table, "RETENTION", NO_TIME)
+    monkeypatch.setattr(type(rows.write), "parquet", write_nothing)
+    monkeypatch.setattr(Location, "names", counted_names)
+    for _ in range(300):
+        listed.append(0)
+        table.upsert(rows)
+    assert max(listed) <= listed[1] + 3
+    # 300 writes are one merge of 256, two of 16, and 12 single ones.
+    assert len(names(table.folder, "commit=*")) == 15
+
+
+def test_a_writer_removes_only_what_it_made_itself(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "RETENTION", NO_TIME)
+    table.upsert(small_table(spark, table.schema, [(1, 1)]))
+    (inherited,) = table.folder.names("commit=*")
+    successor = KeyedTable(spark, table.folder.path, "key int, value int", ["key"])
+    successor.compact()
+    successor.compact()
+    superseded = tuples(maintain.list_superseded(spark, table.folder.path))
+    assert superseded == [((table.folder / inherited).path,)]
+    assert tuples(table.read()) == [(1, 1)]
+
+
+def test_expired_entries_leave_and_reads_skip_them_and_other_pairs(spark, tmp_path, monkeypatch):
+    cache = CacheTable(spark, str(tmp_path))
+    for minute in (0, 25, 50, 75):
+        rows = [opportunity(60 * minute, pair=pair) for pair in ("A/USDT", "A/USDT:2", "B/USDT")]
+        cache.upsert(records(small_table(spark, schemas.OPPORTUNITIES, rows), F.col("ts")))
+    assert min(tuples(cache.read().select("cached_at"))) == (at(0) + 25 * MINUTE,)
+
+    now = at(0) + 110 * MINUTE
+    assert len(read_cache(spark, str(tmp_path), now).inputFiles()) == 1
+    monkeypatch.setattr(serving, "with_list_positions", lambda rows, _: rows)
+    wanted = serve.current(spark, str(tmp_path), now, pair="A/USDT")
+    assert tuples(wanted.select("ts", "trading_pair")) == [(at(60 * 75), "A/USDT")]
+    (pushed,) = set(re.findall(r"PushedFilters: .*", plan_of(wanted)))
+    assert "StartsWith(cache_key,arbitrage:A/USDT:)" in pushed and "GreaterThan(cached_at" in pushed
+
+
+def test_an_append_searches_only_the_days_that_it_writes(spark, tmp_path):
+    key, days = schemas.OPPORTUNITY_KEY, [opportunity(86_400 * day) for day in range(4)]
+    append_new(small_table(spark, schemas.OPPORTUNITIES, days), str(tmp_path), key, "ts")
+    again = small_table(spark, schemas.OPPORTUNITIES, [days[1], opportunity(86_401)])
+    missing = missing_from(again, str(tmp_path), key, "ts")
+    assert re.search(r"PartitionFilters: .* >= 2025-03-13.* <= 2025-03-13", plan_of(missing))
+    assert append_new(again, str(tmp_path), key, "ts").count() == 5
+
+
+def test_health_names_each_stores_problem_by_itself(spark, tmp_path):
+    history, cache = tmp_path / "history", str(tmp_path / "nowhere")
+    rows = small_table(spark, schemas.OPPORTUNITIES, [opportunity(0), opportunity(-86_400 * 3)])
+    HistoryTable(spark, str(history)).upsert(rows)
+    for file in history.glob("*/day=2025-03-09/part-*"):
+        file.write_text("made up: an old day that need not be read")
+
+    unreadable, stale = serve.health(spark, cache, str(history), at(7200)).collect()
+    assert not unreadable.is_healthy and unreadable.problem.startswith("unreadable")
+    assert tuple(stale) == ("history", 0, at(0), 7200.0, False, "stale")
+
+
 def test_a_failed_write_stays_invisible(spark, table):
     table.upsert(small_table(spark, table.schema, [(1, 1)]))
     value = F.when(F.col("id") < 99, 2).otherwise(F.raise_error("disk full"))
@@ -91,7 +163,7 @@ def test_replaying_an_old_batch_does_not_undo_a_newer_one(spark, tmp_path):
         source = write_rows(tmp_path / f"{number}.parquet", schemas.OPPORTUNITY_WRITES, log)
         merged = maintain.apply_writes(spark, source, history, quarantine)
     assert tuples(merged) == [(*opportunity(0, None), 2)]
-    assert tuples(spark.read.parquet(quarantine)) == old[1:]
+    assert tuples(read_folder(spark, quarantine, schemas.OPPORTUNITY_WRITES)) == old[1:]
 
 
 def test_a_second_backfill_changes_nothing(spark, awkward, tmp_path):
