@@ -2,7 +2,7 @@
 
 The design follows SPANN (Chen et al., 2021). Vectors are stored in the lists of their nearest
 centroids, those near a boundary in several. A query finds centroids through an in-memory graph and
-reads the lists that are at most a fixed ratio further away than the nearest one.
+reads the lists that are at most a fixed ratio further away than its nearest ones.
 """
 
 import math
@@ -26,6 +26,7 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _HITS = "query_id long, hits array<struct<query_id long, vec_id long, score double>>"
 _SAMPLE_ROWS_PER_LIST = 16
 _TRIAL_QUERIES = 256
+_YARDSTICKS = 4
 _POINTS_AT_ONCE = 2048
 
 
@@ -43,12 +44,15 @@ class IndexOptions:
     sample_rows: int = 32768
     target_recall: float = 0.97
     max_replicas: int = 4
-    replica_ratio: float = 1.1
+    replica_ratio: float = 1.02
 
 
 @dataclass(frozen=True)
 class Router:
-    """Decides which lists store a vector, and which lists a query reads."""
+    """Decides which lists store a vector, and which lists a query reads.
+
+    A query reads those within `ratio` times the distance to the centroid of rank `yardstick`.
+    """
 
     graph: CentroidGraph
     options: IndexOptions
@@ -57,6 +61,7 @@ class Router:
     k: int
     sampled_rows: np.ndarray | None = None
     beam: int = 0
+    yardstick: int = 0
     ratio: float = math.inf
 
     def lists_to_store(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +73,8 @@ class Router:
         """Pairs of a query and a list: those within the ratio, or more if they are too short."""
         lists, distance = self.graph.search(_as_queries(matrix), self.beam)
         rows_before = self.sampled_rows[lists].cumsum(axis=1) - self.sampled_rows[lists]
-        is_read = (distance <= self.ratio * distance[:, :1]) | (rows_before <= self.k)
+        reach = self.ratio * distance[:, self.yardstick, None]
+        is_read = (distance <= reach) | (rows_before <= self.k)
         return np.nonzero(is_read)[0], lists[is_read]
 
 
@@ -150,7 +156,11 @@ def _as_queries(matrix: np.ndarray) -> np.ndarray:
 
 
 def _calibrated(router: Router, sample: np.ndarray) -> Router:
-    """Choose the pruning ratio and the beam by searching the sample for some of its own rows."""
+    """Choose the pruning ratio and the beam by searching the sample for some of its own rows.
+
+    The nearest centroid is the best yardstick for vectors in clusters. Among diffuse vectors its
+    distance is mostly luck, so others are tried too, and the one that reads the least is taken.
+    """
     row, stored_in = router.lists_to_store(sample)
     first_entry = run_starts(row)
     lists = len(router.graph.centroids)
@@ -160,16 +170,22 @@ def _calibrated(router: Router, sample: np.ndarray) -> Router:
 
     trials = _as_queries(sample[:_TRIAL_QUERIES])
     distance = distance_from(trials @ router.graph.centroids.T)
-    ratios = distance / distance.min(axis=1, keepdims=True)
     needed = []
     for own, trial in enumerate(trials):
         products = sample @ trial[:-1]
         products[own] = -np.inf
         neighbours = np.argpartition(-products, router.k)[: router.k]
-        needed.append(np.minimum.reduceat(ratios[own, stored_in], first_entry)[neighbours])
-    ratio = float(np.quantile(needed, router.options.target_recall, method="higher"))
-    beam = max(int((ratios <= ratio).sum(axis=1).max()), 2 * router.k + 2)
-    return replace(router, sampled_rows=sampled_rows, beam=beam, ratio=ratio)
+        needed.append(np.minimum.reduceat(distance[own, stored_in], first_entry)[neighbours])
+
+    choices = []
+    for yardstick, unit in enumerate(np.sort(distance).T[:_YARDSTICKS, :, None]):
+        ratio = float(np.quantile(needed / unit, router.options.target_recall, method="higher"))
+        is_read = distance <= ratio * unit
+        rows_read = (is_read @ sampled_rows).sum()
+        choices.append((rows_read, yardstick, ratio, is_read.sum(axis=1).max()))
+    _, yardstick, ratio, most_read = min(choices)
+    beam = max(int(most_read), 2 * router.k + _YARDSTICKS)
+    return replace(router, sampled_rows=sampled_rows, beam=beam, yardstick=yardstick, ratio=ratio)
 
 
 def _routed(rows: DataFrame, router: Router, choose: Callable) -> DataFrame:
