@@ -51,8 +51,10 @@ def match_windows(texts: DataFrame, window: int, crowded_from: int) -> DataFrame
         .limit(MAX_CROWDED_ANCHORS)
     )
     anchors = Shared(texts.sparkSession, np.sort(crowded.toArrow()["anchor"].to_numpy()))
+    # Sorted, so that a retried task cuts the same slices and so sends the same rows.
     return (
-        texts.mapInArrow(partial(_post_windows, window=window, crowded=anchors), _MAIL)
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(partial(_post_windows, window=window, crowded=anchors), _MAIL)
         .repartition("route")
         .sortWithinPartitions("route")
         .mapInArrow(_match_mail, _MATCHES)

@@ -10,7 +10,7 @@
 
 import math
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -26,6 +26,7 @@ from spreadline.llm.words import Words, split_words
 # An automaton is slow on long patterns that repeat themselves, so passages are cut at this length.
 _PASSAGE_WINDOWS = 100
 _AUTOMATON_BYTES = 1 << 20
+_OCCURRENCES_AT_ONCE = 1 << 18
 
 _PASSAGES = "doc_id long, source_id long, source_start long, passage binary"
 _RESULT = """
@@ -112,7 +113,7 @@ def _cut_passages(docs: pa.Table, matches: pa.Table, window: int) -> pa.Table:
 
 
 def _occurrences(line: bytes, passages: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each automaton in turn: the passage, first byte and last byte of every occurrence."""
+    """The passage, first byte and last byte of every occurrence, a bounded number at a time."""
     haystack = line.decode("latin-1")
     sizes = np.array([len(passage) for passage in passages], np.int64)
     for first, end in runs(offsets(sizes)[:-1] // _AUTOMATON_BYTES):
@@ -120,9 +121,10 @@ def _occurrences(line: bytes, passages: list[bytes]) -> Iterator[tuple[np.ndarra
         for number in range(first, end):
             automaton.add_word(passages[number].decode("latin-1"), number)
         automaton.make_automaton()
-        found = np.fromiter(chain.from_iterable(automaton.iter(haystack)), np.int64)
-        last_byte, passage = found[::2], found[1::2]
-        yield passage, last_byte - sizes[passage] + 1, last_byte
+        stream = chain.from_iterable(automaton.iter(haystack))
+        while len(found := np.fromiter(islice(stream, 2 * _OCCURRENCES_AT_ONCE), np.int64)):
+            last_byte, passage = found[::2], found[1::2]
+            yield passage, last_byte - sizes[passage] + 1, last_byte
 
 
 def _repeated_words(
