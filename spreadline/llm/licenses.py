@@ -214,7 +214,8 @@ def _statement(findings: list[_Finding], words: Words) -> list[str]:
             tokens, end = _tagged_expression(words.data, end)
             clauses.append(tokens)
         elif after_notice and _CHOICE.fullmatch(words.data, read_to, start):
-            clauses[-1] += ["or", NOTICES[found.phrase]]
+            if NOTICES[found.phrase] not in clauses[-1]:
+                clauses[-1] += ["or", NOTICES[found.phrase]]
         else:
             clauses.append([NOTICES[found.phrase]])
         read_to, after_notice = end, found.phrase != TAG
