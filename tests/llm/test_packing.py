@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from spreadline.llm import queries
 from spreadline.llm.packing import PackingOptions, cheapest_cuts, pack_documents
+from spreadline.llm.sequences import assemble_sequences
 from spreadline.llm.tokens import Encoder
 from spreadline.sources.literal import small_table
 from tests.llm.support import prose, texts_table
@@ -93,6 +94,14 @@ def test_a_given_order_is_kept_and_short_documents_are_not_cut(spark, path):
     assert [row.doc_id for row in rows] == [4, 1, 3, 0, 2] and sorted(sizes) == [7, 14, 14]
 
 
+def test_sequences_are_their_pieces_and_padding(spark, path, encode):
+    options = PackingOptions(length=8, end_id=300)
+    pieces = pack_documents(texts_table(spark, {2: "c", 1: "a b"}), path, options)
+    ((_, ids, doc_ids, lengths),) = tuples(assemble_sequences(pieces, options))
+    assert np.frombuffer(ids, "<u4").tolist() == [*encode("a b"), 300, *encode("c"), *[300] * 4]
+    assert (doc_ids, lengths) == ([1, 2], [3, 2])
+
+
 @pytest.mark.parametrize("texts", [{}, {5: None}])
 def test_next_to_no_documents(spark, path, texts):
     found = tuples(pack_documents(texts_table(spark, texts), path))
