@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit corpus_pipeline.py ARCHIVE OUTPUT
+
 Each stage takes `(spark, docs, sf_dir)`, and works on `docs` alone. All but the last return the
 `COLUMNS` of documents and drop any others. In every stage a row without a `doc_id` goes, of rows
 that share one the one with the greatest text stays, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from spreadline.llm.minhash import near_duplicates
 from spreadline.llm.mixing import mix_sources
 from spreadline.llm.packing import pack_documents
 from spreadline.llm.queries import read, tokenizer_path
+from spreadline.llm.sequences import assemble_sequences
+from spreadline.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.4
@@ -88,3 +94,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("archive", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    paths = parser.parse_args()
+    assemble_sequences(run(build_session(), paths.archive)).write.parquet(paths.output)
+
+
+if __name__ == "__main__":
+    main()
