@@ -79,7 +79,7 @@ def half_lives(
 def train(training: DataFrame) -> LinearModel:
     """A robust regression of the next log spread; without examples, one that expects no change.
 
-    Each round of least squares weighs an example by how usual its error was in the round before,
+    Each pass of least squares weighs an example by how usual its error was in the pass before,
     as Cauchy's loss does. Feed errors thus lose their say, and real spreads of any width keep it.
     """
     model, label = LinearModel(0.0, {"level": 1.0}), _level(F.col("next_spread_pct"))

@@ -15,7 +15,7 @@ from spreadline.functions.spreads import spread_pct
 from spreadline.functions.symbols import base_asset, links_two_assets, quote_asset
 from spreadline.functions.times import HOUR
 from spreadline.operators.quotes import FEED, closes, latest, usable
-from spreadline.sources.scratch import Rounds, materialize
+from spreadline.sources.scratch import Passes, materialize
 
 
 def _with_assets(rows: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def valuations(quotes: DataFrame, home: str = HOME_ASSET) -> DataFrame:
     price, rate = F.col("price"), F.col("rate")
     onward_price = F.when(F.col("to_base"), price * rate).otherwise(price / rate)
     start = {"hops": F.lit(0), "via_pair": F.lit(None).cast("string"), "price": F.lit(1.0)}
-    levels = Rounds(quotes.sparkSession, "levels")
+    levels = Passes(quotes.sparkSession, "levels")
     behind = level = levels.add(assets.where(F.col("asset") == home).withColumns(start))
     cross_links = links.where((F.col("source") != home) & (F.col("target") != home))
     for hops in count(1):
@@ -166,21 +166,21 @@ def profitable_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFrame:
     in it; chains that improved are extended by one trade until none does. A trade back into its
     own chain closes a loop. In the end every trade that closes no profitable loop is consistent
     with the gains at its two ends, and such trades alone cannot add up to a profit. An hour drops
-    out once it has settled. `trades` is read in every round, so it should be a written table.
+    out once it has settled. `trades` is read in every pass, so it should be a written table.
     """
     trades = trades.withColumn("step", F.log("rate")).drop("rate")
     chains = trades.select("hour_start", F.col("source").alias("asset")).distinct()
     origin = _stop(F.col("asset"), F.lit(None).cast("string"), F.lit(0.0))
     chains = chains.withColumns({"stops": F.array(origin), "is_new": F.lit(True)})
 
-    rounds = Rounds(trades.sparkSession, "chains")
+    passes = Passes(trades.sparkSession, "chains")
     while True:
         extended = _extend(chains.where("is_new"), trades, min_gain)
-        outcome = rounds.add(_best_chains(chains, extended, min_gain))
+        outcome = passes.add(_best_chains(chains, extended, min_gain))
         chains = outcome.where(F.col("closed_from").isNull()).drop("closed_from")
         unsettled = chains.where("is_new").select("hour_start")
         if unsettled.isEmpty():
-            return _distinct_loops(rounds.all().dropna(subset="closed_from"), min_gain)
+            return _distinct_loops(passes.all().dropna(subset="closed_from"), min_gain)
         chains = chains.join(unsettled.distinct(), "hour_start", "left_semi")
 
 
@@ -196,7 +196,7 @@ def assets_reaching_loops(trades: DataFrame, min_gain: float = 1e-9) -> DataFram
     offers = profitable_loops(trades, min_gain).select(
         "hour_start", F.explode("assets").alias("asset"), loop
     )
-    levels = Rounds(trades.sparkSession, "levels")
+    levels = Passes(trades.sparkSession, "levels")
     for distance in count():
         best = offers.groupBy(*place).agg(F.max("loop").alias("loop"))
         level = levels.add(best.withColumn("trades_to_loop", F.lit(distance)))

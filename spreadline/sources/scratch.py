@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from spreadline.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for shared work; only on one machine may it name none."""
@@ -31,11 +34,14 @@ def _run_name() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own scratch folder, which goes when the run ends."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    if scope := _SCOPE.get():
+        return f"{scope}/{name}"
     run_folder = Location(spark, shared_folder(spark)) / _run_name()
     if not run_folder.exists():
         run_folder.make_folder()
         run_folder.discard_at_exit()
-    return (run_folder / f"{label}-{uuid.uuid4().hex}").path
+    return (run_folder / name).path
 
 
 @contextmanager
@@ -49,25 +55,39 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.discard()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside on leaving, for sessions that answer many calls.
+
+    Write or collect the results before that.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, free of lineage."""
     return _through(rows, scratch_folder(rows.sparkSession, label))
 
 
-class Rounds:
-    """The results of an iteration's rounds, each a scratch table, and together a single one."""
+class Passes:
+    """The results of an iteration's passes, each a scratch table, and together a single one."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._folder = spark, scratch_folder(spark, label)
         self._count = 0
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """`materialize` the next round."""
+        """`materialize` the next pass."""
         self._count += 1
         return _through(rows, f"{self._folder}/{self._count}")
 
     def all(self) -> DataFrame:
-        """The rows of all rounds so far, of which there must be one."""
+        """The rows of all passes so far, of which there must be one."""
         return self._spark.read.parquet(self._folder, recursiveFileLookup=True)
 
 
