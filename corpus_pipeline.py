@@ -21,6 +21,8 @@ from spreadline.llm.packing import pack_documents
 from spreadline.llm.queries import read, tokenizer_path
 from spreadline.llm.sequences import assemble_sequences
 from spreadline.session import build_session
+from spreadline.sources.files import Location
+from spreadline.sources.scratch import scratch_folder, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.4
@@ -89,10 +91,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to an archive's documents, writing each result to the shared folder."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply the stages to an archive's documents, writing each result to the shared folder.
+
+    A stage's working tables, and the result before its own, are freed as soon as it is done.
+    """
+    docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        output = Location(spark, scratch_folder(spark, name))
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output.path)
+        if previous is not None:
+            previous.discard()
+        docs, previous = spark.read.parquet(output.path), output
     return docs
 
 
