@@ -33,7 +33,7 @@ def local_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
 def component_roots(links: DataFrame) -> DataFrame:
     """Give each linked `id` the smallest id that it reaches as `root`; the smallest get no row.
 
-    Every link must point from an `id` to a smaller `root`. Each round turns the links that meet in
+    Every link must point from an `id` to a smaller `root`. Each pass turns the links that meet in
     a task into stars, and then lets every link skip a step, until only separate stars are left.
     Links are dealt by their larger end, so the centre of a large star is no hot key.
     """
