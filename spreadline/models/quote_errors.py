@@ -3,9 +3,11 @@
 A real gap is a price away from other exchanges that its own feed goes on quoting, and a real move
 is a jump that other exchanges make too. An error has neither witness. So each quote is measured
 against the other exchanges and against its own feed, in units that are learnt per exchange, and is
-only as suspicious as its better witness makes it. Its own feed bears witness only if a good part of
-its neighbourhood agrees, so that a few errors in a row cannot vouch for each other, and only for
-gaps of about the width that real ones are seen to have.
+only as suspicious as its better witness makes it.
+
+So that a few errors in a row cannot vouch for each other, it is also learnt how wide real gaps get.
+A single neighbour in its feed can bear out only a narrow gap; a wider one takes a good part of its
+neighbourhood, and none can bear out a price that is far beyond that width from all of its peers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +37,8 @@ PRIOR_QUOTES = 100
 # Real gaps reach as far as this quantile of the gaps that their feeds bear out, and at least 1%.
 GAP_QUANTILE = 0.99
 MIN_GAP_REACH = 0.01
+# A gap that only a few quotes bear out counts as this many times as wide.
+BRIEF_GAP_DOUBT = 5
 
 # A quote this many normal reaches away from its better witness scores one half.
 EVEN_ODDS_SURPRISE = 30.0
@@ -49,15 +53,15 @@ def profile_table(spark: SparkSession, path: str) -> KeyedTable:
 def distances(quotes: DataFrame) -> DataFrame:
     """Each usable quote with its log distance from either witness; null if there is none.
 
-    `peer_distance` is from the median of the other exchanges in that minute. `own_distance` is the
-    least within which a third of the feed's neighbouring quotes lie, and `neighbours` their number.
+    `peer_distance` is from the median of the other exchanges in that minute, and `isolation` from
+    the nearest of them, if there are several. Of the feed's `neighbours`, the nearest in price lies
+    at `echo_distance`, and a third within `own_distance`.
     """
     others = F.filter("prices", lambda _, index: index != F.col("index"))
     peers = (
         minute_boards(quotes)
         .select("*", F.posexplode("exchanges").alias("index", "exchange"))
-        .withColumn("others", F.sort_array(others))
-        .select("minute_start", *FEED, median_of_sorted(F.col("others")).alias("peer_price"))
+        .select("minute_start", *FEED, F.sort_array(others).alias("others"))
     )
     in_order = Window.partitionBy(*FEED, "block").orderBy("observed_at", "seq")
 
@@ -70,19 +74,25 @@ def distances(quotes: DataFrame) -> DataFrame:
 
     around = F.collect_list(F.struct("observed_at", "seq", "price"))
     heard = F.sort_array(F.array_compact(F.transform("around", from_neighbour)))
-    quorum = F.ceil(F.size("heard") / 3).cast("int")
+    of_own_feed = {
+        "own_distance": F.get("heard", F.ceil(F.size("heard") / 3).cast("int") - 1),
+        "echo_distance": F.get("heard", 0),
+        "neighbours": F.size("heard"),
+    }
+    nearest_peer = F.array_min(F.transform("others", distance_from))
     margins = {"behind": NEIGHBOURHOOD, "ahead": NEIGHBOURHOOD, "width": 30 * MINUTE}
     return (
         with_margins(usable(quotes).distinct(), "observed_at", **margins)
         .withColumn("around", around.over(in_order.rowsBetween(-NEIGHBOURS, NEIGHBOURS)))
         .where("is_home")
         .withColumn("heard", heard)
-        .withColumns({"own_distance": F.get("heard", quorum - 1), "neighbours": F.size("heard")})
+        .withColumns(of_own_feed)
         .drop("around", "heard")
         .withColumn("minute_start", bucket_start("observed_at", MINUTE))
         .join(peers, ["minute_start", *FEED], "left")
-        .withColumn("peer_distance", distance_from(F.col("peer_price")))
-        .select(*quotes.columns, "peer_distance", "own_distance", "neighbours")
+        .withColumn("peer_distance", distance_from(median_of_sorted(F.col("others"))))
+        .withColumn("isolation", F.when(F.size("others") > 1, nearest_peer))
+        .select(*quotes.columns, "peer_distance", "isolation", *of_own_feed)
     )
 
 
@@ -99,7 +109,7 @@ def learn_profiles(measured: DataFrame) -> DataFrame:
         return (overall * F.pow(reach(witness) / overall, weight)).alias(f"{witness}_reach")
 
     is_borne_out = (F.col("neighbours") == 2 * NEIGHBOURS) & (F.col("own_distance") < MIN_GAP_REACH)
-    widest = F.percentile_approx(F.when(is_borne_out, F.col("peer_distance")), GAP_QUANTILE, 1000)
+    widest = F.percentile_approx(F.when(is_borne_out, F.col("isolation")), GAP_QUANTILE, 1000)
     *overall_reaches, gap_reach = measured.agg(*map(reach, WITNESSES), widest).first()
     return measured.groupBy("exchange").agg(
         F.count("*").alias("quote_count"),
@@ -115,8 +125,10 @@ def score(measured: DataFrame, profiles: DataFrame) -> DataFrame:
     `normal`, or `unverified` for a quote without any witness, which scores 0.
     """
     peer, own = (F.col(f"{name}_distance") / F.col(f"{name}_reach") for name in WITNESSES)
-    as_gap = F.when(own.isNotNull(), F.greatest(own, F.col("peer_distance") / F.col("gap_reach")))
-    surprise = F.least(peer, as_gap)
+    echo, gap_reach = F.col("echo_distance") / F.col("own_reach"), F.col("gap_reach")
+    as_brief_gap = F.greatest(echo, BRIEF_GAP_DOUBT * F.col("own_distance") / gap_reach)
+    as_gap = F.greatest(F.least(own, as_brief_gap), F.col("isolation") / gap_reach)
+    surprise = F.least(peer, F.when(own.isNotNull(), as_gap))
     odds = F.pow(F.coalesce(surprise, F.lit(0.0)) / EVEN_ODDS_SURPRISE, 3)
     verdict = (
         F.when(surprise.isNull(), "unverified")

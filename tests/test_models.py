@@ -231,12 +231,16 @@ def test_planted_feed_errors_score_high_and_a_real_gap_does_not(spark, tmp_path)
     assert {verdicts[seq] for seq in gapped} == {"price_gap"}
 
 
-def test_two_errors_of_a_sparse_feed_cannot_vouch_for_each_other(spark, tmp_path):
+def test_errors_neither_vouch_for_each_other_nor_frame_their_peers(spark, tmp_path):
     quoted = [(at(second), name, 100.0) for second in range(0, 60, 5) for name in "abc"]
     quoted += [(at(10), "sparse", 1000.0), (at(15), "sparse", 1000.0)]
+    # Later, one of just two exchanges closes a minute on an error, after a brief but real gap.
+    moves = {620: 104.0, 625: 104.0, 655: 1000.0}
+    quoted += [(at(second), "a", 100.0) for second in range(600, 700, 5)]
+    quoted += [(at(second), "b", moves.get(second, 100.0)) for second in range(600, 700, 5)]
     rows = [(seq, time, name, "A/B", price) for seq, (time, name, price) in enumerate(quoted)]
     scored = quote_errors.learn_and_score(small_table(spark, schemas.QUOTES, rows), str(tmp_path))
-    assert tuples(scored.where("error_score >= 0.5").select("exchange")) == [("sparse",)] * 2
+    assert tuples(scored.where("error_score >= 0.5").select("price")) == [(1000.0,)] * 3
 
 
 def _all_loops(rates: dict, chain: list):
