@@ -50,19 +50,29 @@ def profile_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"exchange string, quote_count bigint, {reaches}", ["exchange"])
 
 
+def _peer_prices(quotes: DataFrame) -> DataFrame:
+    """Per feed and minute, the number of its `peers` and the two `middle` ones of their prices."""
+    peers = F.size("board") - 1
+
+    def peer_price(rank: Column) -> Column:
+        return F.get("board", rank + (rank >= F.col("own_rank")).cast("int"))["prices"]
+
+    middle = F.array(*(peer_price(F.shiftright(count, 1)) for count in (peers - 1, peers)))
+    return (
+        minute_boards(quotes)
+        .withColumn("board", F.sort_array(F.arrays_zip("prices", "exchanges")))
+        .select("*", F.posexplode("board.exchanges").alias("own_rank", "exchange"))
+        .select("minute_start", *FEED, peers.alias("peers"), middle.alias("middle"))
+    )
+
+
 def distances(quotes: DataFrame) -> DataFrame:
     """Each usable quote with its log distance from either witness; null if there is none.
 
     `peer_distance` is from the median of the other exchanges in that minute, and `isolation` from
-    the nearest of them, if there are several. Of the feed's `neighbours`, the nearest in price lies
-    at `echo_distance`, and a third within `own_distance`.
+    the nearer of their middle prices, if they are several. Of the feed's `neighbours`, the nearest
+    in price lies at `echo_distance`, and a third within `own_distance`.
     """
-    others = F.filter("prices", lambda _, index: index != F.col("index"))
-    peers = (
-        minute_boards(quotes)
-        .select("*", F.posexplode("exchanges").alias("index", "exchange"))
-        .select("minute_start", *FEED, F.sort_array(others).alias("others"))
-    )
     in_order = Window.partitionBy(*FEED, "block").orderBy("observed_at", "seq")
 
     def distance_from(price: Column) -> Column:
@@ -79,7 +89,7 @@ def distances(quotes: DataFrame) -> DataFrame:
         "echo_distance": F.get("heard", 0),
         "neighbours": F.size("heard"),
     }
-    nearest_peer = F.array_min(F.transform("others", distance_from))
+    nearest_peer = F.array_min(F.transform("middle", distance_from))
     margins = {"behind": NEIGHBOURHOOD, "ahead": NEIGHBOURHOOD, "width": 30 * MINUTE}
     return (
         with_margins(usable(quotes).distinct(), "observed_at", **margins)
@@ -89,9 +99,9 @@ def distances(quotes: DataFrame) -> DataFrame:
         .withColumns(of_own_feed)
         .drop("around", "heard")
         .withColumn("minute_start", bucket_start("observed_at", MINUTE))
-        .join(peers, ["minute_start", *FEED], "left")
-        .withColumn("peer_distance", distance_from(median_of_sorted(F.col("others"))))
-        .withColumn("isolation", F.when(F.size("others") > 1, nearest_peer))
+        .join(_peer_prices(quotes), ["minute_start", *FEED], "left")
+        .withColumn("peer_distance", distance_from(median_of_sorted(F.col("middle"))))
+        .withColumn("isolation", F.when(F.col("peers") > 1, nearest_peer))
         .select(*quotes.columns, "peer_distance", "isolation", *of_own_feed)
     )
 
