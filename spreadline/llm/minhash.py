@@ -58,20 +58,21 @@ def near_duplicates(
     texts = one_row_per_id(docs, "doc_id", "text").select(F.col("doc_id").alias("id"), text_bytes())
     sign = partial(_profiles, shingle_words=shingle_words, band_rows=band_rows(threshold))
     profiles = settle(texts.mapInArrow(sign, _PROFILES), "profiles")
-    originals = profiles.where("n_shingles > 0").groupBy("set_hash").agg(F.min("id").alias("id"))
+    worded = profiles.where("n_shingles > 0")
+    copies = _copies(worded)
 
-    candidates = _candidate_groups(profiles.join(originals, "id", "left_semi"), tile_rows)
+    candidates = _candidate_groups(join_by_id(worded, copies, "id", "left_anti"), tile_rows)
     agree = partial(_sketches_agree, max_bits=max_differing_bits(threshold - SKETCH_SLACK))
     suspects = _with_texts(component_roots(spanning_links(candidates, agree)), texts, tile_rows)
     least = Fraction(threshold).limit_denominator(10**6)
     confirm = partial(_sets_overlap, shingle_words=shingle_words, least=least)
     roots = component_roots(spanning_links(suspects, confirm))
 
-    classes = originals.join(roots, "id", "left").select(
-        "set_hash", F.coalesce("root", "id").alias("root")
+    of_copies = copies.join(roots.toDF("original", "root"), "original", "left").select(
+        "id", F.coalesce("root", "original")
     )
     component = F.coalesce("root", "id")
-    return profiles.join(classes, "set_hash", "left").select(
+    return profiles.join(roots.union(of_copies), "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -165,6 +166,16 @@ def _profiles(
         )
 
 
+def _copies(profiles: DataFrame) -> DataFrame:
+    """Each `id` that has the same set as a smaller one, and the smallest of those as `original`."""
+    classes = profiles.groupBy("set_hash").agg(
+        F.min("id").alias("original"), F.count("*").alias("size")
+    )
+    repeated = splittable(classes.where("size > 1").drop("size"))
+    later = profiles.join(repeated, "set_hash").where("id > original")
+    return settle(later.select("id", "original"), "copies")
+
+
 def _candidate_groups(profiles: DataFrame, tile_rows: int) -> DataFrame:
     """The members of the buckets with several documents; buckets with the same members are one."""
     entries = profiles.select("id", F.explode("bands").alias("band"))
