@@ -62,9 +62,10 @@ def near_duplicates(
     copies = _copies(worded)
 
     candidates = _candidate_groups(join_by_id(worded, copies, "id", "left_anti"), tile_rows)
+    least = Fraction(threshold).limit_denominator(10**6)
+    candidates = _without_loners(candidates, texts, shingle_words, least).drop("is_crowded")
     agree = partial(_sketches_agree, max_bits=max_differing_bits(threshold - SKETCH_SLACK))
     suspects = _with_texts(component_roots(spanning_links(candidates, agree)), texts, tile_rows)
-    least = Fraction(threshold).limit_denominator(10**6)
     confirm = partial(_sets_overlap, shingle_words=shingle_words, least=least)
     roots = component_roots(spanning_links(suspects, confirm))
 
@@ -182,12 +183,54 @@ def _candidate_groups(profiles: DataFrame, tile_rows: int) -> DataFrame:
     buckets = entries.groupBy("band").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("group")
     )
-    shared = splittable(buckets.where("size > 1").drop("size"))
-    members = entries.join(shared, "band").select("group", "id").distinct()
+    is_crowded = (F.col("size") > tile_rows).alias("is_crowded")
+    shared = splittable(buckets.where("size > 1").select("band", "group", is_crowded))
+    members = entries.join(shared, "band").drop("band").distinct()
     sketches = profiles.select("id", "sketch", load_of(1 / tile_rows))
     return settle(members.join(sketches, "id"), "candidates")
 
 
+def _without_loners(
+    candidates: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
+) -> DataFrame:
+    """Take out of the crowded buckets the documents that provably have no partner in any of them.
+
+    Boilerplate fills buckets with documents that are otherwise unalike, and comparing them all
+    would take quadratic time. But a similarity cannot exceed the share of a document's shingles
+    that other members have at all, and that share takes one count per shingle to find.
+    """
+    crowded = candidates.where("is_crowded").select("id")
+    if not crowded.count():
+        return candidates
+    owners = join_by_id(texts, crowded.distinct(), "id").mapInArrow(
+        partial(_shingle_owners, shingle_words=shingle_words),
+        "shingle long, owners long, id long, size long",
+    )
+    loners = (
+        owners.groupBy("shingle")
+        .agg(F.sum("owners").alias("owners"), F.max("id").alias("id"), F.max("size").alias("size"))
+        .where("owners = 1")
+        .groupBy("id", "size")
+        .count()
+        .where(f"(size - count) * {least.denominator} < size * {least.numerator}")
+        .select("id", F.lit(True).alias("is_crowded"))
+    )
+    return settle(candidates.join(loners, ["id", "is_crowded"], "left_anti"), "candidates")
+
+
+def _shingle_owners(
+    batches: Iterable[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Each slice's distinct shingles: how many own it, and one of them with the size of its set."""
+    for batch in text_slices(batches):
+        sets = shingle_sets(batch["text"].to_pylist(), shingle_words)
+        sizes = np.array([len(own) for own in sets])
+        shingle, first, _, owners = np.unique_all(np.concatenate(sets))
+        owner = np.searchsorted(sizes.cumsum(), first, side="right")
+        named = {"id": batch["id"].take(owner), "size": sizes[owner]}
+        yield pa.record_batch({"shingle": shingle.view(np.int64), "owners": owners, **named})
+
+
 def _sketches_agree(left: pa.RecordBatch, right: pa.RecordBatch, max_bits: float) -> np.ndarray:
     sketches = (
         np.frombuffer(b"".join(side["sketch"].to_pylist()), np.uint64).reshape(len(side), -1)

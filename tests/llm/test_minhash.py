@@ -55,6 +55,21 @@ def test_groups_equal_those_of_all_pairs(spark, length):
     assert_same_rows(found, _expected(texts, length))
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared_pairwise(spark, monkeypatch):
+    def recording(members, linked):
+        largest.append(max(size for _, size in members.groupBy("group").count().collect()))
+        return spanning_links(members, linked)
+
+    dice, largest = random.Random(0), []
+    boilerplate = words(dice, 150)
+    split = [boilerplate + words(dice, 60) for _ in range(600)]
+    texts = dict(enumerate(map(" ".join, [*split, _edited(dice, split[0], 2), boilerplate])))
+    monkeypatch.setattr(minhash, "spanning_links", recording)
+    found = minhash.near_duplicates(texts_table(spark, texts), tile_rows=16)
+    assert_same_rows(found, _expected(texts, 5))
+    assert max(largest) < 60
+
+
 def test_no_documents_give_no_rows(spark):
     assert not tuples(minhash.near_duplicates(texts_table(spark, {})))
 
