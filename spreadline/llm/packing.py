@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spreadline.llm.batches import Shared, columns, groups, offsets, spread, text_slices
 from spreadline.llm.frames import one_row_per_id, settle, text_bytes, with_total_before
 from spreadline.llm.tokens import Encoder, Tokens
+from spreadline.session import SHUFFLE_PARTITIONS
 
 # Bounds the broadcast list of the runs' first documents to 32 MiB; beyond that, runs grow.
 MAX_RUNS = 1 << 21
@@ -80,7 +81,7 @@ def pack_documents(
     return (
         _positioned(texts, order)
         .withColumn("run", run_of("position", "doc_id"))
-        .repartition("run")
+        .repartitionById(int(spark.conf.get(SHUFFLE_PARTITIONS)), F.col("run").cast("int"))
         .sortWithinPartitions("run", "position", "doc_id")
         .mapInArrow(pack, _PIECES)
     )
