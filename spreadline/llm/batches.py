@@ -52,6 +52,12 @@ def offsets(counts: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def cut_bytes(data: bytes | bytearray | np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    """The pieces of a buffer between rising places, without a copy."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
 def columns(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as NumPy arrays."""
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadline.llm.batches import Shared, columns, groups, offsets, spread, text_slices
+from spreadline.llm.batches import Shared, columns, cut_bytes, groups, offsets, spread, text_slices
 from spreadline.llm.frames import one_row_per_id, settle, text_bytes, with_total_before
 from spreadline.llm.tokens import Encoder, Tokens
 from spreadline.session import SHUFFLE_PARTITIONS
@@ -170,7 +170,6 @@ def _pack_run(run: pa.RecordBatch, encoder: Encoder, options: PackingOptions) ->
     first = edges[:-1]
     doc = np.searchsorted(doc_starts, first, side="right") - 1
     sequence = np.searchsorted(cuts, first, side="right") - 1
-    buffers = [None, pa.py_buffer(4 * edges), pa.py_buffer(tokens.ids)]
     return pa.record_batch(
         {
             "doc_id": run["doc_id"].take(doc),
@@ -179,6 +178,6 @@ def _pack_run(run: pa.RecordBatch, encoder: Encoder, options: PackingOptions) ->
             "doc_tokens": np.diff(doc_starts)[doc],
             "sequence_id": run["run"][0].as_py() * _SEQUENCES_PER_RUN + sequence,
             "offset": first - cuts[sequence],
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(first), buffers).cast(pa.binary()),
+            "ids": cut_bytes(tokens.ids, 4 * edges).cast(pa.binary()),
         }
     )

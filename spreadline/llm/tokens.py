@@ -2,19 +2,19 @@
 
 import json
 from collections.abc import Sequence
-from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spreadline.llm.batches import offsets
+from spreadline.llm.batches import cut_bytes, offsets
 
-# Bounds what a worker remembers to about 100 MB.
-_MAX_KNOWN_WORDS = 690_000
-_MAX_KNOWN_BYTES = 24
+# A worker remembers the words that it meets first, and so the common ones, up to this size.
+_MEMORY_BYTES = 32 << 20
+_LONGEST_REMEMBERED = 32
 _WORDS_AT_ONCE = 512
 
 _LETTER, _VISIBLE, _SPACE, _LINE_FEED, _PAUSE, _FULL_STOP = (1 << bit for bit in range(6))
@@ -48,18 +48,14 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         _require_byte_level(json.loads(self._definition))
         self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: Sequence[bytes]) -> Tokens:
         """Encode UTF-8 texts without adding special tokens."""
         data, text_starts = b"".join(texts), offsets([len(text) for text in texts])
         cuts, ends_sentence = _safe_cuts(data, text_starts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
-        _, bounds, ids = encoded.buffers()
+        words = cut_bytes(data, cuts).dictionary_encode()
+        _, bounds, ids = self._look_up(words.dictionary).take(words.indices).buffers()
         ids_before = np.frombuffer(bounds, np.int64, len(cuts)) // 4
         return Tokens(
             np.frombuffer(ids, "<u4", ids_before[-1]),
@@ -67,27 +63,30 @@ class Encoder:
             ids_before[ends_sentence],
         )
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[start : start + _WORDS_AT_ONCE]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                encoded[place] = ids
-                if len(words[place]) <= _MAX_KNOWN_BYTES and len(self._known) < _MAX_KNOWN_WORDS:
-                    self._known[words[place]] = ids
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, each as bytes."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        missing = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table({"word": missing, "ids": self._encode_words(missing)})
+        if self._known.nbytes < _MEMORY_BYTES:
+            short = new.filter(pc.less_equal(pc.binary_length(missing), _LONGEST_REMEMBERED))
+            self._known = pa.concat_tables([self._known, short]).combine_chunks()
+        both = pa.concat_tables([known, new])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        ids, counts = bytearray(), np.zeros(len(words), np.int64)
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in some]
+            found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids += np.array(found.ids, "<u4").tobytes()
+            counts[start : start + len(some)] = np.bincount(found.word_ids, minlength=len(some))
+        return cut_bytes(ids, 4 * offsets(counts))
 
 
 def _safe_cuts(data: bytes, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
