@@ -68,7 +68,8 @@ def format_chats(
 
     Turns are ordered by `turn`, nulls last, and ties by role and text. Equal rows count once. Roles
     are read through `ROLE_NAMES`; a null or unknown one gets whichever fits. A null text is empty,
-    and no text is shortened. A row without a `conv_id` is left out.
+    and no text is shortened. A row without a `conv_id` is left out. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     if part_turns < 1:
         raise ValueError("a part needs at least one turn")

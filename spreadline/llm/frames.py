@@ -48,10 +48,10 @@ def splittable(totals: DataFrame) -> DataFrame:
 
 
 def join_by_id(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join wide `rows` to a written table that names few of them, without shuffling the others.
+    """Join wide `rows` to a table that names `few` of them, without shuffling the others.
 
     A Bloom filter of bounded size sets aside rows that surely have no partner. The join itself is
-    exact, so a filter that overflows costs time and nothing else.
+    exact, so a filter that overflows costs only time. Both sides may be read twice.
     """
     word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
     one = F.lit(1).cast("long")

@@ -106,7 +106,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, and any text under a model without languages is `und` with
     score 0. Rows are judged one by one without a shuffle, so repeated rows stay. Columns that have
-    the name of a result are replaced, and all others pass through.
+    the name of a result are replaced, and all others pass through. An empty table gives an empty
+    one.
     """
 
     @F.arrow_udf(", ".join(map(" ".join, _RESULTS.items())))

@@ -87,7 +87,8 @@ def scan_licenses(docs: DataFrame, accepted: Collection[str] = PERMISSIVE) -> Da
     expression has the label `unknown`. Without findings, `expression` and `allowed` are null.
 
     Each row is scanned by itself and whole, without a shuffle, so repeated rows and null ids pass
-    through. A null text counts as empty.
+    through. A null text counts as empty. Other columns are ignored, and an empty table gives an
+    empty one.
     """
     schema = StructType.fromDDL(_SCHEMA)
     scan = partial(_scan, accepted=frozenset(accepted), schema=to_arrow_schema(schema))

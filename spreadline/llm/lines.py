@@ -15,8 +15,9 @@ def remove_repeated_lines(docs: DataFrame, *carried: str, window: int = 3) -> Da
     `doc_id`, the remaining `text`, `n_lines` before, `n_removed`, and the `carried` columns.
 
     A text shorter than one window stays as it is, and a null text stays null with no lines. A text
-    that loses all its lines becomes empty. Time is linear in the length of a text. A row without
-    an id is left out; of rows that share one, the greatest text counts.
+    that loses all its lines becomes empty. Time is linear in the length of a text. A row without an
+    id is left out; of rows that share one, the greatest text counts. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")

@@ -52,6 +52,7 @@ def near_duplicates(
 
     A null or wordless text has the empty set and is linked with nothing. Texts of any length are
     read whole. A row without an id is left out; of rows that share one, the greatest text counts.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("need at least one word in a shingle and a threshold in (0, 1]")

@@ -48,9 +48,10 @@ def mix_sources(
     `shortfall` of all weight have run dry. The stream goes on to place the other documents,
     skipping the slots of dry sources. Equal deadlines go to the source with the smaller name.
 
-    A null source is a source of its own, `None` in `weights`. A source without a positive weight
-    is not selected and has nulls for its schedule. Texts are not read. A row without an id is left
-    out; of rows that share one, the greatest source counts.
+    A null source is a source of its own, `None` in `weights`. A source without a positive weight is
+    not selected and has nulls for its schedule. Texts are not read. A row without an id is left
+    out; of rows that share one, the greatest source counts. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     if block_docs < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("need blocks of at least one document, and finite weights from 0 up")

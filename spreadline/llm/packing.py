@@ -60,7 +60,8 @@ def pack_documents(
     twice with an `order`, and the result does not depend on how they are partitioned.
 
     A null or empty text is only the end id, and a long one spans many sequences. A row without an
-    id is left out; of rows that share one, the greatest text counts.
+    id is left out; of rows that share one, the greatest text counts. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     if options.length < 1 or min(options.sentence_penalty, options.truncation_penalty) < 0:
         raise ValueError("a sequence must hold a token, and no penalty may be negative")

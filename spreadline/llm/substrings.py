@@ -54,7 +54,7 @@ def remove_repeated_passages(
 
     A null text counts as empty. A text shorter than one window loses nothing, and texts of any
     length are read whole. A row without an id is left out; of rows that share one, the greatest
-    text counts.
+    text counts. Other columns are ignored, and an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
