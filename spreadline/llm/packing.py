@@ -77,7 +77,9 @@ def pack_documents(
         return pa.array(np.searchsorted(starts.get(), places, side="right") - 1)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack_run(run, encoder.get(), options) for run in groups(batches, "run"))
+        yield from (_pack_run(run, encoder.get(), options) for run in groups(batches, "run"))
+        # The worker goes on to other tasks, whose NumPy arrays cannot use what Arrow holds back.
+        pa.default_memory_pool().release_unused()
 
     return (
         _positioned(texts, order)
