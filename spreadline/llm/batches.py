@@ -71,6 +71,18 @@ def text_slices(batches: Iterable, max_bytes: int = SLICE_BYTES) -> Iterator:
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until each, but for the last, has at least `min_rows`."""
+    pieces, count = [], 0
+    for batch in batches:
+        pieces.append(batch)
+        if (count := count + len(batch)) >= min_rows:
+            yield pa.concat_batches(pieces)
+            pieces, count = [], 0
+    if pieces:
+        yield pa.concat_batches(pieces)
+
+
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """One batch per group, from batches that are sorted by the integer `keys`."""
     pieces, current = [], None

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadline.llm.batches import Shared, columns, run_starts, spread
+from spreadline.llm.batches import Shared, columns, gathered, run_starts, spread
 from spreadline.llm.centroids import CentroidGraph, balanced_centroids, distance_from
 from spreadline.llm.frames import draw_sample, one_row_per_id, settle
 from spreadline.llm.tiles import load_of, map_tiles
@@ -28,6 +28,7 @@ _SAMPLE_ROWS_PER_LIST = 16
 _TRIAL_QUERIES = 256
 _YARDSTICKS = 4
 _POINTS_AT_ONCE = 2048
+_HITS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -132,8 +133,9 @@ def search(index: PostingIndex, queries: DataFrame, tile_rows: int = 1024) -> Da
     listed = sides.select(
         F.explode("lists").alias("group"), "id", "embedding", "is_left", load_of(1 / tile_rows)
     )
+    scan = partial(_scan_tile, k=router.k, width=router.width)
     return (
-        map_tiles(listed, partial(_scan_tile, k=router.k, width=router.width), _HITS)
+        map_tiles(listed, scan, _HITS, partial(_combine_hits, k=router.k))
         .repartition("query_id")
         .sortWithinPartitions("query_id")
         .mapInArrow(partial(_merge_hits, k=router.k), _NEIGHBOURS)
@@ -222,13 +224,17 @@ def _scan_tile(
     score = np.zeros(len(row))
     for ours, theirs in zip(asked.T.copy(), stored.T.copy()):
         score += ours[row] * theirs[across]
+    return pa.record_batch({"query_id": query_id[row], "vec_id": vec_id[across], "score": score})
 
-    hits = pa.record_batch({"query_id": query_id[row], "vec_id": vec_id[across], "score": score})
-    best = _best(hits, k).drop_columns("rank")
-    first = run_starts(best["query_id"].to_numpy())
-    bounds = np.append(first, len(best)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(bounds, best.to_struct_array())
-    return pa.record_batch({"query_id": best["query_id"].take(first), "hits": lists})
+
+def _combine_hits(tiles: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Reduce the hits of many tiles to one row per query before they are shuffled."""
+    for hits in gathered(tiles, _HITS_AT_ONCE):
+        best = _best(hits, k).drop_columns("rank")
+        first = run_starts(best["query_id"].to_numpy())
+        bounds = np.append(first, len(best)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(bounds, best.to_struct_array())
+        yield pa.record_batch({"query_id": best["query_id"].take(first), "hits": lists})
 
 
 def _best(hits: pa.RecordBatch, k: int) -> pa.RecordBatch:

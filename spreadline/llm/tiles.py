@@ -25,11 +25,13 @@ def map_tiles(
     rows: DataFrame,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Let each left row meet each right row of its group in exactly one call of `compare`.
 
     `rows` has the integers `group` and `id`, a `load`, the flag `is_left`, and whatever `compare`
-    needs. It is read twice, so it should come from a written table.
+    needs. It is read twice, so it should come from a written table. `combine` may reduce the
+    results of a task's tiles before they leave it.
     """
     is_left = F.col("is_left")
     grid = rows.groupBy("group").agg(
@@ -56,7 +58,7 @@ def map_tiles(
 
     keys = ("group", "i", "j")
     ordered = tiled.repartition(*keys).sortWithinPartitions(*keys, "is_left", "id")
-    return ordered.mapInArrow(each_tile, schema)
+    return ordered.mapInArrow(lambda batches: combine(each_tile(batches)), schema)
 
 
 def spanning_links(members: DataFrame, linked: Linked) -> DataFrame:
