@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spreadline.llm.batches import columns, groups
 from spreadline.llm.components import LINKS, local_roots
-from spreadline.llm.frames import settle, splittable
+from spreadline.llm.frames import settle
 
 Linked = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 """Tells for two batches of rows which of their pairs are linked, as a matrix of booleans."""
@@ -43,7 +43,7 @@ def map_tiles(
         return F.when(is_left, F.col(left)).otherwise(F.col(right))
 
     tiled = (
-        rows.join(splittable(grid.dropna()), "group")
+        rows.join(settle(grid.dropna(), "grid"), "group")
         .withColumn("own", _block(by_side("left_blocks", "right_blocks")))
         .withColumn("other", _every_block(by_side("right_blocks", "left_blocks")))
         .withColumns({"i": by_side("own", "other"), "j": by_side("other", "own")})
