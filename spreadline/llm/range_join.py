@@ -5,6 +5,9 @@ another cell, then by the triangle inequality it is at most twice the radius fur
 cell's pivot than from its own, and at most the radius away from the plane between the two pivots.
 It visits the cells that pass both tests and are numbered below its own, so that each pair can meet
 in one cell only, and the cells join independently.
+
+The same inequality links all vectors within half the radius of a pivot, the core of its cell, with
+each other. They are counted rather than compared, so a mass of near copies costs linear time.
 """
 
 import math
@@ -18,11 +21,11 @@ from pyspark.sql import functions as F
 
 from spreadline.llm.batches import Shared, columns, runs
 from spreadline.llm.components import LINKS, component_roots, local_roots
-from spreadline.llm.frames import draw_sample, one_row_per_id, settle
+from spreadline.llm.frames import draw_sample, one_row_per_id, settle, splittable
 from spreadline.llm.tiles import load_of, map_tiles
 from spreadline.llm.vectors import is_usable, rescaled, to_matrix, unit_rows
 
-# Added to distances, so that rounding can cause a needless visit but never prevent one.
+# Allowed for in all bounds, so that rounding can cause a needless comparison but never spare one.
 _MARGIN = 1e-6
 _ROWS_AT_ONCE = 256
 
@@ -57,14 +60,15 @@ def embedding_duplicates(
     labelled = points.select(F.xxhash64("label").alias("space"), "id", "copies", "embedding")
     sample = draw_sample(labelled, "id", min(math.isqrt(count), max_pivots), count).sort_by("space")
     spaces, units = sample["space"].to_numpy(), unit_rows(to_matrix(sample["embedding"], width))
-    pivots = Shared(rows.sparkSession, {spaces[a]: units[a:b] for a, b in runs(spaces)})
+    radius = math.sqrt(2 - 2 * threshold)
+    pivots = {spaces[a]: _spaced_out(units[a:b], radius) for a, b in runs(spaces)}
 
-    radius = math.sqrt(2 - 2 * threshold) + _MARGIN
-    place = partial(_place, pivots=pivots, radius=radius, width=width)
-    schema = labelled.withColumn("cells", F.lit(None).cast("array<long>")).schema
+    place = partial(_place, pivots=Shared(rows.sparkSession, pivots), radius=radius, width=width)
+    schema = f"{labelled.schema.toDDL()}, cells array<long>, is_core boolean"
     placed = settle(labelled.mapInArrow(place, schema), "cells")
     join = partial(_join_tile, threshold=threshold, width=width)
     met = settle(map_tiles(_sides(placed, tile_rows), join, f"{LINKS}, partners long"), "met")
+    met = met.union(_core_links(placed))
 
     partners = met.groupBy("id").agg(F.sum("partners").alias("partners"))
     roots = component_roots(met.where("id != root"))
@@ -80,7 +84,7 @@ def embedding_duplicates(
 
 def cells_to_join(units: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
     """For each unit vector, a flag per cell that it must be in; the last one set is its home."""
-    distance = _distances(units, pivots)
+    distance, radius = _distances(units, pivots), radius + _MARGIN
     home = distance.argmin(axis=1)
     nearest = distance.min(axis=1, keepdims=True)
     near_pivot = distance - nearest <= 2 * radius
@@ -93,6 +97,15 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * left @ right.T, 0))
 
 
+def _spaced_out(pivots: np.ndarray, radius: float) -> np.ndarray:
+    """Drop the pivots within the radius of an earlier one; their cells would share all vectors."""
+    is_kept = np.ones(len(pivots), bool)
+    for number, pivot in enumerate(pivots):
+        if is_kept[number]:
+            is_kept[number + 1 :] &= _distances(pivot, pivots[number + 1 :]) > radius
+    return pivots[is_kept]
+
+
 def _place(
     batches: Iterable[pa.RecordBatch], pivots: Shared, radius: float, width: int
 ) -> Iterator[pa.RecordBatch]:
@@ -100,30 +113,44 @@ def _place(
         batch = batch.sort_by("space")
         spaces = batch["space"].to_numpy()
         # A label too rare to have drawn a pivot is a single cell.
-        cells = [[0]] * len(batch)
+        cells, is_core = [[0]] * len(batch), np.zeros(len(batch), bool)
         for start, end in runs(spaces, np.arange(len(batch)) // _ROWS_AT_ONCE):
             if (own := pivots.get().get(spaces[start])) is not None:
                 units = unit_rows(to_matrix(batch["embedding"][start:end], width))
                 cells[start:end] = map(np.flatnonzero, cells_to_join(units, own, radius))
-        yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+                is_core[start:end] = _distances(units, own).min(axis=1) < radius / 2 - _MARGIN
+        batch = batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+        yield batch.append_column("is_core", pa.array(is_core))
 
 
 def _sides(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """A cell's own vectors on the left; on the right the same and its visitors."""
-    home = F.array_max("cells")
-    left = placed.withColumns({"cell": home, "is_left": F.lit(True)})
-    right = placed.withColumns({"cell": F.explode("cells"), "is_left": F.lit(False)})
+    """Two joins per cell: its core meets its visitors, and its other vectors meet everybody."""
+    is_core, is_home = F.col("is_core"), F.col("cell") == F.array_max("cells")
+    present = placed.withColumn("cell", F.explode("cells"))
+    left = present.where(is_home).withColumns({"meets_core": is_core, "is_left": F.lit(True)})
+    joins = F.when(is_home, F.lit([False])).otherwise(F.lit([False, True]))
+    right = present.withColumns({"meets_core": F.explode(joins), "is_left": F.lit(False)})
     return left.union(right).select(
-        F.xxhash64("space", "cell").alias("group"),
+        F.xxhash64("space", "cell", "meets_core").alias("group"),
         "id",
         load_of(1 / tile_rows),
         "is_left",
-        (F.col("cell") != home).alias("is_visitor"),
+        (is_home & ~is_core).alias("is_left_too"),
         "copies",
         "embedding",
     )
 
 
+def _core_links(placed: DataFrame) -> DataFrame:
+    """Link each vector of a core to its smallest, and count all the others as its partners."""
+    members = placed.where("is_core").withColumn("cell", F.array_max("cells"))
+    cores = members.groupBy("space", "cell").agg(
+        F.min("id").alias("root"), F.sum("copies").alias("size")
+    )
+    linked = members.join(splittable(cores), ["space", "cell"])
+    return linked.select("id", "root", F.col("size") - F.col("copies"))
+
+
 def _join_tile(
     left: pa.RecordBatch, right: pa.RecordBatch, threshold: float, width: int
 ) -> pa.RecordBatch:
@@ -132,8 +159,8 @@ def _join_tile(
     cosine /= np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
 
     left_id, left_copies = columns(left, "id", "copies")
-    right_id, right_copies, is_visitor = columns(right, "id", "copies", "is_visitor")
-    linked = (cosine >= threshold) & (is_visitor | (left_id[:, None] < right_id))
+    right_id, right_copies, is_left_too = columns(right, "id", "copies", "is_left_too")
+    linked = (cosine >= threshold) & (~is_left_too | (left_id[:, None] < right_id))
     row, across = np.nonzero(linked)
     ids = np.concatenate([left_id, right_id])
     partners = np.zeros(len(ids), np.int64)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spreadline.llm import queries
+from spreadline.llm import queries, range_join
 from spreadline.llm.centroids import CentroidGraph, balanced_centroids
 from spreadline.llm.neighbours import IndexOptions, build_index, search
 from spreadline.llm.range_join import cells_to_join, embedding_duplicates
@@ -60,6 +60,13 @@ def test_the_range_join_equals_a_comparison_of_all_pairs(spark, width):
     )
 
 
+def test_a_mass_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "_join_tile", lambda *_, **__: 1 / 0)
+    matrix = 1 + 1e-3 * np.random.default_rng(0).standard_normal((5000, 8))
+    vectors = table(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(matrix.tolist())])
+    assert_same_rows(embedding_duplicates(vectors), [(n, 4999, 0, n == 0) for n in range(5000)])
+
+
 def test_extreme_and_short_vectors_link_by_their_direction(spark):
     rows = [(1, [1e300, 0.0], 0), (2, [1e-300], 0), (3, [0.0, 1e300], 0)]
     found = embedding_duplicates(table(spark, EMBEDDINGS, rows))
