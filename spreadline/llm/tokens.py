@@ -15,6 +15,8 @@ from spreadline.llm.batches import cut_bytes, offsets
 # A worker remembers the words that it meets first, and so the common ones, up to this size.
 _MEMORY_BYTES = 32 << 20
 _LONGEST_REMEMBERED = 32
+# Merging the memory's chunks copies all of it, so that is done only when they have become many.
+_MAX_CHUNKS = 256
 _WORDS_AT_ONCE = 512
 
 _LETTER, _VISIBLE, _SPACE, _LINE_FEED, _PAUSE, _FULL_STOP = (1 << bit for bit in range(6))
@@ -70,7 +72,9 @@ class Encoder:
         new = pa.table({"word": missing, "ids": self._encode_words(missing)})
         if self._known.nbytes < _MEMORY_BYTES:
             short = new.filter(pc.less_equal(pc.binary_length(missing), _LONGEST_REMEMBERED))
-            self._known = pa.concat_tables([self._known, short]).combine_chunks()
+            self._known = pa.concat_tables([self._known, short])
+            if self._known["word"].num_chunks > _MAX_CHUNKS:
+                self._known = self._known.combine_chunks()
         both = pa.concat_tables([known, new])
         return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
 
