@@ -9,14 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadline.llm.batches import Shared, columns, cut_bytes, groups, offsets, spread, text_slices
+from spreadline.llm.batches import Shared, cut_bytes, groups, offsets, spread, text_slices
 from spreadline.llm.frames import one_row_per_id, settle, text_bytes, with_total_before
 from spreadline.llm.tokens import Encoder, Tokens
 from spreadline.session import SHUFFLE_PARTITIONS
 
-# Bounds the broadcast list of the runs' first documents to 32 MiB; beyond that, runs grow.
-MAX_RUNS = 1 << 21
+# Bounds the broadcast list of the runs' first ids to 32 MiB; beyond that, runs grow. Documents
+# that follow a given order need no such list.
+MAX_RUNS = 1 << 22
 
+# Counted on top of its text, so that a run of empty documents is bounded too.
+_BYTES_PER_DOCUMENT = 16
 _SEQUENCES_PER_RUN = 1 << 32
 _LAST_POSITION = (1 << 63) - 1
 # A sentence longer than the first number may be cut at every multiple of the second.
@@ -68,13 +71,10 @@ def pack_documents(
     spark = docs.sparkSession
     encoder = Shared(spark, Encoder(tokenizer_path))
     texts = one_row_per_id(docs, "doc_id", "text").select("doc_id", text_bytes())
-    sizes = texts.select("doc_id", (F.length("text") + 16).alias("bytes"))
-    starts = Shared(spark, _run_starts(_positioned(sizes, order), options.run_bytes))
-
-    @F.arrow_udf("long")
-    def run_of(position: pa.Array, doc_id: pa.Array) -> pa.Array:
-        places = _places(position.to_numpy(), doc_id.to_numpy())
-        return pa.array(np.searchsorted(starts.get(), places, side="right") - 1)
+    if order is None:
+        in_runs = _runs_by_id(texts, options.run_bytes)
+    else:
+        in_runs = _runs_by_position(texts, order, options.run_bytes)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_pack_run(run, encoder.get(), options) for run in groups(batches, "run"))
@@ -82,9 +82,7 @@ def pack_documents(
         pa.default_memory_pool().release_unused()
 
     return (
-        _positioned(texts, order)
-        .withColumn("run", run_of("position", "doc_id"))
-        .repartitionById(int(spark.conf.get(SHUFFLE_PARTITIONS)), F.col("run").cast("int"))
+        in_runs.repartitionById(int(spark.conf.get(SHUFFLE_PARTITIONS)), F.col("run").cast("int"))
         .sortWithinPartitions("run", "position", "doc_id")
         .mapInArrow(pack, _PIECES)
     )
@@ -115,27 +113,39 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
     return [places[number] for number in reversed(chosen)]
 
 
-def _positioned(rows: DataFrame, order: DataFrame | None) -> DataFrame:
-    if order is None:
-        return rows.withColumn("position", F.col("doc_id"))
-    positions = order.groupBy("doc_id").agg(F.min("position").cast("long").alias("position"))
-    placed = rows.join(positions, "doc_id", "left")
-    return placed.withColumn("position", F.coalesce("position", F.lit(_LAST_POSITION)))
+def _sizes(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", (F.length("text") + _BYTES_PER_DOCUMENT).alias("bytes"))
 
 
-def _places(position: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-    return np.rec.fromarrays([position, doc_id], dtype=[("position", "i8"), ("doc_id", "i8")])
+def _with_bytes_before(sizes: DataFrame, *order: str) -> DataFrame:
+    stream = sizes.withColumn("stream", F.lit(0))
+    return with_total_before(stream, "bytes_before", "stream", order, F.col("bytes"))
 
 
-def _run_starts(sizes: DataFrame, run_bytes: int) -> np.ndarray:
-    """The sorted places of the documents with which the runs begin."""
-    order = ("position", "doc_id")
-    stream = settle(sizes.withColumn("stream", F.lit(0)), "sizes")
-    volume = stream.agg(F.sum("bytes")).first()[0] or 0
-    totals = with_total_before(stream, "bytes_before", "stream", order, F.col("bytes"))
+def _runs_by_position(texts: DataFrame, order: DataFrame, run_bytes: int) -> DataFrame:
+    """Add `position` and `run`. Both are worked out on narrow rows, which then meet the texts."""
+    positions = order.groupBy("doc_id").agg(F.min("position").cast("long").alias("position"))
+    sizes = _sizes(texts).join(positions, "doc_id", "left")
+    sizes = sizes.withColumn("position", F.coalesce("position", F.lit(_LAST_POSITION)))
+    totals = _with_bytes_before(settle(sizes, "sizes"), "position", "doc_id")
+    run = F.expr(f"bytes_before div {run_bytes}").alias("run")
+    return texts.join(totals.select("doc_id", "position", run), "doc_id")
+
+
+def _runs_by_id(texts: DataFrame, run_bytes: int) -> DataFrame:
+    """Add `position` and `run` without a shuffle, by searching the ids with which runs begin."""
+    sizes = settle(_sizes(texts), "sizes")
+    volume = sizes.agg(F.sum("bytes")).first()[0] or 0
     run = F.expr(f"bytes_before div {max(run_bytes, volume // MAX_RUNS + 1)}")
-    firsts = totals.groupBy(run).agg(F.min(F.struct(*order)).alias("first")).select("first.*")
-    return np.sort(_places(*columns(firsts.toArrow(), *order)))
+    firsts = _with_bytes_before(sizes, "doc_id").groupBy(run).agg(F.min("doc_id").alias("first"))
+    first_ids = firsts.select("first").toArrow()["first"].to_numpy()
+    starts = Shared(texts.sparkSession, np.sort(first_ids))
+
+    @F.arrow_udf("long")
+    def run_of(doc_id: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts.get(), doc_id.to_numpy(), side="right") - 1)
+
+    return texts.withColumns({"position": F.col("doc_id"), "run": run_of("doc_id")})
 
 
 def _tokenize(run: pa.RecordBatch, encoder: Encoder, end_id: int) -> Tokens:

@@ -17,7 +17,7 @@ from spreadline.llm.sequences import assemble_sequences
 from spreadline.llm.tokens import Encoder
 from spreadline.sources.literal import small_table
 from tests.llm.support import prose, texts_table
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,8 @@ def _in_stream_order(pieces, length: int) -> tuple[list, list[int]]:
     return rows, list(filled.values())
 
 
-def test_looked_up_words_give_the_ids_of_the_tokenizer(path, encode):
+def test_looked_up_words_give_the_ids_of_the_tokenizer(path, encode, monkeypatch):
+    monkeypatch.setattr("spreadline.llm.tokens._MAX_CHUNKS", 6)
     dice, encoder = random.Random(0), Encoder(path)
     stock = [*"aZs9.,!?'\n\n\t\r   é😀  \x00\x85", "'ll", "...", "<|endoftext|>", "the"]
     for _ in range(20):
@@ -94,6 +95,21 @@ def test_a_given_order_is_kept_and_short_documents_are_not_cut(spark, path):
     assert [row.doc_id for row in rows] == [4, 1, 3, 0, 2] and sorted(sizes) == [7, 14, 14]
 
 
+def test_a_given_order_is_kept_across_runs(spark, path, encode):
+    dice = random.Random(2)
+    contents = [*(prose(dice, dice.randint(1, 30)) for _ in range(80)), None, prose(dice, 900)]
+    ids = dice.sample(range(len(contents)), len(contents))
+    places = [(doc_id, 3 * place - 50) for place, doc_id in enumerate(ids)]
+    order = small_table(spark, "doc_id long, position long", [*places, (ids[0], 7), (999, 0)])
+    options = PackingOptions(length=256, run_bytes=5000)
+
+    pieces = pack_documents(texts_table(spark, dict(enumerate(contents))), path, options, order)
+    rows, _ = _in_stream_order(pieces, 256)
+    stream = [one for doc_id in ids for one in (*encode(contents[doc_id]), 0)]
+    assert np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist() == stream
+    assert "ArrowEvalPython" not in plan_of(pieces)
+
+
 def test_sequences_are_their_pieces_and_padding(spark, path, encode):
     options = PackingOptions(length=8, end_id=300)
     pieces = pack_documents(texts_table(spark, {2: "c", 1: "a b"}), path, options)
